@@ -1,0 +1,123 @@
+"""Models on a few dense ``features``, where MLlib's estimators are the right tool."""
+
+import math
+from dataclasses import dataclass
+
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from quillprint.functions.arrays import distance
+from quillprint.models.classes import Classes, observe_classes
+from quillprint.models.projection import PrincipalComponents, Projection
+from quillprint.operators.corpus import labelled
+from quillprint.operators.sampling import SEED
+from quillprint.runtime.parallel import cores, run_concurrently
+from quillprint.runtime.sizing import broadcast_if_small
+from quillprint.runtime.workspace import cached, materialize
+
+MAX_ITERATIONS = 100
+
+# A task should multiply enough to be worth starting, and hold no more than a block of memory.
+_MIN_TASK_MULTIPLICATIONS = 20_000_000
+_MAX_TASK_VALUES = 16_000_000
+
+
+@dataclass(frozen=True)
+class DenseRegression:
+    """A multinomial logistic regression on ``features``. One author needs no ``model``."""
+
+    classes: Classes
+    model: LogisticRegressionModel | None
+
+    def predict(self, points: DataFrame) -> DataFrame:
+        """Add ``prediction``, the likeliest author."""
+        if self.model is None:
+            return points.withColumn("prediction", self.classes.author_at(F.lit(0)))
+        scored = self.model.transform(points.withColumn("point", array_to_vector("features")))
+        prediction = self.classes.author_at(F.col("prediction"))
+        return scored.select(*points.columns, prediction.alias("prediction"))
+
+
+def fit_dense_regression(points: DataFrame, k: int) -> DenseRegression:
+    """Fit an unpenalized regression of ``author`` on ``k`` features."""
+    classes, class_sizes = observe_classes(points)
+    if len(classes) < 2:
+        return DenseRegression(classes, None)
+    examples = labelled(points).select(
+        array_to_vector("features").alias("point"), classes.index_of(F.col("author")).alias("label")
+    )
+    estimator = LogisticRegression(
+        featuresCol="point", family="multinomial", maxIter=MAX_ITERATIONS
+    )
+    n_tasks = _task_count(points, int(class_sizes.sum()) * k, len(classes))
+    return DenseRegression(classes, estimator.fit(examples.coalesce(n_tasks)))
+
+
+@dataclass(frozen=True)
+class ProjectedRegression:
+    """A projection of term vectors, followed by a regression on the coordinates."""
+
+    projection: Projection
+    regression: DenseRegression
+
+    def predict(self, vectors: DataFrame) -> DataFrame:
+        return self.regression.predict(self.projection.transform(vectors))
+
+
+@dataclass(frozen=True)
+class ComponentRegression:
+    """Learns ``k`` principal components and a regression on them, both from the same rows."""
+
+    k: int
+
+    def fit(self, vectors: DataFrame, n_terms: int) -> ProjectedRegression:
+        projection = PrincipalComponents(self.k).fit(vectors, n_terms)
+        with cached(projection.transform(vectors.select("author", "vector"))) as points:
+            return ProjectedRegression(projection, fit_dense_regression(points, self.k))
+
+
+def cluster_points(
+    points: DataFrame, key: str, n_clusters: int, seed: int = SEED, restarts: int = 4
+) -> DataFrame:
+    """Group points by k-means; add ``cluster`` and the ``distance`` to the cluster's mean.
+
+    The tightest of several ``restarts`` wins. Points are laid out by their unique ``key`` first,
+    because MLlib's seeding depends on the order of the rows.
+    """
+    [(n_values,)] = points.agg(F.sum(F.size("features"))).collect()
+    if not n_values:
+        return points.withColumns({"cluster": F.lit(0), "distance": F.lit(0.0)})
+
+    points = points.withColumn("point", array_to_vector("features"))
+    laid_out = points.repartition(_task_count(points, n_values, n_clusters), key)
+    with cached(laid_out.sortWithinPartitions(key).select("point")) as examples:
+
+        def attempt(number: int) -> KMeansModel:
+            estimator = KMeans(
+                featuresCol="point",
+                predictionCol="cluster",
+                k=n_clusters,
+                seed=seed + number,
+                maxIter=MAX_ITERATIONS,
+            )
+            return estimator.fit(examples)
+
+        models = run_concurrently(points.sparkSession, attempt, range(restarts), restarts)
+
+    assigned = min(models, key=lambda model: model.summary.trainingCost).transform(points)
+    mean = vector_to_array(Summarizer.mean(F.col("point")))
+    means = materialize(assigned.groupBy("cluster").agg(mean.alias("mean")))
+    return (
+        assigned.join(broadcast_if_small(means), "cluster")
+        .withColumn("distance", distance(F.col("features"), F.col("mean")))
+        .drop("point", "mean")
+    )
+
+
+def _task_count(points: DataFrame, n_values: int, n_outputs: int) -> int:
+    worth_starting = math.ceil(n_values * n_outputs / _MIN_TASK_MULTIPLICATIONS)
+    return max(min(worth_starting, cores(points.sparkSession)), n_values // _MAX_TASK_VALUES)

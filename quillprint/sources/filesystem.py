@@ -1,0 +1,34 @@
+"""The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import SparkSession
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """Return the names in ``folder``; none if it does not exist."""
+    system, path = _resolve(spark, folder)
+    if not system.exists(path):
+        return []
+    return sorted(status.getPath().getName() for status in system.listStatus(path))
+
+
+def exists(spark: SparkSession, location: str) -> bool:
+    system, path = _resolve(spark, location)
+    return system.exists(path)
+
+
+def create_marker(spark: SparkSession, location: str) -> None:
+    """Create an empty file, and fail if it is there already."""
+    system, path = _resolve(spark, location)
+    system.create(path, False).close()
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    system, path = _resolve(spark, source)
+    if not system.rename(path, _resolve(spark, target)[1]):
+        raise OSError(f"Could not rename {source} to {target}.")
+
+
+def _resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
