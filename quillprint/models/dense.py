@@ -25,6 +25,9 @@ MAX_ITERATIONS = 100
 _MIN_TASK_MULTIPLICATIONS = 20_000_000
 _MAX_TASK_VALUES = 16_000_000
 
+# What one class's probability costs, in multiplications.
+_EXPONENTIAL_COST = 60
+
 
 @dataclass(frozen=True)
 class DenseRegression:
@@ -53,7 +56,8 @@ def fit_dense_regression(points: DataFrame, k: int) -> DenseRegression:
     estimator = LogisticRegression(
         featuresCol="point", family="multinomial", maxIter=MAX_ITERATIONS
     )
-    n_tasks = _task_count(points, int(class_sizes.sum()) * k, len(classes))
+    n_rows = int(class_sizes.sum())
+    n_tasks = _task_count(points, n_rows * k, n_rows * len(classes) * (k + _EXPONENTIAL_COST))
     return DenseRegression(classes, estimator.fit(examples.coalesce(n_tasks)))
 
 
@@ -93,7 +97,7 @@ def cluster_points(
         return points.withColumns({"cluster": F.lit(0), "distance": F.lit(0.0)})
 
     points = points.withColumn("point", array_to_vector("features"))
-    laid_out = points.repartition(_task_count(points, n_values, n_clusters), key)
+    laid_out = points.repartition(_task_count(points, n_values, n_values * n_clusters), key)
     with cached(laid_out.sortWithinPartitions(key).select("point")) as examples:
 
         def attempt(number: int) -> KMeansModel:
@@ -118,6 +122,6 @@ def cluster_points(
     )
 
 
-def _task_count(points: DataFrame, n_values: int, n_outputs: int) -> int:
-    worth_starting = math.ceil(n_values * n_outputs / _MIN_TASK_MULTIPLICATIONS)
+def _task_count(points: DataFrame, n_values: int, multiplications: int) -> int:
+    worth_starting = math.ceil(multiplications / _MIN_TASK_MULTIPLICATIONS)
     return max(min(worth_starting, cores(points.sparkSession)), n_values // _MAX_TASK_VALUES)

@@ -20,10 +20,13 @@ from quillprint.functions.arrays import let
 from quillprint.functions.sparse import SparseRows, dense_to_arrow
 from quillprint.models.classes import MAX_CLASSES, Classes
 from quillprint.operators.lookup import look_up
+from quillprint.operators.ranking import top_per_group
 from quillprint.operators.vocabulary import vector_cells
 from quillprint.runtime.sizing import collect_bounded, is_small, share_parameters
 from quillprint.runtime.workspace import materialize
 
+_CONTRIBUTION_SCHEMA = "prediction long, term_index long, value double, contribution double"
+
 
 class LinearModel(ABC):
     """An author's score is its intercept plus the product of its weights and the vector."""
@@ -53,6 +56,13 @@ class LinearModel(ABC):
     def score(self, vectors: DataFrame) -> DataFrame:
         """Add ``scores``, one per author in rising order of author."""
 
+    @abstractmethod
+    def contributions(self, vectors: DataFrame, k: int) -> DataFrame:
+        """Return at least each passage's ``k`` cells that add most to its prediction, ties too.
+
+        The columns are ``passage_id, prediction, term_index, value, contribution``.
+        """
+
     def predict(self, vectors: DataFrame) -> DataFrame:
         """Add ``prediction``, ties to the lowest author, its ``score`` and its ``probability``."""
 
@@ -81,6 +91,12 @@ class LinearModel(ABC):
             (F.array_max("scores") - score).alias("gap"),
         )
 
+    def evidence(self, vectors: DataFrame, terms: DataFrame, k: int = 5) -> DataFrame:
+        """Rank the ``k`` terms that speak most for each passage's predicted author."""
+        named = look_up(self.contributions(vectors, k), terms, ["term_index"])
+        ranked = top_per_group(named, k, ["passage_id"], [F.desc("contribution"), "term"])
+        return ranked.select("passage_id", "rank", "prediction", "term", "value", "contribution")
+
     def disputes(self, vectors: DataFrame) -> DataFrame:
         """Find the passages whose ``author`` the model knows but does not predict.
 
@@ -139,6 +155,16 @@ class BroadcastLinearModel(LinearModel):
 
         return vectors.withColumn("scores", class_scores("vector"))
 
+    def contributions(self, vectors: DataFrame, k: int) -> DataFrame:
+        shared = self._shared
+
+        @F.arrow_udf(f"array<struct<{_CONTRIBUTION_SCHEMA}>>")
+        def leading_cells(batch: pa.Array) -> pa.Array:
+            return _leading_cells(SparseRows.from_arrow(batch), *shared.value, k)
+
+        cells = vectors.select("passage_id", F.inline(leading_cells("vector")))
+        return cells.withColumn("prediction", self.classes.author_at(F.col("prediction")))
+
     @cached_property
     def _shared(self) -> Broadcast:
         return share_parameters(self.spark, self.weights, self.intercepts)
@@ -167,8 +193,31 @@ class JoinedLinearModel(LinearModel):
         )
         return vectors.join(products, "passage_id", "left").withColumn("scores", scores)
 
+    def contributions(self, vectors: DataFrame, k: int) -> DataFrame:
+        predictions = self.predict(vectors).select("passage_id", "prediction", "vector")
+        cells = vector_cells(materialize(predictions), "passage_id", "prediction")
+        weight = F.col("weights")[self.classes.index_of(F.col("prediction"))]
+        weighed = look_up(cells, self._by_term, ["term_index"])
+        return weighed.withColumn("contribution", F.col("value") * weight).drop("weights")
+
     @cached_property
     def _by_term(self) -> DataFrame:
         entries = self._table.select("author", F.posexplode("weights").alias("term_index", "x"))
         by_author = F.sort_array(F.collect_list(F.struct("author", "x")))
         return materialize(entries.groupBy("term_index").agg(by_author["x"].alias("weights")))
+
+
+def _leading_cells(
+    rows: SparseRows, weights: np.ndarray, intercepts: np.ndarray, k: int
+) -> pa.ListArray:
+    row = rows.row_of_cell()
+    winner = (rows.dot(weights) + intercepts).argmax(axis=1)[row]
+    contribution = rows.values * weights[rows.indices, winner]
+    falling = contribution[np.lexsort((-contribution, row))]
+    kth = np.minimum(rows.offsets[:-1] + k, rows.offsets[1:]) - 1
+    kept = np.flatnonzero(contribution >= falling[kth[row]])
+    cells = pa.StructArray.from_arrays(
+        [column[kept] for column in (winner, rows.indices, rows.values, contribution)],
+        ["prediction", "term_index", "value", "contribution"],
+    )
+    return pa.ListArray.from_arrays(np.searchsorted(kept, rows.offsets).astype(np.int32), cells)

@@ -8,7 +8,7 @@ number of cores, never on the number of passages.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quillprint.functions.sparse import SparseRows
-from quillprint.runtime.parallel import cores
+from quillprint.runtime.parallel import Batches, cores, map_batches
 from quillprint.runtime.sizing import broadcast_limit, share_parameters
 
 # Takes a batch and the model's arrays. Returns the batch's vectors, their rows of ``F``, and any
@@ -51,7 +51,7 @@ class TermMatrix:
         spark, shape = self.vectors.sparkSession, (self.n_terms, width)
         shared = share_parameters(spark, *model)
 
-        def add_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def add_passages(batches: Batches) -> Batches:
             share = _Sums(shape, np.float32)
             for batch in batches:
                 rows, factors, figures = row_factors(batch, *shared.value)
@@ -60,14 +60,15 @@ class TermMatrix:
                 share.add_totals(figures)
             return share.blocks()
 
-        def add_shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def add_shares(batches: Batches) -> Batches:
             return _Sums(shape, np.float64).absorb(batches).blocks()
 
         n_tasks = _TASKS_PER_CORE * cores(spark)
-        shares = self.vectors.coalesce(n_tasks).mapInArrow(add_passages, _BLOCK_SCHEMA)
+        shares = map_batches(self.vectors.coalesce(n_tasks), add_passages, _BLOCK_SCHEMA)
         most_bytes = np.minimum(self.n_passages, n_tasks).sum() * width * 4
         if most_bytes > broadcast_limit(spark):
-            shares = shares.repartition(cores(spark), "block").mapInArrow(add_shares, _BLOCK_SCHEMA)
+            by_block = shares.repartition(cores(spark), "block")
+            shares = map_batches(by_block, add_shares, _BLOCK_SCHEMA)
         try:
             whole = _Sums(shape, np.float32).absorb(shares.toArrow().to_batches())
         finally:
@@ -101,7 +102,7 @@ class _Sums:
                     self.add(rows, values.reshape(len(rows), -1))
         return self
 
-    def blocks(self) -> Iterator[pa.RecordBatch]:
+    def blocks(self) -> Batches:
         if self.totals is not None:
             yield _block(_TOTALS_BLOCK, np.empty(0), self.totals)
         step = 1 + _BLOCK_VALUES // self.matrix.shape[1]

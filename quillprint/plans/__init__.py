@@ -6,3 +6,34 @@ in a new place under the shared work folder.
 Where SQL can state a query's result, a ``*_SQL`` constant follows it. That SQL is for DuckDB, over
 views named after the tables, and the tests compare the two.
 """
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+_TOPICS = (
+    "corpus",
+    "features",
+    "statistics",
+    "components",
+    "training",
+    "scoring",
+    "coefficients",
+    "trees",
+    "jobs",
+    "streams",
+)
+
+
+def named_queries() -> dict[str, Query]:
+    """Return every query by name: the public functions of the topic modules."""
+    return {
+        name: function
+        for module in (import_module(f"{__name__}.{topic}") for topic in _TOPICS)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -1,15 +1,23 @@
 """Keeping every core busy when inputs have few splits or jobs have few tasks."""
 
-from collections.abc import Callable, Iterable
+import gc
+import os
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+Batches = Iterator[pa.RecordBatch]
+
+_SETTLED_FLAG = "QUILLPRINT_WORKER_SETTLED"
+
 
 def cores(spark: SparkSession) -> int:
     """Return how many tasks the cluster runs at once."""
@@ -26,6 +34,24 @@ def spread(scan: DataFrame, *keys: str, waves: int = 1) -> DataFrame:
     return scan if splits >= waves * slots else scan.repartition(max(slots, splits), *keys)
 
 
+def map_batches(
+    table: DataFrame, task: Callable[[Batches], Batches], schema: StructType | str
+) -> DataFrame:
+    """Like ``mapInArrow``, for the many short passes of an iterative fit.
+
+    PySpark runs a full garbage collection after every task, and spends a tenth of a second of it
+    on imported modules. Each worker therefore exempts those once.
+    """
+
+    def settled(batches: Batches) -> Batches:
+        yield from task(batches)
+        if _SETTLED_FLAG not in os.environ:
+            os.environ[_SETTLED_FLAG] = "1"
+            gc.freeze()
+
+    return table.mapInArrow(settled, schema)
+
+
 def run_concurrently(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], at_once: int = 3
 ) -> list[Result]:

@@ -25,7 +25,7 @@ def create_marker(spark: SparkSession, location: str) -> None:
 
 def rename(spark: SparkSession, source: str, target: str) -> None:
     system, path = _resolve(spark, source)
-    if not system.rename(path, _resolve(spark, target)[1]):
+    if not (system.exists(path) and system.rename(path, _resolve(spark, target)[1])):
         raise OSError(f"Could not rename {source} to {target}.")
 
 
