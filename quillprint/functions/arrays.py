@@ -15,30 +15,6 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def tally(items: Column) -> Column:
-    """Return the distinct items in rising order as ``struct<term, occurrences>``.
-
-    Counting inside the row spares a shuffle by passage and term.
-    """
-
-    def runs(ordered: Column) -> Column:
-        marks = F.transform(
-            ordered, lambda item, i: F.when(~item.eqNullSafe(F.get(ordered, i + 1)), i)
-        )
-        return let(
-            F.array_compact(marks),
-            lambda ends: F.transform(
-                ends,
-                lambda end, run: F.struct(
-                    ordered[end].alias("term"),
-                    (end - F.coalesce(F.get(ends, run - 1), F.lit(-1))).alias("occurrences"),
-                ),
-            ),
-        )
-
-    return let(F.sort_array(items), runs)
-
-
 def unit_length(vector: Column) -> Column:
     """Scale a sparse ``struct<indices, values>`` to Euclidean length 1; an empty one stays so."""
 

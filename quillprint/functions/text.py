@@ -1,6 +1,8 @@
 """Cutting text into tokens, words and n-grams. Everything here runs inside the JVM."""
 
 from collections.abc import Iterable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,7 +23,10 @@ def whitespace_tokens(text: Column) -> Column:
     Null text has no tokens.
     """
     blank = text.isNull() | text.rlike(r"\A\s++\z")
-    pieces = F.split(F.lower(F.rtrim(text, F.lit(WHITE_SPACE))), r"\s")
+    # Trimming walks the whole text, so it is spared where there is nothing to trim.
+    padded = reduce(or_, map(text.endswith, WHITE_SPACE))
+    trimmed = F.when(padded, F.rtrim(text, F.lit(WHITE_SPACE))).otherwise(text)
+    pieces = F.split(F.lower(trimmed), r"\s")
     return F.when(blank, F.array().cast("array<string>")).otherwise(pieces)
 
 
@@ -49,3 +54,9 @@ def ngrams(tokens: Column, n: int) -> Column:
         return F.transform(runs, lambda run: F.concat_ws(" ", *(run[str(i)] for i in range(n))))
 
     return let(tokens, join_runs)
+
+
+def ngram_at(tokens: Column, start: Column, n: int) -> Column:
+    """Return the n-gram that begins at position ``start``, from 0; null if there is none."""
+    parts = (F.get(tokens, start + i) for i in range(n))
+    return F.when(start + n <= F.size(tokens), F.concat_ws(" ", *parts))

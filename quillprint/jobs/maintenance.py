@@ -17,27 +17,47 @@ from quillprint.operators.revisions import (
 from quillprint.operators.terms import count_terms
 from quillprint.sources.versions import VersionedFolder
 
+# Revisions are merged into the base table once they amount to this share of its rows.
+REWRITE_SHARE = 0.05
+
 
 class CorpusStore:
-    """A written copy of a corpus. A new ``folder`` starts out as ``corpus``."""
+    """A written copy of a corpus. A new ``folder`` starts out as ``corpus``.
 
-    def __init__(self, folder: str, corpus: DataFrame):
-        self._store = VersionedFolder(corpus.sparkSession, folder)
-        if not self._store.versions():
-            self._store.append(corpus=as_revisions(corpus))
+    A few corrections are not worth rewriting a huge table for, so they are stored beside it and
+    laid over it on reading, until there are enough of them.
+    """
+
+    def __init__(self, folder: str, corpus: DataFrame, rewrite_share: float = REWRITE_SHARE):
+        self._bases = VersionedFolder(corpus.sparkSession, folder)
+        self._rewrite_share = rewrite_share
+        if not self._bases.versions():
+            self._bases.append(corpus=as_revisions(corpus))
 
     def read(self) -> DataFrame:
         """Return each passage with its ``origin``: ``kept``, ``updated`` or ``inserted``."""
-        return self._store.read("corpus").select("passage_id", "text", "author", "origin")
+        base, overlays = self._open()
+        merged = apply_changes(base, overlays.read("revisions")) if overlays.versions() else base
+        return merged.select("passage_id", "text", "author", "origin")
 
     def upsert(self, feed: DataFrame) -> DataFrame:
         """Replace or add the passages for which ``feed`` has a newer delivery; return all."""
-        stored = self._store.read("corpus")
-        changes = pending_changes(stored, feed)
+        base, overlays = self._open()
+        revisions = overlays.read("revisions") if overlays.versions() else base.limit(0)
+        changes = pending_changes(apply_changes(base, revisions), feed)
         if not changes.isEmpty():
-            self._store.append(corpus=apply_changes(stored, changes))
+            revisions = apply_changes(revisions, changes)
+            if revisions.count() >= self._rewrite_share * base.count():
+                self._bases.append(corpus=apply_changes(base, revisions))
+            else:
+                overlays.append(revisions=revisions)
         return self.read()
 
+    def _open(self) -> tuple[DataFrame, VersionedFolder]:
+        version = self._bases.newest()
+        overlays = VersionedFolder(self._bases.spark, f"{self._bases.folder}/over-{version}")
+        return self._bases.read("corpus", version), overlays
+
 
 class WordCountStore:
     """The written word counts of ``corpus``, which must be the same whenever it is opened.
@@ -60,7 +80,8 @@ class WordCountStore:
     def refresh(self, feed: DataFrame) -> DataFrame:
         """Apply ``feed``, and return each term's ``frequency_before`` and ``frequency_after``."""
         before, revisions = self.read(), self._store.read("revisions")
-        changes = pending_changes(apply_changes(self._original, revisions), feed)
+        replaced = F.col("text").alias("replaced_text")
+        changes = pending_changes(apply_changes(self._original, revisions), feed, replaced)
         if not changes.isEmpty():
             self._store.append(
                 counts=adjust_word_counts(before, changes),

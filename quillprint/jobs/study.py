@@ -35,7 +35,7 @@ def run_corpus_study(
         weights = explain.name_weights(model.classifier.table, model.terms).drop("term_index")
         coefficients, frequencies, sizes, _ = write(
             coefficients=_by_word(weights),
-            term_frequency=_by_word(count_terms_and_passages(corpus, features.terms())),
+            term_frequency=_by_word(count_terms_and_passages(corpus, features.tokens())),
             class_distribution=class_sizes(corpus),
             class_balance=class_size_summary(corpus),
         )

@@ -1,12 +1,10 @@
 """Choosing the next point to try between two passes over the corpus.
 
-The method is limited-memory BFGS (Nocedal, 1980) with a backtracking line search, which nearly
-always accepts its first trial, so that an iteration costs a single pass.
+The method is limited-memory BFGS in its compact form (Byrd, Nocedal and Schnabel, 1994). The line
+search nearly always accepts its first trial, so an iteration costs a single pass.
 """
 
-from collections import deque
-from collections.abc import Callable, Sequence
-from typing import NamedTuple
+from collections.abc import Callable
 
 import numpy as np
 
@@ -18,12 +16,6 @@ _MAX_TRIALS = 12
 _SUFFICIENT_DECREASE = 1e-4
 
 
-class _Step(NamedTuple):
-    move: np.ndarray
-    gradient_change: np.ndarray
-    curvature: float
-
-
 def minimize(
     objective: Objective, start: np.ndarray, max_iterations: int, tolerance: float
 ) -> np.ndarray:
@@ -33,15 +25,14 @@ def minimize(
     """
     point = start
     value, gradient = objective(point)
-    values, steps = [value], deque(maxlen=_REMEMBERED_STEPS)
+    values, history = [value], _History(start)
     for _ in range(max_iterations):
-        accepted = _search_line(objective, point, value, gradient, steps)
+        move = history.propose(value, gradient)
+        accepted = _search_line(objective, point, value, gradient, move)
         if accepted is None:
             break
-        move, point, value, new_gradient = accepted
-        change = new_gradient - gradient
-        if (curvature := _dot(move, change)) > 0:
-            steps.append(_Step(move, change, curvature))
+        point, value, new_gradient = accepted
+        history.remember(move, new_gradient - gradient)
         gradient = new_gradient
         values.append(value)
         recent = values[-1 - _PROGRESS_WINDOW :]
@@ -51,40 +42,53 @@ def minimize(
 
 
 def _search_line(
-    objective: Objective,
-    point: np.ndarray,
-    value: float,
-    gradient: np.ndarray,
-    steps: Sequence[_Step],
-) -> tuple[np.ndarray, np.ndarray, float, np.ndarray] | None:
-    move = _propose(value, gradient, steps)
+    objective: Objective, point: np.ndarray, value: float, gradient: np.ndarray, move: np.ndarray
+) -> tuple[np.ndarray, float, np.ndarray] | None:
+    """Shorten ``move`` in place until it pays; ``None`` if no measurable gain is left."""
     for _ in range(_MAX_TRIALS):
-        slope = _dot(gradient, move)
+        slope = float(gradient @ move)
         if -slope <= np.finfo(point.dtype).eps * value:
             break
         trial = point + move
         trial_value, trial_gradient = objective(trial)
         if trial_value <= value + _SUFFICIENT_DECREASE * slope:
-            return move, trial, trial_value, trial_gradient
+            return trial, trial_value, trial_gradient
         parabola_vertex = -slope / (2 * (trial_value - value - slope))
         move *= min(0.5, max(0.1, parabola_vertex))
     return None
 
 
-def _propose(value: float, gradient: np.ndarray, steps: Sequence[_Step]) -> np.ndarray:
-    if not steps:
-        steepness = _dot(gradient, gradient)
-        return gradient * (-value / steepness if steepness else 0.0)
-
-    move, shares = -gradient, []
-    for step in reversed(steps):
-        shares.append(_dot(step.move, move) / step.curvature)
-        move -= shares[-1] * step.gradient_change
-    move *= steps[-1].curvature / _dot(steps[-1].gradient_change, steps[-1].gradient_change)
-    for step in steps:
-        move += (shares.pop() - _dot(step.gradient_change, move) / step.curvature) * step.move
-    return move
-
-
-def _dot(left: np.ndarray, right: np.ndarray) -> float:
-    return float(np.vdot(left, right))
+class _History:
+    """The last few moves and the changes of gradient that they brought, which imply curvature."""
+
+    def __init__(self, point: np.ndarray):
+        self.moves, self.changes = np.empty((2, _REMEMBERED_STEPS, len(point)), point.dtype)
+        # Entry (i, j) is move i times change j, or zero if move i is the later one.
+        self.products = np.zeros((_REMEMBERED_STEPS, _REMEMBERED_STEPS))
+        self.n_steps = 0
+        self.scale = 0.0
+
+    def remember(self, move: np.ndarray, change: np.ndarray) -> None:
+        curvature = float(move @ change)
+        if curvature <= 0:
+            return
+        slot = self.n_steps % _REMEMBERED_STEPS
+        self.n_steps += 1
+        self.moves[slot], self.changes[slot], self.products[slot] = move, change, 0
+        self.products[: self.n_steps, slot] = self.moves[: self.n_steps] @ change
+        self.scale = curvature / float(change @ change)
+
+    def propose(self, value: float, gradient: np.ndarray) -> np.ndarray:
+        if not self.n_steps:
+            steepness = float(gradient @ gradient)
+            return gradient * (-value / steepness if steepness else 0.0)
+
+        moves, changes = self.moves[: self.n_steps], self.changes[: self.n_steps]
+        products = self.products[: self.n_steps, : self.n_steps]
+        shares = np.linalg.solve(products, moves @ gradient)
+        move = shares.astype(moves.dtype) @ changes
+        move -= gradient
+        move *= self.scale
+        corrections = np.linalg.solve(products.T, products.diagonal() * shares + changes @ move)
+        move -= corrections.astype(moves.dtype) @ moves
+        return move

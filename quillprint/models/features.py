@@ -37,14 +37,13 @@ class TextFeatures:
     max_terms: int = MAX_TERMS
     unit_length: bool = False
 
-    def terms(self) -> Column:
-        """Return the terms of the ``text`` column, in order and with repeats."""
-        tokens = _TOKENIZERS[self.tokenizer](F.col("text"))
-        return ngrams(without_stop_words(tokens, self.stop_words), self.ngram)
+    def tokens(self) -> Column:
+        """Return the tokens of the ``text`` column that are not stop words."""
+        return without_stop_words(_TOKENIZERS[self.tokenizer](F.col("text")), self.stop_words)
 
     def fit(self, corpus: DataFrame) -> Vectorizer:
         """Learn the vocabulary of ``corpus``."""
-        return Vectorizer(self, Vocabulary.learn(corpus, self.terms(), self.max_terms))
+        return Vectorizer(self, Vocabulary.learn(corpus, self.tokens(), self.ngram, self.max_terms))
 
 
 WORD_COUNTS = TextFeatures(tokenizer="words")
@@ -59,7 +58,7 @@ class Vectorizer:
 
     def transform(self, corpus: DataFrame) -> DataFrame:
         """Add each passage's ``vector``."""
-        counts = self.vocabulary.encode(corpus, self.features.terms())
+        counts = self.vocabulary.encode(corpus, self.features.tokens(), self.features.ngram)
         return scale_to_unit_length(counts) if self.features.unit_length else counts
 
 

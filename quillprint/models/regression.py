@@ -62,8 +62,8 @@ RIDGE = LogisticRegression(penalty=1.0)
 class _ScaledLoss:
     """The objective in coordinates of roughly equal curvature.
 
-    A point has one row per term and a last row for the intercepts. Features are centred through
-    the intercepts, so the vectors stay sparse. None of this moves the minimum.
+    A point holds each term's weights and then the intercepts. Features are centred through the
+    intercepts, so the vectors stay sparse. None of this moves the minimum.
     """
 
     def __init__(self, matrix: TermMatrix, n_classes: int, penalty: float):
@@ -78,10 +78,10 @@ class _ScaledLoss:
     def start(self, intercepts: np.ndarray) -> np.ndarray:
         point = np.zeros((len(self.scales), self.n_classes), np.float32)
         point[-1] = _centred(intercepts) / self.scales[-1]
-        return point
+        return point.ravel()
 
     def model_at(self, point: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        unscaled = point * self.scales
+        unscaled = point.reshape(-1, self.n_classes) * self.scales
         return unscaled[:-1], unscaled[-1] - self.means @ unscaled[:-1]
 
     def __call__(self, point: np.ndarray) -> tuple[float, np.ndarray]:
@@ -96,7 +96,7 @@ class _ScaledLoss:
             by_term += self.penalty * weights
         gradient = np.vstack([by_term, by_class])
         gradient *= self.scales
-        return loss, gradient
+        return loss, gradient.ravel()
 
 
 def _residuals(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quillprint.operators.ranking import most_frequent
-from quillprint.runtime.sizing import broadcast_if_small, broadcast_limit, measure
+from quillprint.runtime.sizing import broadcast_limit, is_small, measure
 from quillprint.runtime.workspace import materialize
 
 
@@ -30,7 +30,9 @@ def look_up(
         counts = rows.groupBy(*key).agg(F.count("*").alias("frequency"))
     n_hot = max(1, size.rows * limit // (2 * size.bytes))
     hot_keys = most_frequent(counts.select(*key, "frequency"), n_hot, key, "place").select(*key)
-    hot_keys = broadcast_if_small(hot_keys)
-    hot_entries = broadcast_if_small(materialize(dictionary.join(hot_keys, key, "semi")))
-    tail = rows.join(hot_keys, key, "anti").join(dictionary.hint("merge"), key)
-    return rows.join(hot_entries, key).unionByName(tail)
+    hot = materialize(dictionary.join(hot_keys, key, "semi"))
+    if not is_small(hot):
+        # Even these entries are huge, so it is left to Spark to split the skewed partitions.
+        return rows.join(dictionary.hint("merge"), key)
+    tail = rows.join(F.broadcast(hot.select(*key)), key, "anti").join(dictionary.hint("merge"), key)
+    return rows.join(F.broadcast(hot), key).unionByName(tail)

@@ -1,12 +1,14 @@
-"""Corpus statistics from mergeable sketches: one scan, and a fixed-size summary per task."""
+"""Corpus statistics from mergeable summaries: one scan, and little to shuffle from each task."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quillprint.functions.text import ngram_at
 from quillprint.operators.corpus import labelled
-from quillprint.operators.terms import ngram_occurrences
+from quillprint.operators.terms import term_places
+from quillprint.sources.literal import literal_table
 
 # 2^14 HyperLogLog buckets give a standard error of 0.8%.
 _DISTINCT_BUCKET_BITS = 14
@@ -15,28 +17,21 @@ _DISTINCT_BUCKET_BITS = 14
 # counters per unit of resolution keep that below half of the allowed error.
 _COUNTERS_PER_UNIT = 8
 
-# Quantiles are off by at most one rank in this many.
-_RANK_ACCURACY = 10_000
+# The tasks' sketches are first merged in this many groups, so that no task receives them all.
+_MERGE_GROUPS = 512
 
 
 def distinct_ngrams(corpus: DataFrame, tokens: Column, orders: Sequence[int]) -> DataFrame:
     """Give for each order ``n`` the exact ``n_occurrences`` and an estimated ``n_distinct``."""
-    # The sketch would pass over the empty token, so it is fed hashes.
-    sketch = F.hll_sketch_agg(F.xxhash64("ngram"), _DISTINCT_BUCKET_BITS)
-    found = (
-        ngram_occurrences(corpus, tokens, orders)
-        .groupBy("n")
-        .agg(F.count("*").alias("n_occurrences"), F.hll_sketch_estimate(sketch).alias("n_distinct"))
-    )
 
-    def figure(n: int, name: str) -> Column:
-        return F.coalesce(F.max(F.when(F.col("n") == n, F.col(name))), F.lit(0)).alias(name)
+    def build(ngram: Column) -> Column:
+        # The sketch would pass over an empty string, which is a token like any other.
+        return F.hll_sketch_agg(F.concat(ngram, F.lit(".")).cast("binary"), _DISTINCT_BUCKET_BITS)
 
-    rows = [
-        F.struct(F.lit(n).alias("n"), figure(n, "n_occurrences"), figure(n, "n_distinct"))
-        for n in orders
-    ]
-    return found.agg(F.array(*rows).alias("orders")).select(F.inline("orders"))
+    sketches = _sketch_orders(corpus, tokens, orders, build, F.hll_union_agg)
+    found = sketches.withColumn("n_distinct", F.hll_sketch_estimate("sketch")).drop("sketch")
+    wanted = literal_table(corpus.sparkSession, [(n,) for n in orders], "n int")
+    return wanted.join(found, "n", "left").fillna(0)
 
 
 def heavy_ngrams(
@@ -47,26 +42,58 @@ def heavy_ngrams(
     With ``e = n_occurrences / resolution``, every n-gram that occurs ``2e`` times is reported,
     none that occurs fewer than ``e`` times is, and each ``estimate`` is within ``e`` of the truth.
     """
-    sketch = F.call_function(
-        "approx_top_k", F.col("ngram"), F.lit(resolution), F.lit(_COUNTERS_PER_UNIT * resolution)
+    counters = F.lit(_COUNTERS_PER_UNIT * resolution)
+    sketches = _sketch_orders(
+        corpus,
+        tokens,
+        orders,
+        build=lambda ngram: F.call_function("approx_top_k_accumulate", ngram, counters),
+        merge=lambda sketch: F.call_function("approx_top_k_combine", sketch, counters),
     )
+    leaders = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(resolution))
     return (
-        ngram_occurrences(corpus, tokens, orders)
-        .groupBy("n")
-        .agg(F.count("*").alias("n_occurrences"), sketch.alias("leaders"))
-        .select("n", F.inline("leaders").alias("ngram", "estimate"), "n_occurrences")
+        sketches.select("n", F.inline(leaders).alias("ngram", "estimate"), "n_occurrences")
+        .where(F.col("ngram").isNotNull())
         .where(F.col("estimate") >= 1.5 * F.col("n_occurrences") / resolution)
     )
 
 
 def length_quantiles(
-    corpus: DataFrame, terms: Column, percents: Sequence[int] = (50, 90, 99)
+    corpus: DataFrame, tokens: Column, percents: Sequence[int] = (50, 90, 99)
+) -> DataFrame:
+    """Give the quantiles ``p50``, ``p90`` and so on of each author's passage lengths.
+
+    Lengths take few distinct values, so their histogram is a summary that loses nothing.
+    """
+    histogram = labelled(corpus).groupBy("author", F.size(tokens).alias("length")).count()
+    of_author = Window.partitionBy("author")
+    up_to_length = F.sum("count").over(of_author.orderBy("length"))
+    shares = histogram.withColumn("percent", 100 * up_to_length / F.sum("count").over(of_author))
+    return shares.groupBy("author").agg(
+        F.sum("count").alias("n_passages"),
+        *(F.min(F.when(F.col("percent") >= p, F.col("length"))).alias(f"p{p}") for p in percents),
+    )
+
+
+def _sketch_orders(
+    corpus: DataFrame,
+    tokens: Column,
+    orders: Sequence[int],
+    build: Callable[[Column], Column],
+    merge: Callable[[Column], Column],
 ) -> DataFrame:
-    """Estimate quantiles ``p50``, ``p90`` and so on of each author's passage lengths."""
-    lengths = labelled(corpus).select("author", F.size(terms).alias("length"))
-    quantiles = F.percentile_approx("length", [p / 100 for p in percents], _RANK_ACCURACY)
-    summary = lengths.groupBy("author").agg(
-        F.count("*").alias("n_passages"), quantiles.alias("quantiles")
+    """Return ``n``, ``n_occurrences`` and the ``sketch`` of all n-grams, if there is any token."""
+    ngrams = term_places(corpus, tokens).select(
+        (F.spark_partition_id() % _MERGE_GROUPS).alias("group"),
+        *(ngram_at(F.col("terms"), F.col("place"), n).alias(f"ngram_{n}") for n in orders),
+    )
+    by_order = [
+        F.struct(F.lit(n), F.count(f"ngram_{n}"), build(F.col(f"ngram_{n}"))) for n in orders
+    ]
+    return (
+        ngrams.groupBy("group")
+        .agg(F.array(*by_order).alias("orders"))
+        .select(F.inline("orders").alias("n", "count", "sketch"))
+        .groupBy("n")
+        .agg(F.sum("count").alias("n_occurrences"), merge(F.col("sketch")).alias("sketch"))
     )
-    columns = [F.col("quantiles")[i].alias(f"p{p}") for i, p in enumerate(percents)]
-    return summary.select("author", "n_passages", *columns)

@@ -9,8 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quillprint.functions.arrays import tally
-from quillprint.functions.text import ngrams
+from quillprint.functions.text import ngram_at
 from quillprint.operators.corpus import labelled
 from quillprint.operators.lookup import look_up
 from quillprint.operators.ranking import number_rows, top, top_per_group
@@ -20,23 +19,49 @@ from quillprint.runtime.workspace import materialize
 TOP_TERMS = 100
 
 
+def term_places(corpus: DataFrame, terms: Column, *keep: str) -> DataFrame:
+    """Return one row per ``term`` of a passage, with its ``place`` among all the ``terms``.
+
+    Generated code reads the array where it lies, so looking at a neighbour copies nothing.
+    """
+    # Before an inner explode, Spark would cut each text up once more to test for an empty array.
+    rows = corpus.select(*keep, terms.alias("terms"))
+    places = rows.select("*", F.posexplode_outer("terms").alias("place", "term"))
+    return places.where(F.col("place").isNotNull())
+
+
 def term_cells(corpus: DataFrame, terms: Column, *keep: str) -> DataFrame:
-    """Return one row per passage and distinct ``term`` in it, with its ``occurrences``."""
-    return corpus.select(*keep, F.inline(tally(terms)))
+    """Return one row per passage and distinct ``term`` in it, with its ``occurrences``.
+
+    These are the runs in the passage's sorted terms, so no shuffle is needed.
+    """
+    ordered, starts, run = F.col("ordered"), F.col("starts"), F.col("run")
+    places = F.sequence(F.lit(0), F.size(ordered))
+    return (
+        corpus.select(*keep, F.sort_array(terms).alias("ordered"))
+        .withColumn("starts", F.filter(places, lambda place: _starts_run(ordered, place)))
+        .select("*", F.posexplode_outer(starts).alias("run", "start"))
+        .where(run + 1 < F.size(starts))
+        .select(
+            *keep,
+            ordered[starts[run]].alias("term"),
+            (starts[run + 1] - starts[run]).alias("occurrences"),
+        )
+    )
 
 
-def count_terms(corpus: DataFrame, terms: Column) -> DataFrame:
-    """Return each ``term`` with its ``frequency``."""
-    occurrences = corpus.select(F.explode(terms).alias("term"))
-    return occurrences.groupBy("term").agg(F.count("*").alias("frequency"))
+def count_terms(corpus: DataFrame, tokens: Column, n: int = 1) -> DataFrame:
+    """Return each run of ``n`` tokens as a ``term`` with its ``frequency``."""
+    term = F.col("term") if n == 1 else ngram_at(F.col("terms"), F.col("place"), n)
+    starts = term_places(corpus, tokens).where(F.col("place") + n <= F.size("terms"))
+    return starts.groupBy(term.alias("term")).agg(F.count("*").alias("frequency"))
 
 
 def count_terms_and_passages(corpus: DataFrame, terms: Column) -> DataFrame:
     """Return each ``term`` with its ``frequency`` and the passages holding it, ``n_passages``."""
-    cells = term_cells(corpus, terms)
-    return cells.groupBy("term").agg(
-        F.sum("occurrences").alias("frequency"), F.count("*").alias("n_passages")
-    )
+    is_first = _starts_run(F.col("terms"), F.col("place"))
+    by_term = term_places(corpus, F.sort_array(terms)).groupBy("term")
+    return by_term.agg(F.count("*").alias("frequency"), F.count_if(is_first).alias("n_passages"))
 
 
 def count_known_terms(corpus: DataFrame, terms: Column, known: DataFrame) -> DataFrame:
@@ -108,30 +133,27 @@ def author_coverage(corpus: DataFrame, terms: Column, known: DataFrame) -> DataF
     return totals.withColumn("unknown_share", F.try_divide("n_unknown", "n_words"))
 
 
-def ngram_occurrences(
-    corpus: DataFrame, tokens: Column, orders: Sequence[int], *keep: str
-) -> DataFrame:
-    """Return one row ``n, ngram`` per occurrence. Each text is cut once for all orders."""
-    by_order = [
-        F.struct(F.lit(n).alias("n"), ngrams(F.col("tokens"), n).alias("ngrams")) for n in orders
-    ]
-    return (
-        corpus.select(*keep, tokens.alias("tokens"))
-        .select(*keep, F.inline(F.array(*by_order)))
-        .select(*keep, "n", F.explode("ngrams").alias("ngram"))
-    )
-
-
 def favourite_ngrams(
     corpus: DataFrame, tokens: Column, orders: Sequence[int], k: int = 10
 ) -> DataFrame:
     """Rank each author's ``k`` most used n-grams of each order."""
-    occurrences = ngram_occurrences(labelled(corpus), tokens, orders, "author")
-    counts = occurrences.groupBy("author", "n", "ngram").agg(F.count("*").alias("frequency"))
+    by_order = {str(n): ngram_at(F.col("terms"), F.col("place"), n) for n in orders}
+    counts = (
+        term_places(labelled(corpus), tokens, "author")
+        .withColumns(by_order)
+        .unpivot("author", list(by_order), "n", "ngram")
+        .where(F.col("ngram").isNotNull())
+        .groupBy("author", F.col("n").cast("int").alias("n"), "ngram")
+        .agg(F.count("*").alias("frequency"))
+    )
     ranked = top_per_group(counts, k, ["author", "n"], [F.desc("frequency"), "ngram"])
     return ranked.select("author", "n", "rank", "ngram", "frequency")
 
 
+def _starts_run(ordered: Column, place: Column) -> Column:
+    return ~F.get(ordered, place).eqNullSafe(F.get(ordered, place - 1))
+
+
 def _count_by_author(corpus: DataFrame, terms: Column) -> DataFrame:
     # An author without any term stays in view through a null term that is counted zero times.
     occurrences = corpus.select("author", F.explode_outer(terms).alias("term"))

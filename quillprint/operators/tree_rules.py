@@ -12,7 +12,7 @@ from pyspark.sql.types import IntegralType
 from quillprint.functions.numbers import plain_decimal
 from quillprint.operators.ranking import number_rows, top
 from quillprint.runtime.sizing import broadcast_if_small
-from quillprint.runtime.workspace import materialize
+from quillprint.runtime.workspace import cut_lineage
 
 MAX_DEPTH = 30
 NOT_A_TREE = f"The node table is not one whole tree of at most {MAX_DEPTH} levels."
@@ -65,7 +65,7 @@ def with_paths(nodes: DataFrame, step: Column) -> DataFrame:
         F.array(step).alias("path"),
     )
     for _ in range(MAX_DEPTH.bit_length()):
-        climbs = _double_climbs(materialize(climbs), root)
+        climbs = _double_climbs(cut_lineage(climbs), root)
 
     too_deep = F.raise_error(NOT_A_TREE)
     paths = climbs.select(
@@ -101,7 +101,7 @@ def printed_rules(nodes: DataFrame, terms: DataFrame) -> DataFrame:
         "depth",
         F.concat(F.repeat(F.lit(" "), F.col("depth") + 2), "statement").alias("line"),
     )
-    return number_rows(materialize(lines), ["turns"], "line_no").select(
+    return number_rows(cut_lineage(lines), ["turns"], "line_no").select(
         (F.col("line_no") + 1).cast("int").alias("line_no"), "node_id", "depth", "line"
     )
 

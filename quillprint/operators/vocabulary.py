@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quillprint.functions.sparse import SparseRows
+from quillprint.functions.text import ngrams
 from quillprint.operators.lookup import look_up
 from quillprint.operators.ranking import most_frequent
 from quillprint.operators.terms import count_terms, term_cells
@@ -39,9 +40,11 @@ class Vocabulary:
         self.table = table.select("term", "term_index")
 
     @classmethod
-    def learn(cls, corpus: DataFrame, terms: Column, max_terms: int = MAX_TERMS) -> Vocabulary:
-        """Index the commonest terms of ``corpus``."""
-        return cls(index_terms(count_terms(corpus, terms), max_terms))
+    def learn(
+        cls, corpus: DataFrame, tokens: Column, ngram: int = 1, max_terms: int = MAX_TERMS
+    ) -> Vocabulary:
+        """Index the commonest runs of ``ngram`` tokens in ``corpus``."""
+        return cls(index_terms(count_terms(corpus, tokens, ngram), max_terms))
 
     @property
     def n_terms(self) -> int:
@@ -51,14 +54,14 @@ class Vocabulary:
         """Cut a learned vocabulary down to its ``n_terms`` commonest terms."""
         return Vocabulary(self.table.where(F.col("term_index") < n_terms))
 
-    def encode(self, corpus: DataFrame, terms: Column, name: str = "vector") -> DataFrame:
-        """Add each passage's vector of raw counts. Unknown terms are dropped.
+    def encode(self, corpus: DataFrame, tokens: Column, ngram: int = 1) -> DataFrame:
+        """Add each passage's ``vector`` of raw counts. Unknown terms are dropped.
 
         Nothing is shuffled unless the vocabulary is too large to broadcast.
         """
         if self._size.bytes <= broadcast_limit(corpus.sparkSession):
-            return corpus.withColumn(name, self._count_in_place(terms))
-        return self._count_by_join(corpus, terms, name)
+            return corpus.withColumn("vector", self._count_in_place(tokens, ngram))
+        return self._count_by_join(corpus, ngrams(tokens, ngram))
 
     @cached_property
     def _size(self) -> TableSize:
@@ -70,25 +73,25 @@ class Vocabulary:
         lookup = (entries["term"].combine_chunks(), entries["term_index"].to_numpy())
         return self.table.sparkSession.sparkContext.broadcast(lookup)
 
-    def _count_in_place(self, terms: Column) -> Column:
+    def _count_in_place(self, tokens: Column, ngram: int) -> Column:
         shared = self._shared
         index_type = self.table.schema["term_index"].dataType.simpleString()
 
         @F.arrow_udf(f"struct<indices: array<{index_type}>, values: array<int>>")
         def count_vector(passages: pa.Array) -> pa.Array:
-            return _count_batch(passages, *shared.value).to_arrow()
+            return _count_batch(passages, ngram, *shared.value).to_arrow()
 
-        return count_vector(terms)
+        return count_vector(tokens)
 
-    def _count_by_join(self, corpus: DataFrame, terms: Column, name: str) -> DataFrame:
+    def _count_by_join(self, corpus: DataFrame, terms: Column) -> DataFrame:
         cells = look_up(term_cells(corpus, terms, "passage_id"), self.table, ["term"])
         in_order = F.sort_array(F.collect_list(F.struct("term_index", "occurrences")))
-        gathered = cells.groupBy("passage_id").agg(in_order.alias(name))
-        found = F.coalesce(name, F.array())
+        gathered = cells.groupBy("passage_id").agg(in_order.alias("vector"))
+        found = F.coalesce("vector", F.array())
         vector = F.struct(
             found["term_index"].alias("indices"), found["occurrences"].alias("values")
         )
-        return corpus.join(gathered, "passage_id", "left").withColumn(name, vector)
+        return corpus.join(gathered, "passage_id", "left").withColumn("vector", vector)
 
 
 def vector_cells(vectors: DataFrame, *keep: str) -> DataFrame:
@@ -97,9 +100,17 @@ def vector_cells(vectors: DataFrame, *keep: str) -> DataFrame:
     return vectors.select(*keep, F.inline(pairs).alias("term_index", "value"))
 
 
-def _count_batch(passages: pa.ListArray, terms: pa.Array, term_indices: np.ndarray) -> SparseRows:
-    places = pc.index_in(passages.flatten(), value_set=terms).fill_null(-1).to_numpy()
+def _count_batch(
+    passages: pa.ListArray, n: int, terms: pa.Array, term_indices: np.ndarray
+) -> SparseRows:
+    tokens = passages.flatten()
     rows = np.repeat(np.arange(len(passages)), passages.value_lengths().fill_null(0).to_numpy())
-    cells, counts = np.unique((rows << 32 | places)[places >= 0], return_counts=True)
+    n_runs = max(len(tokens) - n + 1, 0)
+    parts = [tokens.slice(min(i, len(tokens)), n_runs) for i in range(n)]
+    runs = tokens if n == 1 else pc.binary_join_element_wise(*parts, pa.scalar(" ", tokens.type))
+
+    places = pc.index_in(runs, value_set=terms).fill_null(-1).to_numpy()
+    counted = (places >= 0) & (rows[:n_runs] == rows[n - 1 :])
+    cells, counts = np.unique((rows[:n_runs] << 32 | places)[counted], return_counts=True)
     offsets = np.searchsorted(cells, np.arange(len(passages) + 1) << 32)
     return SparseRows(offsets, term_indices[cells & 0xFFFFFFFF], counts.astype(np.int32))

@@ -164,4 +164,4 @@ SELECT term, 'discriminative_only' FROM discriminative ANTI JOIN frequent USING
 
 def _known_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     known = read_table(spark, data_dir, "linear_terms")
-    return count_known_terms(passages(spark, data_dir), WORD_COUNTS.terms(), known)
+    return count_known_terms(passages(spark, data_dir), WORD_COUNTS.tokens(), known)

@@ -83,7 +83,7 @@ FROM passages LEFT JOIN ngram_rows USING (passage_id) GROUP BY passage_id"""
 
 def vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the training jobs' term index: the commonest tokens first, at most 262,144."""
-    terms = inputs.token_counts(spark, data_dir).terms()
+    terms = inputs.token_counts(spark, data_dir).tokens()
     counts = count_terms_and_passages(inputs.passages(spark, data_dir), terms)
     return index_terms(counts).withColumnRenamed("n_passages", "doc_frequency")
 
@@ -124,7 +124,7 @@ FROM cells WHERE n = 1"""
 
 def word_count_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the whole passage-by-word matrix, with an uncapped alphabetical word index."""
-    cells = full_matrix(inputs.passages(spark, data_dir), WORD_COUNTS.terms())
+    cells = full_matrix(inputs.passages(spark, data_dir), WORD_COUNTS.tokens())
     return cells.withColumnsRenamed({"term_index": "word_index", "term": "word"})
 
 
@@ -137,10 +137,10 @@ FROM word_rows GROUP BY passage_id, word"""
 
 def ngram_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn separate capped vocabularies of bigrams and of trigrams."""
-    corpus, tokens = inputs.passages(spark, data_dir), inputs.token_counts(spark, data_dir).terms()
+    corpus, tokens = inputs.passages(spark, data_dir), inputs.token_counts(spark, data_dir).tokens()
 
     def learn(n: int) -> DataFrame:
-        indexed = index_terms(count_terms(corpus, text.ngrams(tokens, n)))
+        indexed = index_terms(count_terms(corpus, tokens, n))
         return indexed.select(F.lit(n).alias("n"), "*").withColumnRenamed("term", "ngram")
 
     return reduce(DataFrame.unionByName, run_concurrently(spark, learn, _ORDERS))

@@ -11,7 +11,7 @@ from quillprint.sources.tables import read_table
 
 def term_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count every word, and the passages that hold it."""
-    counts = terms.count_terms_and_passages(inputs.passages(spark, data_dir), WORD_COUNTS.terms())
+    counts = terms.count_terms_and_passages(inputs.passages(spark, data_dir), WORD_COUNTS.tokens())
     return counts.withColumnRenamed("term", "word")
 
 
@@ -23,7 +23,7 @@ FROM word_rows GROUP BY word"""
 
 def top_frequent_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the 100 most frequent words."""
-    counts = terms.count_terms(inputs.passages(spark, data_dir), WORD_COUNTS.terms())
+    counts = terms.count_terms(inputs.passages(spark, data_dir), WORD_COUNTS.tokens())
     return terms.top_terms(counts).withColumnRenamed("term", "word")
 
 
@@ -48,7 +48,7 @@ FROM passages"""
 
 def author_word_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how often each author uses the 100 commonest words."""
-    rates = terms.author_rates(inputs.passages(spark, data_dir), WORD_COUNTS.terms())
+    rates = terms.author_rates(inputs.passages(spark, data_dir), WORD_COUNTS.tokens())
     return rates.withColumnRenamed("term", "word")
 
 
@@ -65,7 +65,7 @@ LEFT JOIN (SELECT author, count(*) AS total FROM word_rows GROUP BY ALL) USING (
 
 def author_top_ngrams(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each author's ten most used bigrams and trigrams."""
-    tokens = inputs.token_counts(spark, data_dir).terms()
+    tokens = inputs.token_counts(spark, data_dir).tokens()
     return terms.favourite_ngrams(inputs.passages(spark, data_dir), tokens, orders=(2, 3))
 
 
@@ -80,7 +80,7 @@ FROM ngram_rows WHERE author IS NOT NULL AND n > 1 GROUP BY author, n, ngram QUA
 def vocabulary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per author how much of the text the stored linear model does not know."""
     known = read_table(spark, data_dir, "linear_terms")
-    return terms.author_coverage(inputs.passages(spark, data_dir), WORD_COUNTS.terms(), known)
+    return terms.author_coverage(inputs.passages(spark, data_dir), WORD_COUNTS.tokens(), known)
 
 
 VOCABULARY_COVERAGE_SQL = f"""
@@ -94,16 +94,16 @@ WHERE author IS NOT NULL GROUP BY author"""
 
 def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the distinct unigrams, bigrams and trigrams, before choosing a vocabulary cap."""
-    tokens = inputs.token_counts(spark, data_dir).terms()
+    tokens = inputs.token_counts(spark, data_dir).tokens()
     return sketches.distinct_ngrams(inputs.passages(spark, data_dir), tokens, orders=(1, 2, 3))
 
 
 def approx_frequent_ngrams(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the heavily used bigrams and trigrams, counted to within 1/10,000 of all."""
-    tokens = inputs.token_counts(spark, data_dir).terms()
+    tokens = inputs.token_counts(spark, data_dir).tokens()
     return sketches.heavy_ngrams(inputs.passages(spark, data_dir), tokens, orders=(2, 3))
 
 
 def approx_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each author's passage lengths, to judge whether counts need scaling."""
-    return sketches.length_quantiles(inputs.passages(spark, data_dir), WORD_COUNTS.terms())
+    return sketches.length_quantiles(inputs.passages(spark, data_dir), WORD_COUNTS.tokens())

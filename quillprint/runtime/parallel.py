@@ -1,6 +1,7 @@
 """Keeping every core busy when inputs have few splits or jobs have few tasks."""
 
 import gc
+import math
 import os
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -16,6 +17,10 @@ Result = TypeVar("Result")
 
 Batches = Iterator[pa.RecordBatch]
 
+# A task should multiply enough to be worth starting, and hold no more than a split's worth.
+_MIN_TASK_MULTIPLICATIONS = 20_000_000
+_MAX_TASK_VALUES = 16_000_000
+
 _SETTLED_FLAG = "QUILLPRINT_WORKER_SETTLED"
 
 
@@ -34,6 +39,12 @@ def spread(scan: DataFrame, *keys: str, waves: int = 1) -> DataFrame:
     return scan if splits >= waves * slots else scan.repartition(max(slots, splits), *keys)
 
 
+def task_count(spark: SparkSession, n_values: int, multiplications: int) -> int:
+    """Return how many tasks suit a pass over ``n_values`` numbers that is repeated many times."""
+    worth_starting = math.ceil(multiplications / _MIN_TASK_MULTIPLICATIONS)
+    return max(min(worth_starting, cores(spark)), n_values // _MAX_TASK_VALUES)
+
+
 def map_batches(
     table: DataFrame, task: Callable[[Batches], Batches], schema: StructType | str
 ) -> DataFrame:

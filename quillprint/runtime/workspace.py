@@ -11,6 +11,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quillprint.runtime import filesystem
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _SETUP_LOCK = threading.Lock()
@@ -37,7 +39,17 @@ def fresh_path(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(table: DataFrame) -> DataFrame:
-    """Compute ``table`` once into the shared folder and cut its lineage."""
+    """Compute ``table`` once into a Parquet table that lasts as long as the application."""
+    spark = table.sparkSession
+    scratch = fresh_path(spark, "scratch")
+    table.write.parquet(scratch)
+    system, own_path = filesystem.resolve(spark, scratch)
+    system.deleteOnExit(own_path)
+    return spark.read.schema(table.schema).parquet(scratch)
+
+
+def cut_lineage(table: DataFrame) -> DataFrame:
+    """Checkpoint one step of a loop. Quicker than ``materialize`` for what is read just once."""
     shared_folder(table.sparkSession)
     return table.checkpoint()
 

@@ -20,11 +20,18 @@ from quillprint.sources.tables import is_table, read_path
 LATIN_1 = "ISO-8859-1"
 
 CSV_SCHEMA = "text string, author string, malformed string"
-CSV_DIALECT = {"escape": '"', "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "malformed"}
+CSV_DIALECT = {
+    "escape": '"',
+    # Not a Latin-1 character, and so never met. The default would swallow NUL bytes.
+    "charToEscapeQuoteEscaping": "\u2400",
+    "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": "malformed",
+}
 CSV_FILE_OPTIONS = {
     **CSV_DIALECT,
     "header": "true",
     "multiLine": "true",
+    "lineSep": "\n",
     "encoding": LATIN_1,
     "recursiveFileLookup": "true",
     "columnPruning": "false",
@@ -35,7 +42,9 @@ WHOLE_FILE_BYTES = 256 << 20
 
 # A record runs up to the first line feed that is not inside a quoted field.
 _FIELD = r'(?:"[^"]*+")*+[^,\n]*+'
-_RECORD = rf"(?=[^\n]){_FIELD}(?:,{_FIELD})*+"
+_RECORD = rf"(?!\r?(?:\n|\z)){_FIELD}(?:,{_FIELD})*+"
+
+_LONE_BARE_FIELD = r'\A[^",]*+\z'
 
 
 def read_corpus(spark: SparkSession, path: str) -> DataFrame:
@@ -59,13 +68,18 @@ def read_records(
     )
 
     long_files = read_lines(spark, path).where(F.col("file_bytes") > whole_file_bytes)
-    return records if long_files.isEmpty() else records.unionByName(_rejoin_lines(long_files))
+    return records if long_files.isEmpty() else records.unionByName(line_records(long_files))
 
 
 def file_records(rows: DataFrame) -> DataFrame:
     """Type the rows of a batch or streaming CSV scan. They get no ``position``."""
-    fields = F.struct("text", "author", "malformed")
-    return rows.select(file_id_of(F.col("_metadata.file_path")), *_typed(fields))
+    # Lines are cut at line feeds, since a file may mix line ends. A carriage return then clings to
+    # the last field, which matters only where that is the text.
+    text, is_lone = F.col("text"), F.col("malformed").rlike(_LONE_BARE_FIELD).eqNullSafe(True)
+    bare = F.when(is_lone, _without_return(text)).otherwise(text)
+    fields = F.struct(bare.alias("text"), "author", "malformed")
+    records = rows.where(~(is_lone & text.eqNullSafe("\r")))
+    return records.select(file_id_of(F.col("_metadata.file_path")), *_typed(fields))
 
 
 def archive_records(files: DataFrame) -> DataFrame:
@@ -91,7 +105,7 @@ def file_id_of(path: Column) -> Column:
     return F.coalesce(named, F.xxhash64(path)).alias("file_id")
 
 
-def _rejoin_lines(lines: DataFrame) -> DataFrame:
+def line_records(lines: DataFrame) -> DataFrame:
     """Find the records of files that are read in many splits.
 
     A line with an odd number of quotes opens a record of several lines, and the next such line
@@ -120,17 +134,21 @@ def _rejoin_lines(lines: DataFrame) -> DataFrame:
 
 def _parse(records: DataFrame) -> DataFrame:
     record = F.col("record")
-    bare = F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)
+    bare = _without_return(record)
     # Under a generator the record is parsed once, however many later filters test its fields.
     fields = F.explode(F.array(F.from_csv(bare, CSV_SCHEMA, CSV_DIALECT))).alias("fields")
     parsed = records.where(~record.isin("", "\r")).select("file_id", "position", fields)
     return parsed.select("file_id", F.col("position").cast("long"), *_typed(F.col("fields")))
 
 
+def _without_return(line: Column) -> Column:
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+
+
 def _typed(fields: Column) -> list[Column]:
     return [
         F.when(fields["text"] != "", fields["text"]).alias("text"),
-        fields["author"].alias("raw_author"),
+        _without_return(fields["author"]).alias("raw_author"),
         parse_author(fields["author"]).alias("author"),
         fields["malformed"].isNull().alias("well_formed"),
     ]

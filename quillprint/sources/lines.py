@@ -8,7 +8,7 @@ from quillprint.runtime.workspace import materialize
 _SPLIT = ("path", "split_start")
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Return each ``line``, undecoded, with its file's ``path`` and ``file_bytes``."""
     return spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("path"),

@@ -3,10 +3,10 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from quillprint.sources import filesystem
+from quillprint.runtime import filesystem
 from quillprint.sources.lines import number_lines, read_lines
 from quillprint.sources.literal import literal_table
 
@@ -20,10 +20,19 @@ _EXACT_CSV = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+_SPARK_OUTPUT = ("part-*", "_*", ".*.crc", ".spark-staging-*")
+
+
+def replacing(table: DataFrame, folder: str, *own_files: str) -> DataFrameWriter:
+    """Return a writer that replaces an earlier result in ``folder``, but nothing else."""
+    if not filesystem.holds_only(table.sparkSession, folder, (*_SPARK_OUTPUT, *own_files)):
+        raise FileExistsError(f"{folder} holds files that are not the result of an earlier run.")
+    return table.write.mode("overwrite")
+
 
 def write_table(table: DataFrame, folder: str) -> DataFrame:
     """Replace the Parquet table in ``folder``, and return it as read back."""
-    table.write.parquet(folder, mode="overwrite")
+    replacing(table, folder).parquet(folder)
     return table.sparkSession.read.schema(table.schema).parquet(folder)
 
 
@@ -40,7 +49,8 @@ def write_report(
     ]
     lines = reduce(DataFrame.unionByName, parts).repartition(1)
     in_order = lines.sortWithinPartitions("section", "line_no").select("line")
-    in_order.write.mode("overwrite" if replace else "errorifexists").text(folder, "none")
+    writer = replacing(in_order, folder) if replace else in_order.write
+    writer.text(folder, compression="none")
 
 
 def read_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,8 +61,8 @@ def read_report(spark: SparkSession, folder: str) -> DataFrame:
 def write_named_csv(table: DataFrame, folder: str, file_name: str) -> None:
     """Replace ``folder`` by one that holds a summary table as the single file ``file_name``."""
     spark = table.sparkSession
-    writer = table.repartition(1).write.options(**_EXACT_CSV, maxRecordsPerFile=0)
-    writer.csv(folder, mode="overwrite", compression="none")
+    writer = replacing(table.repartition(1), folder, file_name)
+    writer.options(**_EXACT_CSV, maxRecordsPerFile=0).csv(folder, compression="none")
     [part] = (name for name in filesystem.list_names(spark, folder) if name.startswith("part-"))
     filesystem.rename(spark, f"{folder}/{part}", f"{folder}/{file_name}")
 

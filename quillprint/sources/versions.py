@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quillprint.sources import filesystem
+from quillprint.runtime import filesystem
 
 
 class VersionedFolder:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from quillprint.runtime.parallel import cores
 from quillprint.runtime.workspace import cached
 from quillprint.sources.versions import VersionedFolder
 
@@ -19,6 +20,12 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Left alone, Spark keeps 200 shards of state on any cluster, and lists each file in its own task.
+_PER_CORE_SETTINGS = (
+    "spark.sql.shuffle.partitions",
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism",
+)
+
 # Every so many batches, running totals are stored whole rather than as an increment.
 FOLD_EVERY = 32
 
@@ -42,18 +49,17 @@ class Inbox:
 
 
 def append_batches(
-    stream: DataFrame, inbox: Inbox, output_dir: str, **tables: Callable[[DataFrame], DataFrame]
-) -> dict[str, DataFrame]:
-    """Add what each function makes of each batch to the table of its name; return the tables."""
-
-    def results(batch: DataFrame, _: int) -> dict[str, DataFrame]:
-        return {name: make(batch) for name, make in tables.items()}
-
+    stream: DataFrame,
+    inbox: Inbox,
+    output_dir: str,
+    results: Callable[[DataFrame], Mapping[str, DataFrame]],
+    returned: str,
+) -> DataFrame:
+    """Add the ``results`` of each batch to the tables of their names, and return one of these."""
     store = VersionedFolder(stream.sparkSession, output_dir)
-    _run(stream, inbox, store, results)
-    if versions := store.versions():
-        return {name: store.read(name, *versions) for name in tables}
-    return results(_no_rows(stream), 0)
+    _run(stream, inbox, store, lambda batch, _: results(batch))
+    versions = store.versions()
+    return store.read(returned, *versions) if versions else results(_no_rows(stream))[returned]
 
 
 def sum_batches(
@@ -105,12 +111,13 @@ def _run(
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{inbox.poll_seconds} seconds")
-    with _defaults(stream.sparkSession, _STATE_SETTINGS):
+    per_core = dict.fromkeys(_PER_CORE_SETTINGS, str(cores(store.spark)))
+    with _defaults(store.spark, _STATE_SETTINGS | per_core):
         query = writer.start(checkpointLocation=f"{store.folder}/_checkpoint")
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
 
 
 @contextmanager

@@ -25,14 +25,15 @@ def attribute_deliveries(
 ) -> DataFrame:
     """Name the author of each delivery with a linear ``model``, in the table ``predictions``."""
 
-    def attribute(batch: DataFrame) -> DataFrame:
+    def attribute(batch: DataFrame) -> dict[str, DataFrame]:
         passages = batch.withColumnRenamed("passage_id", "revised_id")
-        return model.predict(_keyed_by_delivery(passages)).select(
+        predictions = model.predict(_keyed_by_delivery(passages)).select(
             "delivery_id", F.col("revised_id").alias("passage_id"), "prediction", "score"
         )
+        return {"predictions": predictions}
 
     deliveries = _once_each(_read(spark, inbox).select("delivery_id", "passage_id", "text"))
-    return append_batches(deliveries, inbox, output_dir, predictions=attribute)["predictions"]
+    return append_batches(deliveries, inbox, output_dir, attribute, "predictions")
 
 
 def count_words(spark: SparkSession, inbox: Inbox, output_dir: str) -> DataFrame:

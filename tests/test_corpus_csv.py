@@ -3,6 +3,7 @@
 import csv
 import io
 import re
+from itertools import cycle
 
 import pytest
 from hypothesis import example, given
@@ -14,20 +15,22 @@ from quillprint.sources.tables import read_table, table_path
 from tests import folders
 from tests.helpers import assert_same_rows, data_files, made_up_passages, write_csv
 
-FIELDS = st.text(' ,"\\#\n\t\x85éa7', max_size=6) | st.sampled_from(["7", " 12", "+3", "text"])
+FIELDS = st.text(' ,"\\#\n\r\t\0\x85éa7', max_size=6) | st.sampled_from(["7", " 12", "+3", "text"])
 FILES = st.tuples(
-    st.lists(st.lists(FIELDS, max_size=3), min_size=10, max_size=30),
-    st.sampled_from(["\n", "\r\n"]),
+    st.lists(st.lists(FIELDS, max_size=3), min_size=20, max_size=40),
+    st.sampled_from([["\n"], ["\r\n"], ["\n", "\r\n"], ["\r\n", "\n", "\n"]]),
     st.sampled_from([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]),
     st.booleans(),
 )
+TRICKY = [["text", "author"], [" "], [""], [], [], ["\r"], ['"\r\n"\n', "1", ""], ["a"], ["b"]]
 
 
-def file_bytes(records: list[list[str]], line_end: str, quoting: int, open_ended: bool) -> bytes:
-    content = io.StringIO()
-    writer = csv.writer(content, lineterminator=line_end, quoting=quoting)
-    writer.writerows([["text", "author"], *records])
-    return content.getvalue().removesuffix(line_end if open_ended else "").encode("latin1")
+def file_bytes(records: list, line_ends: list[str], quoting: int, open_ended: bool) -> bytes:
+    content = ""
+    for fields, line_end in zip([["text", "author"], *records], cycle(line_ends)):
+        csv.writer(line := io.StringIO(), quoting=quoting).writerow(fields)
+        content += line.getvalue().removesuffix("\r\n") + line_end
+    return content.removesuffix(line_end if open_ended else "").encode("latin1")
 
 
 def expected_record(file_id: int, fields: list[str]) -> tuple:
@@ -37,7 +40,7 @@ def expected_record(file_id: int, fields: list[str]) -> tuple:
 
 @pytest.mark.parametrize("way", ["archive", "whole files", "by lines"])
 @given(files=st.lists(FILES, min_size=4, max_size=6))
-@example(files=[([["text", "author"], [" "], [""], [], ['"\n"\n', "1", ""]], "\n", 0, True)])
+@example(files=[(TRICKY, ends, 0, True) for ends in (["\n"], ["\n", "\r\n"], ["\r\n", "\n"])])
 def test_records_match_the_csv_module(spark, tmp_path_factory, configure, way, files):
     configure("spark.sql.files.maxPartitionBytes", 100)
     folder = tmp_path_factory.mktemp("csv")

@@ -9,11 +9,12 @@ from pyspark.ml import Pipeline
 from pyspark.ml.feature import NGram, StopWordsRemover, Tokenizer
 from pyspark.sql import functions as F
 
-from quillprint.functions.arrays import leading_entries, tally, unit_length
+from quillprint.functions.arrays import leading_entries, unit_length
 from quillprint.functions.numbers import is_finite, parse_author, plain_decimal
 from quillprint.functions.sparse import SparseRows
 from quillprint.functions.text import ngrams, whitespace_tokens, words
 from quillprint.models.features import TextFeatures, english_stop_words
+from quillprint.operators.terms import term_cells
 from quillprint.sources.literal import literal_table
 from tests.helpers import corpus_of, noisy_counts, plain_tokens, vectors_of
 
@@ -46,7 +47,7 @@ def test_terms_agree_with_the_mllib_stages(spark, texts):
         *(NGram(n=n, inputCol="1", outputCol=str(n)) for n in (2, 3)),
     ]
     corpus = corpus_of(spark, [(text, 1) for text in texts])
-    ours = [TextFeatures(stop_words, ngram=n).terms() for n in (1, 2, 3)]
+    ours = [ngrams(TextFeatures(stop_words).tokens(), n) for n in (1, 2, 3)]
     staged = Pipeline(stages=stages).fit(corpus).transform(corpus)
     for row in staged.select("1", "2", "3", *ours).collect():
         assert row[:3] == row[3:]
@@ -58,9 +59,11 @@ def test_an_ngram_needs_a_token(spark):
 
 
 @given(texts=TEXTS)
-def test_tally_counts_each_distinct_item(spark, texts):
-    tallies = applied(spark, lambda text: tally(whitespace_tokens(text)), texts)
-    assert tallies == [sorted(Counter(plain_tokens(text)).items()) for text in texts]
+def test_cells_count_each_distinct_token(spark, texts):
+    corpus = corpus_of(spark, [(text, 1) for text in texts])
+    cells = term_cells(corpus, whitespace_tokens(F.col("text")), "passage_id").collect()
+    counts = [Counter(plain_tokens(text)) for text in texts]
+    assert sorted(cells) == sorted((i, *cell) for i, of in enumerate(counts) for cell in of.items())
 
 
 def test_vectors_can_be_scaled_and_cut(spark):

@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from quillprint.jobs.maintenance import CorpusStore, WordCountStore
 from quillprint.plans import jobs
-from quillprint.sources import filesystem
+from quillprint.runtime import filesystem
 from quillprint.sources.tables import read_table
 from tests.helpers import assert_same_rows
 
@@ -21,13 +21,15 @@ def feeds(spark, awkward_dir):
     return feed.where(early), feed.where(~early), feed
 
 
+@pytest.mark.parametrize(("rewrite_share", "n_rewrites"), [(0.0, 2), (0.4, 1), (1.0, 0)])
 def test_order_and_repeats_of_feeds_do_not_change_the_corpus(
-    spark, awkward_dir, corpus, feeds, tmp_path
+    spark, awkward_dir, corpus, feeds, tmp_path, rewrite_share, n_rewrites
 ):
     for feed in feeds:
-        merged = CorpusStore(str(tmp_path), corpus).upsert(feed)
+        merged = CorpusStore(str(tmp_path), corpus, rewrite_share).upsert(feed)
     assert_same_rows(merged.collect(), jobs.corpus_upsert(spark, awkward_dir).collect())
-    assert len(list((tmp_path / "corpus").iterdir())) == 3
+    assert len(list((tmp_path / "corpus").iterdir())) == 1 + n_rewrites
+    assert len(list(tmp_path.rglob("version=*"))) == 3
 
 
 @pytest.mark.parametrize("order", [(0, 1), (1, 0)])

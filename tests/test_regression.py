@@ -1,11 +1,11 @@
 import numpy as np
 import pytest
 from pyspark.ml import classification
-from pyspark.ml.linalg import Vectors
 
 from quillprint.models.attributor import Attributor
 from quillprint.models.descent import minimize
 from quillprint.models.features import TextFeatures
+from quillprint.models.mllib import MllibLearner
 from quillprint.models.regression import LogisticRegression
 from quillprint.models.tree_growth import DecisionTree
 from quillprint.operators.coefficients import name_weights
@@ -27,13 +27,14 @@ def objective(weights: np.ndarray, intercepts: np.ndarray, penalty: float) -> fl
 
 @pytest.mark.parametrize("penalty", [0.0, 10.0])
 def test_the_fit_reaches_the_minimum_that_mllib_finds(spark, penalty):
-    examples = [(Vectors.dense(row), AUTHORS.index(label)) for row, label in zip(COUNTS, LABELS)]
-    theirs = classification.LogisticRegression(
+    vectors = vectors_of(spark, COUNTS, LABELS)
+    estimator = classification.LogisticRegression(
         family="multinomial", regParam=penalty / len(COUNTS), standardization=False
-    ).fit(spark.createDataFrame(examples, ["features", "label"]).coalesce(1))
+    )
+    theirs = MllibLearner(estimator).fit(vectors, 8).model
     weights, intercepts = theirs.coefficientMatrix.toArray().T, theirs.interceptVector.toArray()
 
-    ours = LogisticRegression(penalty).fit(vectors_of(spark, COUNTS, LABELS), 8)
+    ours = LogisticRegression(penalty).fit(vectors, 8)
     lowest, at_zero = objective(weights, intercepts, penalty), len(COUNTS) * np.log(3)
     assert objective(ours.weights, ours.intercepts, penalty) - lowest < 1e-4 * (at_zero - lowest)
     np.testing.assert_allclose(ours.weights, weights, atol=0.02)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from quillprint.jobs.logs import format_accuracy
 from quillprint.operators.evaluation import Score
-from quillprint.sources import filesystem
+from quillprint.runtime import filesystem
 from quillprint.sources.literal import literal_table
 from quillprint.sources.sinks import read_named_csv, read_report, write_named_csv, write_report
 from quillprint.sources.versions import VersionedFolder
@@ -33,6 +33,14 @@ def test_a_report_leaves_an_existing_folder_alone(spark, tmp_path):
     assert [file.read_text() for file in tmp_path.iterdir()] == ["keep"]
 
 
+def test_only_earlier_results_are_replaced(spark, tmp_path):
+    (tmp_path / "corpus.csv").write_text("keep")
+    for target in (tmp_path, tmp_path / "corpus.csv"):
+        with pytest.raises(FileExistsError):
+            write_report(spark, [["new"]], str(target), replace=True)
+    assert [file.read_text() for file in tmp_path.iterdir()] == ["keep"]
+
+
 def test_accuracy_is_printed_with_halves_going_up():
     scores = [Score(64, 1), Score(3, 3), Score(3, 0), Score(0, 0)]
     assert [format_accuracy(s, 5) for s in scores] == ["0.01563", "1.00000", "0.00000", "NaN"]

@@ -4,7 +4,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from quillprint.plans import inputs, streams
-from quillprint.sources import filesystem
+from quillprint.runtime import filesystem
 from quillprint.streaming import batches, feed
 from quillprint.streaming.batches import Inbox
 from quillprint.streaming.files import ingest_files
@@ -67,6 +67,16 @@ def test_each_csv_file_is_read_once(spark, tmp_path):
     assert [(row["text"], row["raw_author"]) for row in set_aside] == [("fog", "unknown")] * 2
 
 
+def test_a_long_csv_file_is_loaded_like_a_short_one(spark, tmp_path):
+    write_csv(tmp_path / "in" / "short.csv", [("a\nb", 1), ("c", None)])
+    write_csv(tmp_path / "in" / "very [long].csv", [("a\nb", 1), ("c", None)] * 100)
+    inbox = Inbox(str(tmp_path / "in"), files_per_batch=1)
+
+    totals = ingest_files(spark, inbox, str(tmp_path / "out"), whole_file_bytes=100)
+    assert totals.collect() == [(1, 101, 2, 303)]
+    assert len(stored_rows(tmp_path / "out" / "quarantine")) == 101
+
+
 def test_a_feed_of_many_files_is_replayed_in_place(spark, tmp_path):
     for i in range(7):
         deliver(tmp_path, str(i), DELIVERIES[i : i + 1])

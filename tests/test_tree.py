@@ -3,8 +3,10 @@ from fractions import Fraction
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import DecisionTreeClassifier
 
 from quillprint.models import gini
+from quillprint.models.mllib import MllibLearner
 from quillprint.models.tree import TreeModel
 from quillprint.models.tree_growth import COUNT_THRESHOLDS, WEIGHT_THRESHOLDS, DecisionTree
 from quillprint.operators import tree_rules
@@ -61,6 +63,15 @@ def test_every_split_is_the_best_that_brute_force_finds(spark, scaled):
     assert not nodes
 
 
+def test_on_few_terms_the_tree_predicts_as_that_of_mllib(spark):
+    vectors = vectors_of(spark, *noisy_counts(900, 7, [-1, 2, 9, 50]))
+    ours, theirs = (
+        dict(learner.fit(vectors, 7).predict(vectors).select("passage_id", "prediction").collect())
+        for learner in (DecisionTree(3), MllibLearner(DecisionTreeClassifier(maxDepth=3)))
+    )
+    assert ours == theirs
+
+
 def test_the_tree_does_not_depend_on_how_the_work_is_divided(spark, configure):
     vectors = vectors_of(spark, COUNTS, LABELS)
     usual = DecisionTree(max_depth=7).fit(vectors, 7).table.collect()
