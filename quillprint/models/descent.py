@@ -1,9 +1,12 @@
 """Choosing the next point to try between two passes over the corpus.
 
-The method is limited-memory BFGS in its compact form (Byrd, Nocedal and Schnabel, 1994). The line
-search nearly always accepts its first trial, so an iteration costs a single pass.
+The method is limited-memory BFGS in its compact form (Byrd, Nocedal and Schnabel, 1994). A pass is
+too costly for a line search, so a trial that overshoots is used too: it reveals a steep direction,
+which the next trial avoids.
 """
 
+import math
+from collections import deque
 from collections.abc import Callable
 
 import numpy as np
@@ -12,50 +15,56 @@ Objective = Callable[[np.ndarray], tuple[float, np.ndarray]]
 
 _REMEMBERED_STEPS = 6
 _PROGRESS_WINDOW = 3
-_MAX_TRIALS = 12
 _SUFFICIENT_DECREASE = 1e-4
+_MIN_SHORTENING = 0.1
 
 
-def minimize(
-    objective: Objective, start: np.ndarray, max_iterations: int, tolerance: float
-) -> np.ndarray:
-    """Minimize a convex, non-negative ``objective``, which returns its value and gradient.
+class Descent:
+    """A search from ``point`` that may evaluate its objectives ``max_iterations`` times in all.
 
-    Stops once three iterations together add less than ``tolerance`` to the progress so far.
+    It ends when three moves together add less than ``tolerance`` to the progress so far.
     """
-    point = start
-    value, gradient = objective(point)
-    values, history = [value], _History(start)
-    for _ in range(max_iterations):
-        move = history.propose(value, gradient)
-        accepted = _search_line(objective, point, value, gradient, move)
-        if accepted is None:
-            break
-        point, value, new_gradient = accepted
-        history.remember(move, new_gradient - gradient)
-        gradient = new_gradient
-        values.append(value)
-        recent = values[-1 - _PROGRESS_WINDOW :]
-        if recent[0] - value < tolerance * (values[0] - value):
-            break
-    return point
-
-
-def _search_line(
-    objective: Objective, point: np.ndarray, value: float, gradient: np.ndarray, move: np.ndarray
-) -> tuple[np.ndarray, float, np.ndarray] | None:
-    """Shorten ``move`` in place until it pays; ``None`` if no measurable gain is left."""
-    for _ in range(_MAX_TRIALS):
-        slope = float(gradient @ move)
-        if -slope <= np.finfo(point.dtype).eps * value:
-            break
-        trial = point + move
-        trial_value, trial_gradient = objective(trial)
-        if trial_value <= value + _SUFFICIENT_DECREASE * slope:
-            return trial, trial_value, trial_gradient
-        parabola_vertex = -slope / (2 * (trial_value - value - slope))
-        move *= min(0.5, max(0.1, parabola_vertex))
-    return None
+
+    def __init__(self, point: np.ndarray, max_iterations: int, tolerance: float):
+        self.point = point
+        self._iterations = iter(range(max_iterations))
+        self._tolerance = tolerance
+        self._history = _History(point)
+        self._first_value = None
+
+    def minimize(self, objective: Objective) -> None:
+        """Lower a convex, non-negative ``objective``, which returns its value and gradient.
+
+        Called again with a similar objective, it carries on with what it has learned.
+        """
+        if next(self._iterations, None) is None:
+            return
+        value, gradient = objective(self.point)
+        self._first_value = self._first_value or value
+        recent, reach = deque([value], maxlen=_PROGRESS_WINDOW), math.inf
+        for _ in self._iterations:
+            move = self._history.propose(value, gradient)
+            if (length := float(np.linalg.norm(move))) > reach:
+                move *= reach / length
+            promised = -float(gradient @ move)
+            if promised <= np.finfo(move.dtype).eps * value:
+                return
+
+            trial = self.point + move
+            trial_value, trial_gradient = objective(trial)
+            self._history.remember(move, trial_gradient - gradient)
+            if value - trial_value < _SUFFICIENT_DECREASE * promised:
+                parabola_vertex = promised / (2 * (trial_value - value + promised))
+                reach = min(reach, length) * max(parabola_vertex, _MIN_SHORTENING)
+                continue
+
+            self.point, value, gradient = trial, trial_value, trial_gradient
+            # That a shortened move gains little says nothing about being near the minimum.
+            if length <= reach:
+                if recent[0] - value < self._tolerance * (self._first_value - value):
+                    return
+                recent.append(value)
+            reach = math.inf
 
 
 class _History:

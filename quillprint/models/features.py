@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quillprint.functions.arrays import unit_length
-from quillprint.functions.text import ngrams, whitespace_tokens, without_stop_words, words
+from quillprint.functions.text import whitespace_tokens, without_stop_words, words
 from quillprint.operators.vocabulary import MAX_TERMS, Vocabulary
 
 # What remains of UTF-8 quotes and dashes when they are read as Latin-1.

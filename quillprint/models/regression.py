@@ -6,7 +6,9 @@ depends on its frequency plus a floor, which reaches the same loss in a fraction
 does better on unseen text.
 """
 
+import math
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +17,7 @@ from pyspark.sql import functions as F
 
 from quillprint.functions.sparse import SparseRows
 from quillprint.models.classes import observe_classes
-from quillprint.models.descent import minimize
+from quillprint.models.descent import Descent
 from quillprint.models.linear import BroadcastLinearModel
 from quillprint.models.term_matrix import TermMatrix
 from quillprint.operators.corpus import labelled
@@ -24,6 +26,9 @@ from quillprint.runtime.sizing import check_parameter_bytes
 # Step sizes treat every term as if it stood in this many more passages than it does.
 _PASSAGE_FLOOR = 200
 
+# Passages of more than this many typical lengths are scaled down in the first iterations.
+_WARM_UP_LENGTHS = 4
+
 # Scores further below the best count as this far, which avoids slow subnormal numbers.
 _LOWEST_SCORE = -50.0
 
@@ -32,7 +37,7 @@ _LOWEST_SCORE = -50.0
 class LogisticRegression:
     """Minimizes summed log-loss plus ``penalty`` times half the sum of the squared weights.
 
-    Intercepts are not penalized. Fitting ends after ``max_iterations``, or once three iterations
+    Intercepts are not penalized. Fitting ends after ``max_iterations``, or once three moves
     together add less than ``tolerance`` to the progress so far.
     """
 
@@ -48,13 +53,22 @@ class LogisticRegression:
         if len(classes) > 1 and n_terms:
             label = classes.index_of(F.col("author")).alias("label")
             matrix = TermMatrix(labelled(vectors).select("vector", label), n_terms)
-            loss = _ScaledLoss(matrix, len(classes), self.penalty)
-            best = minimize(loss, loss.start(intercepts), self.max_iterations, self.tolerance)
-            weights, intercepts = loss.model_at(best)
+            weights, intercepts = self._descend(matrix, intercepts)
         return BroadcastLinearModel(
             vectors.sparkSession, classes, _centred(weights), _centred(intercepts)
         )
 
+    def _descend(self, matrix: TermMatrix, priors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        # A very long passage folds the loss so sharply that descent stalls on the crease. The way
+        # is therefore found with such passages scaled down, and ends on the true loss.
+        longest = _WARM_UP_LENGTHS * matrix.typical_length()
+        loss = _ScaledLoss(matrix, len(priors), self.penalty, longest)
+        descent = Descent(loss.start(priors), self.max_iterations, self.tolerance)
+        descent.minimize(partial(loss, longest=longest))
+        if loss.n_scaled_down:
+            descent.minimize(loss)
+        return loss.model_at(descent.point)
+
 
 RIDGE = LogisticRegression(penalty=1.0)
 
@@ -66,13 +80,16 @@ class _ScaledLoss:
     intercepts, so the vectors stay sparse. None of this moves the minimum.
     """
 
-    def __init__(self, matrix: TermMatrix, n_classes: int, penalty: float):
+    def __init__(self, matrix: TermMatrix, n_classes: int, penalty: float, longest: float):
         self.matrix = matrix
         self.n_classes = n_classes
         self.penalty = penalty
-        self.means = (matrix.sums / matrix.n_rows).astype(np.float32)
-        typical = matrix.sums.sum() / matrix.n_passages.sum() if matrix.sums.any() else 1.0
-        curvature = typical * (matrix.sums + _PASSAGE_FLOOR * typical) + 2 * n_classes * penalty
+        self.n_scaled_down = 0
+
+        sums = matrix.transposed_product(partial(_row_scales, longest=longest), 1)[0].ravel()
+        self.means = sums / matrix.n_rows
+        typical = sums.sum() / matrix.n_passages.sum() if sums.any() else 1.0
+        curvature = typical * (sums + _PASSAGE_FLOOR * typical) + 2 * n_classes * penalty
         self.scales = (np.append(curvature, matrix.n_rows) ** -0.5).astype(np.float32)[:, None]
 
     def start(self, intercepts: np.ndarray) -> np.ndarray:
@@ -84,12 +101,13 @@ class _ScaledLoss:
         unscaled = point.reshape(-1, self.n_classes) * self.scales
         return unscaled[:-1], unscaled[-1] - self.means @ unscaled[:-1]
 
-    def __call__(self, point: np.ndarray) -> tuple[float, np.ndarray]:
+    def __call__(self, point: np.ndarray, longest: float = math.inf) -> tuple[float, np.ndarray]:
         weights, intercepts = self.model_at(point)
         by_term, totals = self.matrix.transposed_product(
-            _residuals, self.n_classes, weights, intercepts
+            partial(_residuals, longest=longest), self.n_classes, weights, intercepts
         )
-        loss, by_class = float(totals[0]), totals[1:].astype(np.float32)
+        loss, self.n_scaled_down = totals[:2].tolist()
+        by_class = totals[2:].astype(np.float32)
         by_term -= np.outer(self.means, by_class)
         if self.penalty:
             loss += self.penalty / 2 * float(np.square(weights).sum(dtype=np.float64))
@@ -99,19 +117,32 @@ class _ScaledLoss:
         return loss, gradient.ravel()
 
 
+def _row_scales(batch: pa.RecordBatch, longest: float) -> tuple[SparseRows, np.ndarray, np.ndarray]:
+    """Give the factor that brings each passage down to ``longest``, and count those it changes."""
+    rows = SparseRows.from_arrow(batch["vector"], np.float32)
+    lengths = np.bincount(rows.row_of_cell(), rows.values, len(rows))
+    scales = (1 / np.maximum(lengths / longest, 1)).astype(np.float32)[:, None]
+    return rows, scales, np.count_nonzero(scales < 1, axis=0)
+
+
 def _residuals(
-    batch: pa.RecordBatch, weights: np.ndarray, intercepts: np.ndarray
+    batch: pa.RecordBatch, weights: np.ndarray, intercepts: np.ndarray, longest: float
 ) -> tuple[SparseRows, np.ndarray, np.ndarray]:
-    rows = SparseRows.from_arrow(batch["vector"], np.float32)
-    truth = np.arange(len(rows)), batch["label"].to_numpy()
-    scores = rows.dot(weights) + intercepts
-    scores -= scores.max(axis=1, keepdims=True)
-    residuals = np.exp(np.maximum(scores, _LOWEST_SCORE))
-    normalizers = residuals.sum(axis=1, dtype=np.float64)
-    loss = (np.log(normalizers) - scores[truth]).sum()
-    residuals /= normalizers[:, None]
-    residuals[truth] -= 1
-    return rows, residuals, np.append(loss, residuals.sum(axis=0, dtype=np.float64))
+    rows, scales, n_scaled_down = _row_scales(batch, longest)
+    loss, slopes = _log_loss(rows.dot(weights) * scales + intercepts, batch["label"].to_numpy())
+    totals = np.hstack([loss, n_scaled_down, slopes.sum(axis=0, dtype=np.float64)])
+    return rows, slopes * scales, totals
+
+
+def _log_loss(scores: np.ndarray, labels: np.ndarray) -> tuple[float, np.ndarray]:
+    """Return the summed loss, and its slope with respect to each score."""
+    truth = np.arange(len(scores)), labels
+    scores = scores - scores.max(axis=1, keepdims=True)
+    slopes = np.exp(np.maximum(scores, _LOWEST_SCORE))
+    normalizers = slopes.sum(axis=1, dtype=np.float64)
+    slopes /= normalizers[:, None]
+    slopes[truth] -= 1
+    return (np.log(normalizers) - scores[truth]).sum(), slopes
 
 
 def _centred(by_class: np.ndarray) -> np.ndarray:

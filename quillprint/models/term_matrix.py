@@ -44,6 +44,11 @@ class TermMatrix:
             for name in ("n_passages", "sum", "square")
         )
 
+    def typical_length(self) -> float:
+        """Return the geometric mean of the non-empty rows' sums, which outliers hardly move."""
+        length = F.aggregate("vector.values", F.lit(0.0), lambda total, x: total + x)
+        return self.vectors.agg(F.exp(F.avg(F.log(length)))).collect()[0][0] or 1.0
+
     def transposed_product(
         self, row_factors: RowFactors, width: int, *model: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:

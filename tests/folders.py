@@ -53,6 +53,8 @@ MODELS = {
 
 EMPTY = {**{name: [] for name in SCHEMAS}, **MODELS}
 
+_BAD_RECORDS = b"text,author\nalone\na,1,c\nb,2,\nc,7.0\nd,\n,5\ne,99999999999\n"
+
 AWKWARD = {
     **MODELS,
     "passages": [
@@ -71,11 +73,11 @@ AWKWARD = {
         (2**40, "moor " * 3000 + "fog", 1),
     ],
     "corpus_files": [
-        (1, "a b.csv", march(2), 'text,author\ncafé â,1\n"a, ""b""",2\n"x\n\ny",3\n'.encode("latin1")),
+        (1, "a b.csv", march(2), b'text,author\ncaf\xe9 \xe2,1\n"a, ""b""",2\n"x\n\ny",3\n'),
         (2, "crlf.csv", march(1), b'text,author\r\n moor , 7\r\n\r\n"fog\nbank","+2"\r\n"",007'),
         (3, "bom.csv", march(3), "\ufefftext,author\n“moor” 🖋,1\nback\\,2\n".encode()),
-        (4, "bad.csv", march(4), b"text,author\nalone\na,1,c\nb,2,\nc,7.0\nd,\n,5\ne,99999999999\n"),
-        (5, "bad.csv", march(5), b"text,author\nalone\na,1,c\nb,2,\nc,7.0\nd,\n,5\ne,99999999999\n"),
+        (4, "bad.csv", march(4), _BAD_RECORDS),
+        (5, "bad.csv", march(5), _BAD_RECORDS),
         (6, "header.csv", march(6), b"text,author"),
         (7, "empty.csv", march(7), b""),
         (8, "null.csv", march(8), None),

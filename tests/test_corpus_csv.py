@@ -58,7 +58,7 @@ def test_records_match_the_csv_module(spark, tmp_path_factory, configure, way, f
     records = read_records(spark, str(path), whole_file_bytes=0 if way == "by lines" else 10**6)
     assert_same_rows(
         records.select("file_id", "text", "author", "well_formed").collect(),
-        [expected_record(i, fields) for i, file in enumerate(files) for fields in file[0] if fields],
+        [expected_record(i, row) for i, (rows, *_) in enumerate(files) for row in rows if row],
     )
 
 

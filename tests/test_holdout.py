@@ -58,7 +58,7 @@ def test_held_out_rows_beat_guessing(spark, medium_dir, query, times_commonest):
 
 def test_accuracy_covers_both_splits(spark, three_authors_dir):
     rows = training.holdout_accuracy(spark, three_authors_dir).collect()
-    assert [(row.split, row.n_total) for row in rows] == [("train", N_LABELLED), ("test", N_LABELLED)]
+    assert [row[:2] for row in rows] == [("train", N_LABELLED), ("test", N_LABELLED)]
     assert sum(row.n_rows for row in rows) == N_LABELLED
     assert all(row.accuracy == row.n_correct / row.n_rows > 0.9 for row in rows)
 

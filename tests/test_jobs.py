@@ -156,7 +156,7 @@ def test_ingest_decodes_each_file_and_loads_nothing_twice(spark, tmp_path):
     for _ in range(2):
         counts = run_corpus_ingest(spark, str(tmp_path / "in"), str(tmp_path / "out"))
 
-    assert_same_rows(counts.drop("file_id").collect(), [("latin1", 3, 1, 2, 4), ("utf-8", 2, 1, 1, 6)])
+    assert set(counts.drop("file_id").collect()) == {("latin1", 3, 1, 2, 4), ("utf-8", 2, 1, 1, 6)}
     loaded, set_aside = (stored_rows(tmp_path / "out" / name) for name in ("corpus", "quarantine"))
     assert sorted((row["text"], row["author"]) for row in loaded) == [("café", 1), ("“café”", 2)]
     assert {row["text"]: row["reason"] for row in set_aside} == {

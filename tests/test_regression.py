@@ -3,7 +3,7 @@ import pytest
 from pyspark.ml import classification
 
 from quillprint.models.attributor import Attributor
-from quillprint.models.descent import minimize
+from quillprint.models.descent import Descent
 from quillprint.models.features import TextFeatures
 from quillprint.models.mllib import MllibLearner
 from quillprint.models.regression import LogisticRegression
@@ -41,6 +41,22 @@ def test_the_fit_reaches_the_minimum_that_mllib_finds(spark, penalty):
     np.testing.assert_allclose(ours.weights.sum(axis=1), 0, atol=1e-5)
 
 
+def test_a_huge_passage_filed_under_two_authors_does_not_stall_the_fit(spark):
+    counts, labels = noisy_counts(300, 40, AUTHORS)
+    huge = np.tile(100 * counts[:60].sum(axis=0), (2, 1))
+    all_counts, all_labels = np.vstack([counts, huge]), np.append(labels, AUTHORS[:2])
+
+    def fitted_objective(matrix: np.ndarray, authors: np.ndarray) -> float:
+        model = LogisticRegression(penalty=1.0).fit(vectors_of(spark, matrix, authors), 40)
+        scores = matrix @ model.weights + model.intercepts
+        losses = np.logaddexp.reduce(scores, axis=1) - scores[authors[:, None] == AUTHORS]
+        return losses.sum() + np.square(model.weights).sum() / 2
+
+    # More rows can only raise the minimum, so the fit without them is a lower bound.
+    lowest, at_zero = fitted_objective(counts, labels), len(all_labels) * np.log(3)
+    assert fitted_objective(all_counts, all_labels) - lowest < 0.02 * (at_zero - lowest)
+
+
 def test_predictions_follow_from_the_weights(spark):
     vectors = vectors_of(spark, COUNTS, LABELS)
     model = LogisticRegression(max_iterations=3).fit(vectors, 8)
@@ -106,4 +122,6 @@ def test_descent_solves_a_badly_scaled_quadratic():
     def bowl(point):
         return 1e6 + (curvatures * (point - target) ** 2).sum() / 2, curvatures * (point - target)
 
-    np.testing.assert_allclose(minimize(bowl, np.zeros(12), 500, 1e-14), target, atol=1e-3)
+    descent = Descent(np.zeros(12), max_iterations=500, tolerance=1e-14)
+    descent.minimize(bowl)
+    np.testing.assert_allclose(descent.point, target, atol=1e-3)

@@ -54,7 +54,7 @@ def test_sampled_passages_are_unchanged(spark, medium_dir):
 
 
 def test_overlap_counts_test_passages_that_were_trained_on(spark, medium_dir):
-    splits = dict(corpus.train_test_split(spark, medium_dir).select("passage_id", "split").collect())
+    splits = dict(corpus.train_test_split(spark, medium_dir).drop("author").collect())
     rows = [
         (row["text"] or "", row["author"], splits[row["passage_id"]])
         for row in stored_rows(medium_dir, "passages")
@@ -63,21 +63,22 @@ def test_overlap_counts_test_passages_that_were_trained_on(spark, medium_dir):
     trained = {text for text, _, split in rows if split == "train"}
     n_test = Counter(author for _, author, split in rows if split == "test")
     n_seen = Counter(author for text, author, split in rows if split == "test" and text in trained)
+    shares = {author: n_seen[author] / n for author, n in n_test.items()}
 
     assert n_seen
     assert_same_rows(
         corpus.holdout_overlap(spark, medium_dir).collect(),
-        {(a, n_test[a], n_seen[a], n_seen[a] / n_test[a] if n_test[a] else None) for _, a, _ in rows},
+        {(a, n_test[a], n_seen[a], shares.get(a)) for _, a, _ in rows},
     )
 
 
 def test_each_split_is_scored_on_its_own_rows(spark, small_dir):
-    splits = dict(corpus.train_test_split(spark, small_dir).select("passage_id", "split").collect())
+    splits = dict(corpus.train_test_split(spark, small_dir).drop("author").collect())
     marks = {"train": [], "test": []}
     for row in scoring.linear_batch_predict(spark, small_dir).dropna(subset="author").collect():
         marks[splits[row.passage_id]].append(row.prediction == row.author)
 
     assert_same_rows(
         scoring.accuracy_by_split(spark, small_dir).collect(),
-        [(split, len(right), sum(right), sum(right) / len(right)) for split, right in marks.items()],
+        [(split, len(hits), sum(hits), sum(hits) / len(hits)) for split, hits in marks.items()],
     )
