@@ -30,9 +30,7 @@ Arguments = argparse.Namespace
 Command = Callable[[SparkSession, Arguments], DataFrame]
 
 _SHOWN_ROWS = 20
-
-_STREAMS = {"files": ingest_files, "words": feed.count_words, "classes": feed.count_daily_classes}
-_MODEL_STREAMS = {"attribution": feed.attribute_deliveries, "accuracy": feed.track_daily_accuracy}
+_STREAMS = ("files", "classes", "words", "accuracy", "attribution")
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -115,11 +113,19 @@ def _refresh_counts(spark: SparkSession, args: Arguments) -> DataFrame:
 def _stream(spark: SparkSession, args: Arguments) -> DataFrame:
     """process the files that have arrived in a folder since the last run"""
     inbox = Inbox(args.input, args.files_per_batch, args.poll_seconds)
-    if args.job in _STREAMS:
-        return _STREAMS[args.job](spark, inbox, args.output)
+    if args.job == "files":
+        return ingest_files(spark, inbox, args.output)
+    if args.job == "classes":
+        return feed.count_daily_classes(spark, inbox, args.output)
     if not args.model:
         raise SystemExit(f"The stream {args.job} needs --model.")
-    return _MODEL_STREAMS[args.job](spark, inbox, args.output, Attributor.load(spark, args.model))
+
+    model = Attributor.load(spark, args.model)
+    if args.job == "words":
+        return feed.count_words(spark, inbox, args.output, model.terms)
+    if args.job == "accuracy":
+        return feed.track_daily_accuracy(spark, inbox, args.output, model)
+    return feed.attribute_deliveries(spark, inbox, args.output, model)
 
 
 def _query(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -182,7 +188,7 @@ def _parser() -> argparse.ArgumentParser:
         add(command, folders).add_argument("--feed", metavar="PATH", required=True)
 
     stream = add(_stream, folders)
-    stream.add_argument("--job", choices=[*_STREAMS, *_MODEL_STREAMS], required=True)
+    stream.add_argument("--job", choices=_STREAMS, required=True)
     stream.add_argument("--model", metavar="PATH", help="a saved model")
     stream.add_argument("--files-per-batch", type=int, default=Inbox.files_per_batch)
     stream.add_argument("--poll-seconds", type=int, help="keep running, and look this often")

@@ -15,13 +15,18 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def euclidean_length(values: Column) -> Column:
+    """Return the square root of the sum of an array's squares."""
+    return F.sqrt(F.aggregate(values, F.lit(0.0), lambda total, x: total + x.cast("double") * x))
+
+
 def unit_length(vector: Column) -> Column:
     """Scale a sparse ``struct<indices, values>`` to Euclidean length 1; an empty one stays so."""
 
     def scale(sparse: Column) -> Column:
-        values = sparse["values"].cast("array<double>")
-        length = F.sqrt(F.aggregate(values, F.lit(0.0), lambda total, x: total + x * x))
-        scaled = F.zip_with(values, F.array_repeat(length, F.size(values)), lambda x, by: x / by)
+        values = sparse["values"]
+        lengths = F.array_repeat(euclidean_length(values), F.size(values))
+        scaled = F.zip_with(values, lengths, lambda x, length: x / length)
         return F.struct(sparse["indices"].alias("indices"), scaled.alias("values"))
 
     return let(vector, scale)
@@ -31,9 +36,3 @@ def leading_entries(vector: Column, n: int) -> Column:
     """Keep the entries of a sparse vector whose index is below ``n``."""
     kept = F.size(F.filter(vector["indices"], lambda index: index < n))
     return F.struct(*(F.slice(vector[part], 1, kept).alias(part) for part in ("indices", "values")))
-
-
-def distance(left: Column, right: Column) -> Column:
-    """Return the Euclidean distance between two dense arrays."""
-    squares = F.zip_with(left, right, lambda a, b: (a - b) * (a - b))
-    return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, x: total + x))

@@ -1,53 +1,41 @@
 """Grouping passages of like style without looking at their authors."""
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quillprint.functions.arrays import distance
+from quillprint.functions.arrays import euclidean_length
 from quillprint.models.mllib import MAX_ITERATIONS
 from quillprint.operators.sampling import SEED
-from quillprint.runtime.parallel import run_concurrently, task_count
+from quillprint.runtime.parallel import task_count
 from quillprint.runtime.sizing import broadcast_if_small
-from quillprint.runtime.workspace import cached, materialize
+from quillprint.runtime.workspace import materialize
 
 
-def cluster_points(
-    points: DataFrame, key: str, n_clusters: int, seed: int = SEED, restarts: int = 4
-) -> DataFrame:
-    """Group points by k-means; add ``cluster`` and the ``distance`` to the cluster's mean.
+def cluster_points(points: DataFrame, key: str, n_clusters: int, seed: int = SEED) -> DataFrame:
+    """Group ``features`` by k-means; add ``cluster`` and the ``distance`` to the cluster's mean.
 
-    The tightest of several ``restarts`` wins. Points are laid out by their unique ``key`` first,
-    because MLlib's seeding depends on the order of the rows.
+    The points are laid out by their unique ``key`` first, as MLlib's seeding depends on row order.
     """
     [(n_values,)] = points.agg(F.sum(F.size("features"))).collect()
     if not n_values:
         return points.withColumns({"cluster": F.lit(0), "distance": F.lit(0.0)})
 
-    spark = points.sparkSession
     points = points.withColumn("point", array_to_vector("features"))
-    laid_out = points.repartition(task_count(spark, n_values, n_values * n_clusters), key)
-    with cached(laid_out.sortWithinPartitions(key).select("point")) as examples:
-
-        def attempt(number: int) -> KMeansModel:
-            estimator = KMeans(
-                featuresCol="point",
-                predictionCol="cluster",
-                k=n_clusters,
-                seed=seed + number,
-                maxIter=MAX_ITERATIONS,
-            )
-            return estimator.fit(examples)
-
-        models = run_concurrently(spark, attempt, range(restarts), restarts)
+    n_tasks = task_count(points.sparkSession, n_values, n_values * n_clusters)
+    estimator = KMeans(
+        featuresCol="point", predictionCol="cluster", k=n_clusters, maxIter=MAX_ITERATIONS
+    )
+    model = estimator.setSeed(seed).fit(points.repartition(n_tasks, key).sortWithinPartitions(key))
 
-    assigned = min(models, key=lambda model: model.summary.trainingCost).transform(points)
+    assigned = model.transform(points)
     mean = vector_to_array(Summarizer.mean(F.col("point")))
     means = materialize(assigned.groupBy("cluster").agg(mean.alias("mean")))
+    offsets = F.zip_with("features", "mean", lambda x, centre: x - centre)
     return (
         assigned.join(broadcast_if_small(means), "cluster")
-        .withColumn("distance", distance(F.col("features"), F.col("mean")))
+        .withColumn("distance", euclidean_length(offsets))
         .drop("point", "mean")
     )

@@ -61,7 +61,7 @@ class LogisticRegression:
     def _descend(self, matrix: TermMatrix, priors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         # A very long passage folds the loss so sharply that descent stalls on the crease. The way
         # is therefore found with such passages scaled down, and ends on the true loss.
-        longest = _WARM_UP_LENGTHS * matrix.typical_length()
+        longest = _WARM_UP_LENGTHS * matrix.typical_length
         loss = _ScaledLoss(matrix, len(priors), self.penalty, longest)
         descent = Descent(loss.start(priors), self.max_iterations, self.tolerance)
         descent.minimize(partial(loss, longest=longest))
@@ -88,7 +88,7 @@ class _ScaledLoss:
 
         sums = matrix.transposed_product(partial(_row_scales, longest=longest), 1)[0].ravel()
         self.means = sums / matrix.n_rows
-        typical = sums.sum() / matrix.n_passages.sum() if sums.any() else 1.0
+        typical = sums.sum() / matrix.n_cells if matrix.n_cells else 1.0
         curvature = typical * (sums + _PASSAGE_FLOOR * typical) + 2 * n_classes * penalty
         self.scales = (np.append(curvature, matrix.n_rows) ** -0.5).astype(np.float32)[:, None]
 
@@ -120,7 +120,7 @@ class _ScaledLoss:
 def _row_scales(batch: pa.RecordBatch, longest: float) -> tuple[SparseRows, np.ndarray, np.ndarray]:
     """Give the factor that brings each passage down to ``longest``, and count those it changes."""
     rows = SparseRows.from_arrow(batch["vector"], np.float32)
-    lengths = np.bincount(rows.row_of_cell(), rows.values, len(rows))
+    lengths = np.sqrt(np.bincount(rows.row_of_cell(), np.square(rows.values), len(rows)))
     scales = (1 / np.maximum(lengths / longest, 1)).astype(np.float32)[:, None]
     return rows, scales, np.count_nonzero(scales < 1, axis=0)
 

@@ -15,7 +15,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quillprint.functions.arrays import euclidean_length
 from quillprint.functions.sparse import SparseRows
+from quillprint.operators.vocabulary import vector_cells
 from quillprint.runtime.parallel import Batches, cores, map_batches
 from quillprint.runtime.sizing import broadcast_limit, share_parameters
 
@@ -30,24 +32,30 @@ _TOTALS_BLOCK = -1
 
 
 class TermMatrix:
-    """A cached table with a ``vector`` column, and the statistics of each term in it."""
+    """A cached table with a ``vector`` column.
+
+    ``typical_length`` is the geometric mean of the rows' Euclidean lengths, which a few huge
+    passages hardly move.
+    """
 
     def __init__(self, vectors: DataFrame, n_terms: int):
         self.vectors = vectors
         self.n_terms = n_terms
-        moments = _term_moments(vectors).toArrow()
-        self.n_rows = int(moments["n_first"].to_numpy().sum())
-
-        in_use = moments.drop_null()
-        self.n_passages, self.sums, self.squares = (
-            np.bincount(in_use["term"].to_numpy(), in_use[name].to_numpy(), n_terms)
-            for name in ("n_passages", "sum", "square")
-        )
-
-    def typical_length(self) -> float:
-        """Return the geometric mean of the non-empty rows' sums, which outliers hardly move."""
-        length = F.aggregate("vector.values", F.lit(0.0), lambda total, x: total + x)
-        return self.vectors.agg(F.exp(F.avg(F.log(length)))).collect()[0][0] or 1.0
+        [(self.n_rows, self.n_cells, self.typical_length)] = vectors.agg(
+            F.count("*"),
+            F.coalesce(F.sum(F.size("vector.values")), F.lit(0)),
+            F.coalesce(F.exp(F.avg(F.log(euclidean_length(F.col("vector.values"))))), F.lit(1.0)),
+        ).collect()
+        self._n_partitions = vectors.rdd.getNumPartitions()
+
+    def term_moments(self) -> tuple[np.ndarray, np.ndarray]:
+        """Return each term's sum and sum of squares."""
+        value = F.col("value").cast("double")
+        by_term = vector_cells(self.vectors).groupBy("term_index")
+        moments = by_term.agg(F.sum(value), F.sum(value * value)).toArrow()
+        terms, *totals = (column.to_numpy() for column in moments.columns)
+        sums, squares = (np.bincount(terms, total, self.n_terms) for total in totals)
+        return sums, squares
 
     def transposed_product(
         self, row_factors: RowFactors, width: int, *model: np.ndarray
@@ -68,9 +76,9 @@ class TermMatrix:
         def add_shares(batches: Batches) -> Batches:
             return _Sums(shape, np.float64).absorb(batches).blocks()
 
-        n_tasks = _TASKS_PER_CORE * cores(spark)
+        n_tasks = min(self._n_partitions, _TASKS_PER_CORE * cores(spark))
         shares = map_batches(self.vectors.coalesce(n_tasks), add_passages, _BLOCK_SCHEMA)
-        most_bytes = np.minimum(self.n_passages, n_tasks).sum() * width * 4
+        most_bytes = min(self.n_cells, n_tasks * self.n_terms) * width * 4
         if most_bytes > broadcast_limit(spark):
             by_block = shares.repartition(cores(spark), "block")
             shares = map_batches(by_block, add_shares, _BLOCK_SCHEMA)
@@ -119,18 +127,3 @@ class _Sums:
 
 def _block(block: int, terms: np.ndarray, sums: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"block": [block], "terms": [terms.tobytes()], "sums": [sums.tobytes()]})
-
-
-def _term_moments(vectors: DataFrame) -> DataFrame:
-    # Every passage has exactly one first cell, a null one if it is empty, which counts the rows.
-    cells = vectors.select(
-        F.col("vector.values").alias("values"),
-        F.posexplode_outer("vector.indices").alias("place", "term"),
-    )
-    value = F.col("values")[F.col("place")].cast("double")
-    return cells.groupBy("term").agg(
-        F.count_if(F.coalesce("place", F.lit(0)) == 0).alias("n_first"),
-        F.count("*").alias("n_passages"),
-        F.sum(value).alias("sum"),
-        F.sum(value * value).alias("square"),
-    )

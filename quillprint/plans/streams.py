@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quillprint.operators.terms import mark_known
 from quillprint.plans.inputs import linear_model
 from quillprint.plans.sql_parts import AUTHOR, WORDS, csv_records, linear_ranking
 from quillprint.runtime.workspace import fresh_path
@@ -47,9 +46,8 @@ FROM deliveries JOIN ranking USING (delivery_id) WHERE rank = 1"""
 
 def stream_term_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep running word counts of the feed, and mark the words that the stored model knows."""
-    counts = feed.count_words(spark, *_folders(spark, data_dir))
-    marked = mark_known(counts, read_table(spark, data_dir, "linear_terms"))
-    return marked.withColumnRenamed("term", "word")
+    known = read_table(spark, data_dir, "linear_terms")
+    return feed.count_words(spark, *_folders(spark, data_dir), known)
 
 
 STREAM_TERM_FREQUENCY_SQL = f"""

@@ -48,7 +48,7 @@ def task_count(spark: SparkSession, n_values: int, multiplications: int) -> int:
 def map_batches(
     table: DataFrame, task: Callable[[Batches], Batches], schema: StructType | str
 ) -> DataFrame:
-    """Like ``mapInArrow``, for the many short passes of an iterative fit.
+    """Like ``mapInArrow``, for work that comes in many short tasks.
 
     PySpark runs a full garbage collection after every task, and spends a tenth of a second of it
     on imported modules. Each worker therefore exempts those once.

@@ -76,20 +76,28 @@ def sum_batches(
     """
     store = VersionedFolder(stream.sparkSession, output_dir)
 
-    def add_up(counts: DataFrame) -> DataFrame:
-        amounts = [F.sum(name).alias(name) for name in counts.columns if name not in keys]
-        return counts.groupBy(*keys).agg(*amounts)
-
-    def parts_up_to(version: int) -> DataFrame:
-        return store.read("counts", *range(version - version % FOLD_EVERY, version + 1))
-
     def results(batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
+        counts = count(batch)
         if batch_id and batch_id % FOLD_EVERY == 0:
-            return {"counts": add_up(count(batch).unionByName(parts_up_to(batch_id - 1)))}
-        return {"counts": count(batch)}
+            counts = _add_up(counts.unionByName(_counts_up_to(store, batch_id - 1)), keys)
+        return {"counts": counts}
 
     _run(stream, inbox, store, results)
-    return add_up(parts_up_to(store.newest())) if store.versions() else count(_no_rows(stream))
+    return running_totals(store, keys) if store.versions() else count(_no_rows(stream))
+
+
+def running_totals(store: VersionedFolder, keys: Sequence[str]) -> DataFrame:
+    """Return the totals of ``sum_batches`` as of its last whole batch, even while it runs."""
+    return _add_up(_counts_up_to(store, store.newest()), keys)
+
+
+def _counts_up_to(store: VersionedFolder, batch_id: int) -> DataFrame:
+    return store.read("counts", *range(batch_id - batch_id % FOLD_EVERY, batch_id + 1))
+
+
+def _add_up(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    amounts = [F.sum(name).alias(name) for name in counts.columns if name not in keys]
+    return counts.groupBy(*keys).agg(*amounts)
 
 
 def _run(

@@ -2,12 +2,11 @@
 
 Each ``delivery_id`` counts once, however often and however late it comes. No watermark could
 promise that, so the ids seen so far, and nothing else, are kept in the state store.
-"""
 
-from collections.abc import Iterator
+The counting jobs end each run by writing their result so far as the table ``totals``.
+"""
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +14,9 @@ from quillprint.functions.numbers import parse_author
 from quillprint.functions.text import words
 from quillprint.models.attributor import Attributor
 from quillprint.operators.evaluation import accuracy_by, with_accuracy
-from quillprint.operators.terms import count_terms_and_passages
+from quillprint.operators.terms import count_terms_and_passages, mark_known
+from quillprint.runtime.parallel import Batches, map_batches
+from quillprint.sources.sinks import write_table
 from quillprint.sources.tables import SCHEMAS
 from quillprint.streaming.batches import Inbox, append_batches, sum_batches
 
@@ -36,15 +37,16 @@ def attribute_deliveries(
     return append_batches(deliveries, inbox, output_dir, attribute, "predictions")
 
 
-def count_words(spark: SparkSession, inbox: Inbox, output_dir: str) -> DataFrame:
-    """Keep each ``term``'s ``frequency`` and the deliveries that hold it, ``n_deliveries``."""
+def count_words(spark: SparkSession, inbox: Inbox, output_dir: str, known: DataFrame) -> DataFrame:
+    """Keep each ``word``'s ``frequency`` and ``n_deliveries``, and whether it is ``known``."""
 
     def count(batch: DataFrame) -> DataFrame:
         counts = count_terms_and_passages(batch, words(F.col("text")))
         return counts.withColumnRenamed("n_passages", "n_deliveries")
 
     deliveries = _once_each(_read(spark, inbox).select("delivery_id", "text"))
-    return sum_batches(deliveries, inbox, output_dir, ["term"], count)
+    totals = sum_batches(deliveries, inbox, output_dir, ["term"], count)
+    return _publish(mark_known(totals, known).withColumnRenamed("term", "word"), output_dir)
 
 
 def count_daily_classes(spark: SparkSession, inbox: Inbox, output_dir: str) -> DataFrame:
@@ -54,7 +56,8 @@ def count_daily_classes(spark: SparkSession, inbox: Inbox, output_dir: str) -> D
         return batch.groupBy("day", "author").agg(F.count("*").alias("n_rows"))
 
     deliveries = _once_each(_dated_and_labelled(_read(spark, inbox)).drop("text"))
-    return sum_batches(deliveries, inbox, output_dir, ["day", "author"], count)
+    totals = sum_batches(deliveries, inbox, output_dir, ["day", "author"], count)
+    return _publish(totals, output_dir)
 
 
 def track_daily_accuracy(
@@ -66,7 +69,12 @@ def track_daily_accuracy(
         return accuracy_by(model.predict(_keyed_by_delivery(batch)), "day").drop("accuracy")
 
     deliveries = _once_each(_dated_and_labelled(_read(spark, inbox)))
-    return with_accuracy(sum_batches(deliveries, inbox, output_dir, ["day"], count))
+    totals = sum_batches(deliveries, inbox, output_dir, ["day"], count)
+    return _publish(with_accuracy(totals), output_dir)
+
+
+def _publish(totals: DataFrame, output_dir: str) -> DataFrame:
+    return write_table(totals, f"{output_dir}/totals")
 
 
 def _read(spark: SparkSession, inbox: Inbox) -> DataFrame:
@@ -86,9 +94,9 @@ def _keyed_by_delivery(batch: DataFrame) -> DataFrame:
 
 def _once_each(feed: DataFrame) -> DataFrame:
     # The stateful step shuffles every row it gets, so a flood of copies is thinned out first.
-    return feed.mapInArrow(_first_copies, feed.schema).dropDuplicates(["delivery_id"])
+    return map_batches(feed, _first_copies, feed.schema).dropDuplicates(["delivery_id"])
 
 
-def _first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _first_copies(batches: Batches) -> Batches:
     for batch in batches:
         yield batch.take(np.unique(batch["delivery_id"].to_numpy(), return_index=True)[1])

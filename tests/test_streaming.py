@@ -5,6 +5,7 @@ from pyspark.errors import StreamingQueryException
 
 from quillprint.plans import inputs, streams
 from quillprint.runtime import filesystem
+from quillprint.sources.tables import read_table
 from quillprint.streaming import batches, feed
 from quillprint.streaming.batches import Inbox
 from quillprint.streaming.files import ingest_files
@@ -21,13 +22,14 @@ def deliver(folder, name: str, rows: list[tuple]) -> Inbox:
 
 
 def test_later_runs_ignore_copies_and_fold_their_totals(spark, awkward_dir, tmp_path, monkeypatch):
-    expected = streams.stream_term_frequency(spark, awkward_dir).drop("known").collect()
+    expected = streams.stream_term_frequency(spark, awkward_dir).collect()
+    known, output_dir = read_table(spark, awkward_dir, "linear_terms"), str(tmp_path / "out")
     monkeypatch.setattr(batches, "FOLD_EVERY", 2)
 
-    feed.count_words(spark, deliver(tmp_path / "in", "a", DELIVERIES[4:]), str(tmp_path / "out"))
+    feed.count_words(spark, deliver(tmp_path / "in", "a", DELIVERIES[4:]), output_dir, known)
     for name, rows in {"b": DELIVERIES[:2], "c": DELIVERIES[:1] * 500, "d": DELIVERIES}.items():
         inbox = deliver(tmp_path / "in", name, rows)
-    assert_same_rows(feed.count_words(spark, inbox, str(tmp_path / "out")).collect(), expected)
+    assert_same_rows(feed.count_words(spark, inbox, output_dir, known).collect(), expected)
 
 
 @pytest.mark.parametrize("stored", [False, True], ids=["before storing", "after storing"])
