@@ -25,7 +25,7 @@ def whitespace_tokens(text: Column) -> Column:
     blank = text.isNull() | text.rlike(r"\A\s++\z")
     # Trimming walks the whole text, so it is spared where there is nothing to trim.
     padded = reduce(or_, map(text.endswith, WHITE_SPACE))
-    trimmed = F.when(padded, F.rtrim(text, F.lit(WHITE_SPACE))).otherwise(text)
+    trimmed = F.when(padded, F.regexp_replace(text, r"(?<!\s)\s++\z", "")).otherwise(text)
     pieces = F.split(F.lower(trimmed), r"\s")
     return F.when(blank, F.array().cast("array<string>")).otherwise(pieces)
 

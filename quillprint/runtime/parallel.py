@@ -29,14 +29,17 @@ def cores(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
-def spread(scan: DataFrame, *keys: str, waves: int = 1) -> DataFrame:
-    """Deal a scan out by its unique ``keys`` if it has fewer than ``waves`` splits per core.
+def spread(
+    table: DataFrame, *keys: str, waves: int = 1, scan: DataFrame | None = None
+) -> DataFrame:
+    """Deal freshly read rows out by their unique ``keys`` if there are few splits per core.
 
-    Large inputs have splits enough and are not shuffled.
+    With ``waves`` or more, as for any large input, nothing is shuffled. The splits are those of
+    ``scan``, if ``table`` is more than a scan.
     """
-    slots = cores(scan.sparkSession)
-    splits = scan.rdd.getNumPartitions()
-    return scan if splits >= waves * slots else scan.repartition(max(slots, splits), *keys)
+    slots = cores(table.sparkSession)
+    splits = (scan or table).rdd.getNumPartitions()
+    return table if splits >= waves * slots else table.repartition(max(slots, splits), *keys)
 
 
 def task_count(spark: SparkSession, n_values: int, multiplications: int) -> int:

@@ -8,13 +8,13 @@ A *record* has ``file_id``, ``position`` (rising within the file), ``text``, ``r
 ``author`` and ``well_formed``, which tells whether it had exactly two fields.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quillprint.functions.numbers import parse_author
 from quillprint.operators.corpus import labelled
 from quillprint.runtime.parallel import spread
-from quillprint.sources.lines import number_lines, read_lines
+from quillprint.sources.lines import number_lines, read_lines, running_sums
 from quillprint.sources.tables import is_table, read_path
 
 LATIN_1 = "ISO-8859-1"
@@ -38,7 +38,10 @@ CSV_FILE_OPTIONS = {
 }
 
 # Spark gives a CSV file with quoted line breaks to a single task, so larger ones go by lines.
-WHOLE_FILE_BYTES = 256 << 20
+WHOLE_FILE_BYTES = 128 << 20
+
+# Files differ in size, so their records are dealt out anew unless each core has this many splits.
+_WAVES = 3
 
 # A record runs up to the first line feed that is not inside a quoted field.
 _FIELD = r'(?:"[^"]*+")*+[^,\n]*+'
@@ -62,13 +65,13 @@ def read_records(
 
     rows = spark.read.options(**CSV_FILE_OPTIONS).schema(CSV_SCHEMA).csv(path)
     whole = file_records(rows.where(F.col("_metadata.file_size") <= whole_file_bytes))
-    in_file = Window.partitionBy("file_id").orderBy("position")
-    records = whole.withColumn("position", F.monotonically_increasing_id()).withColumn(
-        "position", F.row_number().over(in_file).cast("long")
-    )
+    records = running_sums(whole, F.col("file_id"), position=F.lit(1))
 
-    long_files = read_lines(spark, path).where(F.col("file_bytes") > whole_file_bytes)
-    return records if long_files.isEmpty() else records.unionByName(line_records(long_files))
+    lines = read_lines(spark, path)
+    long_files = lines.where(F.col("file_bytes") > whole_file_bytes)
+    if not long_files.isEmpty():
+        records = records.unionByName(line_records(long_files))
+    return spread(records, "file_id", "position", waves=_WAVES, scan=lines)
 
 
 def file_records(rows: DataFrame) -> DataFrame:
@@ -87,7 +90,8 @@ def archive_records(files: DataFrame) -> DataFrame:
     content = F.decode("content", LATIN_1)
     cut = F.posexplode(F.regexp_extract_all(content, F.lit(_RECORD), 0))
     records = files.select("file_id", cut.alias("position", "record"))
-    return _parse(spread(records, "file_id", "position", waves=3).where(F.col("position") > 0))
+    dealt = spread(records, "file_id", "position", waves=_WAVES)
+    return _parse(dealt.where(F.col("position") > 0))
 
 
 def unpack_archive(files: DataFrame, folder: str) -> None:
@@ -100,8 +104,8 @@ def unpack_archive(files: DataFrame, folder: str) -> None:
 
 
 def file_id_of(path: Column) -> Column:
-    """Take a file's id from a folder ``file_id=<id>`` in its path, or else hash the path."""
-    named = F.regexp_extract(path, r"/file_id=(-?\d+)/", 1).try_cast("long")
+    """Take a file's id from the folder ``file_id=<id>`` that holds it, or else hash its path."""
+    named = F.regexp_extract(path, r"/file_id=(-?\d+)/[^/]+$", 1).try_cast("long")
     return F.coalesce(named, F.xxhash64(path)).alias("file_id")
 
 

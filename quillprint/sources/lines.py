@@ -1,11 +1,14 @@
 """Reading text files in parallel while knowing each line's place in its file."""
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quillprint.runtime.workspace import materialize
+from quillprint.runtime.parallel import Batches, map_batches
+from quillprint.runtime.sizing import broadcast_if_small
+from quillprint.runtime.workspace import cut_lineage, materialize
 
-_SPLIT = ("path", "split_start")
+_SPLIT = ["path", "split_start"]
 
 
 def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
@@ -22,16 +25,35 @@ def number_lines(lines: DataFrame, **tallies: Column) -> DataFrame:
     """Add ``line_no`` from 1, and each tally summed over the file up to and including the line.
 
     Lines are summed within their split, and each split is shifted by the totals of the earlier
-    ones, so even a single huge file is spread over many tasks.
+    ones. Even a single huge file is thus spread over many tasks, and no line is shuffled.
     """
     tallies = {"line_no": F.lit(1), **tallies}
-    lines = materialize(lines.withColumns({"order": F.monotonically_increasing_id(), **tallies}))
+    lines = materialize(running_sums(lines, F.xxhash64(*_SPLIT), **tallies))
 
     in_file = Window.partitionBy("path").orderBy("split_start")
-    totals = lines.groupBy(*_SPLIT).agg(*(F.sum(name).alias(name) for name in tallies))
+    totals = lines.groupBy(*_SPLIT).agg(*(F.max(name).alias(name) for name in tallies))
     earlier = [(F.sum(name).over(in_file) - F.col(name)).alias(name) for name in tallies]
-    shifts = totals.select(*_SPLIT, F.struct(*earlier).alias("shift"))
-
-    in_split = Window.partitionBy(*_SPLIT).orderBy("order")
-    running = {name: F.col("shift")[name] + F.sum(name).over(in_split) for name in tallies}
-    return lines.join(shifts, list(_SPLIT)).withColumns(running).drop("shift", "order")
+    shifts = cut_lineage(totals.select(*_SPLIT, F.struct(*earlier).alias("shift")))
+
+    shifted = {name: F.col("shift")[name] + F.col(name) for name in tallies}
+    return lines.join(broadcast_if_small(shifts), _SPLIT).withColumns(shifted).drop("shift")
+
+
+def running_sums(scan: DataFrame, part: Column, **amounts: Column) -> DataFrame:
+    """Sum ``amounts`` in reading order, anew for each ``part``: a number for a file or split."""
+    names = list(amounts)
+    columns = {name: amount.cast("long") for name, amount in amounts.items()}
+    marked = scan.withColumns({"part": part, **columns})
+
+    def add_up(batches: Batches) -> Batches:
+        open_part, carried = None, 0
+        for batch in batches:
+            parts = batch["part"].to_numpy()
+            sums = batch.select(names).to_pandas().groupby(parts).cumsum().to_numpy(copy=True)
+            sums[parts == open_part] += carried
+            open_part, carried = parts[-1], sums[-1]
+            for name, column in zip(names, sums.T):
+                batch = batch.set_column(batch.schema.get_field_index(name), name, pa.array(column))
+            yield batch
+
+    return map_batches(marked, add_up, marked.schema).drop("part")

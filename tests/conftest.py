@@ -23,7 +23,9 @@ settings.load_profile("spark")
 
 @pytest.fixture(scope="session")
 def spark():
-    session = local_session(cores=4, memory="4g")
+    # The jobs here are too short to repay the JVM's optimizing compiler.
+    java_options = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+    session = local_session(3, "4g", {"spark.driver.extraJavaOptions": java_options})
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -9,6 +9,7 @@ import pytest
 from hypothesis import example, given
 from hypothesis import strategies as st
 
+from quillprint.runtime.parallel import cores
 from quillprint.sources.corpus_csv import read_corpus, read_records, unpack_archive
 from quillprint.sources.encodings import file_encodings
 from quillprint.sources.tables import read_table, table_path
@@ -64,6 +65,7 @@ def test_records_match_the_csv_module(spark, tmp_path_factory, configure, way, f
 
 def test_a_long_file_is_read_beside_short_ones(spark, tmp_path, configure):
     configure("spark.sql.files.maxPartitionBytes", 500)
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
     long_file = [(f'line {i}\n"goes"\n\non' if i % 3 else f"line {i}", i) for i in range(200)]
     write_csv(tmp_path / "long.csv", long_file)
     write_csv(tmp_path / "deeper" / "short.csv", [("café", 7)])
@@ -78,11 +80,18 @@ def test_keys_do_not_depend_on_how_files_are_packed(spark, tmp_path, configure):
         write_csv(tmp_path / f"{name}.csv", made_up_passages(5))
     together = read_corpus(spark, str(tmp_path)).collect()
     configure("spark.sql.files.maxPartitionBytes", 100)
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
 
     assert sorted(read_corpus(spark, str(tmp_path)).collect()) == sorted(together)
     assert len({row.passage_id for row in together}) == 30
 
 
+def test_a_single_file_keeps_every_core_busy(spark, tmp_path):
+    write_csv(tmp_path / "corpus.csv", made_up_passages(400))
+    shares = read_corpus(spark, str(tmp_path / "corpus.csv")).rdd.glom().map(len).collect()
+    assert max(shares) < 1.5 * 400 / cores(spark)
+
+
 def test_an_unpacked_archive_keeps_its_bytes_and_encodings(spark, awkward_dir, tmp_path):
     folder = tmp_path / "files"
     unpack_archive(read_table(spark, awkward_dir, "corpus_files"), str(folder))

@@ -2,11 +2,16 @@ from unittest.mock import Mock
 
 import pytest
 
+from quillprint.models.attributor import Attributor
+from quillprint.models.features import TextFeatures
 from quillprint.models.projection import PrincipalComponents
+from quillprint.models.regression import LogisticRegression
+from quillprint.models.tree_growth import DecisionTree
+from quillprint.runtime import sizing
 from quillprint.runtime.parallel import cores, run_concurrently, spread
 from quillprint.runtime.sizing import BROADCAST_SETTING, collect_bounded, is_small, measure
 from quillprint.runtime.workspace import cached, fresh_path
-from tests.helpers import noisy_counts, vectors_of
+from tests.helpers import assert_same_rows, corpus_of, made_up_passages, noisy_counts, vectors_of
 
 
 def cluster_session(checkpoint_dir: str | None) -> Mock:
@@ -29,6 +34,28 @@ def test_a_cluster_never_falls_back_on_a_local_folder():
         fresh_path(cluster_session(None), "job")
 
 
+@pytest.mark.parametrize(
+    "learner", [LogisticRegression(max_iterations=3), DecisionTree(2)], ids=["linear", "tree"]
+)
+def test_a_fit_survives_losing_all_that_executors_hold(spark, monkeypatch, learner):
+    corpus = corpus_of(spark, made_up_passages(60)).repartition(3, "passage_id")
+    expected = Attributor.train(corpus, TextFeatures(), learner).predict(corpus).collect()
+    context, losses = spark.sparkContext._jsc, []
+
+    def lose_blocks_and_shuffles(_size: int) -> None:
+        environment = context.sc().env()
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        for rdd_id in context.getPersistentRDDs():
+            environment.blockManager().master().removeRdd(rdd_id, True)
+            losses.append(rdd_id)
+
+    # Every pass begins by checking the size of what it broadcasts.
+    monkeypatch.setattr(sizing, "check_parameter_bytes", lose_blocks_and_shuffles)
+    shaken = Attributor.train(corpus, TextFeatures(), learner).predict(corpus).collect()
+    assert len(losses) > 1
+    assert_same_rows(shaken, expected)
+
+
 def test_few_rows_are_not_small_if_they_are_long(spark, configure):
     configure(BROADCAST_SETTING, 10_000)
     long_rows = spark.range(2).selectExpr("array(struct(repeat('é', 3000)), null) AS nested")
