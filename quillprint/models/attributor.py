@@ -87,5 +87,7 @@ def vectorized(
 ) -> Iterator[tuple[Vectorizer, DataFrame]]:
     """Learn a vocabulary, and keep the corpus cached as vectors, without its text, in a block."""
     vectorizer = features.fit(corpus if learn_from is None else learn_from)
-    with cached(vectorizer.transform(corpus).drop("text")) as vectors:
+    # A shuffle may deliver rows in any order, and the order of a sum shows in its last digits.
+    in_order = vectorizer.transform(corpus).drop("text").sortWithinPartitions("passage_id")
+    with cached(in_order) as vectors:
         yield vectorizer, vectors

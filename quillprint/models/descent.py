@@ -20,35 +20,34 @@ _MIN_SHORTENING = 0.1
 
 
 class Descent:
-    """A search from ``point`` that may evaluate its objectives ``max_iterations`` times in all.
+    """A search for the minimum of convex, non-negative objectives, starting at ``point``.
 
-    It ends when three moves together add less than ``tolerance`` to the progress so far.
+    It has arrived when three moves together add less than ``tolerance`` to the progress so far.
     """
 
-    def __init__(self, point: np.ndarray, max_iterations: int, tolerance: float):
+    def __init__(self, point: np.ndarray, tolerance: float):
         self.point = point
-        self._iterations = iter(range(max_iterations))
         self._tolerance = tolerance
         self._history = _History(point)
         self._first_value = None
+        self._iteration = 0
 
-    def minimize(self, objective: Objective) -> None:
-        """Lower a convex, non-negative ``objective``, which returns its value and gradient.
+    def minimize(self, objective: Objective, last_iteration: int) -> bool:
+        """Lower ``objective``, which returns its value and gradient; tell whether it arrived.
 
-        Called again with a similar objective, it carries on with what it has learned.
+        Called again with a similar objective, the search carries on with what it has learned.
         """
-        if next(self._iterations, None) is None:
-            return
         value, gradient = objective(self.point)
         self._first_value = self._first_value or value
         recent, reach = deque([value], maxlen=_PROGRESS_WINDOW), math.inf
-        for _ in self._iterations:
+        while self._iteration < last_iteration:
+            self._iteration += 1
             move = self._history.propose(value, gradient)
             if (length := float(np.linalg.norm(move))) > reach:
                 move *= reach / length
             promised = -float(gradient @ move)
             if promised <= np.finfo(move.dtype).eps * value:
-                return
+                return True
 
             trial = self.point + move
             trial_value, trial_gradient = objective(trial)
@@ -62,9 +61,10 @@ class Descent:
             # That a shortened move gains little says nothing about being near the minimum.
             if length <= reach:
                 if recent[0] - value < self._tolerance * (self._first_value - value):
-                    return
+                    return True
                 recent.append(value)
             reach = math.inf
+        return False
 
 
 class _History:

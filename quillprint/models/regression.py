@@ -63,10 +63,10 @@ class LogisticRegression:
         # is therefore found with such passages scaled down, and ends on the true loss.
         longest = _WARM_UP_LENGTHS * matrix.typical_length
         loss = _ScaledLoss(matrix, len(priors), self.penalty, longest)
-        descent = Descent(loss.start(priors), self.max_iterations, self.tolerance)
-        descent.minimize(partial(loss, longest=longest))
-        if loss.n_scaled_down:
-            descent.minimize(loss)
+        descent = Descent(loss.start(priors), self.tolerance)
+        arrived = descent.minimize(partial(loss, longest=longest), self.max_iterations // 2)
+        if loss.n_scaled_down or not arrived:
+            descent.minimize(loss, self.max_iterations)
         return loss.model_at(descent.point)
 
 

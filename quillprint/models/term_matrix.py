@@ -77,7 +77,8 @@ class TermMatrix:
             return _Sums(shape, np.float64).absorb(batches).blocks()
 
         n_tasks = min(self._n_partitions, _TASKS_PER_CORE * cores(spark))
-        shares = map_batches(self.vectors.coalesce(n_tasks), add_passages, _BLOCK_SCHEMA)
+        passages = self.vectors.coalesce(n_tasks) if n_tasks < self._n_partitions else self.vectors
+        shares = map_batches(passages, add_passages, _BLOCK_SCHEMA)
         most_bytes = min(self.n_cells, n_tasks * self.n_terms) * width * 4
         if most_bytes > broadcast_limit(spark):
             by_block = shares.repartition(cores(spark), "block")

@@ -69,17 +69,18 @@ WITH {_MOMENTS}, with_means AS (SELECT * FROM coefficients JOIN moments USING (t
 
 
 def rival_contrast_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the words that set each author furthest from the mean of the other authors alone."""
-    return explain.contrast_terms(linear_coefficients(spark, data_dir), exclude_self=True)
+    """List the corpus's words that set each author furthest from the other authors' mean."""
+    used = linear_coefficients(spark, data_dir).join(_known_counts(spark, data_dir), "term", "semi")
+    return explain.contrast_terms(used, exclude_self=True)
 
 
 RIVAL_CONTRAST_TERMS_SQL = f"""
-WITH {COEFFICIENTS},
+WITH {COEFFICIENTS}, {_FREQUENT},
 with_means AS (
     SELECT *, coalesce(avg(coefficient) OVER (
         PARTITION BY term ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING
         EXCLUDE CURRENT ROW), 0) AS mean_coefficient
-    FROM coefficients)
+    FROM coefficients SEMI JOIN known_counts USING (term))
 {_RANKED_CONTRASTS}"""
 
 
@@ -140,13 +141,16 @@ SELECT *, coalesce(std_dev / nullif(max(std_dev) OVER (), 0), 0) AS scaled FROM
 
 
 def scaled_spread(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Place every word of the model on a 0-to-1 scale of how well it tells authors apart."""
+    """Place every known word of the corpus on a 0-to-1 scale of how well it tells authors apart."""
     moments = explain.term_moments(linear_coefficients(spark, data_dir))
-    return explain.scale_spread(moments.select("term", "std_dev"))
+    counted = moments.join(_known_counts(spark, data_dir), "term")
+    return explain.scale_spread(counted.select("term", "frequency", "std_dev"))
 
 
 SCALED_SPREAD_SQL = f"""
-WITH {_MOMENTS} SELECT term, std_dev, {_LOWEST_TO_HIGHEST} AS scaled FROM moments"""
+WITH {_MOMENTS}, {_FREQUENT}
+SELECT term, frequency, std_dev, {_LOWEST_TO_HIGHEST} AS scaled
+FROM moments JOIN known_counts USING (term)"""
 
 
 def term_set_difference(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from typing import TypeVar
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 Item = TypeVar("Item")
@@ -17,6 +18,8 @@ Result = TypeVar("Result")
 
 Batches = Iterator[pa.RecordBatch]
 
+_AMPLE_SPLITS_PER_CORE = 3
+
 # A task should multiply enough to be worth starting, and hold no more than a split's worth.
 _MIN_TASK_MULTIPLICATIONS = 20_000_000
 _MAX_TASK_VALUES = 16_000_000
@@ -29,17 +32,28 @@ def cores(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
-def spread(
-    table: DataFrame, *keys: str, waves: int = 1, scan: DataFrame | None = None
-) -> DataFrame:
-    """Deal freshly read rows out by their unique ``keys`` if there are few splits per core.
+def spread(scan: DataFrame, *keys: str) -> DataFrame:
+    """Deal a table's rows out by their unique ``keys``, unless they lie evenly already.
+
+    Splits can be empty, as in a file of one row group, so in case of doubt the rows are counted.
+    """
+    slots = cores(scan.sparkSession)
+    if slots <= scan.rdd.getNumPartitions() < _AMPLE_SPLITS_PER_CORE * slots:
+        sizes = [size for _, size in scan.groupBy(F.spark_partition_id()).count().collect()]
+        if max(sizes, default=0) <= 1.5 * sum(sizes) / slots:
+            return scan
+    return deal_out(scan, scan, *keys)
+
+
+def deal_out(rows: DataFrame, scan: DataFrame, *keys: str) -> DataFrame:
+    """Give every core its share of ``rows``, unless their ``scan`` has ample splits.
 
-    With ``waves`` or more, as for any large input, nothing is shuffled. The splits are those of
-    ``scan``, if ``table`` is more than a scan.
+    A large input always has, and is not shuffled.
     """
-    slots = cores(table.sparkSession)
-    splits = (scan or table).rdd.getNumPartitions()
-    return table if splits >= waves * slots else table.repartition(max(slots, splits), *keys)
+    slots, splits = cores(scan.sparkSession), scan.rdd.getNumPartitions()
+    if splits >= _AMPLE_SPLITS_PER_CORE * slots:
+        return rows
+    return rows.repartition(max(slots, splits), *keys)
 
 
 def task_count(spark: SparkSession, n_values: int, multiplications: int) -> int:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from quillprint.functions.numbers import parse_author
 from quillprint.operators.corpus import labelled
-from quillprint.runtime.parallel import spread
+from quillprint.runtime.parallel import deal_out, spread
 from quillprint.sources.lines import number_lines, read_lines, running_sums
 from quillprint.sources.tables import is_table, read_path
 
@@ -40,13 +40,13 @@ CSV_FILE_OPTIONS = {
 # Spark gives a CSV file with quoted line breaks to a single task, so larger ones go by lines.
 WHOLE_FILE_BYTES = 128 << 20
 
-# Files differ in size, so their records are dealt out anew unless each core has this many splits.
-_WAVES = 3
-
 # A record runs up to the first line feed that is not inside a quoted field.
 _FIELD = r'(?:"[^"]*+")*+[^,\n]*+'
 _RECORD = rf"(?!\r?(?:\n|\z)){_FIELD}(?:,{_FIELD})*+"
 
+# An odd run of quotes at either edge of a field. Any other is doubled, or a slip of the typist.
+_OPENS_OR_CLOSES = r'(?<![^,])(?:"")*+"|(?<!")(?:"")*+"(?=,|\r?\z)'
+
 _LONE_BARE_FIELD = r'\A[^",]*+\z'
 
 
@@ -71,7 +71,7 @@ def read_records(
     long_files = lines.where(F.col("file_bytes") > whole_file_bytes)
     if not long_files.isEmpty():
         records = records.unionByName(line_records(long_files))
-    return spread(records, "file_id", "position", waves=_WAVES, scan=lines)
+    return deal_out(records, lines, "file_id", "position")
 
 
 def file_records(rows: DataFrame) -> DataFrame:
@@ -90,8 +90,7 @@ def archive_records(files: DataFrame) -> DataFrame:
     content = F.decode("content", LATIN_1)
     cut = F.posexplode(F.regexp_extract_all(content, F.lit(_RECORD), 0))
     records = files.select("file_id", cut.alias("position", "record"))
-    dealt = spread(records, "file_id", "position", waves=_WAVES)
-    return _parse(dealt.where(F.col("position") > 0))
+    return _parse(deal_out(records, files, "file_id", "position").where(F.col("position") > 0))
 
 
 def unpack_archive(files: DataFrame, folder: str) -> None:
@@ -112,11 +111,12 @@ def file_id_of(path: Column) -> Column:
 def line_records(lines: DataFrame) -> DataFrame:
     """Find the records of files that are read in many splits.
 
-    A line with an odd number of quotes opens a record of several lines, and the next such line
-    closes it. Counting those lines therefore tells where each line belongs.
+    A line with an odd number of opening and closing quotes starts a record of several lines, and
+    the next such line ends it. Counting those lines therefore tells where each line belongs.
     """
     decoded = lines.withColumn("line", F.decode(F.col("line").cast("binary"), LATIN_1))
-    marked = decoded.withColumn("odd", F.regexp_count("line", F.lit('"')) % 2)
+    n_edges = F.when(F.col("line").contains('"'), F.regexp_count("line", F.lit(_OPENS_OR_CLOSES)))
+    marked = decoded.withColumn("odd", n_edges.otherwise(0) % 2)
     numbered = number_lines(marked, n_odd=F.col("odd"))
     n_odd_before = F.col("n_odd") - F.col("odd")
     is_piece = (F.col("odd") == 1) | (n_odd_before % 2 == 1)

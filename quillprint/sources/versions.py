@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from quillprint.runtime import filesystem
+from quillprint.sources.sinks import replacing
 
 
 class VersionedFolder:
@@ -41,7 +42,8 @@ class VersionedFolder:
         if self.has(version):
             raise FileExistsError(f"Version {version} of {self.folder} is complete already.")
         for name, table in tables.items():
-            table.write.mode("overwrite").parquet(self._path(name, version))
+            path = self._path(name, version)
+            replacing(table, path).parquet(path)
         filesystem.create_marker(self.spark, self._marker(version))
 
     def append(self, **tables: DataFrame) -> None:

@@ -6,7 +6,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from quillprint.runtime.parallel import cores
 from quillprint.runtime.workspace import cached
@@ -41,11 +40,12 @@ class Inbox:
     files_per_batch: int = 1000
     poll_seconds: int | None = None
 
-    def reader(self, spark: SparkSession, schema: str) -> DataStreamReader:
+    def read(self, spark: SparkSession, kind: str, schema: str, **options: str) -> DataFrame:
+        """Return the rows of the arriving files, which are in the format ``kind``, as a stream."""
         # By default Spark would ignore a file that is a week older than the newest.
-        return spark.readStream.schema(schema).options(
-            maxFilesPerTrigger=self.files_per_batch, maxFileAge="36500d"
-        )
+        options |= {"maxFilesPerTrigger": self.files_per_batch, "maxFileAge": "36500d"}
+        with _stream_settings(spark):
+            return spark.readStream.load(self.folder, kind, schema, **options)
 
 
 def append_batches(
@@ -119,8 +119,7 @@ def _run(
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{inbox.poll_seconds} seconds")
-    per_core = dict.fromkeys(_PER_CORE_SETTINGS, str(cores(store.spark)))
-    with _defaults(store.spark, _STATE_SETTINGS | per_core):
+    with _stream_settings(store.spark):
         query = writer.start(checkpointLocation=f"{store.folder}/_checkpoint")
         try:
             query.awaitTermination()
@@ -129,8 +128,9 @@ def _run(
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, within a block, those ``settings`` that the session leaves open."""
+def _stream_settings(spark: SparkSession) -> Iterator[None]:
+    """Apply, within a block, those of the settings above that the session leaves open."""
+    settings = _STATE_SETTINGS | dict.fromkeys(_PER_CORE_SETTINGS, str(cores(spark)))
     open_settings = [name for name in settings if spark.conf.get(name, None) is None]
     for name in open_settings:
         spark.conf.set(name, settings[name])

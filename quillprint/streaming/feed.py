@@ -78,7 +78,7 @@ def _publish(totals: DataFrame, output_dir: str) -> DataFrame:
 
 
 def _read(spark: SparkSession, inbox: Inbox) -> DataFrame:
-    return inbox.reader(spark, SCHEMAS["passage_feed"]).parquet(inbox.folder)
+    return inbox.read(spark, "parquet", SCHEMAS["passage_feed"])
 
 
 def _dated_and_labelled(feed: DataFrame) -> DataFrame:

@@ -27,13 +27,12 @@ def ingest_files(
     Records with an author go to the table ``corpus`` and the others to ``quarantine``. Returns
     each author's ``n_rows``, ``n_files`` and ``n_chars`` in the corpus so far.
     """
-    rows = inbox.reader(spark, CSV_SCHEMA).options(**CSV_FILE_OPTIONS).csv(inbox.folder)
+    rows = inbox.read(spark, "csv", CSV_SCHEMA, **CSV_FILE_OPTIONS)
     records = file_records(rows.where(F.col("_metadata.file_size") <= whole_file_bytes))
 
     # A file too long for one task enters the stream by name, and its batch reads it in splits.
-    listing = inbox.reader(spark, _LISTING_SCHEMA).option("recursiveFileLookup", "true")
-    long_files = listing.load(inbox.folder, "binaryFile").where(F.col("length") > whole_file_bytes)
-    names = long_files.select("path")
+    listing = inbox.read(spark, "binaryFile", _LISTING_SCHEMA, recursiveFileLookup="true")
+    names = listing.where(F.col("length") > whole_file_bytes).select("path")
     arrivals = records.select(*_RECORD).unionByName(names, allowMissingColumns=True)
 
     corpus = append_batches(arrivals, inbox, output_dir, _sort_out, "corpus")

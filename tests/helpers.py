@@ -27,7 +27,7 @@ def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None
     actual, expected = (sorted(map(tuple, rows), key=order) for rows in (actual, expected))
     assert len(actual) == len(expected)
     for got, wanted in zip(actual, expected):
-        assert got == wanted or got == tuple(map(roughly, wanted))
+        assert got == wanted or got == tuple(map(roughly, wanted)), f"{got} is not {wanted}"
 
 
 def stored_rows(folder: str | Path, name: str | None = None) -> list[dict]:

@@ -75,6 +75,13 @@ def test_a_long_file_is_read_beside_short_ones(spark, tmp_path, configure):
     assert len({(row.file_id, row.position) for row in records}) == len(records)
 
 
+@pytest.mark.parametrize("whole_file_bytes", [0, 1000])
+def test_a_stray_quote_swallows_no_records(spark, tmp_path, whole_file_bytes):
+    (tmp_path / "a.csv").write_text('text,author\na 5" nail,1\nmoor,2\n"fog\nbank",3\n')
+    records = read_records(spark, str(tmp_path), whole_file_bytes).select("author", "text")
+    assert dict(records.collect()) == {1: 'a 5" nail', 2: "moor", 3: "fog\nbank"}
+
+
 def test_keys_do_not_depend_on_how_files_are_packed(spark, tmp_path, configure):
     for name in "abcdef":
         write_csv(tmp_path / f"{name}.csv", made_up_passages(5))

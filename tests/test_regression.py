@@ -122,6 +122,7 @@ def test_descent_solves_a_badly_scaled_quadratic():
     def bowl(point):
         return 1e6 + (curvatures * (point - target) ** 2).sum() / 2, curvatures * (point - target)
 
-    descent = Descent(np.zeros(12), max_iterations=500, tolerance=1e-14)
-    descent.minimize(bowl)
+    descent = Descent(np.zeros(12), tolerance=1e-14)
+    assert not descent.minimize(bowl, last_iteration=5)
+    assert descent.minimize(bowl, last_iteration=500)
     np.testing.assert_allclose(descent.point, target, atol=1e-3)

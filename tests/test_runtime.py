@@ -71,10 +71,12 @@ def test_limits_fail_rather_than_cut(spark):
         PrincipalComponents(5_000).fit(vectors_of(spark, *noisy_counts(3, 3, [1])), 262_144)
 
 
-def test_only_narrow_scans_are_spread(spark):
+def test_only_narrow_or_lopsided_scans_are_spread(spark):
     wide = spark.range(100, numPartitions=cores(spark))
     assert spread(wide, "id") is wide
-    assert spread(wide.coalesce(1), "id").rdd.getNumPartitions() == cores(spark)
+    for uneven in (wide.coalesce(1), wide.where("id < 30")):
+        shares = spread(uneven, "id").rdd.glom().map(len).collect()
+        assert len(shares) == cores(spark) and min(shares) > 0
 
 
 def test_concurrent_work_keeps_its_order_and_its_errors(spark):
