@@ -12,22 +12,31 @@ _DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
+_CLUSTER_PARTITIONS_PER_CORE = 4
+
 
 def create_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Return a session on whatever cluster ``spark-submit`` names."""
+    """Return a session on whatever cluster ``spark-submit`` names, with shuffles to match."""
     options = {**_DEFAULTS, **(settings or {})}
-    return SparkSession.builder.appName("quillprint").config(map=options).getOrCreate()
+    spark = SparkSession.builder.appName("quillprint").config(map=options).getOrCreate()
+    if spark.conf.get(_SHUFFLE_SETTING, None) is None:
+        spark.conf.set(_SHUFFLE_SETTING, _shuffle_partitions(spark))
+    return spark
 
 
 def local_session(
     cores: int, memory: str = "8g", settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Return a single-machine session with one shuffle partition per core."""
-    return create_session(
-        {
-            "spark.master": f"local[{cores}]",
-            "spark.driver.memory": memory,
-            "spark.sql.shuffle.partitions": str(cores),
-            **(settings or {}),
-        }
-    )
+    """Return a session on this machine."""
+    machine = {"spark.master": f"local[{cores}]", "spark.driver.memory": memory}
+    return create_session({**machine, **(settings or {})})
+
+
+def _shuffle_partitions(spark: SparkSession) -> int:
+    context = spark.sparkContext
+    if context.master.startswith("local"):
+        return context.defaultParallelism
+    # Executors may still be joining, so Spark's own default is the floor.
+    floor = int(spark.conf.get(_SHUFFLE_SETTING))
+    return max(floor, _CLUSTER_PARTITIONS_PER_CORE * context.defaultParallelism)

@@ -35,6 +35,15 @@ def test_coordinates_match_a_full_decomposition(spark, centred):
     assert np.all(projection.directions.max(axis=0) >= -projection.directions.min(axis=0))
 
 
+def test_a_component_spread_over_many_rare_terms_is_found(spark):
+    counts = np.zeros((400, 1230), int)
+    counts[:, :30] = np.random.default_rng(0).poisson(np.geomspace(8, 0.5, 30), (400, 30))
+    counts[:4, 30:] = 1
+    projection = PrincipalComponents(1).fit(vectors_of(spark, counts, [1] * 400), 1230)
+    largest = np.linalg.norm(counts - counts.mean(axis=0), 2) ** 2 / 399
+    assert projection.variances[0] == pytest.approx(largest, rel=0.005)
+
+
 def test_components_beyond_the_rank_are_zero(spark):
     distinct, _ = noisy_counts(4, 30, [1])
     counts = np.tile(distinct, (5, 1))

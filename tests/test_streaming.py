@@ -1,11 +1,16 @@
 """Stopping and resuming, at any point, must give the result of one undisturbed run."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from quillprint.plans import inputs, streams
 from quillprint.runtime import filesystem
 from quillprint.sources.tables import read_table
+from quillprint.sources.versions import VersionedFolder
 from quillprint.streaming import batches, feed
 from quillprint.streaming.batches import Inbox
 from quillprint.streaming.files import ingest_files
@@ -55,6 +60,23 @@ def test_a_stop_inside_a_batch_loses_and_doubles_nothing(
     assert sorted(row.delivery_id for row in resumed.collect()) == list(range(1, 10))
 
 
+def test_totals_can_be_read_while_the_job_keeps_running(spark, tmp_path):
+    inbox = replace(deliver(tmp_path / "in", "a", DELIVERIES), poll_seconds=1)
+    store = VersionedFolder(spark, str(tmp_path / "out"))
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(feed.count_daily_classes, spark, inbox, store.folder)
+        try:
+            while not (store.has(0) or job.done()):
+                time.sleep(0.1)
+            so_far = batches.running_totals(store, ["day", "author"]).collect()
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+
+    assert sum(row.n_rows for row in so_far) == 4
+    assert_same_rows(job.result().collect(), so_far)
+
+
 def test_each_csv_file_is_read_once(spark, tmp_path):
     inbox, output_dir = Inbox(str(tmp_path / "in")), str(tmp_path / "out")
     (tmp_path / "in").mkdir()
