@@ -2,17 +2,22 @@
 
 import itertools
 import os
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import regex
 
 from quillprint.llm.support.texts import as_bytes
 
 # The usual split of byte-level BPE: contractions, letters, numbers, other signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Unicode sets only its first four planes aside for letters and numbers.
+_LAST_LETTER = 0x3FFFF
+
 
 class Pretokens(NamedTuple):
     """The pieces of some texts in reading order, as places in ``distinct``, and how many each has."""
@@ -22,13 +27,35 @@ class Pretokens(NamedTuple):
     distinct: list[bytes]
 
 
-def pretokenize(texts: Iterable[str], split: Callable[[str], list[str]]) -> Pretokens:
-    pieces = list(map(split, texts))
-    encoded = pa.array(list(itertools.chain.from_iterable(pieces)), pa.string()).dictionary_encode()
-    lengths = np.fromiter(map(len, pieces), np.int64, len(pieces))
-    return Pretokens(encoded.indices.to_numpy(), lengths, as_bytes(encoded.dictionary))
+class Pretokenizer:
+    """Finds the matches of a split pattern as the tokenizer libraries do.
+
+    The ``regex`` module may know a later Unicode than they. Its newest letters and numbers, which
+    are unassigned for them and for Arrow, are therefore matched as if they were signs.
+    """
+
+    def __init__(self, pattern: str = SPLIT_PATTERN):
+        self.pattern = regex.compile(pattern)
+        every_character = "".join(map(chr, range(_LAST_LETTER + 1)))
+        known = pa.array(regex.findall(r"[\p{L}\p{N}]", every_character))
+        self.newest = frozenset(known.filter(pc.invert(pc.utf8_is_printable(known))).to_pylist())
+
+    def split(self, texts: Iterable[str]) -> Pretokens:
+        texts = list(texts)
+        pieces = _numbered(list(map(self.pattern.findall, texts)))
+        if found := self.newest.intersection(b"".join(pieces.distinct).decode()):
+            as_signs = dict.fromkeys(map(ord, found), "\N{REPLACEMENT CHARACTER}")
+            matches = ((text, self.pattern.finditer(text.translate(as_signs))) for text in texts)
+            return _numbered([[text[m.start() : m.end()] for m in own] for text, own in matches])
+        return pieces
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """Return the path of a vocabulary, by default in the folder that ``TOKENIZER_DIR`` names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
+def _numbered(pieces: list[list[str]]) -> Pretokens:
+    encoded = pa.array(list(itertools.chain.from_iterable(pieces)), pa.string()).dictionary_encode()
+    lengths = np.fromiter(map(len, pieces), np.int64, len(pieces))
+    return Pretokens(encoded.indices.to_numpy(), lengths, as_bytes(encoded.dictionary))
