@@ -45,14 +45,15 @@ def fit_quality(
     labels: DataFrame,
     sample_rows: int = 32_768,
     n_trees: int = 200,
-    tree_rows: int = 256,
+    tree_rows: int = 64,
     seed: int = 0,
 ) -> QualityModel:
     """Fit on rows with ``doc_id`` and the rule statistics, and on labels of ``doc_id, quality``.
 
     Only labelled rows that pass the fixed rules count. The forest grows on at most ``sample_rows``
-    of them, drawn by hash, and does not see their labels. The threshold is the one that misjudges
-    the fewest of all of them; without both good (1) and bad (0) rows it is ``DEFAULT_THRESHOLD``.
+    of them, drawn by hash, and does not see their labels. Its trees are small, or junk of one kind
+    would hide among its like. The threshold is the one that misjudges the fewest of all labelled
+    rows; without both good (1) and bad (0) ones it is ``DEFAULT_THRESHOLD``.
     Null labels and ids are ignored, and of several labels for one id the worst holds.
     """
     verdicts = labels.groupBy("doc_id").agg((F.min("quality") > 0).alias("is_good")).dropna()

@@ -17,7 +17,6 @@ STATISTICS = (
     "n_symbols",
     "n_dup_lines",
     "n_repeat_words",
-    "n_lines",
     "n_upper_words",
     "n_letterless_words",
     "n_non_letters",
@@ -33,8 +32,8 @@ def measure(texts: pa.StringArray) -> list[np.ndarray]:
     """Count, in the order of ``STATISTICS``:
 
     words; their code points; symbols; lines that have a word and equal an earlier line; words in a
-    window of three that occurs more than once; lines that have a word; words all in capitals;
-    words without a letter; and the code points of words that are not letters.
+    window of three that occurs more than once; words all in capitals; words without a letter; and
+    the code points of words that are not letters.
     """
     words = split_words(texts)
 
@@ -44,14 +43,12 @@ def measure(texts: pa.StringArray) -> list[np.ndarray]:
 
     lengths = pc.utf8_length(words.distinct).to_numpy()
     non_letters = pc.count_substring_regex(words.distinct, r"[^\pL\pM]").to_numpy()
-    n_lines, n_dup_lines = _line_counts(texts)
     return [
         np.bincount(words.owners, minlength=len(texts)),
         summed(lengths),
         summed(pc.count_substring_regex(words.distinct, SYMBOLS)),
-        n_dup_lines,
+        _n_dup_lines(texts),
         np.bincount(words.owners[_in_repeated_window(words)], minlength=len(texts)),
-        n_lines,
         summed(pc.utf8_is_upper(words.distinct)),
         summed(non_letters == lengths),
         summed(non_letters),
@@ -59,13 +56,14 @@ def measure(texts: pa.StringArray) -> list[np.ndarray]:
 
 
 def ratios(counts: pa.RecordBatch | pa.Table) -> np.ndarray:
-    """Turn ``STATISTICS`` into one row of ratios per text, none of which grows with its length."""
+    """Turn ``STATISTICS`` into one row of ratios per text, none of which grows with its length.
+
+    Repetition is left to the fixed rule: a repeated heading is rare, but no sign of junk.
+    """
     pairs = (
         ("word_chars", "n_words"),
         ("n_symbols", "word_chars"),
         ("n_non_letters", "word_chars"),
-        ("n_dup_lines", "n_lines"),
-        ("n_repeat_words", "n_words"),
         ("n_upper_words", "n_words"),
         ("n_letterless_words", "n_words"),
     )
@@ -74,14 +72,13 @@ def ratios(counts: pa.RecordBatch | pa.Table) -> np.ndarray:
     )
 
 
-def _line_counts(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+def _n_dup_lines(texts: pa.StringArray) -> np.ndarray:
     split = pc.split_pattern(texts, "\n")
     has_word = pc.not_equal(pc.ascii_trim_whitespace(split.flatten()), "")
     owners = split.value_parent_indices().filter(has_word).to_numpy()
     lines = split.flatten().filter(has_word).dictionary_encode().indices.to_numpy()
     _, firsts = number_distinct(owners, lines)
-    n_lines = np.bincount(owners, minlength=len(texts))
-    return n_lines, n_lines - np.bincount(owners[firsts], minlength=len(texts))
+    return np.bincount(np.delete(owners, firsts), minlength=len(texts))
 
 
 def _in_repeated_window(words: Words) -> np.ndarray:
