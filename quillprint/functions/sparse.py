@@ -18,14 +18,14 @@ class SparseRows:
         self.values = values
 
     @classmethod
-    def from_arrow(cls, vectors: pa.StructArray, dtype: type = np.float64) -> SparseRows:
+    def from_arrow(cls, vectors: pa.StructArray) -> SparseRows:
         """Wrap a column of ``struct<indices, values>``."""
         indices, values = vectors.flatten()
         offsets = indices.offsets.to_numpy().astype(np.int64)
         return cls(
             offsets - offsets[0],
             indices.flatten().to_numpy().astype(np.int64),
-            values.flatten().to_numpy().astype(dtype),
+            values.flatten().to_numpy().astype(np.float64),
         )
 
     def to_arrow(self) -> pa.StructArray:
@@ -58,14 +58,13 @@ class SparseRows:
                     product[rows] = (values[:, None, :] @ gathered)[:, 0]
         return product
 
-    def transposed(self, dtype: type) -> tuple[np.ndarray, SparseRows]:
+    def transposed(self) -> tuple[np.ndarray, SparseRows]:
         """Return the indices in use, and one sparse row for each of them."""
         packed = np.sort(self.indices << 32 | np.arange(len(self.indices)))
         ordered, cells = packed >> 32, packed & 0xFFFFFFFF
         starts = np.flatnonzero(np.diff(ordered, prepend=-1))
-        values = self.values[cells].astype(dtype, copy=False)
-        columns = SparseRows(np.append(starts, len(cells)), self.row_of_cell()[cells], values)
-        return ordered[starts], columns
+        offsets = np.append(starts, len(cells))
+        return ordered[starts], SparseRows(offsets, self.row_of_cell()[cells], self.values[cells])
 
 
 def dense_to_arrow(matrix: np.ndarray) -> pa.ListArray:

@@ -1,10 +1,11 @@
 """The job that loads delivered CSV files into a typed corpus table."""
 
+import warnings
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quillprint.operators.lookup import look_up
-from quillprint.runtime.workspace import cached
 from quillprint.sources.corpus_csv import read_records
 from quillprint.sources.encodings import file_encodings, in_own_encoding
 from quillprint.sources.sinks import write_table
@@ -14,22 +15,25 @@ def run_corpus_ingest(spark: SparkSession, input_path: str, output_dir: str) ->
     """Read each file in its own encoding, and set the records aside that cannot be used.
 
     Writes the tables ``files``, ``corpus`` and ``quarantine``, the last with a ``reason`` of
-    ``field_count`` or ``bad_author``. A rerun replaces them, so nothing is loaded twice. Returns
-    one row per file, counted from the written tables.
+    ``missing_column``, ``field_count`` or ``bad_author``. A rerun replaces them, so nothing is
+    loaded twice. Returns one row per file, counted from the written tables. A file that Spark
+    takes for hidden is listed without an encoding, and draws a warning.
     """
     files = write_table(file_encodings(spark, input_path), f"{output_dir}/files")
-    reason = F.when(~F.col("well_formed"), "field_count").when(F.isnull("author"), "bad_author")
+    if hidden := files.where(F.isnull("encoding")).first():
+        warnings.warn(f"Hidden files such as {hidden.file} were not read.", stacklevel=2)
+    files = files.select("file_id", "encoding")
+    reason = F.coalesce("fault", F.when(F.isnull("author"), "bad_author"))
     decoded = look_up(read_records(spark, input_path), files, ["file_id"]).select(
         "file_id",
         *(in_own_encoding(F.col(n), F.col("encoding")).alias(n) for n in ("text", "raw_author")),
         "author",
         reason.alias("reason"),
     )
-    with cached(decoded) as records:
-        good = records.where(F.isnull("reason")).select("file_id", "text", "author")
-        bad = records.where(F.isnotnull("reason")).select("file_id", "reason", "text", "raw_author")
-        corpus = write_table(good, f"{output_dir}/corpus")
-        quarantine = write_table(bad, f"{output_dir}/quarantine")
+    good = decoded.where(F.isnull("reason")).select("file_id", "text", "author")
+    bad = decoded.where(F.isnotnull("reason")).select("file_id", "reason", "text", "raw_author")
+    corpus = write_table(good, f"{output_dir}/corpus")
+    quarantine = write_table(bad, f"{output_dir}/quarantine")
 
     loaded = corpus.groupBy("file_id").agg(
         F.count("*").alias("n_loaded"), F.sum(F.length("text")).alias("n_chars")

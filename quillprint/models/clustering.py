@@ -13,18 +13,21 @@ from quillprint.runtime.parallel import task_count
 from quillprint.runtime.sizing import broadcast_if_small
 from quillprint.runtime.workspace import materialize
 
+_LAYOUT_SLOTS = 256
+
 
 def cluster_points(points: DataFrame, key: str, n_clusters: int, seed: int = SEED) -> DataFrame:
     """Group ``features`` by k-means; add ``cluster`` and the ``distance`` to the cluster's mean.
 
-    The points are laid out by their unique ``key`` first, as MLlib's seeding depends on row order.
+    MLlib's seeding depends on how the rows lie. They are therefore laid out by their unique
+    ``key`` and their number alone, so that any cluster finds the same groups.
     """
     [(n_values,)] = points.agg(F.sum(F.size("features"))).collect()
     if not n_values:
         return points.withColumns({"cluster": F.lit(0), "distance": F.lit(0.0)})
 
     points = points.withColumn("point", array_to_vector("features"))
-    n_tasks = task_count(points.sparkSession, n_values, n_values * n_clusters)
+    n_tasks = task_count(n_values, n_values * n_clusters, _LAYOUT_SLOTS)
     estimator = KMeans(
         featuresCol="point", predictionCol="cluster", k=n_clusters, maxIter=MAX_ITERATIONS
     )

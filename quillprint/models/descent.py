@@ -1,103 +1,108 @@
 """Choosing the next point to try between two passes over the corpus.
 
-The method is limited-memory BFGS in its compact form (Byrd, Nocedal and Schnabel, 1994). A pass is
-too costly for a line search, so a trial that overshoots is used too: it reveals a steep direction,
-which the next trial avoids.
+Directions come from limited-memory BFGS, and step lengths from a search for the Wolfe conditions
+(Nocedal and Wright, 2006). Every move lowers the objective.
 """
 
-import math
 from collections import deque
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 
-Objective = Callable[[np.ndarray], tuple[float, np.ndarray]]
-
-_REMEMBERED_STEPS = 6
-_PROGRESS_WINDOW = 3
 _SUFFICIENT_DECREASE = 1e-4
-_MIN_SHORTENING = 0.1
+_SUFFICIENT_FLATTENING = 0.9
+_MAX_TRIALS = 40
+
+# As many moves are remembered as fit in this many numbers, within the bounds below.
+_HISTORY_VALUES = 1 << 24
+_FEWEST_MOVES, _MOST_MOVES = 5, 60
+
+
+class Probe(NamedTuple):
+    """A point, with the objective's value and gradient there."""
+
+    point: np.ndarray
+    value: float
+    gradient: np.ndarray
+
+
+Objective = Callable[[np.ndarray], Probe]
 
 
 class Descent:
-    """A search for the minimum of convex, non-negative objectives, starting at ``point``.
+    """Walks down convex, non-negative objectives over points of ``size`` numbers.
 
-    It has arrived when three moves together add less than ``tolerance`` to the progress so far.
+    What it learns of the curvature carries over from one objective to a similar one.
     """
 
-    def __init__(self, point: np.ndarray, tolerance: float):
-        self.point = point
-        self._tolerance = tolerance
-        self._history = _History(point)
-        self._first_value = None
-        self._iteration = 0
-
-    def minimize(self, objective: Objective, last_iteration: int) -> bool:
-        """Lower ``objective``, which returns its value and gradient; tell whether it arrived.
-
-        Called again with a similar objective, the search carries on with what it has learned.
-        """
-        value, gradient = objective(self.point)
-        self._first_value = self._first_value or value
-        recent, reach = deque([value], maxlen=_PROGRESS_WINDOW), math.inf
-        while self._iteration < last_iteration:
-            self._iteration += 1
-            move = self._history.propose(value, gradient)
-            if (length := float(np.linalg.norm(move))) > reach:
-                move *= reach / length
-            promised = -float(gradient @ move)
-            if promised <= np.finfo(move.dtype).eps * value:
-                return True
-
-            trial = self.point + move
-            trial_value, trial_gradient = objective(trial)
-            self._history.remember(move, trial_gradient - gradient)
-            if value - trial_value < _SUFFICIENT_DECREASE * promised:
-                parabola_vertex = promised / (2 * (trial_value - value + promised))
-                reach = min(reach, length) * max(parabola_vertex, _MIN_SHORTENING)
+    def __init__(self, size: int):
+        self._history = deque(maxlen=min(max(_HISTORY_VALUES // size, _FEWEST_MOVES), _MOST_MOVES))
+
+    def moves(self, objective: Objective, here: Probe) -> Iterator[Probe]:
+        """Yield ever lower points, until rounding leaves no way down."""
+        while here.gradient.any():
+            there = _line_search(objective, here, self._direction(here))
+            if there is None and not self._history:
+                return
+            if there is None:
+                self._history.clear()
                 continue
-
-            self.point, value, gradient = trial, trial_value, trial_gradient
-            # That a shortened move gains little says nothing about being near the minimum.
-            if length <= reach:
-                if recent[0] - value < self._tolerance * (self._first_value - value):
-                    return True
-                recent.append(value)
-            reach = math.inf
-        return False
-
-
-class _History:
-    """The last few moves and the changes of gradient that they brought, which imply curvature."""
-
-    def __init__(self, point: np.ndarray):
-        self.moves, self.changes = np.empty((2, _REMEMBERED_STEPS, len(point)), point.dtype)
-        # Entry (i, j) is move i times change j, or zero if move i is the later one.
-        self.products = np.zeros((_REMEMBERED_STEPS, _REMEMBERED_STEPS))
-        self.n_steps = 0
-        self.scale = 0.0
-
-    def remember(self, move: np.ndarray, change: np.ndarray) -> None:
-        curvature = float(move @ change)
-        if curvature <= 0:
-            return
-        slot = self.n_steps % _REMEMBERED_STEPS
-        self.n_steps += 1
-        self.moves[slot], self.changes[slot], self.products[slot] = move, change, 0
-        self.products[: self.n_steps, slot] = self.moves[: self.n_steps] @ change
-        self.scale = curvature / float(change @ change)
-
-    def propose(self, value: float, gradient: np.ndarray) -> np.ndarray:
-        if not self.n_steps:
-            steepness = float(gradient @ gradient)
-            return gradient * (-value / steepness if steepness else 0.0)
-
-        moves, changes = self.moves[: self.n_steps], self.changes[: self.n_steps]
-        products = self.products[: self.n_steps, : self.n_steps]
-        shares = np.linalg.solve(products, moves @ gradient)
-        move = shares.astype(moves.dtype) @ changes
-        move -= gradient
-        move *= self.scale
-        corrections = np.linalg.solve(products.T, products.diagonal() * shares + changes @ move)
-        move -= corrections.astype(moves.dtype) @ moves
-        return move
+            move, change = there.point - here.point, there.gradient - here.gradient
+            if (curvature := move @ change) > 0:
+                self._history.append((move, change, curvature))
+            yield (here := there)
+
+    def _direction(self, here: Probe) -> np.ndarray:
+        direction = -here.gradient
+        if not self._history:
+            return direction * (here.value / (direction @ direction))
+        shares, part = [], np.empty_like(direction)
+        for move, change, curvature in reversed(self._history):
+            shares.append(move @ direction / curvature)
+            direction -= np.multiply(change, shares[-1], part)
+        _, change, curvature = self._history[-1]
+        direction *= curvature / (change @ change)
+        for move, change, curvature in self._history:
+            direction += np.multiply(move, shares.pop() - change @ direction / curvature, part)
+        return direction
+
+
+class _Tangent(NamedTuple):
+    step: float
+    value: float
+    slope: float
+
+
+def _line_search(objective: Objective, here: Probe, direction: np.ndarray) -> Probe | None:
+    """Find a lower point along ``direction`` where the slope has flattened, if there is one."""
+    start = _Tangent(0.0, here.value, here.gradient @ direction)
+    short, long, best, step = start, None, None, 1.0
+    for _ in range(_MAX_TRIALS):
+        if (step - short.step) * -short.slope <= np.finfo(float).eps * max(here.value, 1):
+            break
+        there = objective(here.point + step * direction)
+        tried = _Tangent(step, there.value, there.gradient @ direction)
+        if there.value < here.value + _SUFFICIENT_DECREASE * step * start.slope:
+            best = there if best is None or there.value < best.value else best
+            if tried.slope >= _SUFFICIENT_FLATTENING * start.slope:
+                return there
+            short = tried
+        else:
+            long = tried
+        step = 4 * step if long is None else _between(short, long)
+    return best
+
+
+def _between(short: _Tangent, long: _Tangent) -> float:
+    """Guess where the minimum lies between two steps.
+
+    A parabola has it where the slopes interpolate to zero, and a crease where the tangents meet.
+    The tangents of a parabola meet halfway, which tells the two apart.
+    """
+    width, bend = long.step - short.step, long.slope - short.slope
+    if bend <= 0:
+        return short.step + width / 2
+    meeting = (long.slope - (long.value - short.value) / width) / bend
+    share = -short.slope / bend if abs(meeting - 0.5) < 0.1 else meeting
+    return short.step + width * min(max(share, 1e-3), 0.99)

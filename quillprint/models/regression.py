@@ -7,8 +7,11 @@ does better on unseen text.
 """
 
 import math
+from collections import deque
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +20,7 @@ from pyspark.sql import functions as F
 
 from quillprint.functions.sparse import SparseRows
 from quillprint.models.classes import observe_classes
-from quillprint.models.descent import Descent
+from quillprint.models.descent import Descent, Probe
 from quillprint.models.linear import BroadcastLinearModel
 from quillprint.models.term_matrix import TermMatrix
 from quillprint.operators.corpus import labelled
@@ -30,25 +33,32 @@ _PASSAGE_FLOOR = 200
 _WARM_UP_LENGTHS = 4
 
 # Scores further below the best count as this far, which avoids slow subnormal numbers.
-_LOWEST_SCORE = -50.0
+_LOWEST_SCORE = -100.0
+
+_UNPENALIZED_ITERATIONS = 100
+_PENALIZED_ITERATIONS = 5_000
+_PROGRESS_MOVES = 3
 
 
 @dataclass(frozen=True)
 class LogisticRegression:
     """Minimizes summed log-loss plus ``penalty`` times half the sum of the squared weights.
 
-    Intercepts are not penalized. Fitting ends after ``max_iterations``, or once three moves
-    together add less than ``tolerance`` to the progress so far.
+    Intercepts are not penalized. Fitting ends once three moves together add less than ``tolerance``
+    to the progress so far. With a penalty, the gradient must also prove that all further moves
+    could add no more than ``max_shortfall``. Without one there may be no minimum, and 100 moves
+    are the most. ``max_iterations`` cuts either fit short. No fit ends above its starting loss.
     """
 
     penalty: float = 0.0
-    max_iterations: int = 100
+    max_iterations: int | None = None
     tolerance: float = 1e-3
+    max_shortfall: float = 0.04
 
     def fit(self, vectors: DataFrame, n_terms: int) -> BroadcastLinearModel:
         classes, class_sizes = observe_classes(vectors)
-        check_parameter_bytes(n_terms * len(classes) * 4)
-        weights = np.zeros((n_terms, len(classes)), np.float32)
+        check_parameter_bytes(n_terms * len(classes) * 8)
+        weights = np.zeros((n_terms, len(classes)))
         intercepts = np.log(class_sizes)
         if len(classes) > 1 and n_terms:
             label = classes.index_of(F.col("author")).alias("label")
@@ -59,15 +69,42 @@ class LogisticRegression:
         )
 
     def _descend(self, matrix: TermMatrix, priors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        # A very long passage folds the loss so sharply that descent stalls on the crease. The way
-        # is therefore found with such passages scaled down, and ends on the true loss.
         longest = _WARM_UP_LENGTHS * matrix.typical_length
         loss = _ScaledLoss(matrix, len(priors), self.penalty, longest)
-        descent = Descent(loss.start(priors), self.tolerance)
-        arrived = descent.minimize(partial(loss, longest=longest), self.max_iterations // 2)
-        if loss.n_scaled_down or not arrived:
-            descent.minimize(loss, self.max_iterations)
-        return loss.model_at(descent.point)
+        here = loss(loss.start(priors))
+        descent, first_value = Descent(len(here.point)), here.value
+        n_moves = self.max_iterations
+        if n_moves is None:
+            n_moves = _PENALIZED_ITERATIONS if self.penalty else _UNPENALIZED_ITERATIONS
+
+        # A very long passage folds the loss so sharply that descent crawls along the crease. A
+        # start is therefore sought with such passages scaled down, and taken if it is truly lower.
+        if loss.n_scaled_down:
+            eased, warm = partial(loss, longest=longest), here
+            moves = descent.moves(eased, eased(here.point))
+            warm_up = islice(moves, min(n_moves, _UNPENALIZED_ITERATIONS) // 2)
+            for warm, is_slow in self._paced(warm_up, first_value):
+                n_moves -= 1
+                if is_slow:
+                    break
+            here = min(here, loss(warm.point), key=lambda probe: probe.value)
+
+        moves = islice(descent.moves(loss, here), n_moves)
+        for here, is_slow in self._paced(moves, first_value):
+            n_moves -= 1
+            allowed = self.max_shortfall * (first_value - here.value)
+            if is_slow and (not self.penalty or loss.most_to_gain(here) <= allowed):
+                break
+            if self.penalty and self.max_iterations is None and not n_moves:
+                raise ArithmeticError("The regression did not reach its minimum.")
+        return loss.model_at(here.point)
+
+    def _paced(self, moves: Iterator[Probe], first_value: float) -> Iterator[tuple[Probe, bool]]:
+        """Tell of each move whether progress has all but stopped."""
+        recent = deque([first_value], maxlen=_PROGRESS_MOVES)
+        for here in moves:
+            yield here, recent[0] - here.value < self.tolerance * (first_value - here.value)
+            recent.append(here.value)
 
 
 RIDGE = LogisticRegression(penalty=1.0)
@@ -84,16 +121,18 @@ class _ScaledLoss:
         self.matrix = matrix
         self.n_classes = n_classes
         self.penalty = penalty
-        self.n_scaled_down = 0
 
-        sums = matrix.transposed_product(partial(_row_scales, longest=longest), 1)[0].ravel()
+        sums, [self.n_scaled_down] = matrix.transposed_product(
+            partial(_row_scales, longest=longest), 1
+        )
+        sums = sums.ravel()
         self.means = sums / matrix.n_rows
         typical = sums.sum() / matrix.n_cells if matrix.n_cells else 1.0
         curvature = typical * (sums + _PASSAGE_FLOOR * typical) + 2 * n_classes * penalty
-        self.scales = (np.append(curvature, matrix.n_rows) ** -0.5).astype(np.float32)[:, None]
+        self.scales = np.append(curvature, matrix.n_rows)[:, None] ** -0.5
 
     def start(self, intercepts: np.ndarray) -> np.ndarray:
-        point = np.zeros((len(self.scales), self.n_classes), np.float32)
+        point = np.zeros((len(self.scales), self.n_classes))
         point[-1] = _centred(intercepts) / self.scales[-1]
         return point.ravel()
 
@@ -101,27 +140,31 @@ class _ScaledLoss:
         unscaled = point.reshape(-1, self.n_classes) * self.scales
         return unscaled[:-1], unscaled[-1] - self.means @ unscaled[:-1]
 
-    def __call__(self, point: np.ndarray, longest: float = math.inf) -> tuple[float, np.ndarray]:
+    def __call__(self, point: np.ndarray, longest: float = math.inf) -> Probe:
         weights, intercepts = self.model_at(point)
         by_term, totals = self.matrix.transposed_product(
             partial(_residuals, longest=longest), self.n_classes, weights, intercepts
         )
-        loss, self.n_scaled_down = totals[:2].tolist()
-        by_class = totals[2:].astype(np.float32)
+        loss, by_class = totals[0], totals[1:]
         by_term -= np.outer(self.means, by_class)
         if self.penalty:
-            loss += self.penalty / 2 * float(np.square(weights).sum(dtype=np.float64))
+            loss += self.penalty / 2 * np.vdot(weights, weights)
             by_term += self.penalty * weights
         gradient = np.vstack([by_term, by_class])
         gradient *= self.scales
-        return loss, gradient.ravel()
+        return Probe(point, loss, gradient.ravel())
+
+    def most_to_gain(self, here: Probe) -> float:
+        """Bound what other weights could take off the loss: the penalty curves it in all of them."""
+        by_term = here.gradient.reshape(-1, self.n_classes)[:-1] / self.scales[:-1]
+        return min(np.vdot(by_term, by_term) / (2 * self.penalty), here.value)
 
 
 def _row_scales(batch: pa.RecordBatch, longest: float) -> tuple[SparseRows, np.ndarray, np.ndarray]:
     """Give the factor that brings each passage down to ``longest``, and count those it changes."""
-    rows = SparseRows.from_arrow(batch["vector"], np.float32)
+    rows = SparseRows.from_arrow(batch["vector"])
     lengths = np.sqrt(np.bincount(rows.row_of_cell(), np.square(rows.values), len(rows)))
-    scales = (1 / np.maximum(lengths / longest, 1)).astype(np.float32)[:, None]
+    scales = 1 / np.maximum(lengths / longest, 1)[:, None]
     return rows, scales, np.count_nonzero(scales < 1, axis=0)
 
 
@@ -130,8 +173,7 @@ def _residuals(
 ) -> tuple[SparseRows, np.ndarray, np.ndarray]:
     rows, scales, n_scaled_down = _row_scales(batch, longest)
     loss, slopes = _log_loss(rows.dot(weights) * scales + intercepts, batch["label"].to_numpy())
-    totals = np.hstack([loss, n_scaled_down, slopes.sum(axis=0, dtype=np.float64)])
-    return rows, slopes * scales, totals
+    return rows, slopes * scales, np.append(loss, slopes.sum(axis=0))
 
 
 def _log_loss(scores: np.ndarray, labels: np.ndarray) -> tuple[float, np.ndarray]:
@@ -139,7 +181,7 @@ def _log_loss(scores: np.ndarray, labels: np.ndarray) -> tuple[float, np.ndarray
     truth = np.arange(len(scores)), labels
     scores = scores - scores.max(axis=1, keepdims=True)
     slopes = np.exp(np.maximum(scores, _LOWEST_SCORE))
-    normalizers = slopes.sum(axis=1, dtype=np.float64)
+    normalizers = slopes.sum(axis=1)
     slopes /= normalizers[:, None]
     slopes[truth] -= 1
     return (np.log(normalizers) - scores[truth]).sum(), slopes

@@ -2,12 +2,13 @@
 
 A regression gradient and a covariance product both have the form ``X' F``, where each passage's
 row of ``F`` depends only on that passage and on the model. Each task adds up its own share, and
-the shares meet in a shuffle by term range. What is sent around depends on the vocabulary and the
-number of cores, never on the number of passages.
+the shares meet in shuffles by term range. A task has a bounded number of cells to multiply or of
+shares to add, so a larger corpus makes more tasks and not longer ones.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable
 
 import numpy as np
@@ -18,13 +19,19 @@ from pyspark.sql import functions as F
 from quillprint.functions.arrays import euclidean_length
 from quillprint.functions.sparse import SparseRows
 from quillprint.operators.vocabulary import vector_cells
-from quillprint.runtime.parallel import Batches, cores, map_batches
+from quillprint.runtime.parallel import Batches, cores
 from quillprint.runtime.sizing import broadcast_limit, share_parameters
 
 # Takes a batch and the model's arrays. Returns the batch's vectors, their rows of ``F``, and any
 # further figures that are to be summed over all passages.
 RowFactors = Callable[..., tuple[SparseRows, np.ndarray, np.ndarray]]
 
+# Partitions are joined into tasks of up to this many cells, as each task sends off a whole share.
+TASK_CELLS = 32_000_000
+
+# The most shares of one term range that a task adds up.
+FAN_IN = 256
+
 _TASKS_PER_CORE = 2
 _BLOCK_VALUES = 1 << 16
 _BLOCK_SCHEMA = "block long, terms binary, sums binary"
@@ -46,7 +53,8 @@ class TermMatrix:
             F.coalesce(F.sum(F.size("vector.values")), F.lit(0)),
             F.coalesce(F.exp(F.avg(F.log(euclidean_length(F.col("vector.values"))))), F.lit(1.0)),
         ).collect()
-        self._n_partitions = vectors.rdd.getNumPartitions()
+        wanted = max(_TASKS_PER_CORE * cores(vectors.sparkSession), self.n_cells // TASK_CELLS + 1)
+        self.n_tasks = min(vectors.rdd.getNumPartitions(), wanted)
 
     def term_moments(self) -> tuple[np.ndarray, np.ndarray]:
         """Return each term's sum and sum of squares."""
@@ -65,26 +73,29 @@ class TermMatrix:
         shared = share_parameters(spark, *model)
 
         def add_passages(batches: Batches) -> Batches:
-            share = _Sums(shape, np.float32)
+            share = _Sums(shape)
             for batch in batches:
                 rows, factors, figures = row_factors(batch, *shared.value)
-                terms, columns = rows.transposed(np.float32)
-                share.add(terms, columns.dot(factors.astype(np.float32, copy=False)))
+                terms, columns = rows.transposed()
+                share.add(terms, columns.dot(factors))
                 share.add_totals(figures)
             return share.blocks()
 
         def add_shares(batches: Batches) -> Batches:
-            return _Sums(shape, np.float64).absorb(batches).blocks()
-
-        n_tasks = min(self._n_partitions, _TASKS_PER_CORE * cores(spark))
-        passages = self.vectors.coalesce(n_tasks) if n_tasks < self._n_partitions else self.vectors
-        shares = map_batches(passages, add_passages, _BLOCK_SCHEMA)
-        most_bytes = min(self.n_cells, n_tasks * self.n_terms) * width * 4
-        if most_bytes > broadcast_limit(spark):
-            by_block = shares.repartition(cores(spark), "block")
-            shares = map_batches(by_block, add_shares, _BLOCK_SCHEMA)
+            return _Sums(shape).absorb(batches).blocks()
+
+        shares = self.vectors.coalesce(max(self.n_tasks, 1)).mapInArrow(add_passages, _BLOCK_SCHEMA)
+        if min(self.n_cells, self.n_tasks * self.n_terms) * width * 8 > broadcast_limit(spark):
+            n_ranges = min(cores(spark), math.ceil(self.n_terms * width / _BLOCK_VALUES))
+            n_shares, share = self.n_tasks, F.spark_partition_id()
+            while n_shares > 1:
+                n_shares = math.ceil(n_shares / FAN_IN)
+                adder = (share % n_shares * n_ranges + F.pmod("block", n_ranges)).cast("int")
+                sent = shares.withColumn("adder", adder).repartitionById(n_shares * n_ranges, "adder")
+                shares = sent.drop("adder").mapInArrow(add_shares, _BLOCK_SCHEMA)
+                share = F.floor(F.spark_partition_id() / n_ranges)
         try:
-            whole = _Sums(shape, np.float32).absorb(shares.toArrow().to_batches())
+            whole = _Sums(shape).absorb(shares.toArrow().to_batches())
         finally:
             shared.destroy()
         return whole.matrix, whole.totals
@@ -93,8 +104,8 @@ class TermMatrix:
 class _Sums:
     """Running sums per term, which travel as blocks of the terms that were touched."""
 
-    def __init__(self, shape: tuple[int, int], dtype: type):
-        self.matrix = np.zeros(shape, dtype)
+    def __init__(self, shape: tuple[int, int]):
+        self.matrix = np.zeros(shape)
         self.touched = np.zeros(shape[0], bool)
         self.totals = None
 
@@ -112,7 +123,7 @@ class _Sums:
                     self.add_totals(np.frombuffer(sums.as_buffer(), np.float64))
                 else:
                     rows = np.frombuffer(terms.as_buffer(), np.int64)
-                    values = np.frombuffer(sums.as_buffer(), np.float32)
+                    values = np.frombuffer(sums.as_buffer(), np.float64)
                     self.add(rows, values.reshape(len(rows), -1))
         return self
 
@@ -123,7 +134,7 @@ class _Sums:
         for start in range(0, len(self.matrix), step):
             terms = start + np.flatnonzero(self.touched[start : start + step])
             if len(terms):
-                yield _block(start, terms, self.matrix[terms].astype(np.float32, copy=False))
+                yield _block(start // step, terms, self.matrix[terms])
 
 
 def _block(block: int, terms: np.ndarray, sums: np.ndarray) -> pa.RecordBatch:

@@ -1,6 +1,6 @@
 """Sending passages down a decision tree that is stored as a node table."""
 
-from functools import cached_property, reduce
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -11,12 +11,18 @@ from pyspark.sql import functions as F
 
 from quillprint.functions.sparse import SparseRows
 from quillprint.operators.lookup import look_up
-from quillprint.operators.tree_rules import MAX_DEPTH, NOT_A_TREE, is_split, root_id
+from quillprint.operators.tree_rules import MAX_DEPTH, NOT_A_TREE, is_split, with_paths
 from quillprint.runtime.sizing import is_small
 from quillprint.runtime.workspace import materialize
 
 LEAF = -1
 
+# A tree too large to broadcast is cut at this depth. No part then has more than 65,535 nodes.
+CUT_DEPTH = MAX_DEPTH // 2
+
+# The rows that reach a subtree go through it in groups of about this many cells.
+_GROUP_CELLS = 4_000_000
+
 
 class TreeModel:
     """A passage goes left if its value of the node's term is at most the threshold."""
@@ -30,16 +36,15 @@ class TreeModel:
         Nothing is shuffled unless the tree is too large to broadcast.
         """
         if self._shared is None:
-            return self._walk_by_join(vectors)
-        shared = self._shared
+            return self._walk_in_parts(vectors)
+        return self._walk_in_place(vectors, self._shared)
+
+    def _walk_in_place(self, vectors: DataFrame, shared: Broadcast) -> DataFrame:
         author_type = self.table.schema["author"].dataType.simpleString()
 
         @F.arrow_udf(f"struct<leaf_id: long, depth: int, prediction: {author_type}>")
         def leaf_of(batch: pa.Array) -> pa.Array:
-            ids, authors, *branches = shared.value
-            reached, depths = walk(SparseRows.from_arrow(batch), *branches)
-            columns = [ids.take(reached), pa.array(depths), authors.take(reached)]
-            return pa.StructArray.from_arrays(columns, ["leaf_id", "depth", "prediction"])
+            return _leaves(batch, *shared.value)
 
         return vectors.withColumn("leaf", leaf_of("vector")).select(*vectors.columns, "leaf.*")
 
@@ -57,38 +62,60 @@ class TreeModel:
 
     @cached_property
     def _shared(self) -> Broadcast | None:
-        if not is_small(self._nodes):
-            return None
-        nodes = self._nodes.toArrow().sort_by("node_id")
-        ids, authors, terms, thresholds, *child_ids = (c.combine_chunks() for c in nodes.columns)
-        children = [pc.index_in(child, value_set=ids) for child in child_ids]
-        if not len(ids) or any(child.null_count for child in children):
-            raise ValueError(NOT_A_TREE)
-        branches = (column.to_numpy() for column in (terms, thresholds, *children))
-        return self.table.sparkSession.sparkContext.broadcast((ids, authors, *branches))
-
-    def _walk_by_join(self, vectors: DataFrame) -> DataFrame:
-        place = F.array_position("vector.indices", F.col("term_index")).cast("int") - 1
-        value = F.coalesce(F.get("vector.values", place), F.lit(0))
-        child = F.when(value <= F.col("threshold"), F.col("left_id")).otherwise(F.col("right_id"))
-
-        walking = vectors.withColumn("node_id", F.lit(root_id(self.table)).cast("long"))
-        arrived = []
-        for depth in range(MAX_DEPTH + 1):
-            placed = materialize(look_up(walking, self._nodes, ["node_id"]))
-            arrived.append(
-                placed.where(F.col("term_index") == LEAF).select(
-                    *vectors.columns,
-                    F.col("node_id").alias("leaf_id"),
-                    F.lit(depth).alias("depth"),
-                    "prediction",
-                )
-            )
-            at_splits = placed.where(F.col("term_index") != LEAF)
-            if at_splits.isEmpty():
-                return reduce(DataFrame.unionByName, arrived)
-            walking = at_splits.select(*vectors.columns, child.alias("node_id"))
+        return _broadcast(self._nodes) if is_small(self._nodes) else None
+
+    @cached_property
+    def _parts(self) -> tuple[Broadcast, DataFrame]:
+        """The top of the tree, and the nodes from its ends down, each with that end as ``root``."""
+        placed = with_paths(self.table, F.col("node_id"))
+        root = F.coalesce(F.get("path", CUT_DEPTH), "node_id").alias("root")
+        nodes = materialize(self._nodes.join(placed.select("node_id", "depth", root), "node_id"))
+        depth, is_cut = F.col("depth"), F.col("depth") == CUT_DEPTH
+        as_leaf = {"term_index": F.lit(LEAF), "left_id": F.col("root"), "right_id": F.col("root")}
+        ends = {name: F.when(is_cut, x).otherwise(F.col(name)) for name, x in as_leaf.items()}
+        lower = nodes.where((depth >= CUT_DEPTH) | (F.col("term_index") == LEAF))
+        return _broadcast(nodes.where(depth <= CUT_DEPTH).withColumns(ends)), lower
+
+    def _walk_in_parts(self, vectors: DataFrame) -> DataFrame:
+        """Walk the broadcast top, and then meet the subtree below in a single shuffle."""
+        top, lower = self._parts
+        midway = materialize(self._walk_in_place(vectors, top))
+        n_shares = F.ceil(F.sum(F.size("vector.indices") + 1) / _GROUP_CELLS).alias("n_shares")
+        loads = materialize(midway.groupBy("leaf_id").agg(n_shares))
+        names = vectors.columns
+
+        def finish(rows: pa.Table, nodes: pa.Table) -> pa.Table:
+            found = _leaves(rows["vector"].combine_chunks(), *_as_arrays(nodes.sort_by("depth")))
+            leaf_ids, depths, predictions = found.flatten()
+            ends = [leaf_ids, pc.add(rows["depth"], depths), predictions]
+            return pa.table(rows.select(names).columns + ends, [*names, *found.type.names])
+
+        share = F.pmod(F.xxhash64(*names), F.col("n_shares"))
+        rows = look_up(midway, loads, ["leaf_id"]).withColumn("share", share)
+        each_share = F.explode(F.sequence(F.lit(0), F.col("n_shares") - 1))
+        subtrees = look_up(lower, loads.toDF("root", "n_shares"), ["root"])
+        subtrees = subtrees.withColumn("share", each_share).groupBy("root", "share")
+        return rows.groupBy("leaf_id", "share").cogroup(subtrees).applyInArrow(finish, midway.schema)
+
+
+def _broadcast(nodes: DataFrame) -> Broadcast:
+    return nodes.sparkSession.sparkContext.broadcast(_as_arrays(nodes.toArrow().sort_by("node_id")))
+
+
+def _as_arrays(nodes: pa.Table) -> tuple:
+    """Lay out nodes, the first being the root, as their ids, authors and what ``walk`` needs."""
+    names = ("node_id", "prediction", "term_index", "threshold", "left_id", "right_id")
+    ids, authors, terms, thresholds, *child_ids = (nodes[name].combine_chunks() for name in names)
+    children = [pc.index_in(child, value_set=ids) for child in child_ids]
+    if not len(ids) or any(child.null_count for child in children):
         raise ValueError(NOT_A_TREE)
+    return ids, authors, *(column.to_numpy() for column in (terms, thresholds, *children))
+
+
+def _leaves(vectors: pa.Array, ids: pa.Array, authors: pa.Array, *branches: np.ndarray) -> pa.Array:
+    reached, depths = walk(SparseRows.from_arrow(vectors), *branches)
+    columns = [ids.take(reached), pa.array(depths), authors.take(reached)]
+    return pa.StructArray.from_arrays(columns, ["leaf_id", "depth", "prediction"])
 
 
 def walk(

@@ -1,11 +1,14 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# What Spark and Hadoop leave beside the data.
+_BOOKKEEPING = re.compile(r".*/(_SUCCESS|\.[^/]*\.crc)")
+
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Return the names in ``folder``; none if it does not exist."""
@@ -15,6 +18,27 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(path))
 
 
+def list_files(spark: SparkSession, root: str) -> Iterator[str]:
+    """Yield the URI of each file under a path or pattern, even if it is empty or hidden."""
+    system, path = resolve(spark, root)
+    waiting = list(system.globStatus(path) or [])
+    while waiting:
+        status = waiting.pop()
+        if status.isDirectory():
+            waiting.extend(system.listStatus(status.getPath()))
+        elif not _BOOKKEEPING.fullmatch(uri := status.getPath().toUri().toString()):
+            yield uri
+
+
+def folder_depth(spark: SparkSession, root: str) -> int:
+    """Count the levels down to the folder that is, or that holds, a path or pattern."""
+    system, path = resolve(spark, root)
+    folder = system.makeQualified(path)
+    while not folder.isRoot() and not system.isDirectory(folder):
+        folder = folder.getParent()
+    return folder.depth()
+
+
 def holds_only(spark: SparkSession, folder: str, patterns: Sequence[str]) -> bool:
     """Tell whether ``folder`` is missing, or all its names match one of the glob ``patterns``."""
     system, path = resolve(spark, folder)

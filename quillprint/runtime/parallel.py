@@ -1,8 +1,6 @@
 """Keeping every core busy when inputs have few splits or jobs have few tasks."""
 
-import gc
 import math
-import os
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -11,7 +9,6 @@ import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -24,8 +21,6 @@ _AMPLE_SPLITS_PER_CORE = 3
 _MIN_TASK_MULTIPLICATIONS = 20_000_000
 _MAX_TASK_VALUES = 16_000_000
 
-_SETTLED_FLAG = "QUILLPRINT_WORKER_SETTLED"
-
 
 def cores(spark: SparkSession) -> int:
     """Return how many tasks the cluster runs at once."""
@@ -56,28 +51,10 @@ def deal_out(rows: DataFrame, scan: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(max(slots, splits), *keys)
 
 
-def task_count(spark: SparkSession, n_values: int, multiplications: int) -> int:
-    """Return how many tasks suit a pass over ``n_values`` numbers that is repeated many times."""
+def task_count(n_values: int, multiplications: int, slots: int) -> int:
+    """Return how many tasks suit a repeated pass over ``n_values`` numbers on so many ``slots``."""
     worth_starting = math.ceil(multiplications / _MIN_TASK_MULTIPLICATIONS)
-    return max(min(worth_starting, cores(spark)), n_values // _MAX_TASK_VALUES)
-
-
-def map_batches(
-    table: DataFrame, task: Callable[[Batches], Batches], schema: StructType | str
-) -> DataFrame:
-    """Like ``mapInArrow``, for work that comes in many short tasks.
-
-    PySpark runs a full garbage collection after every task, and spends a tenth of a second of it
-    on imported modules. Each worker therefore exempts those once.
-    """
-
-    def settled(batches: Batches) -> Batches:
-        yield from task(batches)
-        if _SETTLED_FLAG not in os.environ:
-            os.environ[_SETTLED_FLAG] = "1"
-            gc.freeze()
-
-    return table.mapInArrow(settled, schema)
+    return max(min(worth_starting, slots), n_values // _MAX_TASK_VALUES)
 
 
 def run_concurrently(

@@ -1,96 +1,77 @@
-"""Reading a corpus that is delivered as CSV files with the header ``text,author``.
+"""Reading a corpus that is delivered as CSV files whose headers name ``text`` and ``author``.
 
 An input is a CSV file, a folder of them, or an *archive*: a Parquet table that holds the bytes of
 one file per row. Fields may be quoted, with inner quotes doubled and line breaks inside, and a
 backslash means nothing special. Spark's CSV parser reads every record, under a declared schema.
+Each file has its own header, which may list the two columns in any order and among others.
 
 A *record* has ``file_id``, ``position`` (rising within the file), ``text``, ``raw_author``,
-``author`` and ``well_formed``, which tells whether it had exactly two fields.
+``author`` and ``fault``. The fault is ``field_count`` if it has not as many fields as the header,
+and ``missing_column`` if the header lacks a name. Then the whole record stands in for the text.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quillprint.functions.arrays import let
 from quillprint.functions.numbers import parse_author
 from quillprint.operators.corpus import labelled
+from quillprint.runtime import filesystem
 from quillprint.runtime.parallel import deal_out, spread
-from quillprint.sources.lines import number_lines, read_lines, running_sums
+from quillprint.runtime.sizing import collect_bounded
+from quillprint.sources.csv_records import LATIN_1, RECORD, summarize_csv, whole_records
+from quillprint.sources.lines import column_names, read_lines, relative_name
+from quillprint.sources.literal import literal_table
 from quillprint.sources.tables import is_table, read_path
 
-LATIN_1 = "ISO-8859-1"
+MISSING_COLUMN = "missing_column"
+MAX_LAYOUTS = 256
 
-CSV_SCHEMA = "text string, author string, malformed string"
-CSV_DIALECT = {
+_CSV_DIALECT = {
     "escape": '"',
     # Not a Latin-1 character, and so never met. The default would swallow NUL bytes.
-    "charToEscapeQuoteEscaping": "\u2400",
+    "charToEscapeQuoteEscaping": "␀",
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": "malformed",
 }
-CSV_FILE_OPTIONS = {
-    **CSV_DIALECT,
-    "header": "true",
-    "multiLine": "true",
-    "lineSep": "\n",
-    "encoding": LATIN_1,
-    "recursiveFileLookup": "true",
-    "columnPruning": "false",
-}
-
-# Spark gives a CSV file with quoted line breaks to a single task, so larger ones go by lines.
-WHOLE_FILE_BYTES = 128 << 20
-
-# A record runs up to the first line feed that is not inside a quoted field.
-_FIELD = r'(?:"[^"]*+")*+[^,\n]*+'
-_RECORD = rf"(?!\r?(?:\n|\z)){_FIELD}(?:,{_FIELD})*+"
-
-# An odd run of quotes at either edge of a field. Any other is doubled, or a slip of the typist.
-_OPENS_OR_CLOSES = r'(?<![^,])(?:"")*+"|(?<!")(?:"")*+"(?=,|\r?\z)'
-
-_LONE_BARE_FIELD = r'\A[^",]*+\z'
 
 
 def read_corpus(spark: SparkSession, path: str) -> DataFrame:
-    """Read the records that have an author as a corpus, keyed by file and position."""
-    key = F.struct("file_id", "position").alias("passage_id")
-    return labelled(read_records(spark, path)).select(key, "text", "author")
+    """Read the records that have an author as a corpus, keyed by file and position.
 
+    It is an error if a file's header lacks ``text`` or ``author``.
+    """
+    records, headers = _scan(spark, path)
+    if refused := headers.where(~_is_usable(F.col("header"))).first():
+        raise ValueError(f"A header in {path} lacks 'text' or 'author': {refused.header[:200]!r}.")
+    key = F.struct("file_id", "position").alias("passage_id")
+    return labelled(records).select(key, "text", "author")
 
-def read_records(
-    spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_FILE_BYTES
-) -> DataFrame:
-    """Read every record but the headers and empty lines, decoding all bytes as Latin-1."""
-    if is_table(path):
-        return archive_records(read_path(spark, path, "corpus_files"))
-
-    rows = spark.read.options(**CSV_FILE_OPTIONS).schema(CSV_SCHEMA).csv(path)
-    whole = file_records(rows.where(F.col("_metadata.file_size") <= whole_file_bytes))
-    records = running_sums(whole, F.col("file_id"), position=F.lit(1))
 
-    lines = read_lines(spark, path)
-    long_files = lines.where(F.col("file_bytes") > whole_file_bytes)
-    if not long_files.isEmpty():
-        records = records.unionByName(line_records(long_files))
-    return deal_out(records, lines, "file_id", "position")
+def read_records(spark: SparkSession, path: str, files: list[str] | None = None) -> DataFrame:
+    """Read all but the headers and empty lines as Latin-1, from ``path`` or some ``files`` in it."""
+    return _scan(spark, path, files)[0]
 
 
-def file_records(rows: DataFrame) -> DataFrame:
-    """Type the rows of a batch or streaming CSV scan. They get no ``position``."""
-    # Lines are cut at line feeds, since a file may mix line ends. A carriage return then clings to
-    # the last field, which matters only where that is the text.
-    text, is_lone = F.col("text"), F.col("malformed").rlike(_LONE_BARE_FIELD).eqNullSafe(True)
-    bare = F.when(is_lone, _without_return(text)).otherwise(text)
-    fields = F.struct(bare.alias("text"), "author", "malformed")
-    records = rows.where(~(is_lone & text.eqNullSafe("\r")))
-    return records.select(file_id_of(F.col("_metadata.file_path")), *_typed(fields))
+def read_by_header(spark: SparkSession, folder: str) -> DataFrame:
+    """Return ``file_id, status, text, author``: each record of the usable files as ``ok``, and one
+    row of ``missing_column`` for any other file, even an empty one.
+    """
+    records, headers = _scan(spark, folder)
+    usable = headers.where(_is_usable(F.col("header")))
+    others = list_files(spark, folder).where(~F.col("is_hidden")).join(usable, "file_id", "anti")
+    read = records.where(~F.col("fault").eqNullSafe(MISSING_COLUMN))
+    return read.select("file_id", F.lit("ok").alias("status"), "text", "author").unionByName(
+        others.select("file_id", F.lit(MISSING_COLUMN).alias("status")), allowMissingColumns=True
+    )
 
 
-def archive_records(files: DataFrame) -> DataFrame:
-    """Cut each ``content`` into records, deal them out evenly and parse them."""
-    content = F.decode("content", LATIN_1)
-    cut = F.posexplode(F.regexp_extract_all(content, F.lit(_RECORD), 0))
-    records = files.select("file_id", cut.alias("position", "record"))
-    return _parse(deal_out(records, files, "file_id", "position").where(F.col("position") > 0))
+def list_files(spark: SparkSession, root: str) -> DataFrame:
+    """Return each file's ``file_id``, its path ``file`` below ``root``, and if Spark won't read it."""
+    listed = literal_table(spark, zip(filesystem.list_files(spark, root)), "uri string")
+    named = listed.select(relative_name(spark, root, F.col("uri")).alias("file"))
+    is_hidden = F.col("file").rlike(r"(^|/)(\.|_[^/=]*(/|$))|\._COPYING_$")
+    return named.select(file_id_of(F.col("file")), "file", is_hidden.alias("is_hidden"))
 
 
 def unpack_archive(files: DataFrame, folder: str) -> None:
@@ -102,57 +83,70 @@ def unpack_archive(files: DataFrame, folder: str) -> None:
     contents.write.partitionBy("file_id").text(folder)
 
 
-def file_id_of(path: Column) -> Column:
-    """Take a file's id from the folder ``file_id=<id>`` that holds it, or else hash its path."""
-    named = F.regexp_extract(path, r"/file_id=(-?\d+)/[^/]+$", 1).try_cast("long")
-    return F.coalesce(named, F.xxhash64(path)).alias("file_id")
+def file_id_of(file: Column) -> Column:
+    """Take a file's id from the folder ``file_id=<id>`` that holds it, or else hash its name."""
+    named = F.regexp_extract(file, r"(?:^|/)file_id=(-?\d+)/[^/]+$", 1).try_cast("long")
+    return F.coalesce(named, F.xxhash64(file)).alias("file_id")
 
 
-def line_records(lines: DataFrame) -> DataFrame:
-    """Find the records of files that are read in many splits.
+def _scan(
+    spark: SparkSession, path: str, files: list[str] | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Return the records, and ``file_id, header`` at least once for each file that has a header."""
+    if is_table(path):
+        scan = read_path(spark, path, "corpus_files")
+        content = F.decode("content", LATIN_1)
+        header = F.regexp_extract(content, r"\A(?:\r?\n)*+([^\n]*+)", 1).alias("header")
+        headers = scan.select("file_id", header).where(~F.col("header").isin("", "\r"))
+        cut = F.posexplode(F.regexp_extract_all("content", F.lit(RECORD), 0))
+        records = scan.select("file_id", header, content.alias("content"))
+        records = records.select("file_id", "header", cut.alias("position", "record"))
+        records = records.where(F.col("position") > 0)
+    else:
+        scan = read_lines(spark, path, files)
+        split_files, file_id = summarize_csv(scan), file_id_of(F.col("file"))
+        headers = split_files.splits.select(file_id, "header").dropna()
+        records = whole_records(split_files).where(F.col("line_no") > F.col("header_no"))
+        records = records.select(file_id, "header", F.col("line_no").alias("position"), "record")
+    return _parse(deal_out(records, scan, "file_id", "position"), headers), headers
+
+
+def _is_usable(header: Column) -> Column:
+    return F.size(F.array_intersect(column_names(header), F.lit(["text", "author"]))) == 2
+
+
+def _parse(records: DataFrame, headers: DataFrame) -> DataFrame:
+    header, record = F.col("header"), _without_return(F.col("record"))
+    layouts = headers.select(header).distinct().where(_is_usable(header))
+    layouts = layouts.withColumn("names", column_names(header))
+    parsed = _fields(record, F.lit(None).cast("string"), F.lit(MISSING_COLUMN))
+    choice = F.when(F.lit(False), parsed)
+    for known, names in collect_bounded(layouts, MAX_LAYOUTS, "different headers"):
+        choice = choice.when(header == known, _parse_as(record, names))
 
-    A line with an odd number of opening and closing quotes starts a record of several lines, and
-    the next such line ends it. Counting those lines therefore tells where each line belongs.
-    """
-    decoded = lines.withColumn("line", F.decode(F.col("line").cast("binary"), LATIN_1))
-    n_edges = F.when(F.col("line").contains('"'), F.regexp_count("line", F.lit(_OPENS_OR_CLOSES)))
-    marked = decoded.withColumn("odd", n_edges.otherwise(0) % 2)
-    numbered = number_lines(marked, n_odd=F.col("odd"))
-    n_odd_before = F.col("n_odd") - F.col("odd")
-    is_piece = (F.col("odd") == 1) | (n_odd_before % 2 == 1)
-
-    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"]
-    rejoined = (
-        numbered.where(is_piece)
-        .groupBy("path", F.shiftright(n_odd_before, 1))
-        .agg(F.min("line_no").alias("line_no"), F.array_join(in_order, "\n").alias("line"))
-    )
-    columns = (
-        file_id_of(F.col("path")),
-        F.col("line_no").alias("position"),
-        F.col("line").alias("record"),
+    # Under a generator the record is parsed once, however many later filters test its fields.
+    fields = F.inline(F.array(choice.otherwise(parsed)))
+    return (
+        records.where(record != "")
+        .select("file_id", F.col("position").cast("long"), fields)
+        .withColumn("author", parse_author(F.col("raw_author")))
     )
-    records = numbered.where(~is_piece).select(*columns).unionByName(rejoined.select(*columns))
-    return _parse(records.where(F.col("position") > 1))
 
 
-def _parse(records: DataFrame) -> DataFrame:
-    record = F.col("record")
-    bare = _without_return(record)
-    # Under a generator the record is parsed once, however many later filters test its fields.
-    fields = F.explode(F.array(F.from_csv(bare, CSV_SCHEMA, CSV_DIALECT))).alias("fields")
-    parsed = records.where(~record.isin("", "\r")).select("file_id", "position", fields)
-    return parsed.select("file_id", F.col("position").cast("long"), *_typed(F.col("fields")))
+def _parse_as(record: Column, names: list[str]) -> Column:
+    schema = ", ".join(f"{name} string" for name in (*(f"c{i}" for i in range(len(names))), "malformed"))
 
+    def pick(row: Column) -> Column:
+        text, author = (row[f"c{names.index(name)}"] for name in ("text", "author"))
+        return _fields(text, author, F.when(row["malformed"].isNotNull(), "field_count"))
 
-def _without_return(line: Column) -> Column:
-    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    return let(F.from_csv(record, schema, _CSV_DIALECT), pick)
+
+
+def _fields(text: Column, author: Column, fault: Column) -> Column:
+    filled = F.when(text != "", text)
+    return F.struct(filled.alias("text"), author.alias("raw_author"), fault.alias("fault"))
 
 
-def _typed(fields: Column) -> list[Column]:
-    return [
-        F.when(fields["text"] != "", fields["text"]).alias("text"),
-        _without_return(fields["author"]).alias("raw_author"),
-        parse_author(fields["author"]).alias("author"),
-        fields["malformed"].isNull().alias("well_formed"),
-    ]
+def _without_return(line: Column) -> Column:
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)

@@ -1,59 +1,94 @@
-"""Reading text files in parallel while knowing each line's place in its file."""
+"""Reading text files in parallel while knowing each line's place in its file.
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+A first scan sums up each split. Those summaries, one row per split, are all that is exchanged. A
+second scan then numbers the lines. Even a single huge file is thus spread over many tasks.
+"""
+
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from quillprint.runtime.parallel import Batches, map_batches
+from quillprint.runtime import filesystem
 from quillprint.runtime.sizing import broadcast_if_small
-from quillprint.runtime.workspace import cut_lineage, materialize
+from quillprint.runtime.workspace import cut_lineage
+
+SPLIT = ["file", "split_start"]
+
+# A UTF-8 byte order mark, as it reads in Latin-1.
+_BYTE_ORDER_MARK = "ï»¿"
+_MAX_HEADER_BYTES = 1 << 16
+
 
-_SPLIT = ["path", "split_start"]
+class SplitFiles(NamedTuple):
+    """The ``lines`` of some files, and a stored summary of each of their ``splits``."""
 
+    lines: DataFrame
+    splits: DataFrame
 
-def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
-    """Return each ``line``, undecoded, with its file's ``path`` and ``file_bytes``."""
-    return spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("path"),
+    def numbered(self, splits: DataFrame | None = None) -> DataFrame:
+        """Give the lines of all or some splits, with ``line_no`` from 1 and their split's summary."""
+        splits = self.splits if splits is None else splits
+        line_no = F.col("lines_before") + F.col("serial") - F.col("first_serial") + 1
+        return self.lines.join(broadcast_if_small(splits), SPLIT).withColumn("line_no", line_no)
+
+
+def read_lines(spark: SparkSession, root: str, files: list[str] | None = None) -> DataFrame:
+    """Return each undecoded ``line`` under ``root``, or of just some ``files`` there.
+
+    ``file`` is the path below ``root``, so it stays the same when a corpus is moved.
+    """
+    return spark.read.text(files or root, lineSep="\n", recursiveFileLookup=True).select(
+        relative_name(spark, root, F.col("_metadata.file_path")).alias("file"),
         F.col("_metadata.file_size").alias("file_bytes"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.col("value").alias("line"),
     )
 
 
-def number_lines(lines: DataFrame, **tallies: Column) -> DataFrame:
-    """Add ``line_no`` from 1, and each tally summed over the file up to and including the line.
+def relative_name(spark: SparkSession, root: str, uri: Column) -> Column:
+    depth = filesystem.folder_depth(spark, root)
+    return F.regexp_replace(uri, rf"^[^/]*+(?://[^/]*+)?+(?:/[^/]*+){{{depth}}}/", "")
+
 
-    Lines are summed within their split, and each split is shifted by the totals of the earlier
-    ones. Even a single huge file is thus spread over many tasks, and no line is shuffled.
+def summarize_splits(lines: DataFrame, **figures: Column) -> SplitFiles:
+    """Sum up each split, with any further aggregate ``figures`` over its lines and their ``serial``.
+
+    A summary has the ``header``, which is its file's first line that is not empty, and that line's
+    number ``header_no``.
     """
-    tallies = {"line_no": F.lit(1), **tallies}
-    lines = materialize(running_sums(lines, F.xxhash64(*_SPLIT), **tallies))
-
-    in_file = Window.partitionBy("path").orderBy("split_start")
-    totals = lines.groupBy(*_SPLIT).agg(*(F.max(name).alias(name) for name in tallies))
-    earlier = [(F.sum(name).over(in_file) - F.col(name)).alias(name) for name in tallies]
-    shifts = cut_lineage(totals.select(*_SPLIT, F.struct(*earlier).alias("shift")))
-
-    shifted = {name: F.col("shift")[name] + F.col(name) for name in tallies}
-    return lines.join(broadcast_if_small(shifts), _SPLIT).withColumns(shifted).drop("shift")
-
-
-def running_sums(scan: DataFrame, part: Column, **amounts: Column) -> DataFrame:
-    """Sum ``amounts`` in reading order, anew for each ``part``: a number for a file or split."""
-    names = list(amounts)
-    columns = {name: amount.cast("long") for name, amount in amounts.items()}
-    marked = scan.withColumns({"part": part, **columns})
-
-    def add_up(batches: Batches) -> Batches:
-        open_part, carried = None, 0
-        for batch in batches:
-            parts = batch["part"].to_numpy()
-            sums = batch.select(names).to_pandas().groupby(parts).cumsum().to_numpy(copy=True)
-            sums[parts == open_part] += carried
-            open_part, carried = parts[-1], sums[-1]
-            for name, column in zip(names, sums.T):
-                batch = batch.set_column(batch.schema.get_field_index(name), name, pa.array(column))
-            yield batch
-
-    return map_batches(marked, add_up, marked.schema).drop("part")
+    lines = _pinned(lines).withColumn("serial", F.monotonically_increasing_id())
+    filled = F.when(~F.col("line").isin("", "\r"), F.col("serial"))
+    splits = lines.groupBy(*SPLIT).agg(
+        F.count("*").alias("n_lines"),
+        F.min("serial").alias("first_serial"),
+        F.min(filled).alias("first_filled"),
+        F.min_by(F.substring(F.col("line").cast("binary"), 1, _MAX_HEADER_BYTES), filled).alias("header"),
+        *(figure.alias(name) for name, figure in figures.items()),
+    )
+    splits = splits.withColumn(
+        "lines_before", F.coalesce(F.sum("n_lines").over(earlier_splits()), F.lit(0))
+    )
+    filled_no = F.col("lines_before") + F.col("first_filled") - F.col("first_serial") + 1
+    in_file = Window.partitionBy("file")
+    header = F.decode(F.min_by("header", filled_no).over(in_file), "ISO-8859-1")
+    headed = splits.withColumns({"header": header, "header_no": F.min(filled_no).over(in_file)})
+    return SplitFiles(lines, cut_lineage(headed))
+
+
+def earlier_splits() -> WindowSpec:
+    in_order = Window.partitionBy("file").orderBy("split_start")
+    return in_order.rowsBetween(Window.unboundedPreceding, -1)
+
+
+def column_names(header: Column) -> Column:
+    """Split a Latin-1 header line, leaving out any byte order mark, quotes and padding."""
+    names = F.split(F.regexp_replace(header, f"^{_BYTE_ORDER_MARK}", ""), r',(?=(?:[^"]*+"[^"]*+")*+[^"]*+$)')
+    return F.transform(names, lambda name: F.btrim(name, F.lit('" \t\r')))
+
+
+def _pinned(scan: DataFrame) -> DataFrame:
+    """Fix a scan's splits, which Spark would otherwise choose anew as the cluster changes size."""
+    spark, raw = scan.sparkSession, scan.withColumn("line", F.col("line").cast("binary"))._jdf
+    pinned = DataFrame(spark._jsparkSession.createDataFrame(raw.rdd(), raw.schema()), spark)
+    return pinned.withColumn("line", F.col("line").cast("string"))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from quillprint.runtime import filesystem
-from quillprint.sources.lines import number_lines, read_lines
+from quillprint.sources.lines import read_lines, summarize_splits
 from quillprint.sources.literal import literal_table
 
 # A part of a report: a table of ``line_no`` and ``line``, or the lines themselves.
@@ -55,7 +55,8 @@ def write_report(
 
 def read_report(spark: SparkSession, folder: str) -> DataFrame:
     """Read a report back as ``line_no`` and ``line``."""
-    return number_lines(read_lines(spark, folder)).select(F.col("line_no").cast("int"), "line")
+    lines = summarize_splits(read_lines(spark, folder)).numbered()
+    return lines.select(F.col("line_no").cast("int"), "line")
 
 
 def write_named_csv(table: DataFrame, folder: str, file_name: str) -> None:

@@ -1,6 +1,7 @@
 """Parquet tables that change together, or not at all."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quillprint.runtime import filesystem
 from quillprint.sources.sinks import replacing
@@ -37,6 +38,13 @@ class VersionedFolder:
         paths = [self._path(name, version) for version in versions or [self.newest()]]
         return self.spark.read.parquet(*paths)
 
+    def read_all(self, name: str) -> DataFrame:
+        """Read the rows of all versions of a table, if each was completed before the next began."""
+        newest = self.newest()
+        schema = self.read(name, newest).schema.add("version", "long")
+        table = self.spark.read.schema(schema).parquet(f"{self.folder}/{name}")
+        return table.where(F.col("version") <= newest).drop("version")
+
     def write(self, version: int, **tables: DataFrame) -> None:
         """Write a new version, over whatever a stopped attempt at it left behind."""
         if self.has(version):

@@ -58,8 +58,7 @@ def append_batches(
     """Add the ``results`` of each batch to the tables of their names, and return one of these."""
     store = VersionedFolder(stream.sparkSession, output_dir)
     _run(stream, inbox, store, lambda batch, _: results(batch))
-    versions = store.versions()
-    return store.read(returned, *versions) if versions else results(_no_rows(stream))[returned]
+    return store.read_all(returned) if store.versions() else results(_no_rows(stream))[returned]
 
 
 def sum_batches(

@@ -15,7 +15,7 @@ from quillprint.functions.text import words
 from quillprint.models.attributor import Attributor
 from quillprint.operators.evaluation import accuracy_by, with_accuracy
 from quillprint.operators.terms import count_terms_and_passages, mark_known
-from quillprint.runtime.parallel import Batches, map_batches
+from quillprint.runtime.parallel import Batches
 from quillprint.sources.sinks import write_table
 from quillprint.sources.tables import SCHEMAS
 from quillprint.streaming.batches import Inbox, append_batches, sum_batches
@@ -94,7 +94,7 @@ def _keyed_by_delivery(batch: DataFrame) -> DataFrame:
 
 def _once_each(feed: DataFrame) -> DataFrame:
     # The stateful step shuffles every row it gets, so a flood of copies is thinned out first.
-    return map_batches(feed, _first_copies, feed.schema).dropDuplicates(["delivery_id"])
+    return feed.mapInArrow(_first_copies, feed.schema).dropDuplicates(["delivery_id"])
 
 
 def _first_copies(batches: Batches) -> Batches:

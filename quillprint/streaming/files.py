@@ -5,50 +5,36 @@ from pyspark.sql import functions as F
 
 from quillprint.operators.corpus import labelled
 from quillprint.runtime.filesystem import without_wildcards
-from quillprint.sources.corpus_csv import (
-    CSV_FILE_OPTIONS,
-    CSV_SCHEMA,
-    WHOLE_FILE_BYTES,
-    file_records,
-    line_records,
-)
-from quillprint.sources.lines import read_lines
+from quillprint.sources.corpus_csv import read_records
+from quillprint.sources.literal import literal_table
 from quillprint.streaming.batches import Inbox, append_batches
 
 _LISTING_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
-_RECORD = ("file_id", "text", "raw_author", "author")
+_RECORD_SCHEMA = "file_id long, text string, raw_author string, author int"
 
 
-def ingest_files(
-    spark: SparkSession, inbox: Inbox, output_dir: str, whole_file_bytes: int = WHOLE_FILE_BYTES
-) -> DataFrame:
+def ingest_files(spark: SparkSession, inbox: Inbox, output_dir: str) -> DataFrame:
     """Read each arriving file once, as Latin-1.
 
     Records with an author go to the table ``corpus`` and the others to ``quarantine``. Returns
     each author's ``n_rows``, ``n_files`` and ``n_chars`` in the corpus so far.
     """
-    rows = inbox.read(spark, "csv", CSV_SCHEMA, **CSV_FILE_OPTIONS)
-    records = file_records(rows.where(F.col("_metadata.file_size") <= whole_file_bytes))
 
-    # A file too long for one task enters the stream by name, and its batch reads it in splits.
-    listing = inbox.read(spark, "binaryFile", _LISTING_SCHEMA, recursiveFileLookup="true")
-    names = listing.where(F.col("length") > whole_file_bytes).select("path")
-    arrivals = records.select(*_RECORD).unionByName(names, allowMissingColumns=True)
+    # Files enter the stream by name, at most ``files_per_batch`` at a time. Each batch then reads
+    # its files in splits, just as the batch jobs do.
+    def sort_out(arrivals: DataFrame) -> dict[str, DataFrame]:
+        records = literal_table(spark, [], _RECORD_SCHEMA)
+        if files := [without_wildcards(path) for (path,) in arrivals.collect()]:
+            records = read_records(spark, inbox.folder, files).select(*records.columns)
+        return {
+            "corpus": labelled(records).drop("raw_author"),
+            "quarantine": records.where(F.isnull("author")).drop("author"),
+        }
 
-    corpus = append_batches(arrivals, inbox, output_dir, _sort_out, "corpus")
+    listing = inbox.read(spark, "binaryFile", _LISTING_SCHEMA, recursiveFileLookup="true")
+    corpus = append_batches(listing.select("path"), inbox, output_dir, sort_out, "corpus")
     return corpus.groupBy("author").agg(
         F.count("*").alias("n_rows"),
         F.count_distinct("file_id").alias("n_files"),
         F.sum(F.coalesce(F.length("text"), F.lit(0))).alias("n_chars"),
     )
-
-
-def _sort_out(arrivals: DataFrame) -> dict[str, DataFrame]:
-    records = arrivals.where(F.isnull("path")).select(*_RECORD)
-    if paths := [without_wildcards(path) for (path,) in arrivals.select("path").dropna().collect()]:
-        of_long_files = line_records(read_lines(arrivals.sparkSession, paths))
-        records = records.unionByName(of_long_files.select(*_RECORD))
-    return {
-        "corpus": labelled(records).drop("raw_author"),
-        "quarantine": records.where(F.isnull("author")).drop("author"),
-    }

@@ -1,4 +1,4 @@
-"""The three ways of reading CSV must agree with Python's own reader. All files are made up."""
+"""Archives, whole files and split files must agree with Python's reader. All files are made up."""
 
 import csv
 import io
@@ -9,8 +9,11 @@ import pytest
 from hypothesis import example, given
 from hypothesis import strategies as st
 
+from quillprint.operators.sampling import with_split
 from quillprint.runtime.parallel import cores
-from quillprint.sources.corpus_csv import read_corpus, read_records, unpack_archive
+from quillprint.sources import csv_records
+from quillprint.sources.component_csv import ComponentSet, read_component_files, read_component_set
+from quillprint.sources.corpus_csv import read_by_header, read_corpus, read_records, unpack_archive
 from quillprint.sources.encodings import file_encodings
 from quillprint.sources.tables import read_table, table_path
 from tests import folders
@@ -20,45 +23,55 @@ FIELDS = st.text(' ,"\\#\n\r\t\0\x85éa7', max_size=6) | st.sampled_from(["7", "
 FILES = st.tuples(
     st.lists(st.lists(FIELDS, max_size=3), min_size=20, max_size=40),
     st.sampled_from([["\n"], ["\r\n"], ["\n", "\r\n"], ["\r\n", "\n", "\n"]]),
-    st.sampled_from([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]),
+    st.sampled_from([csv.QUOTE_MINIMAL, csv.QUOTE_ALL, csv.QUOTE_NONE]),
     st.booleans(),
 )
 TRICKY = [["text", "author"], [" "], [""], [], [], ["\r"], ['"\r\n"\n', "1", ""], ["a"], ["b"]]
+WAYS = ["archive", "whole files", "in splits"]
+
+
+def barely_quoted(field: str) -> str:
+    """Leave a field bare even if it holds quotes, unless that would change its meaning."""
+    return '"' + field.replace('"', '""') + '"' if re.search(r'^"|[,\r\n]|^$', field) else field
 
 
 def file_bytes(records: list, line_ends: list[str], quoting: int, open_ended: bool) -> bytes:
-    content = ""
+    content = line_ends[0] * open_ended
     for fields, line_end in zip([["text", "author"], *records], cycle(line_ends)):
-        csv.writer(line := io.StringIO(), quoting=quoting).writerow(fields)
-        content += line.getvalue().removesuffix("\r\n") + line_end
+        if quoting == csv.QUOTE_NONE:
+            content += ",".join(map(barely_quoted, fields)) + line_end
+        else:
+            csv.writer(line := io.StringIO(), quoting=quoting).writerow(fields)
+            content += line.getvalue().removesuffix("\r\n") + line_end
     return content.removesuffix(line_end if open_ended else "").encode("latin1")
 
 
+def deliver(folder, way: str, contents: list[bytes], configure) -> str:
+    if way == "archive":
+        rows = [(i, "x.csv", folders.march(1), content) for i, content in enumerate(contents)]
+        folders.write_rows(folder / "files.parquet", "corpus_files", rows)
+        return str(folder / "files.parquet")
+    if way == "in splits":
+        configure("spark.sql.files.maxPartitionBytes", 100)
+    for i, content in enumerate(contents):
+        (folder / f"file_id={i}").mkdir()
+        (folder / f"file_id={i}" / "a b.csv").write_bytes(content)
+    return str(folder)
+
+
 def expected_record(file_id: int, fields: list[str]) -> tuple:
     is_number = len(fields) > 1 and re.fullmatch(r"\s*[+-]?\d+\s*", fields[1], re.ASCII)
     return file_id, fields[0] or None, int(fields[1]) if is_number else None, len(fields) == 2
 
 
-@pytest.mark.parametrize("way", ["archive", "whole files", "by lines"])
+@pytest.mark.parametrize("way", WAYS)
 @given(files=st.lists(FILES, min_size=4, max_size=6))
 @example(files=[(TRICKY, ends, 0, True) for ends in (["\n"], ["\n", "\r\n"], ["\r\n", "\n"])])
 def test_records_match_the_csv_module(spark, tmp_path_factory, configure, way, files):
-    configure("spark.sql.files.maxPartitionBytes", 100)
-    folder = tmp_path_factory.mktemp("csv")
     contents = [file_bytes(*file) for file in files]
-    if way == "archive":
-        path = folder / "files.parquet"
-        rows = [(i, "x.csv", folders.march(1), content) for i, content in enumerate(contents)]
-        folders.write_rows(path, "corpus_files", rows)
-    else:
-        path = folder
-        for i, content in enumerate(contents):
-            (folder / f"file_id={i}").mkdir()
-            (folder / f"file_id={i}" / "a b.csv").write_bytes(content)
-
-    records = read_records(spark, str(path), whole_file_bytes=0 if way == "by lines" else 10**6)
+    records = read_records(spark, deliver(tmp_path_factory.mktemp("csv"), way, contents, configure))
     assert_same_rows(
-        records.select("file_id", "text", "author", "well_formed").collect(),
+        records.selectExpr("file_id", "text", "author", "fault IS NULL").collect(),
         [expected_record(i, row) for i, (rows, *_) in enumerate(files) for row in rows if row],
     )
 
@@ -70,16 +83,74 @@ def test_a_long_file_is_read_beside_short_ones(spark, tmp_path, configure):
     write_csv(tmp_path / "long.csv", long_file)
     write_csv(tmp_path / "deeper" / "short.csv", [("café", 7)])
 
-    records = read_records(spark, str(tmp_path), whole_file_bytes=1000).collect()
+    records = read_records(spark, str(tmp_path)).collect()
     assert_same_rows([(row.text, row.author) for row in records], [*long_file, ("café", 7)])
     assert len({(row.file_id, row.position) for row in records}) == len(records)
 
 
-@pytest.mark.parametrize("whole_file_bytes", [0, 1000])
-def test_a_stray_quote_swallows_no_records(spark, tmp_path, whole_file_bytes):
-    (tmp_path / "a.csv").write_text('text,author\na 5" nail,1\nmoor,2\n"fog\nbank",3\n')
-    records = read_records(spark, str(tmp_path), whole_file_bytes).select("author", "text")
-    assert dict(records.collect()) == {1: 'a 5" nail', 2: "moor", 3: "fog\nbank"}
+@pytest.mark.parametrize("way", WAYS)
+def test_a_stray_quote_swallows_no_records(spark, tmp_path, configure, way):
+    slips = b'\ntext,author\na 5" nail,1\nhe stood 6",2\n' + b"moor,3\n" * 50 + b'"fog\nbank",4\n'
+    never_closed = b'text,author\n"open,5\n' + b"heath,6\n" * 50
+    path = deliver(tmp_path, way, [slips, never_closed], configure)
+    records = read_corpus(spark, path).groupBy("author", "text").count().orderBy("author")
+    assert records.collect() == [
+        (1, 'a 5" nail', 1),
+        (2, 'he stood 6"', 1),
+        (3, "moor", 50),
+        (4, "fog\nbank", 1),
+        (6, "heath", 50),
+    ]
+
+
+@pytest.mark.parametrize("way", WAYS[1:])
+def test_no_record_outgrows_the_limit(spark, tmp_path, configure, monkeypatch, way):
+    monkeypatch.setattr(csv_records, "MAX_RECORD_BYTES", 500)
+    fits, too_long = (b'"' + b"moor,1\n" * n + b'end",2\n' for n in (60, 80))
+    path = deliver(tmp_path, way, [b"text,author\n" + fits + too_long], configure)
+    assert dict(read_corpus(spark, path).groupBy("text").count().collect()) == {
+        "moor,1\n" * 60 + "end": 1,
+        "moor": 79,
+        'end"': 1,
+    }
+
+
+def test_columns_are_found_by_name(spark, tmp_path, configure):
+    contents = [
+        b'author,text\r\n1,"a,\nb"\r\n2, c \r\n',
+        b'\xef\xbb\xbf"id, old",text,"author"\n9,d,3\n',
+        b"text,writer\ne,4\nf,5\n",
+        b"",
+        b"text,author",
+    ]
+    path = deliver(tmp_path, "whole files", contents, configure)
+    assert_same_rows(
+        read_by_header(spark, path).collect(),
+        [(0, "ok", "a,\nb", 1), (0, "ok", " c ", 2), (1, "ok", "d", 3)]
+        + [(file_id, "missing_column", None, None) for file_id in (2, 3)],
+    )
+    with pytest.raises(ValueError, match="text,writer"):
+        read_corpus(spark, path)
+
+
+def test_components_are_found_by_name(spark, tmp_path):
+    lines = ["id,author,PC3,PC1,PC2", "a,7,?,1,2e1", "", "b,7,3,?,2", "c,x,3,1,2", "d,7,1,2"]
+    (tmp_path / "wide.csv").write_bytes("\r\n".join([*lines, lines[0], ""]).encode())
+    found = read_component_files(spark, str(tmp_path), 2).orderBy("line_no").collect()
+    assert [row.status for row in found] == ["ok", "bad_value", "bad_author", "field_count"]
+    [point] = read_component_set(spark, ComponentSet(1, 2, str(tmp_path))).collect()
+    assert point == (("wide.csv", 2), 7, [1.0, 20.0])
+    with pytest.raises(ValueError, match="wide.csv lacks"):
+        read_component_set(spark, ComponentSet(1, 4, str(tmp_path)))
+
+
+def test_a_corpus_has_the_same_split_in_any_folder(spark, tmp_path):
+    places = [tmp_path / "here", tmp_path / "some where" / "else"]
+    for place in places:
+        write_csv(place / "corpus.csv", made_up_passages(100))
+    paths = [*places, places[0] / "corpus.csv", places[0] / "*.csv"]
+    first, *others = (sorted(with_split(read_corpus(spark, str(p))).collect()) for p in paths)
+    assert len(first) == 100 and all(other == first for other in others)
 
 
 def test_keys_do_not_depend_on_how_files_are_packed(spark, tmp_path, configure):
@@ -107,6 +178,6 @@ def test_an_unpacked_archive_keeps_its_bytes_and_encodings(spark, awkward_dir, t
         [file] = data_files(folder / f"file_id={file_id}")
         assert file.read_bytes() == (content or b"") + b"\n"
     assert_same_rows(
-        file_encodings(spark, str(folder)).collect(),
+        file_encodings(spark, str(folder)).drop("file").collect(),
         file_encodings(spark, table_path(awkward_dir, "corpus_files")).collect(),
     )

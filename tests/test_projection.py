@@ -1,6 +1,8 @@
 import numpy as np
 import pytest
+from pyspark import SparkContext
 
+from quillprint.models.clustering import cluster_points
 from quillprint.models.projection import PrincipalComponents
 from quillprint.plans import components
 from tests.helpers import dense_counts, ngram_counts, noisy_counts, stored_rows, vectors_of
@@ -44,6 +46,21 @@ def test_a_component_spread_over_many_rare_terms_is_found(spark):
     assert projection.variances[0] == pytest.approx(largest, rel=0.005)
 
 
+@pytest.mark.parametrize(("k", "centred"), [(2, False), (10, True)])
+def test_one_repeated_passage_is_found_in_a_flat_spectrum(spark, k, centred):
+    indices = "transform(array(0, 1, 2), i -> int(id % 80000 * 3 + i)) AS indices"
+    vector = f"struct({indices}, array(1, 1, 1) AS `values`) AS vector"
+    vectors = spark.range(80_001).selectExpr(vector)
+    projection = PrincipalComponents(k, centred).fit(vectors, 240_000)
+    np.testing.assert_allclose(projection.variances * 80_000, [6] + [3] * (k - 1), rtol=0.005)
+
+
+def test_running_out_of_passes_is_an_error(spark):
+    with pytest.raises(ArithmeticError, match="2 passes"):
+        vectors = vectors_of(spark, np.eye(100, dtype=int), [1] * 100)
+        PrincipalComponents(2, max_passes=2).fit(vectors, 100)
+
+
 def test_components_beyond_the_rank_are_zero(spark):
     distinct, _ = noisy_counts(4, 30, [1])
     counts = np.tile(distinct, (5, 1))
@@ -107,3 +124,14 @@ def test_clusters_are_at_least_as_tight_as_the_authors(spark, medium_dir):
     np.testing.assert_allclose([row.distance for row in rows], to_cluster, atol=1e-9)
     assert np.mean(to_cluster <= to_nearest) >= 0.99
     assert np.square(to_cluster).sum() <= np.square(to_author).sum()
+
+
+def test_clusters_do_not_depend_on_the_number_of_cores(spark, monkeypatch):
+    monkeypatch.setattr("quillprint.runtime.parallel._MIN_TASK_MULTIPLICATIONS", 1_000)
+    points = spark.range(300).selectExpr("id", "array(sin(id * id), cos(id * 7)) AS features")
+    found = []
+    for n_cores in (2, 5):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", n_cores)
+        clustered = cluster_points(points.repartition(n_cores), "id", n_clusters=6)
+        found.append(dict(clustered.select("id", "cluster").collect()))
+    assert found[0] == found[1]

@@ -1,14 +1,18 @@
+from itertools import islice, pairwise
+
 import numpy as np
 import pytest
 from pyspark.ml import classification
 
+from quillprint.models import regression, term_matrix
 from quillprint.models.attributor import Attributor
-from quillprint.models.descent import Descent
+from quillprint.models.descent import Descent, Probe
 from quillprint.models.features import TextFeatures
 from quillprint.models.mllib import MllibLearner
 from quillprint.models.regression import LogisticRegression
 from quillprint.models.tree_growth import DecisionTree
 from quillprint.operators.coefficients import name_weights
+from tests.dense import LocalMatrix, hostile_table, lowest_objective, ridge_objective
 from tests.helpers import assert_same_rows, corpus_of, made_up_passages, noisy_counts, vectors_of
 
 AUTHORS = [-1, 2, 50]
@@ -46,15 +50,31 @@ def test_a_huge_passage_filed_under_two_authors_does_not_stall_the_fit(spark):
     huge = np.tile(100 * counts[:60].sum(axis=0), (2, 1))
     all_counts, all_labels = np.vstack([counts, huge]), np.append(labels, AUTHORS[:2])
 
-    def fitted_objective(matrix: np.ndarray, authors: np.ndarray) -> float:
-        model = LogisticRegression(penalty=1.0).fit(vectors_of(spark, matrix, authors), 40)
-        scores = matrix @ model.weights + model.intercepts
-        losses = np.logaddexp.reduce(scores, axis=1) - scores[authors[:, None] == AUTHORS]
-        return losses.sum() + np.square(model.weights).sum() / 2
+    classes = np.searchsorted(AUTHORS, all_labels)
+    model = LogisticRegression(penalty=1.0).fit(vectors_of(spark, all_counts, all_labels), 40)
+    reached = ridge_objective(all_counts, classes, model.weights, model.intercepts)
+    lowest, at_zero = lowest_objective(all_counts, classes), len(classes) * np.log(3)
+    assert reached - lowest < 0.02 * (at_zero - lowest)
+
+
+@pytest.mark.parametrize("seed", range(60))
+def test_huge_passages_in_a_tiny_vocabulary(seed):
+    counts, classes = hostile_table(seed)
+    matrix, priors = LocalMatrix(counts, classes), np.log(np.bincount(classes))
+    lowest, at_zero = lowest_objective(counts, classes), len(classes) * np.log(len(priors))
+    reached = ridge_objective(counts, classes, *regression.RIDGE._descend(matrix, priors))
+    assert reached - lowest < 0.04 * (at_zero - lowest)
+
+    at_start = ridge_objective(counts, classes, np.zeros((matrix.n_terms, len(priors))), priors)
+    for learner in (LogisticRegression(), LogisticRegression(max_iterations=4)):
+        assert ridge_objective(counts, classes, *learner._descend(matrix, priors), 0) <= at_start
+
 
-    # More rows can only raise the minimum, so the fit without them is a lower bound.
-    lowest, at_zero = fitted_objective(counts, labels), len(all_labels) * np.log(3)
-    assert fitted_objective(all_counts, all_labels) - lowest < 0.02 * (at_zero - lowest)
+def test_more_cells_make_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(term_matrix, "TASK_CELLS", 50)
+    vectors = vectors_of(spark, np.ones((300, 8), int), LABELS).repartition(64)
+    half = vectors.where("passage_id < 150")
+    assert [term_matrix.TermMatrix(rows, 8).n_tasks for rows in (half, vectors)] == [25, 49]
 
 
 def test_predictions_follow_from_the_weights(spark):
@@ -67,10 +87,11 @@ def test_predictions_follow_from_the_weights(spark):
     np.testing.assert_allclose([row.probability for row in rows], expected.max(axis=1))
 
 
-def test_shuffled_gradients_give_the_same_model(spark, configure, forbid_broadcasts):
+def test_shuffled_gradients_give_the_same_model(spark, configure, forbid_broadcasts, monkeypatch):
     vectors, learner = vectors_of(spark, COUNTS, LABELS), LogisticRegression(max_iterations=4)
     direct = learner.fit(vectors, 50_000)
     forbid_broadcasts()
+    monkeypatch.setattr(term_matrix, "FAN_IN", 4)
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
     shuffled = learner.fit(vectors.repartition(11, "author"), 50_000)
     np.testing.assert_allclose(shuffled.weights, direct.weights, atol=1e-4)
@@ -120,9 +141,9 @@ def test_descent_solves_a_badly_scaled_quadratic():
     curvatures, target = np.geomspace(1, 1e3, 12), np.arange(12.0)
 
     def bowl(point):
-        return 1e6 + (curvatures * (point - target) ** 2).sum() / 2, curvatures * (point - target)
+        offsets = point - target
+        return Probe(point, 1e6 + (curvatures * offsets**2).sum() / 2, curvatures * offsets)
 
-    descent = Descent(np.zeros(12), tolerance=1e-14)
-    assert not descent.minimize(bowl, last_iteration=5)
-    assert descent.minimize(bowl, last_iteration=500)
-    np.testing.assert_allclose(descent.point, target, atol=1e-3)
+    path = list(islice(Descent(12).moves(bowl, bowl(np.zeros(12))), 500))
+    assert 5 < len(path) < 500 and all(a.value > b.value for a, b in pairwise(path))
+    np.testing.assert_allclose(path[-1].point, target, atol=1e-3)

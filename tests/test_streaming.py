@@ -91,13 +91,15 @@ def test_each_csv_file_is_read_once(spark, tmp_path):
     assert [(row["text"], row["raw_author"]) for row in set_aside] == [("fog", "unknown")] * 2
 
 
-def test_a_long_csv_file_is_loaded_like_a_short_one(spark, tmp_path):
+def test_a_long_csv_file_is_loaded_like_a_short_one(spark, tmp_path, configure):
+    configure("spark.sql.files.maxPartitionBytes", 300)
     write_csv(tmp_path / "in" / "short.csv", [("a\nb", 1), ("c", None)])
     write_csv(tmp_path / "in" / "very [long].csv", [("a\nb", 1), ("c", None)] * 100)
-    inbox = Inbox(str(tmp_path / "in"), files_per_batch=1)
+    (tmp_path / "in" / "slips.csv").write_text('\ntext,author\nhe stood 6",2\n' + "moor,2\n" * 99)
+    inbox = Inbox(str(tmp_path / "in"), files_per_batch=2)
 
-    totals = ingest_files(spark, inbox, str(tmp_path / "out"), whole_file_bytes=100)
-    assert totals.collect() == [(1, 101, 2, 303)]
+    totals = ingest_files(spark, inbox, str(tmp_path / "out"))
+    assert sorted(totals.collect()) == [(1, 101, 2, 303), (2, 100, 1, 407)]
     assert len(stored_rows(tmp_path / "out" / "quarantine")) == 101
 
 

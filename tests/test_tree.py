@@ -5,15 +5,16 @@ import numpy as np
 import pytest
 from pyspark.ml.classification import DecisionTreeClassifier
 
-from quillprint.models import gini
+from quillprint.models import gini, tree
 from quillprint.models.mllib import MllibLearner
+from quillprint.models.thresholds import learn_thresholds
 from quillprint.models.tree import TreeModel
-from quillprint.models.tree_growth import COUNT_THRESHOLDS, WEIGHT_THRESHOLDS, DecisionTree
+from quillprint.models.tree_growth import DecisionTree
 from quillprint.operators import tree_rules
 from quillprint.plans import training
 from quillprint.sources.literal import literal_table
 from quillprint.sources.tables import SCHEMAS
-from tests.helpers import ngram_counts, noisy_counts, stored_rows, vectors_of
+from tests.helpers import assert_same_rows, ngram_counts, noisy_counts, stored_rows, vectors_of
 
 COUNTS, LABELS = noisy_counts(160, 7, [-1, 2, 9, 50])
 
@@ -23,8 +24,8 @@ def purity(labels) -> Fraction:
     return Fraction(sum(n * n for n in Counter(labels).values()), max(len(labels), 1))
 
 
-def best_purity(values: np.ndarray, labels: np.ndarray, thresholds: np.ndarray) -> Fraction:
-    cuts = {tuple(column > threshold) for column in values.T for threshold in thresholds}
+def best_purity(values: np.ndarray, labels: np.ndarray, thresholds: list[np.ndarray]) -> Fraction:
+    cuts = {tuple(column > cut) for column, own in zip(values.T, thresholds) for cut in own}
     return max(purity(labels[np.array(c)]) + purity(labels[~np.array(c)]) for c in cuts)
 
 
@@ -39,8 +40,10 @@ def assert_describes(node, author: int, labels) -> None:
 def test_every_split_is_the_best_that_brute_force_finds(spark, scaled):
     lengths = np.maximum(np.linalg.norm(COUNTS, axis=1, keepdims=True), 1)
     matrix = COUNTS / lengths if scaled else COUNTS
-    thresholds = WEIGHT_THRESHOLDS if scaled else COUNT_THRESHOLDS
     vectors = vectors_of(spark, matrix, LABELS)
+    offsets, learned = learn_thresholds(vectors, 7)
+    thresholds = np.split(learned, offsets[1:-1]) if scaled else [*map(np.unique, matrix.T)]
+    assert np.diff(offsets).max() <= 31
     model = DecisionTree(max_depth=6).fit(vectors, 7)
     nodes = {node.node_id: node for node in model.table.collect()}
     leaves = np.array([row.leaf_id for row in model.predict(vectors).sort("passage_id").collect()])
@@ -80,6 +83,31 @@ def test_the_tree_does_not_depend_on_how_the_work_is_divided(spark, configure):
     assert sorted(levels_only.table.collect()) == sorted(usual)
 
 
+@pytest.mark.parametrize("crown_bytes", [0, 300])
+def test_a_crown_too_large_to_broadcast_gives_the_same_tree(spark, crown_bytes):
+    vectors = vectors_of(spark, COUNTS, LABELS)
+    usual = DecisionTree(max_depth=4).fit(vectors, 7)
+    in_tables = DecisionTree(4, task_cells=200, crown_bytes=crown_bytes).fit(vectors, 7)
+    assert_same_rows(in_tables.table.collect(), usual.table.collect())
+
+
+def test_a_tree_too_large_to_broadcast_predicts_the_same(spark, monkeypatch, forbid_broadcasts):
+    vectors = vectors_of(spark, COUNTS, LABELS)
+    model = DecisionTree(max_depth=7).fit(vectors, 7)
+    usual = model.predict(vectors).collect()
+    monkeypatch.setattr(tree, "CUT_DEPTH", 4)
+    monkeypatch.setattr(tree, "_GROUP_CELLS", 40)
+    forbid_broadcasts()
+    assert sorted(TreeModel(model.table).predict(vectors).collect()) == sorted(usual)
+
+
+@pytest.mark.parametrize("values", [[5_000, 5_001], [0.95, 0.96]])
+def test_any_two_values_of_a_term_can_be_told_apart(spark, values):
+    vectors = vectors_of(spark, np.array(values * 3)[:, None], [1, 2] * 3)
+    rows = DecisionTree().fit(vectors, 1).predict(vectors).collect()
+    assert all(row.prediction == row.author for row in rows)
+
+
 def test_walking_the_named_nodes_reproduces_their_figures(spark, small_dir):
     counts = ngram_counts(small_dir, 1)
     nodes = {node.node_id: node for node in training.decision_tree(spark, small_dir).collect()}
