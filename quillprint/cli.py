@@ -6,13 +6,16 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from quillprint.jobs.attribution import run_attribution, run_batch_prediction
+from quillprint.jobs.audit import run_label_audit
 from quillprint.jobs.classification import run_classifiers, run_ngram_regressions
 from quillprint.jobs.comparison import run_model_comparison
 from quillprint.jobs.components import run_component_export, run_component_sweep
 from quillprint.jobs.ingest import run_corpus_ingest
 from quillprint.jobs.maintenance import CorpusStore, WordCountStore
 from quillprint.jobs.options import JobOptions
+from quillprint.jobs.refresh import run_model_refresh
 from quillprint.jobs.study import run_corpus_study
+from quillprint.jobs.works import run_work_holdout
 from quillprint.models.attributor import Attributor
 from quillprint.operators.sampling import SEED, TRIAL_FRACTION
 from quillprint.operators.tree_rules import MAX_DEPTH
@@ -52,9 +55,16 @@ def _classify(spark: SparkSession, args: Arguments) -> DataFrame:
         max_depth=args.max_depth,
         test_mode=args.test,
     )
+    if args.test and args.tree:
+        run.show_tree()
     return run.accuracy()
 
 
+def _hold_out_works(spark: SparkSession, args: Arguments) -> DataFrame:
+    """test the main classifier on whole CSV files that it has not seen"""
+    return run_work_holdout(spark, args.input, args.output, _options(spark, args))
+
+
 def _ngrams(spark: SparkSession, args: Arguments) -> DataFrame:
     """train one regression per n-gram order on a CSV corpus"""
     options = _options(spark, args)
@@ -98,6 +108,19 @@ def _attribute(spark: SparkSession, args: Arguments) -> DataFrame:
     return run_attribution(options.sampled(corpus), options.features(unit_length=True), args.output)
 
 
+def _audit(spark: SparkSession, args: Arguments) -> DataFrame:
+    """set the rows of a passage table aside whose filed author is unlikely"""
+    return run_label_audit(_passages(spark, args), args.output)
+
+
+def _refresh_model(spark: SparkSession, args: Arguments) -> DataFrame:
+    """retrain on a passage table and its feed, and publish the better of two models"""
+    terms = read_path(spark, args.terms, "linear_terms")
+    stored = Attributor.on_word_counts(terms, read_path(spark, args.classes, "linear_classes"))
+    corrections = read_path(spark, args.feed, "passage_feed")
+    return run_model_refresh(_passages(spark, args), corrections, stored, args.output)
+
+
 def _upsert(spark: SparkSession, args: Arguments) -> DataFrame:
     """merge a feed into a stored copy of a passage table"""
     store = CorpusStore(args.output, _passages(spark, args))
@@ -177,15 +200,19 @@ def _parser() -> argparse.ArgumentParser:
     for job in (classify, ngrams):
         job.add_argument("--test", action="store_true", help="write nothing")
 
-    for command in (_compare, _study, _export_components):
+    for command in (_hold_out_works, _compare, _study, _export_components):
         add(command, text)
     add(_sweep_components, folders).add_argument(
         "--set", nargs=3, action="append", default=[], metavar=("NGRAM", "K", "FILE")
     )
     add(_ingest, folders)
+    add(_audit, folders)
     add(_attribute, text).add_argument("--model", metavar="PATH", help="a saved model")
     for command in (_upsert, _refresh_counts):
         add(command, folders).add_argument("--feed", metavar="PATH", required=True)
+    refresh = add(_refresh_model, folders)
+    for table in ("--feed", "--terms", "--classes"):
+        refresh.add_argument(table, metavar="PATH", required=True)
 
     stream = add(_stream, folders)
     stream.add_argument("--job", choices=_STREAMS, required=True)

@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quillprint.jobs.options import JobOptions
-from quillprint.models.attributor import Attributor
-from quillprint.models.features import TextFeatures
+from quillprint.models.attributor import vectorized
+from quillprint.models.features import TextFeatures, Vectorizer
 from quillprint.models.regression import RIDGE
 from quillprint.operators import coefficients as explain
 from quillprint.operators.corpus import class_size_summary, class_sizes
 from quillprint.operators.terms import count_terms_and_passages, matrix_shape, top_terms
+from quillprint.operators.vocabulary import Vocabulary, index_terms
 from quillprint.runtime.parallel import run_concurrently
 from quillprint.sources.sinks import write_table
 
@@ -31,19 +32,22 @@ def run_corpus_study(
     features = TextFeatures(tokenizer="words", max_terms=options.max_terms)
     with options.corpus(spark, input_path) as corpus:
         n_total = corpus.count()
-        model = Attributor.train(corpus, features, RIDGE)
-        weights = explain.name_weights(model.classifier.table, model.terms).drop("term_index")
-        coefficients, frequencies, sizes, _ = write(
-            coefficients=_by_word(weights),
+        frequencies, sizes, _ = write(
             term_frequency=_by_word(count_terms_and_passages(corpus, features.tokens())),
             class_distribution=class_sizes(corpus),
             class_balance=class_size_summary(corpus),
         )
         write(matrix_summary=matrix_shape(corpus, frequencies))
+        counts = frequencies.select(F.col("word").alias("term"), "frequency")
+        vocabulary = Vocabulary(index_terms(counts, options.max_terms))
+        with vectorized(corpus, Vectorizer(features, vocabulary)) as (_, vectors):
+            corpus.unpersist()
+            model = RIDGE.fit(vectors, vocabulary.n_terms)
 
+    weights = explain.name_weights(model.table, vocabulary.table).drop("term_index")
+    [coefficients] = write(coefficients=_by_word(weights))
     coefficients = coefficients.withColumnRenamed("word", "term")
-    counts = frequencies.select(F.col("word").alias("term"), "frequency")
-    frequent = top_terms(counts.join(model.terms, "term", "semi"))
+    frequent = top_terms(counts.join(vocabulary.table, "term", "semi"))
     extremes, spread, discriminative, *_ = write(
         class_top_terms=explain.extreme_terms(coefficients),
         frequent_term_spread=explain.frequent_spread(coefficients, frequent),

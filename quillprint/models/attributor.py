@@ -10,7 +10,7 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quillprint.models.features import TextFeatures, Vectorizer
+from quillprint.models.features import WORD_COUNTS, TextFeatures, Vectorizer
 from quillprint.models.linear import LinearModel
 from quillprint.models.tree import TreeModel
 from quillprint.operators.corpus import labelled
@@ -38,11 +38,18 @@ class Attributor:
     classifier: Classifier
 
     @classmethod
-    def train(cls, corpus: DataFrame, features: TextFeatures, learner: Learner) -> Attributor:
-        """Learn vocabulary and classifier from every labelled passage."""
+    def train(
+        cls, corpus: DataFrame, features: TextFeatures | Vectorizer, learner: Learner
+    ) -> Attributor:
+        """Learn the classifier, and the vocabulary unless it is given, from all labelled passages."""
         with vectorized(labelled(corpus), features) as (vectorizer, vectors):
             return cls(vectorizer, learner.fit(vectors, vectorizer.vocabulary.n_terms))
 
+    @classmethod
+    def on_word_counts(cls, terms: DataFrame, classes: DataFrame) -> Attributor:
+        """Wrap the vocabulary and the class table of a linear model on raw word counts."""
+        return cls(Vectorizer(WORD_COUNTS, Vocabulary(terms)), LinearModel.from_table(classes))
+
     @property
     def terms(self) -> DataFrame:
         """The vocabulary: ``term`` and ``term_index``."""
@@ -83,11 +90,17 @@ class Attributor:
 
 @contextmanager
 def vectorized(
-    corpus: DataFrame, features: TextFeatures, learn_from: DataFrame | None = None
+    corpus: DataFrame, features: TextFeatures | Vectorizer, learn_from: DataFrame | None = None
 ) -> Iterator[tuple[Vectorizer, DataFrame]]:
-    """Learn a vocabulary, and keep the corpus cached as vectors, without its text, in a block."""
-    vectorizer = features.fit(corpus if learn_from is None else learn_from)
+    """Learn any missing vocabulary, and keep the corpus cached as vectors within a block.
+
+    The cache is filled before the block starts, so a cache of the text can then be let go.
+    """
+    vectorizer = features
+    if isinstance(features, TextFeatures):
+        vectorizer = features.fit(corpus if learn_from is None else learn_from)
     # A shuffle may deliver rows in any order, and the order of a sum shows in its last digits.
     in_order = vectorizer.transform(corpus).drop("text").sortWithinPartitions("passage_id")
     with cached(in_order) as vectors:
+        vectors.count()
         yield vectorizer, vectors

@@ -97,6 +97,16 @@ class LinearModel(ABC):
         ranked = top_per_group(named, k, ["passage_id"], [F.desc("contribution"), "term"])
         return ranked.select("passage_id", "rank", "prediction", "term", "value", "contribution")
 
+    def rank_authors(self, vectors: DataFrame) -> DataFrame:
+        """Add ``prediction``, and the place of the row's own ``author`` as ``author_rank``.
+
+        The rank counts from 1, ties to the lowest author, and is null for an unknown author.
+        """
+        best = F.array_position("scores", F.array_max("scores")) - 1
+        rank = let(self.classes.index_of(F.col("author")), lambda i: F.when(i >= 0, _rank_of(i)))
+        columns = {"prediction": self.classes.author_at(best), "author_rank": rank}
+        return self.score(vectors).withColumns(columns).drop("scores")
+
     def disputes(self, vectors: DataFrame) -> DataFrame:
         """Find the passages whose ``author`` the model knows but does not predict.
 
@@ -106,10 +116,9 @@ class LinearModel(ABC):
         index = self.classes.index_of(F.col("author"))
         scored = self.score(vectors.withColumn("index", index).where(F.col("index") >= 0))
         own, best = F.col("scores")[F.col("index")], F.array_max("scores")
-        ahead = F.filter("scores", lambda x, i: (x > own) | ((x == own) & (i < F.col("index"))))
         dispute = F.struct(
             self.classes.author_at(F.array_position("scores", best) - 1).alias("prediction"),
-            (F.size(ahead) + 1).alias("author_rank"),
+            _rank_of(F.col("index")).alias("author_rank"),
             (best - own).alias("log_odds"),
         )
         # A row filter on the scores would make Spark compute them twice.
@@ -207,6 +216,11 @@ class JoinedLinearModel(LinearModel):
         return materialize(entries.groupBy("term_index").agg(by_author["x"].alias("weights")))
 
 
+def _rank_of(index: Column) -> Column:
+    own = F.get("scores", index)
+    return F.size(F.filter("scores", lambda x, i: (x > own) | ((x == own) & (i < index)))) + 1
+
+
 def _leading_cells(
     rows: SparseRows, weights: np.ndarray, intercepts: np.ndarray, k: int
 ) -> pa.ListArray:

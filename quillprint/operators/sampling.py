@@ -43,11 +43,16 @@ def with_split(
     return table.withColumn("split", F.when(draw < train_share, TRAIN).otherwise(TEST))
 
 
+def fold_of(key: str, n_folds: int, seed: int = SEED) -> Column:
+    """Deal the values of a column into folds, counted from 1."""
+    return (F.floor(keyed_uniform(F.col(key), seed, "fold") * n_folds) + 1).cast("int")
+
+
 def with_fold_held_out(
     table: DataFrame, fold: int, n_folds: int, seed: int = SEED, key: str = "passage_id"
 ) -> DataFrame:
     """Add ``split``: ``test`` for the rows of ``fold``, counted from 1, else ``train``."""
-    dealt = F.floor(keyed_uniform(F.col(key), seed, "fold") * n_folds) + 1
+    dealt = fold_of(key, n_folds, seed)
     return table.withColumn("split", F.when(dealt == fold, TEST).otherwise(TRAIN))
 
 

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from quillprint.models.attributor import Attributor
-from quillprint.models.features import WORD_COUNTS, TextFeatures, Vectorizer
-from quillprint.models.linear import LinearModel
+from quillprint.models.features import TextFeatures, Vectorizer
 from quillprint.models.tree import TreeModel
 from quillprint.operators.coefficients import name_weights
 from quillprint.operators.vocabulary import Vocabulary
@@ -28,9 +27,8 @@ def token_counts(spark: SparkSession, data_dir: str, **options) -> TextFeatures:
 
 def linear_model(spark: SparkSession, data_dir: str) -> Attributor:
     """Load the stored linear model, which scores raw word counts."""
-    vocabulary = Vocabulary(read_table(spark, data_dir, "linear_terms"))
-    classifier = LinearModel.from_table(read_table(spark, data_dir, "linear_classes"))
-    return Attributor(Vectorizer(WORD_COUNTS, vocabulary), classifier)
+    terms = read_table(spark, data_dir, "linear_terms")
+    return Attributor.on_word_counts(terms, read_table(spark, data_dir, "linear_classes"))
 
 
 def linear_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,13 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quillprint.jobs.classification import run_classifiers, run_ngram_regressions
+from quillprint.jobs.audit import run_label_audit
+from quillprint.jobs.classification import run_classifiers, run_ngram_regressions, run_tree_trial
 from quillprint.jobs.comparison import run_model_comparison
 from quillprint.jobs.components import run_component_export, run_component_sweep
 from quillprint.jobs.ingest import run_corpus_ingest
 from quillprint.jobs.maintenance import CorpusStore, WordCountStore
 from quillprint.jobs.options import JobOptions
+from quillprint.jobs.refresh import run_model_refresh
 from quillprint.jobs.study import run_corpus_study
+from quillprint.jobs.works import run_work_holdout
 from quillprint.plans import inputs
 from quillprint.plans.corpus import ENCODING_PROBE_SQL
 from quillprint.plans.sql_parts import AUTHOR, WORDS, csv_records
@@ -37,6 +40,28 @@ def tree_explanation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.tree_summary()
 
 
+def tree_test_mode_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Try the tree job out: show its rules, accuracy and most used terms, and write nothing."""
+    return run_tree_trial(spark, table_path(data_dir, "corpus_files"), _options(spark, data_dir))
+
+
+def work_holdout_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep whole delivered files out of training, and count per file what the classifier gets."""
+    return run_work_holdout(spark, *_folders(spark, data_dir), _options(spark, data_dir))
+
+
+def label_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set passages aside whose filed author is unlikely, and keep the rest for training."""
+    return run_label_audit(inputs.passages(spark, data_dir), fresh_path(spark, "job"))
+
+
+def model_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the feed, retrain, and publish the new model if it beats the stored one."""
+    corpus, feed = inputs.passages(spark, data_dir), read_table(spark, data_dir, "passage_feed")
+    stored = inputs.linear_model(spark, data_dir)
+    return run_model_refresh(corpus, feed, stored, fresh_path(spark, "job"))
+
+
 def regression_and_tree_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare a regression and a deep tree on one split, with one ordered log."""
     options = _options(spark, data_dir)

@@ -22,6 +22,7 @@ from quillprint.sources.component_csv import (
     read_component_set,
     standard_sets,
 )
+from quillprint.sources.encodings import file_digests
 from quillprint.sources.tables import table_path
 from tests.helpers import assert_same_rows, data_files, made_up_passages, stored_rows, write_csv
 
@@ -69,6 +70,9 @@ def test_both_classifiers_share_a_split_and_one_ordered_log(spark, inbox, tmp_pa
         saved = {row["feature_name"]: int(row["count"]) for row in csv.DictReader(file)}
     assert saved == {row[0]: "".join(tree).count(f"[{row[0]}]") for row in summary}
 
+    run_classifiers(spark, inbox, str(tmp_path), replace(OPTIONS, sample_fraction=0.0))
+    assert (tmp_path / "df-0" / "feat_df_0.csv").read_text() == "feature_name,count\n"
+
 
 @pytest.mark.parametrize(("fraction", "sizes"), [(0.5, range(50, 100)), (TRIAL_FRACTION, [0])])
 def test_a_trial_run_samples_and_writes_nothing(spark, inbox, tmp_path, fraction, sizes):
@@ -164,3 +168,20 @@ def test_ingest_decodes_each_file_and_loads_nothing_twice(spark, tmp_path):
         "a": "field_count",
         "ünknown": "bad_author",
     }
+
+
+def test_ingest_lists_empty_and_hidden_files(spark, tmp_path):
+    for name in ("a b.csv", "_b.csv"):
+        write_csv(tmp_path / "in" / name, [("moor", 1)])
+    (tmp_path / "in" / "empty.csv").touch()
+    with pytest.warns(UserWarning, match="_b.csv"):
+        counts = run_corpus_ingest(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    rows = counts.select("encoding", "n_records").collect()
+    assert_same_rows(rows, [("utf-8", 1), ("utf-8", 0), (None, 0)])
+
+
+def test_only_files_with_the_same_bytes_share_a_digest(spark, tmp_path):
+    for file_id, rows in enumerate([PASSAGES, PASSAGES[::-1], PASSAGES]):
+        write_csv(tmp_path / f"file_id={file_id}" / "a.csv", rows)
+    digests = dict(file_digests(spark, str(tmp_path)).collect())
+    assert digests[0] == digests[2] != digests[1]
