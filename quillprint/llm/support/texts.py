@@ -26,16 +26,17 @@ class Words(NamedTuple):
     owners: np.ndarray
     ids: np.ndarray
     distinct: pa.StringArray
+    n_texts: int
 
 
 def split_words(texts: pa.StringArray) -> Words:
     """Find the matches of ``WORD_PATTERN``."""
-    pieces = pc.ascii_split_whitespace(texts)
+    pieces = pc.ascii_split_whitespace(texts.fill_null(""))
     flat = pieces.flatten()
     is_word = pc.greater(pc.binary_length(flat), 0)
     encoded = flat.filter(is_word).dictionary_encode()
     owners = pieces.value_parent_indices().filter(is_word).to_numpy()
-    return Words(owners, encoded.indices.to_numpy(), encoded.dictionary)
+    return Words(owners, encoded.indices.to_numpy(), encoded.dictionary, len(texts))
 
 
 def as_bytes(texts: pa.StringArray) -> list[bytes]:

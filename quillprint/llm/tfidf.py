@@ -2,7 +2,8 @@
 
 A label such as toxicity hangs on a few words in a hundred. Over all words, the nearest neighbours
 of a text are those on its topic, whatever their label. So the space keeps only the terms that are
-significantly tied to the label, as is usual for nearest-neighbour text classifiers.
+significantly tied to the label, as is usual for nearest-neighbour text classifiers. The rest of a
+text is pooled in one more term, so that a stray word in a long text differs from a string of them.
 """
 
 from collections.abc import Iterator
@@ -15,8 +16,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quillprint.llm.support.arrays import members_of, offsets_of, owners_of, runs
-from quillprint.llm.support.texts import slices, split_words
+from quillprint.llm.support.arrays import members_of, offsets_of, owners_of, runs, to_lists
+from quillprint.llm.support.texts import Words, slices, split_words
 
 # A word also counts as its first letters, which ties unseen forms to the forms that were labelled.
 STEM_LENGTHS = (4, 6)
@@ -26,6 +27,9 @@ STEM_LENGTHS = (4, 6)
 MIN_SIGNIFICANCE = 15.0
 MIN_ODDS_RATIO = 10.0
 
+# The pooled term weighs this many times the root of the text's number of words.
+POOLED_WEIGHT = 0.4
+
 _SLICE_BYTES = 4 << 20
 
 
@@ -45,10 +49,24 @@ class TermSpace:
     idf: np.ndarray
 
     def vectors(self, texts: pa.StringArray) -> Vectors:
-        """Return rows of ``(1 + ln count) * idf`` at unit length; empty without a chosen term."""
-        (terms, counts, lengths), _ = count_terms(texts, self.terms)
-        owners, weights = owners_of(lengths), (1 + np.log(counts)) * self.idf[terms]
-        return Vectors(terms, weights / np.sqrt(np.bincount(owners, weights**2))[owners], lengths)
+        """Return rows of ``(1 + ln count) * idf`` and the pooled term, at unit length.
+
+        The pooled term comes after the chosen ones. A text with none of those is an empty row.
+        """
+        words = split_words(texts)
+        (terms, counts, lengths), _ = count_terms(words, self.terms)
+        has_terms = lengths > 0
+        ends = np.cumsum(lengths)[has_terms]
+        pooled = POOLED_WEIGHT * np.sqrt(np.bincount(words.owners, minlength=len(texts))[has_terms])
+        weights = np.insert((1 + np.log(counts)) * self.idf[terms], ends, pooled)
+        owners = owners_of(lengths + has_terms)
+        weights /= np.sqrt(np.bincount(owners, weights**2))[owners]
+        return Vectors(np.insert(terms, ends, len(self.terms)), weights, lengths + has_terms)
+
+    def names(self, vectors: Vectors) -> pa.ListArray:
+        """List the chosen terms that each row has."""
+        chosen = vectors.terms[vectors.terms < len(self.terms)]
+        return to_lists(self.terms.take(chosen), np.maximum(vectors.lengths - 1, 0))
 
 
 def fit_space(examples: DataFrame, corpus: DataFrame, max_terms: int) -> TermSpace:
@@ -59,7 +77,7 @@ def fit_space(examples: DataFrame, corpus: DataFrame, max_terms: int) -> TermSpa
         # The slot after the last term counts the documents.
         counts = np.zeros(len(terms) + 1, np.int64)
         for part in slices(batches, size=_SLICE_BYTES):
-            found, _ = count_terms(part["text"].fill_null(""), terms)
+            found, _ = count_terms(split_words(part["text"]), terms)
             counts += np.append(np.bincount(found.terms, minlength=len(terms)), len(part))
         yield pa.record_batch({"slot": np.flatnonzero(counts), "n": counts[counts > 0]})
 
@@ -71,13 +89,12 @@ def fit_space(examples: DataFrame, corpus: DataFrame, max_terms: int) -> TermSpa
 
 
 def count_terms(
-    texts: pa.StringArray, vocabulary: pa.StringArray | None = None
+    words: Words, vocabulary: pa.StringArray | None = None
 ) -> tuple[Vectors, pa.StringArray]:
     """Count each text's terms: its lower-cased runs of letters and digits, and their stems.
 
     Returns the counts and the vocabulary that they refer to, by default all terms found.
     """
-    words = split_words(texts)
     pieces = pc.split_pattern_regex(pc.utf8_lower(words.distinct), r"[^\pL\pM\pN]+")
     flat, parents = pieces.flatten(), pieces.value_parent_indices().to_numpy()
     sizes = pc.utf8_length(flat).to_numpy()
@@ -96,14 +113,14 @@ def count_terms(
     owners = np.repeat(words.owners.astype(np.int64), n_terms)
     cells = np.sort(owners << 32 | ids[np.argsort(sources)][places])
     starts, counts = runs(cells)
-    lengths = np.bincount(cells[starts] >> 32, minlength=len(texts))
+    lengths = np.bincount(cells[starts] >> 32, minlength=words.n_texts)
     return Vectors(cells[starts].astype(np.int32), counts, lengths), vocabulary
 
 
 def _telling_terms(examples: DataFrame, max_terms: int) -> list[str]:
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, size=_SLICE_BYTES):
-            found, terms = count_terms(part["text"])
+            found, terms = count_terms(split_words(part["text"]))
             is_marked = np.repeat(part["label"].to_numpy() == 1, found.lengths)
             counts = (np.bincount(found.terms[f], minlength=len(terms)) for f in (is_marked, ~is_marked))
             yield pa.record_batch([terms, *counts], ["term", "marked", "unmarked"])

@@ -83,8 +83,7 @@ class ToxicityModel:
             top = entries[:N_EVIDENCE]
             shares = examples.n_toxic[top] / examples.n_texts[top]
             evidence[row] = list(zip(examples.ids[top], cosines[:N_EVIDENCE], shares, strict=True))
-        matched = to_lists(self.space.terms.take(vectors.terms), vectors.lengths)
-        return _logistic(self.slope * votes + self.intercept), matched, evidence
+        return _logistic(self.slope * votes + self.intercept), self.space.names(vectors), evidence
 
 
 def fit_toxicity(
@@ -117,9 +116,11 @@ def fit_toxicity(
         space = fit_space(texts, docs, max_terms)
         entries = _entries(texts, space, max_postings, scratch)
 
-        indexed = entries.where("is_indexed").orderBy("terms", "weights").toArrow()
+        # Blocks of like vectors have the tightest bounds.
+        pooled = F.round(F.element_at("weights", -1), 1)
+        indexed = entries.where("is_indexed").orderBy(pooled, "terms", "weights").toArrow()
         (terms, lengths), (weights, _) = from_lists(indexed["terms"]), from_lists(indexed["weights"])
-        index = BlockMaxIndex(terms, weights, lengths, len(space.terms))
+        index = BlockMaxIndex(terms, weights, lengths, len(space.terms) + 1)
         counts = (indexed[name].to_numpy() for name in ("id", "n_toxic", "n_texts"))
         examples = Examples(index, *counts, k)
         return ToxicityModel(space, examples, *_calibrate(entries, examples))

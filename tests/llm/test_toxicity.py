@@ -9,10 +9,10 @@ import numpy as np
 import pytest
 
 from quillprint.llm.block_max import BLOCK_VECTORS, BlockMaxIndex
-from quillprint.llm.tfidf import STEM_LENGTHS
+from quillprint.llm.tfidf import POOLED_WEIGHT, STEM_LENGTHS
 from quillprint.llm.toxicity import fit_toxicity
 from quillprint.sources.literal import literal_table
-from tests.llm.samples import ODD_TEXTS, collect_intact, documents, prose
+from tests.llm.samples import ODD_TEXTS, collect_intact, documents, prose, words_of
 
 LABELS = "doc_id long, toxic int"
 INSULTS = ["Blorf", "snarg!", "zibble,", "QUUXFACE", "wug", "frobnitz"]
@@ -55,6 +55,8 @@ def test_held_out_texts_are_scored_by_their_true_nearest_examples(spark, rows, l
     chosen = model.space.terms.to_pylist()
     idf = [1 + math.log((1 + len(rows)) / (1 + sum(t in c for c in counts))) for t in chosen]
     dense = np.array([[c[t] and 1 + math.log(c[t]) for t in chosen] for c in counts]) * idf
+    pooled = POOLED_WEIGHT * np.sqrt([len(words_of(text)) for _, text in rows])
+    dense = np.column_stack([dense, pooled * dense.any(axis=1)])
     dense /= np.maximum(np.linalg.norm(dense, axis=1, keepdims=True), 1e-300)
     for row in (row for row in found if row.predicted):
         cosines = dense[:800] @ dense[row.doc_id]
