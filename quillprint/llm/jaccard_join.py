@@ -139,10 +139,10 @@ def _reaches(common: Column, union: Column, ratio: Fraction) -> Column:
 def _sized(texts: DataFrame, n: int, ratio: Fraction) -> DataFrame:
     """Count each text's shingles, and tell whether it shares enough of them to have a link."""
     sieve = Sieve.sized_for(texts.sparkSession, total(texts, "n_bytes") / _BYTES_PER_WORD)
-    shared = sieve.shared_keys(texts, lambda part: shingle_hashes(part, n))
-    size = F.max("n_keys").cast("long")
-    may_link = (size > 0) & _reaches(F.sum(F.size("shared")), size, ratio)
-    sizes = shared.groupBy("text_id").agg(size.alias("size"), may_link.alias("may_link"))
+    shared = sieve.shared_keys(texts, lambda part: shingle_hashes(part, n), listed=False)
+    size = F.col("n_keys").cast("long")
+    may_link = (size > 0) & _reaches(F.col("n_shared"), size, ratio)
+    sizes = shared.select("text_id", size.alias("size"), may_link.alias("may_link"))
     return texts.drop("text", "n_bytes").join(sizes.hint("merge"), "text_id")
 
 

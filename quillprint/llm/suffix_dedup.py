@@ -140,8 +140,7 @@ def _open_stretches(texts: DataFrame, length: int, scratch: Scratch) -> DataFram
             yield pa.record_batch([*labels, starts, pieces, anchors], schema)
 
     shared = sieve.shared_keys(texts, lambda part: _minimizers(as_bytes(part), length)[:2])
-    shared = shared.where(F.size("shared") > 0).repartition("text_id").groupBy("text_id")
-    shared = scratch.write(shared.agg(F.flatten(F.collect_list("shared")).alias("shared")))
+    shared = scratch.write(shared.where(F.col("n_shared") > 0).select("text_id", "shared"))
     owned = texts.select("text_id", id_order("first_id").alias("owner"), "text")
     return owned.join(shared.hint("merge"), "text_id").mapInArrow(cut_out, _STRETCHES)
 

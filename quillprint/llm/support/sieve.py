@@ -13,17 +13,19 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from quillprint.llm.support.arrays import opens_run, row_sums, runs, to_lists
+from quillprint.llm.support.arrays import members_of, offsets_of, opens_run, row_sums, runs, to_lists
 from quillprint.llm.support.texts import arrow_schema, slices
 from quillprint.runtime.parallel import cores
 
 BUCKET_KEYS = 2_000_000
 _SLICE_BYTES = 4 << 20
 
-# A parcel carries keys to a bucket, after one label for each text that has keys in it.
-_PARCELS = "bucket int, settled boolean, labels binary, keys binary"
+# A parcel carries keys to an address, after one label for each text that has keys in it. It goes
+# to a bucket first, and from there back to its texts, of which this many share an address.
+_TEXTS_PER_ADDRESS = 256
+_PARCELS = "address long, settled boolean, labels binary, keys binary"
 _LABEL = np.dtype([("text_id", "<i8"), ("n_keys", "<i4"), ("n_here", "<i4")])
-_SHARED = "text_id long, n_keys int, shared array<long>"
+_SHARED = "text_id long, n_keys int, n_shared int, shared array<long>"
 _SEVERAL_TEXTS = -1
 
 # Maps texts to the position of each feature's text, ascending, and the feature's 64-bit hash.
@@ -43,11 +45,11 @@ class Sieve:
     def keys(self, hashes: np.ndarray) -> np.ndarray:
         return (hashes % np.uint64(self.n_buckets << 32)).view(np.int64)
 
-    def shared_keys(self, texts: DataFrame, features: Features) -> DataFrame:
-        """Return rows of ``text_id, n_keys, shared``, one or more for every text.
+    def shared_keys(self, texts: DataFrame, features: Features, listed: bool = True) -> DataFrame:
+        """Return ``text_id, n_keys, n_shared, shared`` for every text.
 
-        ``n_keys`` counts all features of the text. Its rows together list, in ``shared``, the key
-        of each of them that another text has too.
+        ``n_keys`` counts all its features, and ``n_shared`` those that another text has too.
+        ``shared`` holds their keys if they are to be ``listed``, and is empty if not.
         """
         parcel_schema, shared_schema = arrow_schema(_PARCELS), arrow_schema(_SHARED)
 
@@ -55,14 +57,22 @@ class Sieve:
             for part in slices(batches, size=_SLICE_BYTES):
                 owners, hashes = features(part["text"])
                 parcels = _parcels(part["text_id"].to_numpy(), owners, self.keys(hashes))
-                yield pa.record_batch([*map(list, zip(*parcels, strict=True))], parcel_schema)
+                yield pa.record_batch(_columns(parcels), parcel_schema)
 
         def compare(parcels: pa.Table) -> pa.Table:
-            return pa.concat_tables(pa.table(part, schema=shared_schema) for part in _shared(parcels))
+            return pa.table(_columns(_replies(parcels, listed)), schema=parcel_schema)
+
+        def deliver(parcels: pa.Table) -> pa.Table:
+            labels, keys = _by_text(*_unpack(parcels, np.int64))
+            firsts, n_labels = runs(labels["text_id"])
+            n_shared, own = row_sums(labels["n_here"], n_labels), labels[firsts]
+            columns = [own["text_id"], own["n_keys"], n_shared, to_lists(keys, n_shared * listed)]
+            return pa.table(columns, schema=shared_schema)
 
         sent = texts.select("text_id", "text").mapInArrow(send, _PARCELS)
-        buckets = sent.repartitionById(self.n_buckets, "bucket").groupBy("bucket")
-        return buckets.applyInArrow(compare, _SHARED)
+        sent = sent.withColumn("address", sent["address"].cast("int"))
+        buckets = sent.repartitionById(self.n_buckets, "address").groupBy("address")
+        return buckets.applyInArrow(compare, _PARCELS).groupBy("address").applyInArrow(deliver, _SHARED)
 
 
 def _parcels(text_ids: np.ndarray, owners: np.ndarray, keys: np.ndarray) -> Iterator[tuple]:
@@ -91,30 +101,48 @@ def _parcels(text_ids: np.ndarray, owners: np.ndarray, keys: np.ndarray) -> Iter
     starts, lengths = runs(buckets, owners)
     labels = labels[owners[starts]]
     labels["n_here"] = lengths
-    for first, count in zip(*runs(buckets[starts]), strict=True):
-        own, start = labels[first : first + count], starts[first]
-        end = start + own["n_here"].sum()
-        yield int(buckets[start]), False, own.tobytes(), keys[start:end].tobytes()
+    yield from _pack(buckets[starts], False, labels, keys)
 
 
-def _shared(parcels: pa.Table) -> Iterator[list]:
-    """Pass on the settled keys that came to one bucket, and compare the others."""
+def _replies(parcels: pa.Table, listed: bool) -> Iterator[tuple]:
+    """Compare the open keys of one bucket, and send the shared ones home with the settled ones."""
     is_settled = parcels["settled"].to_numpy()
-    labels, keys = _unpack(parcels.filter(is_settled), np.int64)
-    yield [labels["text_id"], labels["n_keys"], to_lists(keys, labels["n_here"])]
-
+    settled_labels, settled_keys = _unpack(parcels.filter(is_settled), np.int64)
     labels, keys = _unpack(parcels.filter(~is_settled), np.uint32)
     text_ids = np.repeat(labels["text_id"], labels["n_here"])
     found = _in_several_texts(keys, text_ids) & (text_ids != _SEVERAL_TEXTS)
-    counts = row_sums(found, labels["n_here"])
-    shared = keys[found].astype(np.int64) | (parcels["bucket"][0].as_py() << 32)
-    labels = labels[counts > 0]
-    yield [labels["text_id"], labels["n_keys"], to_lists(shared, counts[counts > 0])]
+    labels["n_here"] = row_sums(found, labels["n_here"])
+    keys = keys[found].astype(np.int64) | (parcels["address"][0].as_py() << 32)
+
+    labels = np.concatenate((settled_labels, labels[labels["n_here"] > 0]))
+    labels, keys = _by_text(labels, np.concatenate((settled_keys, keys)) if listed else keys[:0])
+    return _pack(labels["text_id"] // _TEXTS_PER_ADDRESS, True, labels, keys)
+
+
+def _by_text(labels: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    order = np.argsort(labels["text_id"])
+    if len(keys):
+        keys = keys[members_of(offsets_of(labels["n_here"]), order)[0]]
+    return labels[order], keys
+
+
+def _pack(
+    addresses: np.ndarray, settled: bool, labels: np.ndarray, keys: np.ndarray
+) -> Iterator[tuple]:
+    """Make a parcel of each run of labels that have one address."""
+    offsets = offsets_of(labels["n_here"])
+    for first, count in zip(*runs(addresses), strict=True):
+        own_keys = keys[offsets[first] : offsets[first + count]]
+        yield addresses[first], settled, labels[first : first + count].tobytes(), own_keys.tobytes()
+
+
+def _columns(parcels: Iterator[tuple]) -> list[list]:
+    return [*map(list, zip(*parcels, strict=True))] or [[], [], [], []]
 
 
 def _unpack(parcels: pa.Table, key_type: type) -> tuple[np.ndarray, np.ndarray]:
     labels, keys = (b"".join(parcels[name].to_pylist()) for name in ("labels", "keys"))
-    return np.frombuffer(labels, _LABEL), np.frombuffer(keys, key_type)
+    return np.frombuffer(labels, _LABEL).copy(), np.frombuffer(keys, key_type)
 
 
 def _in_several_texts(keys: np.ndarray, owners: np.ndarray) -> np.ndarray:
