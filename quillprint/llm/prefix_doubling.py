@@ -21,10 +21,17 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quillprint.llm.support.arrays import number_distinct, offsets_of, ranges, runs
+from quillprint.llm.support.arrays import (
+    from_lists,
+    number_distinct,
+    offsets_of,
+    ranges,
+    runs,
+    to_lists,
+)
 from quillprint.llm.support.frames import total
 from quillprint.llm.support.scratch import Scratch
 from quillprint.llm.support.texts import arrow_schema, slices
@@ -33,6 +40,9 @@ from quillprint.runtime.parallel import cores
 BLOCK_BYTES = 1 << 19
 TASK_BYTES = 1 << 22
 
+# Sorted pairs are reranked about this many at a time.
+CHUNK_PAIRS = 1 << 19
+
 # Seven bytes read as a number are their own rank, and leave the sign to mark finished positions.
 _SEED_WIDTH = 7
 _FINISHED = -1
@@ -45,6 +55,7 @@ _BLOCKS = (
     "block long, state binary, "
     "text_id array<long>, owner array<long>, start array<long>, length array<long>"
 )
+_ANSWERS = "block long, places array<int>, smallest array<long>"
 _SPANS = "text_id long, start long, end long"
 
 
@@ -108,23 +119,50 @@ class _Step:
 
         def receive(block: pa.Table, answers: pa.Table) -> pa.Table:
             pairs = _Pairs(block.to_struct_array()[0], self)
-            answered = np.searchsorted(pairs.distinct["position"], answers["position"].to_numpy())
+            answered = np.searchsorted(pairs.first_places, from_lists(answers["places"])[0])
             smallest = pairs.distinct[self.named_by]
-            smallest[answered] = answers["smallest"].to_numpy()
+            smallest[answered] = from_lists(answers["smallest"])[0]
             return pa.table(finish(pairs, smallest, answered), schema=schema)
 
         pairs = blocks.mapInArrow(send, ", ".join(f"{name} long" for name in names))
-        run = Window.partitionBy("rank", "next_rank")
-        ranked = pairs.repartition(n_tasks, "rank", "next_rank").select(
-            F.shiftright("position", _PLACE_BITS).alias("block"),
-            "position",
-            F.min(self.named_by).over(run).alias("smallest"),
-            F.count("*").over(run).alias("n_blocks"),
-        )
-        answers = ranked.where(F.col("n_blocks") > 1).drop("n_blocks")
+        # Led by a hash of the pair, the sort settles nearly every comparison on one number.
+        pair = ("rank", "next_rank")
+        ordered = pairs.repartition(n_tasks, *pair).sortWithinPartitions(F.xxhash64(*pair), *pair)
+        answers = ordered.mapInArrow(self._answer, _ANSWERS)
         own, given = (t.repartition(n_tasks, "block").groupBy("block") for t in (blocks, answers))
         return own.cogroup(given).applyInArrow(receive, result)
 
+    def _answer(self, ordered: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Tell each block which of its pairs stand in a longer run, and that run's new rank."""
+        for pairs in _whole_runs(ordered):
+            starts, lengths = _runs_of(pairs)
+            smallest = np.minimum.reduceat(pairs[self.named_by].to_numpy(), starts)
+            starts, smallest, lengths = (x[lengths > 1] for x in (starts, smallest, lengths))
+            positions = pairs["position"].to_numpy()[ranges(starts, lengths)]
+            order = np.argsort(positions)
+            blocks, places = np.divmod(positions[order], 1 << _PLACE_BITS)
+            firsts, counts = runs(blocks)
+            values = places.astype(np.int32), np.repeat(smallest, lengths)[order]
+            columns = [blocks[firsts], *(to_lists(column, counts) for column in values)]
+            yield pa.record_batch(columns, ["block", "places", "smallest"])
+
+
+def _runs_of(pairs: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    return runs(pairs["rank"].to_numpy(), pairs["next_rank"].to_numpy())
+
+
+def _whole_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Gather sorted pairs into chunks that cut through no run."""
+    held, n_held = [], 0
+    for batch in batches:
+        if n_held >= CHUNK_PAIRS and (last_start := _runs_of(batch)[0][-1]):
+            yield pa.concat_batches([*held, batch[:last_start]])
+            held, n_held, batch = [], 0, batch[last_start:]
+        held.append(batch)
+        n_held += len(batch)
+    if held:
+        yield pa.concat_batches(held)
+
 
 class _Pairs:
     """The rank pairs of one block at one step."""
@@ -139,10 +177,11 @@ class _Pairs:
         self.places = np.flatnonzero(is_open[: len(ranks) - step.offset] & is_open[step.offset :])
         left, right = ranks[self.places], ranks[self.places + step.offset]
         self.numbers, firsts = number_distinct(left, right)
+        self.first_places = self.places[firsts]
         self.distinct = {
             "rank": left[firsts],
             "next_rank": right[firsts],
-            "position": (block["block"].as_py() << _PLACE_BITS) + self.places[firsts],
+            "position": (block["block"].as_py() << _PLACE_BITS) + self.first_places,
         }
         if step.named_by == "owner":
             self.owners = np.repeat(self._labels("owner"), self.lengths + 1)[self.places]

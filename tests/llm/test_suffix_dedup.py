@@ -38,6 +38,7 @@ def assert_exact(spark, rows: list[tuple], length: int) -> list:
 
 
 def test_copies_passages_and_odd_rows_across_many_blocks(spark, monkeypatch):
+    monkeypatch.setattr(prefix_doubling, "CHUNK_PAIRS", 1)
     monkeypatch.setattr(prefix_doubling, "BLOCK_BYTES", 3_000)
     monkeypatch.setattr(suffix_dedup, "CHUNK", 1_000)
     draw = random.Random(3)
