@@ -41,7 +41,7 @@ class Attributor:
     def train(
         cls, corpus: DataFrame, features: TextFeatures | Vectorizer, learner: Learner
     ) -> Attributor:
-        """Learn the classifier, and the vocabulary unless it is given, from all labelled passages."""
+        """Learn the classifier, and any missing vocabulary, from all labelled passages."""
         with vectorized(labelled(corpus), features) as (vectorizer, vectors):
             return cls(vectorizer, learner.fit(vectors, vectorizer.vocabulary.n_terms))
 

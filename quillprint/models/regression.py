@@ -155,7 +155,7 @@ class _ScaledLoss:
         return Probe(point, loss, gradient.ravel())
 
     def most_to_gain(self, here: Probe) -> float:
-        """Bound what other weights could take off the loss: the penalty curves it in all of them."""
+        """Bound what other weights could take off the loss, given the penalty's curvature."""
         by_term = here.gradient.reshape(-1, self.n_classes)[:-1] / self.scales[:-1]
         return min(np.vdot(by_term, by_term) / (2 * self.penalty), here.value)
 

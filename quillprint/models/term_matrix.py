@@ -91,7 +91,8 @@ class TermMatrix:
             while n_shares > 1:
                 n_shares = math.ceil(n_shares / FAN_IN)
                 adder = (share % n_shares * n_ranges + F.pmod("block", n_ranges)).cast("int")
-                sent = shares.withColumn("adder", adder).repartitionById(n_shares * n_ranges, "adder")
+                addressed = shares.withColumn("adder", adder)
+                sent = addressed.repartitionById(n_shares * n_ranges, "adder")
                 shares = sent.drop("adder").mapInArrow(add_shares, _BLOCK_SCHEMA)
                 share = F.floor(F.spark_partition_id() / n_ranges)
         try:

@@ -95,7 +95,8 @@ class TreeModel:
         each_share = F.explode(F.sequence(F.lit(0), F.col("n_shares") - 1))
         subtrees = look_up(lower, loads.toDF("root", "n_shares"), ["root"])
         subtrees = subtrees.withColumn("share", each_share).groupBy("root", "share")
-        return rows.groupBy("leaf_id", "share").cogroup(subtrees).applyInArrow(finish, midway.schema)
+        met = rows.groupBy("leaf_id", "share").cogroup(subtrees)
+        return met.applyInArrow(finish, midway.schema)
 
 
 def _broadcast(nodes: DataFrame) -> Broadcast:

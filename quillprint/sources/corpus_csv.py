@@ -30,7 +30,7 @@ MAX_LAYOUTS = 256
 _CSV_DIALECT = {
     "escape": '"',
     # Not a Latin-1 character, and so never met. The default would swallow NUL bytes.
-    "charToEscapeQuoteEscaping": "␀",
+    "charToEscapeQuoteEscaping": "\u2400",
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": "malformed",
 }
@@ -49,7 +49,7 @@ def read_corpus(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_records(spark: SparkSession, path: str, files: list[str] | None = None) -> DataFrame:
-    """Read all but the headers and empty lines as Latin-1, from ``path`` or some ``files`` in it."""
+    """Read all but headers and empty lines as Latin-1, from ``path`` or some ``files`` in it."""
     return _scan(spark, path, files)[0]
 
 
@@ -67,7 +67,7 @@ def read_by_header(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def list_files(spark: SparkSession, root: str) -> DataFrame:
-    """Return each file's ``file_id``, its path ``file`` below ``root``, and if Spark won't read it."""
+    """Return ``file_id``, the path ``file`` below ``root``, and if it ``is_hidden`` from Spark."""
     listed = literal_table(spark, zip(filesystem.list_files(spark, root)), "uri string")
     named = listed.select(relative_name(spark, root, F.col("uri")).alias("file"))
     is_hidden = F.col("file").rlike(r"(^|/)(\.|_[^/=]*(/|$))|\._COPYING_$")
@@ -134,7 +134,7 @@ def _parse(records: DataFrame, headers: DataFrame) -> DataFrame:
 
 
 def _parse_as(record: Column, names: list[str]) -> Column:
-    schema = ", ".join(f"{name} string" for name in (*(f"c{i}" for i in range(len(names))), "malformed"))
+    schema = "".join(f"c{i} string, " for i in range(len(names))) + "malformed string"
 
     def pick(row: Column) -> Column:
         text, author = (row[f"c{names.index(name)}"] for name in ("text", "author"))

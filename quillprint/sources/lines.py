@@ -17,6 +17,7 @@ SPLIT = ["file", "split_start"]
 
 # A UTF-8 byte order mark, as it reads in Latin-1.
 _BYTE_ORDER_MARK = "ï»¿"
+_BARE_COMMA = r',(?=(?:[^"]*+"[^"]*+")*+[^"]*+$)'
 _MAX_HEADER_BYTES = 1 << 16
 
 
@@ -27,7 +28,7 @@ class SplitFiles(NamedTuple):
     splits: DataFrame
 
     def numbered(self, splits: DataFrame | None = None) -> DataFrame:
-        """Give the lines of all or some splits, with ``line_no`` from 1 and their split's summary."""
+        """Give the lines of all or some splits, with ``line_no`` from 1 and the summary."""
         splits = self.splits if splits is None else splits
         line_no = F.col("lines_before") + F.col("serial") - F.col("first_serial") + 1
         return self.lines.join(broadcast_if_small(splits), SPLIT).withColumn("line_no", line_no)
@@ -52,18 +53,19 @@ def relative_name(spark: SparkSession, root: str, uri: Column) -> Column:
 
 
 def summarize_splits(lines: DataFrame, **figures: Column) -> SplitFiles:
-    """Sum up each split, with any further aggregate ``figures`` over its lines and their ``serial``.
+    """Sum up each split, with any further ``figures`` over its lines and their ``serial``.
 
     A summary has the ``header``, which is its file's first line that is not empty, and that line's
     number ``header_no``.
     """
     lines = _pinned(lines).withColumn("serial", F.monotonically_increasing_id())
     filled = F.when(~F.col("line").isin("", "\r"), F.col("serial"))
+    opening = F.substring(F.col("line").cast("binary"), 1, _MAX_HEADER_BYTES)
     splits = lines.groupBy(*SPLIT).agg(
         F.count("*").alias("n_lines"),
         F.min("serial").alias("first_serial"),
         F.min(filled).alias("first_filled"),
-        F.min_by(F.substring(F.col("line").cast("binary"), 1, _MAX_HEADER_BYTES), filled).alias("header"),
+        F.min_by(opening, filled).alias("header"),
         *(figure.alias(name) for name, figure in figures.items()),
     )
     splits = splits.withColumn(
@@ -83,7 +85,7 @@ def earlier_splits() -> WindowSpec:
 
 def column_names(header: Column) -> Column:
     """Split a Latin-1 header line, leaving out any byte order mark, quotes and padding."""
-    names = F.split(F.regexp_replace(header, f"^{_BYTE_ORDER_MARK}", ""), r',(?=(?:[^"]*+"[^"]*+")*+[^"]*+$)')
+    names = F.split(F.regexp_replace(header, f"^{_BYTE_ORDER_MARK}", ""), _BARE_COMMA)
     return F.transform(names, lambda name: F.btrim(name, F.lit('" \t\r')))
 
 

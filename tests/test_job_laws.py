@@ -1,6 +1,5 @@
 """What the ready-made model jobs must achieve on a corpus of realistic size."""
 
-import json
 import math
 import random
 import re
@@ -15,7 +14,7 @@ from quillprint.plans import inputs, jobs
 from quillprint.plans.corpus import csv_corpus_scan
 from quillprint.sources.literal import literal_table
 from quillprint.sources.tables import SCHEMAS, read_table
-from tests.helpers import commonest_share, stored_rows
+from tests.helpers import assert_same_rows, commonest_share, stored_rows
 
 
 @pytest.fixture(scope="module")
@@ -33,7 +32,9 @@ def assert_four_fifths(n_train: int, n_total: int) -> None:
 
 
 @pytest.mark.parametrize("job", [jobs.normalized_regression_job, jobs.count_regression_job])
-def test_a_regression_learns_from_the_right_vectors(spark, medium_dir, monkeypatch, records, chance, job):
+def test_a_regression_learns_from_the_right_vectors(
+    spark, medium_dir, monkeypatch, records, chance, job
+):
     fit, lengths = LogisticRegression.fit, []
 
     def watched(learner, vectors, n_terms):
@@ -66,7 +67,7 @@ def test_the_tree_trial_shows_what_the_tree_job_saves(spark, medium_dir, capsys,
     for row in rows:
         shown[row.section].append(row.line)
     assert capsys.readouterr().out.split("\n")[:-1] == sum(shown.values(), [])
-    mentions = Counter(m[1] for line in shown["tree"] if (m := re.search(r"\) \[(.*)\] [<>]", line)))
+    mentions = Counter(re.findall(r"\) \[(.*)\] [<>]", "\n".join(shown["tree"])))
     assert mentions == {row.feature_name: row["count"] for row in saved}
     leading = sorted(mentions, key=lambda term: (-mentions[term], term))[:20]
     assert shown["usage"] == [f"{term} {mentions[term]}" for term in leading]
@@ -143,8 +144,8 @@ def test_the_audit_finds_refiled_passages(spark, medium_dir, tmp_path):
     verdicts = {(row["text"], *rows[row["passage_id"]][2:4]) for row in stored}
     assert len(verdicts) == len({row["text"] for row in stored})
     assert {row["passage_id"] for row in stored_rows(tmp_path / "review")} == suspects
-    rest = [row for row in stored if row["passage_id"] not in suspects]
-    assert sorted(stored_rows(tmp_path / "training_corpus"), key=json.dumps) == sorted(rest, key=json.dumps)
+    rest = (row.values() for row in stored if row["passage_id"] not in suspects)
+    assert_same_rows((row.values() for row in stored_rows(tmp_path / "training_corpus")), rest)
 
 
 def test_the_better_model_is_published_and_used(spark, medium_dir, tmp_path):
@@ -157,7 +158,7 @@ def test_the_better_model_is_published_and_used(spark, medium_dir, tmp_path):
         hits = {m: sum(r[f"{m}_prediction"] == r.author for r in tested) for m in ("stored", "new")}
         [published] = {row.published for row in rows}
         assert published == max(hits, key=hits.get)
-        assert {row["model"]: row["n_correct"] for row in stored_rows(tmp_path / "accuracy")} == hits
+        assert {r["model"]: r["n_correct"] for r in stored_rows(tmp_path / "accuracy")} == hits
         written = {r["passage_id"]: r["prediction"] for r in stored_rows(tmp_path / "predictions")}
         assert written == {row.passage_id: row[f"{published}_prediction"] for row in rows}
         return published, hits["new"] / max(len(tested), 1)
