@@ -78,8 +78,10 @@ def format_conversations(
     )
     parts = _in_parts(turns.select(F.struct("conv_id").alias("key"), turn.alias("turn")), max_turns)
     gathered = parts.repartition("key", "part").groupBy("key", "part")
-    n_bytes = F.sum(F.octet_length("turn.text") + 1)
-    ordered = gathered.agg(F.sort_array(F.collect_list("turn")).alias("turns"), n_bytes.alias("size"))
+    ordered = gathered.agg(
+        F.sort_array(F.collect_list("turn")).alias("turns"),
+        F.sum(F.octet_length("turn.text") + 1).alias("size"),
+    )
     assembled = with_computed(
         ordered, lambda part: _assemble(part["turns"], codec, template), _FORMATTED, "size"
     )
@@ -89,7 +91,7 @@ def format_conversations(
 def parse_sequences(
     sequences: DataFrame, codec: BytePairCodec, template: ChatTemplate = ChatTemplate()
 ) -> DataFrame:
-    """Read ``token_ids`` and ``loss_mask`` back: add the ``turns``, and the masked ``loss_text``."""
+    """Read ``token_ids`` and ``loss_mask`` back: add the ``turns`` and the masked ``loss_text``."""
 
     def contents(ids: np.ndarray, lengths: np.ndarray) -> pa.StringArray:
         escaped = as_strings(codec.decode(to_lists(ids, lengths)))

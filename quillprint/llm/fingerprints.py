@@ -9,12 +9,12 @@ A text so short that no hash is low enough keeps its one smallest hash. That has
 when there is nothing else to go by. Sketches are comparable if made with the same settings.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quillprint.functions.arrays import let
 from quillprint.llm.support.texts import WORD_PATTERN
 
 _HEX_DIGITS = 16
@@ -43,23 +43,23 @@ class ScaledSketch:
 
         words = F.regexp_extract_all(F.lower(text), F.lit(WORD_PATTERN), 0)
         word_hashes = F.transform(words, lambda word: F.xxhash64(word))
-        return _once(_once(word_hashes, shingle_hashes), self._retained)
+        return let(let(word_hashes, shingle_hashes), self._retained)
 
     def merge(self, left: Column, right: Column) -> Column:
         """Return the sketch of the union of two texts' shingles."""
-        return _once(F.concat(left, right), self._retained)
+        return let(F.concat(left, right), self._retained)
 
     def resemblance(self, left: Column, right: Column) -> Column:
         """Estimate the Jaccard similarity. Two texts without words are alike."""
         common = F.size(self._low(F.array_intersect(left, right)))
         either = F.size(self._low(left)) + F.size(self._low(right))
-        estimate = _once(common, lambda n: F.try_divide(n, either - n))
+        estimate = let(common, lambda n: F.try_divide(n, either - n))
         return F.coalesce(estimate, (left == right).cast("double"))
 
     def containment(self, part: Column, whole: Column) -> Column:
         """Estimate the share of the shingles of ``part`` that ``whole`` has too.
 
-        It is 1 for equal sketches. Otherwise it is null if ``part`` has no hash under the threshold.
+        It is 1 for equal sketches, and otherwise null if ``part`` has no hash under the threshold.
         """
         sample = self._low(part)
         estimate = F.try_divide(F.size(F.array_intersect(sample, whole)), F.size(sample))
@@ -71,7 +71,8 @@ class ScaledSketch:
 
     def merge_groups(self, sketched: DataFrame, *keys: str) -> DataFrame:
         """Merge the ``sketch`` column by ``keys``, as one row per ``hash``: a group may be huge."""
-        return sketched.select(*keys, F.explode(self._low(F.col("sketch"))).alias("hash")).distinct()
+        hashes = F.explode(self._low(F.col("sketch")))
+        return sketched.select(*keys, hashes.alias("hash")).distinct()
 
     def _low(self, hashes: Column) -> Column:
         highest = int(self.fraction * (1 << 63)) - 1
@@ -103,8 +104,3 @@ def fingerprint(
     """
     sketched = docs.withColumn(f"{prefix}sketch", scheme.of(F.col(text)))
     return sketched.withColumn(f"{prefix}fingerprint", to_fingerprint(F.col(f"{prefix}sketch")))
-
-
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once, however often ``use`` mentions it, even inside other lambdas."""
-    return F.transform(F.array(value), lambda bound: use(bound))[0]

@@ -28,7 +28,8 @@ class IsolationForest:
         trees, rows = np.arange(len(self.cuts)), np.arange(len(points))[:, None]
         nodes = np.ones((len(points), len(trees)), np.int64)
         for _ in range(self.depth):
-            nodes = 2 * nodes + (points[rows, self.features[trees, nodes]] > self.cuts[trees, nodes])
+            tested = points[rows, self.features[trees, nodes]]
+            nodes = 2 * nodes + (tested > self.cuts[trees, nodes])
         lengths = self.path_lengths[trees, nodes - (1 << self.depth)]
         return 2 ** (-lengths.mean(axis=1) / expected_path_length(self.n_rows))
 

@@ -187,7 +187,7 @@ def _classes(cores: DataFrame) -> DataFrame:
 def _tiles(classes: DataFrame, ratio: Fraction, scratch: Scratch) -> DataFrame:
     """Send each class to the tiles of its groups, with the ``places`` of each group's shingles."""
     size, class_id = F.col("size"), F.col("class_id")
-    cells = classes.select("class_id", "size", "core_size", F.posexplode("core").alias("at", "token"))
+    cells = classes.select("*", F.posexplode("core").alias("at", "token"))
     rest = F.col("core_size") - F.col("at")
     prefixes = cells.where(_reaches(rest, size, ratio))
     lists = prefixes.groupBy("token").agg(
@@ -201,7 +201,9 @@ def _tiles(classes: DataFrame, ratio: Fraction, scratch: Scratch) -> DataFrame:
     members = entries.groupBy("group", "class_id", "core_size")
     members = scratch.write(members.agg(F.collect_list("at").alias("places")))
     load = F.greatest(F.count("*") / SHARE_CLASSES, F.sum("core_size") / SHARE_SHINGLES)
-    groups = members.groupBy("group").agg(F.count("*").alias("length"), F.ceil(load).alias("shares"))
+    groups = members.groupBy("group").agg(
+        F.count("*").alias("length"), F.ceil(load).alias("shares")
+    )
 
     placed = salted_join(members, scratch.write(groups), "group", "length", class_id)
     placed = placed.join(classes.drop("core_size").hint("merge"), "class_id")

@@ -44,7 +44,8 @@ def plan_mix(
 
     - ``source_size`` and ``target``: the source's size, and its share of the budget. A target stops
       at ``max_epochs`` times the size, and the excess goes to the other sources.
-    - ``positions``: the row's places in the mix, from 0, and ``taken``: its size times their number.
+    - ``positions``: the row's places in the mix, from 0.
+    - ``taken``: its size times the number of those places.
 
     Documents are taken whole, so a source ends within about one document of its target. Null is a
     source like any other, and repeated rows queue separately. Nothing is taken of a row without a
@@ -63,7 +64,8 @@ def plan_mix(
         served = _serve(items, max_epochs, seed, scratch).where(F.col("spent") <= budget)
         positions = served.groupBy("row").agg(F.collect_list(F.col("n") - 1).alias("positions"))
         plan = items.join(positions.hint("merge"), "row", "left")
-        plan = keep(plan.select("row", F.struct("source_size", "target", "positions")).toDF(row, found))
+        outcome = F.struct("source_size", "target", "positions")
+        plan = keep(plan.select("row", outcome).toDF(row, found))
 
     places = F.sort_array(F.coalesce(F.col(found)["positions"], F.array().cast("array<long>")))
     columns = {
@@ -82,16 +84,19 @@ def mixed_rows(plan: DataFrame) -> DataFrame:
 
 def _queue() -> Column:
     """Return a source's name in a form that is never null, so that it can be joined on."""
-    return F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit("")).alias("queue")
+    named = F.concat(F.lit("="), F.col("source").cast("string"))
+    return F.coalesce(named, F.lit("")).alias("queue")
 
 
 def _queues(
     items: DataFrame, weights: DataFrame, budget_ratio: float, max_epochs: int, scratch: Scratch
 ) -> tuple[DataFrame, float]:
-    """Return each source's ``weight, target`` and the size ``ahead`` of its queue, and the budget."""
+    """Return each source's ``weight, target`` and the size ``ahead`` of it, and the budget."""
     weight, cap = F.col("weight"), F.col("cap")
     given = weights.groupBy(_queue()).agg(F.max(weight.cast("double")).alias("weight"))
-    sized = items.groupBy("queue").agg(F.sum("size").alias("source_size"), F.count("*").alias("n_rows"))
+    sized = items.groupBy("queue").agg(
+        F.sum("size").alias("source_size"), F.count("*").alias("n_rows")
+    )
     queues = sized.join(given.where((weight > 0) & ~F.isnan(weight)).hint("merge"), "queue", "left")
     queues = queues.withColumn("cap", F.when(weight > 0, max_epochs * F.col("source_size")))
     queues = scratch.write(queues.withColumn("dry_at", cap / weight).fillna(0))
@@ -110,7 +115,7 @@ def _queues(
 
 
 def _serve(items: DataFrame, max_epochs: int, seed: int, scratch: Scratch) -> DataFrame:
-    """Return each visit of a ``row`` with its number ``n`` in the mix and the size ``spent`` so far."""
+    """Return each visit of a ``row`` with its number ``n`` and the size ``spent`` so far."""
     size = F.col("size")
     visits = items.where((size > 0) & (F.col("weight") > 0)).select(
         *("row", "doc_id", "size", "queue", "dry_at", "weight", "ahead"),

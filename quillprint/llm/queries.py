@@ -1,7 +1,7 @@
 """Ready-made reports on a training-data folder, each a function of ``(spark, data_dir)``.
 
 They apply one operator to all documents and give one row per document, with digests in place of
-large outputs. A ``*_SQL`` constant states the same result for DuckDB, and the tests compare the two.
+large outputs. A ``*_SQL`` constant states the same result for DuckDB; tests compare the two.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession

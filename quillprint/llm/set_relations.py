@@ -23,7 +23,7 @@ from quillprint.llm.support.arrays import (
 )
 
 
-def required_overlap(sizes: np.ndarray | int, others: np.ndarray, threshold: Fraction) -> np.ndarray:
+def required_overlap(sizes: np.ndarray, others: np.ndarray, threshold: Fraction) -> np.ndarray:
     """Return the fewest common tokens with which sets of these sizes reach the threshold."""
     return -(-(sizes + others) * threshold.numerator // sum(threshold.as_integer_ratio()))
 
@@ -123,7 +123,8 @@ class Overlaps:
         return self.counts[candidates]
 
     def _holdings(self, tokens: np.ndarray) -> np.ndarray:
-        return np.bincount(self.holders[members_of(self.lists, tokens)[0]], minlength=len(self.sets))
+        entries, _ = members_of(self.lists, tokens)
+        return np.bincount(self.holders[entries], minlength=len(self.sets))
 
     def _among(self, tokens: np.ndarray, others: np.ndarray) -> np.ndarray:
         self.marks[others] = True

@@ -2,7 +2,7 @@
 
 The suffixes are ranked by prefix doubling. Two things keep its sorts small, and neither can lose a
 match: copies of a whole text are ranked once, and a suffix is left out if it is sure to be unique,
-because its minimizer (the smallest hash among the substrings of its first bytes) is in no other text.
+because no other text has its minimizer: the smallest hash among the substrings of its first bytes.
 """
 
 from collections.abc import Iterable, Iterator

@@ -47,7 +47,7 @@ def runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def number_distinct(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Number the distinct tuples as they first appear. Return the numbers and those first places."""
+    """Number the distinct tuples as they first appear; return the numbers and first places."""
     tuples = np.column_stack(columns)
     kind = pa.binary(tuples.itemsize * len(columns))
     packed = pa.Array.from_buffers(kind, len(tuples), [None, pa.py_buffer(tuples.ravel())])

@@ -62,7 +62,7 @@ def running_totals(
     )
 
     so_far = Window.partitionBy(part).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    totals = {name: F.col(lifts[name]) + F.sum(value).over(so_far) for name, value in values.items()}
+    totals = {name: F.col(lifts[name]) + F.sum(values[name]).over(so_far) for name in values}
     n_ranges = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     regrouped = ranged.repartitionById(n_ranges, part).join(F.broadcast(lifted), part)
     return regrouped.withColumns(totals).drop(part, *lifts.values())

@@ -20,7 +20,7 @@ _LAST_LETTER = 0x3FFFF
 
 
 class Pretokens(NamedTuple):
-    """The pieces of some texts in reading order, as places in ``distinct``, and how many each has."""
+    """The pieces of some texts in order, as places in ``distinct``, and how many each has."""
 
     ids: np.ndarray
     lengths: np.ndarray

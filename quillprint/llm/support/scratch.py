@@ -58,7 +58,7 @@ def _store(table: DataFrame) -> tuple[DataFrame, str]:
 
 @contextmanager
 def _shuffles_released(spark: SparkSession) -> Iterator[None]:
-    """Have Spark remove a query's shuffle files as it ends, not at some later garbage collection."""
+    """Have Spark remove a query's shuffle files as it ends, not at a later garbage collection."""
     before = spark.conf.get(_SHUFFLE_CLEANUP)
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:

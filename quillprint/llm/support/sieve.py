@@ -13,7 +13,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from quillprint.llm.support.arrays import members_of, offsets_of, opens_run, row_sums, runs, to_lists
+from quillprint.llm.support.arrays import (
+    members_of,
+    offsets_of,
+    opens_run,
+    row_sums,
+    runs,
+    to_lists,
+)
 from quillprint.llm.support.texts import arrow_schema, slices
 from quillprint.runtime.parallel import cores
 
@@ -72,7 +79,8 @@ class Sieve:
         sent = texts.select("text_id", "text").mapInArrow(send, _PARCELS)
         sent = sent.withColumn("address", sent["address"].cast("int"))
         buckets = sent.repartitionById(self.n_buckets, "address").groupBy("address")
-        return buckets.applyInArrow(compare, _PARCELS).groupBy("address").applyInArrow(deliver, _SHARED)
+        replies = buckets.applyInArrow(compare, _PARCELS)
+        return replies.groupBy("address").applyInArrow(deliver, _SHARED)
 
 
 def _parcels(text_ids: np.ndarray, owners: np.ndarray, keys: np.ndarray) -> Iterator[tuple]:

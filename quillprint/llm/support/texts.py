@@ -60,8 +60,10 @@ def slices(
     """Cut batches between rows, into about ``size`` of ``column``: bytes, list items or a sum."""
     for batch in batches:
         sizes = batch[column]
-        if not pa.types.is_integer(sizes.type):
-            sizes = sizes.value_lengths() if pa.types.is_list(sizes.type) else pc.binary_length(sizes)
+        if pa.types.is_list(sizes.type):
+            sizes = sizes.value_lengths()
+        elif not pa.types.is_integer(sizes.type):
+            sizes = pc.binary_length(sizes)
         ends = np.cumsum(sizes.fill_null(0).to_numpy())
         for start, length in zip(*runs(ends // size), strict=True):
             yield batch.slice(start, length)

@@ -70,7 +70,7 @@ class TermSpace:
 
 
 def fit_space(examples: DataFrame, corpus: DataFrame, max_terms: int) -> TermSpace:
-    """Choose terms on all ``examples`` of ``text, label``, and count them in the whole ``corpus``."""
+    """Choose terms on all ``examples`` of ``text, label``, and count them in the ``corpus``."""
     terms = pa.array(sorted(_telling_terms(examples, max_terms)), pa.string())
 
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -122,7 +122,8 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> list[str]:
         for part in slices(batches, size=_SLICE_BYTES):
             found, terms = count_terms(split_words(part["text"]))
             is_marked = np.repeat(part["label"].to_numpy() == 1, found.lengths)
-            counts = (np.bincount(found.terms[f], minlength=len(terms)) for f in (is_marked, ~is_marked))
+            sides = found.terms[is_marked], found.terms[~is_marked]
+            counts = (np.bincount(side, minlength=len(terms)) for side in sides)
             yield pa.record_batch([terms, *counts], ["term", "marked", "unmarked"])
 
     label = F.col("label")

@@ -76,7 +76,8 @@ class TokenCounter:
             lowest = np.minimum.reduceat(ranks, starts)
             goes_on = lowest != self.no_merge
             stays = np.repeat(goes_on, lengths)
-            chosen = _without_overlaps(np.flatnonzero(stays & (ranks == np.repeat(lowest, lengths))))
+            is_lowest = ranks == np.repeat(lowest, lengths)
+            chosen = _without_overlaps(np.flatnonzero(stays & is_lowest))
 
             symbols[chosen], is_last[chosen] = self.merged[ranks[chosen]], is_last[chosen + 1]
             ranks[chosen], stays[chosen + 1] = self.no_merge, False
@@ -115,7 +116,7 @@ def _without_overlaps(places: np.ndarray) -> np.ndarray:
 
 
 def _byte_letters() -> list[str]:
-    """Return the letter that stands for each byte: itself if it is visible, else one from U+0100."""
+    """Return each byte's letter: itself if it is visible, else one from U+0100."""
     stand_ins = map(chr, range(256, 512))
     letters = map(chr, range(256))
     return [c if c.isprintable() and c != " " else next(stand_ins) for c in letters]
@@ -127,7 +128,7 @@ def _check_supported(spec: dict) -> None:
         for section, settings in _REQUIRED_SETTINGS.items()
         for name, value in settings.items()
     )
-    affixes = (spec["model"].get(name) for name in ("continuing_subword_prefix", "end_of_word_suffix"))
+    affixes = map(spec["model"].get, ("continuing_subword_prefix", "end_of_word_suffix"))
     flags = (t[name] for t in spec["added_tokens"] for name in ("single_word", "lstrip", "rstrip"))
     if differs or spec.get("normalizer") or any(affixes) or any(flags):
         raise ValueError("Only plain byte-level BPE tokenizers are supported.")

@@ -67,7 +67,7 @@ class ToxicityModel:
     intercept: float
 
     def score(self, docs: DataFrame, threshold: float = 0.7) -> DataFrame:
-        """Add ``score``, ``predicted`` (1 from ``threshold`` on), ``matched_terms`` and ``evidence``.
+        """Add ``score, matched_terms, evidence``, and ``predicted``: 1 from ``threshold`` on.
 
         The evidence names the nearest examples. Only the text is read. One without a term of the
         space, such as a null or empty text, has no neighbours, and gets the score of a clean vote.
@@ -99,7 +99,7 @@ def fit_toxicity(
     from all ``docs``. The index goes to every executor, so it holds at most ``max_postings``
     term weights: if the examples have more, a sample of them drawn by hash.
 
-    Copies of a text are one example, toxic if any of its labels is. Null labels and ids are ignored.
+    Copies of a text are one example, toxic if any label says so. Null labels and ids are ignored.
     Without examples of both kinds, every text gets the same score, near their share of toxic ones.
     """
     label = (F.max("toxic") > 0).cast("int").alias("label")
@@ -119,8 +119,7 @@ def fit_toxicity(
         # Blocks of like vectors have the tightest bounds.
         pooled = F.round(F.element_at("weights", -1), 1)
         indexed = entries.where("is_indexed").orderBy(pooled, "terms", "weights").toArrow()
-        (terms, lengths), (weights, _) = from_lists(indexed["terms"]), from_lists(indexed["weights"])
-        index = BlockMaxIndex(terms, weights, lengths, len(space.terms) + 1)
+        index = BlockMaxIndex(*_vectors_of(indexed), len(space.terms) + 1)
         counts = (indexed[name].to_numpy() for name in ("id", "n_toxic", "n_texts"))
         examples = Examples(index, *counts, k)
         return ToxicityModel(space, examples, *_calibrate(entries, examples))
@@ -143,13 +142,16 @@ def _entries(texts: DataFrame, space: TermSpace, max_postings: int, scratch: Scr
     return scratch.write(counted.withColumn("is_indexed", is_indexed))
 
 
+def _vectors_of(entries: pa.Table | pa.RecordBatch) -> Vectors:
+    return Vectors(from_lists(entries["terms"])[0], *from_lists(entries["weights"]))
+
+
 def _calibrate(entries: DataFrame, examples: Examples) -> tuple[float, float]:
     """Fit a logistic curve to the vote that each example gets from all the others (Platt, 1999)."""
 
     def votes_of_others(part: pa.RecordBatch) -> Columns:
-        (terms, lengths), (weights, _) = from_lists(part["terms"]), from_lists(part["weights"])
         is_indexed, votes = part["is_indexed"].to_pylist(), np.zeros((2, len(part)))
-        for row, *found in examples.neighbours(Vectors(terms, weights, lengths)):
+        for row, *found in examples.neighbours(_vectors_of(part)):
             for label in (0, 1):
                 votes[label, row] = examples.vote(*found, label if is_indexed[row] else None)
         return np.rint(votes * _VOTE_STEPS).astype(np.int64)

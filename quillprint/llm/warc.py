@@ -1,4 +1,4 @@
-"""Reading and writing web archives in the Zstandard WARC format, on any store that Spark reaches."""
+"""Reading and writing web archives in the Zstandard WARC format, on any store Spark reaches."""
 
 import hashlib
 import re
@@ -139,7 +139,8 @@ def _describe(found: Record | WarcError) -> dict:
     if fields["warc-type"] == "revisit":
         size = re.search(rb"(?im)^content-length:[ \t]*(\d{1,18})\s*$", http_head)
         digest = re.fullmatch(r"sha-?256:([0-9a-f]{64})", stated_digest.lower())
-        return row | {"payload_bytes": size and int(size[1]), "payload_digest": digest and digest[1]}
+        row["payload_bytes"], row["payload_digest"] = size and int(size[1]), digest and digest[1]
+        return row
 
     # The digest of a cut, divided or chunked payload is that of bytes which the record lacks.
     is_partial = "warc-truncated" in fields or "warc-segment-number" in fields

@@ -37,12 +37,14 @@ def families(seed: int) -> list[tuple]:
     for size in (2, 3, 10, 90):
         base = prose(draw, 120)
         texts += [edited(draw, base, draw.randrange(5)) for _ in range(size)]
-    texts += itertools.accumulate(range(15), lambda t, _: edited(draw, t, 1), initial=prose(draw, 99))
+    origin = prose(draw, 99)
+    texts += itertools.accumulate(range(15), lambda text, _: edited(draw, text, 1), initial=origin)
     form = prose(draw, 40)
     texts += [f"{form} serial{i}" for i in range(20)] + [form] * 150
     texts += [f"{form} a{i} b{i} c{i} d{i}" for i in range(5)]
     other_form, long = prose(draw, 40), prose(draw, 20_000)
-    texts += [f"{other_form} a{i} b{i} c{i} d{i}" for i in range(5)] + [long, edited(draw, long, 50)]
+    texts += [f"{other_form} a{i} b{i} c{i} d{i}" for i in range(5)]
+    texts += [long, edited(draw, long, 50)]
     draw.shuffle(texts)
     rows = [(3 * i - 50, text) for i, text in enumerate(texts)]
     return [*rows, *rows[:5], (None, form), (None, "all by itself"), (rows[0][0], "an id twice")]
@@ -79,7 +81,8 @@ def as_sets(members: list[list[int]]) -> Sets:
 @pytest.mark.parametrize("two_sided", [False, True])
 def test_a_tile_finds_every_pair_once(threshold, two_sided):
     draw = random.Random(5)
-    members = sorted((sorted(draw.sample(range(14), draw.randint(1, 13))) for _ in range(300)), key=len)
+    members = [sorted(draw.sample(range(14), draw.randint(1, 13))) for _ in range(300)]
+    members.sort(key=len)
     sides = np.array([draw.random() < 0.5 for _ in members]) if two_sided else None
     links = find_links(as_sets(members), sides, [[*range(len(m))] for m in members], threshold)
     assert sorted((j, i) for i, partners in links for j in partners) == [

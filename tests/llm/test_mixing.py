@@ -41,7 +41,8 @@ def test_the_mix_meets_its_targets_in_every_prefix_and_repeats(spark, configure)
     targets = targets_by_resharing(sizes, weight_of, budget)
     assert len(found) == len(rows) and budget - 40 < taken.total() <= budget
     for row in found:
-        assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         assert abs(taken[row.source] - row.target) <= 60 and row.taken <= 2 * (row.size or 0)
 
     mix = mixed_rows(plan).orderBy("position").collect()
@@ -62,7 +63,8 @@ def test_unweighted_sources_are_left_out_and_a_large_budget_takes_all_epochs(spa
     docs = literal_table(spark, [(1, "a", 10**12), (2, "b", 5), (3, "c", 5), (4, "d", 7)], DOCS)
     weights = literal_table(spark, [("a", 1.0), ("b", 0.0), ("d", 3.0), ("z", 9.0)], WEIGHTS)
     plan = plan_mix(docs, weights, budget_ratio=9, max_epochs=3).orderBy("doc_id")
-    assert plan.select("target", "taken").collect() == [(3e12, 3 * 10**12), (0, 0), (0, 0), (21, 21)]
+    found = plan.select("target", "taken").collect()
+    assert found == [(3e12, 3 * 10**12), (0, 0), (0, 0), (21, 21)]
 
 
 def test_an_empty_table(spark):

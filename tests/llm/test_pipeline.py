@@ -11,6 +11,7 @@ from quillprint.llm.tables import SCHEMAS
 from quillprint.sources.literal import literal_table
 from tests.llm.samples import ODD_TEXTS, edited, prose, with_clashes
 
+ODD_ROWS = [*enumerate(ODD_TEXTS), (None, "no id"), (3, "one")]
 DRAW = random.Random(18)
 CLEAN = {i: prose(DRAW, 150) for i in range(100)}
 PASSAGE = prose(DRAW, 60)
@@ -47,7 +48,7 @@ def test_every_stage_takes_effect(spark, folder, codec):
     assert all(row.is_lossless for row in found)
 
 
-@pytest.mark.parametrize("rows", [[], [*enumerate(ODD_TEXTS), (None, "no id"), (3, "one")]], ids=len)
+@pytest.mark.parametrize("rows", [[], ODD_ROWS], ids=len)
 def test_the_stages_take_odd_rows_and_empty_tables(spark, folder, rows):
     plain = as_documents(spark, rows)
     docs = with_clashes(plain, "score", "size", "removed", "token_ids")

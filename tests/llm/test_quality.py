@@ -45,7 +45,8 @@ def test_unlabelled_junk_is_rejected_and_prose_is_kept(spark):
     spoilers = [str.upper, lambda t: t.replace(" ", "### "), lambda t: t.replace(" ", " | ")]
     texts = [prose(draw, draw.randint(60, 300)) for _ in range(900)]
     rows = [(i, text if i % 10 else spoilers[i % 3](text)) for i, text in enumerate(texts)]
-    rows += [*enumerate(ODD_TEXTS, 1_000), (None, texts[1]), rows[601], (901, prose(draw, 99_000, 4))]
+    rows += [*enumerate(ODD_TEXTS, 1_000), (None, texts[1]), rows[601]]
+    rows += [(901, prose(draw, 99_000, 4))]
     verdicts = [(i, int(i % 10 > 0)) for i in range(600)] + [(None, 0), (700, None), (1, 1)]
     docs = documents(spark, rows, "kept", "n_words")
     model = fit_quality(with_statistics(docs), literal_table(spark, verdicts, LABELS))

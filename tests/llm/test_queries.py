@@ -68,4 +68,5 @@ def test_toxicity_on_held_out_labels(spark, medium_dir):
     labels = column(medium_dir, "labels", "toxic")
     found = queries.toxicity_scores(spark, medium_dir).where("held_out").collect()
     for label, least in ((0, 0.98), (1, 0.7)):
-        assert np.mean([r.predicted == label for r in found if labels.get(r.doc_id) == label]) > least
+        hits = [row.predicted == label for row in found if labels.get(row.doc_id) == label]
+        assert np.mean(hits) > least

@@ -33,7 +33,7 @@ def assert_exact(spark, rows: list[tuple], length: int) -> list:
         edges = [i for i, (a, b) in enumerate(itertools.pairwise([False, *flags, False])) if a != b]
         assert [edge for span in row.removed for edge in span] == edges
         data = (row.text or "").encode()
-        assert row.kept_bytes == bytes(byte for byte, cut in zip(data, flags, strict=True) if not cut)
+        assert row.kept_bytes == bytes(byte for i, byte in enumerate(data) if not flags[i])
     return found
 
 
