@@ -23,12 +23,12 @@ COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a model of the folder's labelled documents rejects. Null text scores as empty."""
-    model = fit_toxicity(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
+    model = fit_toxicity(*(read_table(spark, sf_dir, name) for name in ("documents", "labels")))
     return model.score(docs.select(*COLUMNS)).where(F.col("predicted") == 0).select(*COLUMNS)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group of copies, near copies and repeated rows. Blank texts all stay."""
+    """Keep the first of each group of copies, near copies and repeated rows. Blank texts stay."""
     return drop_near_duplicates(docs.select(*COLUMNS), n=5, threshold=0.8)
 
 
