@@ -1,8 +1,8 @@
 """Cutting texts into the pieces that byte-level BPE encodes one by one."""
 
-import itertools
 import os
-from collections.abc import Iterable
+import sys
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -10,13 +10,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 
+from quillprint.llm.support.arrays import offsets_of, opens_run
 from quillprint.llm.support.texts import as_bytes
 
 # The usual split of byte-level BPE: contractions, letters, numbers, other signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 
-# Unicode sets only its first four planes aside for letters and numbers.
-_LAST_LETTER = 0x3FFFF
+_SIGN, _LETTER, _NUMBER, _SPACE, _TEXT_END = range(5)
 
 
 class Pretokens(NamedTuple):
@@ -28,26 +29,50 @@ class Pretokens(NamedTuple):
 
 
 class Pretokenizer:
-    """Finds the matches of a split pattern as the tokenizer libraries do.
+    """Finds the matches of a split pattern.
 
-    The ``regex`` module may know a later Unicode than they. Its newest letters and numbers, which
-    are unassigned for them and for Arrow, are therefore matched as if they were signs.
+    Those of the usual pattern follow from the kinds of neighbouring characters, and are found for
+    a whole batch at once. Any other pattern is left to the ``regex`` module.
     """
 
     def __init__(self, pattern: str = SPLIT_PATTERN):
-        self.pattern = regex.compile(pattern)
-        every_character = "".join(map(chr, range(_LAST_LETTER + 1)))
-        known = pa.array(regex.findall(r"[\p{L}\p{N}]", every_character))
-        self.newest = frozenset(known.filter(pc.invert(pc.utf8_is_printable(known))).to_pylist())
-
-    def split(self, texts: Iterable[str]) -> Pretokens:
-        texts = list(texts)
-        pieces = _numbered(list(map(self.pattern.findall, texts)))
-        if found := self.newest.intersection(b"".join(pieces.distinct).decode()):
-            as_signs = dict.fromkeys(map(ord, found), "\N{REPLACEMENT CHARACTER}")
-            matches = ((text, self.pattern.finditer(text.translate(as_signs))) for text in texts)
-            return _numbered([[text[m.start() : m.end()] for m in own] for text, own in matches])
-        return pieces
+        self.pattern = pattern
+        self.kinds = _character_kinds()
+
+    def split(self, texts: Sequence[str]) -> Pretokens:
+        if self.pattern == SPLIT_PATTERN:
+            pieces = self._usual_pieces(texts)
+        else:
+            matches = [regex.findall(self.pattern, text) for text in texts]
+            pieces = pa.array(matches, pa.list_(pa.string()))
+        encoded = pieces.flatten().dictionary_encode()
+        lengths = pieces.value_lengths().to_numpy()
+        return Pretokens(encoded.indices.to_numpy(), lengths, as_bytes(encoded.dictionary))
+
+    def _usual_pieces(self, texts: Sequence[str]) -> pa.ListArray:
+        # One place after each text marks its end, so that no rule sees into the next text.
+        points = np.frombuffer("\0".join([*texts, "\0"]).encode("utf-32-le"), "<u4")
+        first_chars = offsets_of([*map(len, texts)])
+        kinds = self.kinds[points]
+        kinds[first_chars[1:] + np.arange(len(texts))] = kinds[-1] = _TEXT_END
+
+        starts = opens_run(kinds)
+        last_spaces = np.flatnonzero((kinds[:-1] == _SPACE) & (kinds[1:] < _SPACE))
+        starts[last_spaces] = True
+        starts[last_spaces + 1] = points[last_spaces] != ord(" ")
+        apostrophes = np.flatnonzero(starts & (points == ord("'")))
+        for ending in _CONTRACTIONS:
+            found = apostrophes
+            for distance, letter in enumerate(ending, start=1):
+                found = found[points[found + distance] == ord(letter)]
+            starts[found + 1], starts[found + 1 + len(ending)] = False, True
+
+        data = "".join(texts).encode()
+        first_bytes = np.flatnonzero(np.frombuffer(data, np.uint8) & 0xC0 != 0x80)
+        places = np.flatnonzero(starts[kinds != _TEXT_END])
+        offsets = np.append(first_bytes[places], len(data)).astype(np.int32)
+        pieces = pa.StringArray.from_buffers(len(places), *map(pa.py_buffer, (offsets, data)))
+        return pa.ListArray.from_arrays(np.searchsorted(places, first_chars), pieces)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -55,7 +80,17 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def _numbered(pieces: list[list[str]]) -> Pretokens:
-    encoded = pa.array(list(itertools.chain.from_iterable(pieces)), pa.string()).dictionary_encode()
-    lengths = np.fromiter(map(len, pieces), np.int64, len(pieces))
-    return Pretokens(encoded.indices.to_numpy(), lengths, as_bytes(encoded.dictionary))
+def _character_kinds() -> np.ndarray:
+    """Class every code point as the tokenizer libraries do.
+
+    The ``regex`` module may know a later Unicode than they and Arrow. What is unassigned for Arrow
+    therefore counts as a sign.
+    """
+    points = np.arange(sys.maxunicode + 1, dtype="<u4")
+    every_character = points.tobytes().decode("utf-32-le", "surrogatepass")
+    kinds = np.full(len(points), _SIGN, np.uint8)
+    for kind, pattern in ((_LETTER, r"\p{L}"), (_NUMBER, r"\p{N}"), (_SPACE, r"\s")):
+        found = pa.array(regex.findall(pattern, every_character))
+        assigned = found.filter(pc.or_(pc.utf8_is_printable(found), pc.utf8_is_space(found)))
+        kinds[[*map(ord, assigned.to_pylist())]] = kind
+    return kinds

@@ -52,7 +52,7 @@ class TokenCounter:
     def count(self, texts: list[str]) -> np.ndarray:
         ordinary = list(map(self.added_pattern.split, texts))
         n_parts = np.fromiter(map(len, ordinary), np.int64, len(texts))
-        pieces = self.pretokenizer.split(part for parts in ordinary for part in parts)
+        pieces = self.pretokenizer.split([part for parts in ordinary for part in parts])
         per_part = row_sums(self._surviving_symbols(pieces.distinct)[pieces.ids], pieces.lengths)
         return row_sums(per_part, n_parts) + n_parts - 1
 

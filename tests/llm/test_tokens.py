@@ -1,3 +1,4 @@
+import itertools
 import random
 
 import numpy as np
@@ -10,12 +11,12 @@ from tokenizers import Tokenizer
 from quillprint.llm.bpe import decode, encode
 from quillprint.llm.perfect_hash import MISSING, PerfectHash
 from quillprint.llm.queries import COUNTING_VOCABULARY
-from quillprint.llm.support.pretokens import SPLIT_PATTERN, tokenizer_file
+from quillprint.llm.support.pretokens import SPLIT_PATTERN, Pretokenizer, tokenizer_file
 from quillprint.llm.token_counts import TokenCounter, count_tokens
 from quillprint.sources.literal import literal_table
 from tests.llm.samples import ODD_TEXTS, collect_intact, documents, prose
 
-TEXTS = st.lists(st.text() | st.text("ab 'st\n.1é") | st.text("-= "), max_size=20)
+TEXTS = st.lists(st.text() | st.text("a 'slre\n\0.1é") | st.text("-= "), max_size=20)
 
 
 @pytest.fixture(scope="module")
@@ -52,6 +53,12 @@ def test_any_text_gets_the_libraries_tokens(counter, codec, true_counts, true_id
     assert codec.decode(ids).to_pylist() == [text.encode() for text in texts]
 
 
+def test_all_short_texts_are_split_as_the_pattern_says():
+    texts = ["".join(p) for n in range(6) for p in itertools.product(" \n\0'sl1é", repeat=n)]
+    at_once, one_by_one = (Pretokenizer(p % SPLIT_PATTERN).split(texts) for p in ("%s", "(?:%s)"))
+    assert [*map(list, at_once)] == [*map(list, one_by_one)]
+
+
 def test_every_character_is_classed_as_the_libraries_do(counter, codec, true_counts, true_ids):
     points = [*range(0xD800), *range(0xE000, 0x20000), *range(0x2A600, 0x33600, 5)]
     texts = ["".join(f"{chr(p)}'s " for p in points[i : i + 64]) for i in range(0, len(points), 64)]
