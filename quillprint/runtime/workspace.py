@@ -29,7 +29,7 @@ def shared_folder(spark: SparkSession) -> str:
         if context.getCheckpointDir() is None:
             if not configured and not context.master.startswith("local"):
                 raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that executors share.")
-            context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="quillprint-"))
+            context.setCheckpointDir(configured or _temporary_folder(spark))
     return configured or context.getCheckpointDir()
 
 
@@ -62,3 +62,10 @@ def cached(table: DataFrame) -> Iterator[DataFrame]:
         yield table
     finally:
         table.unpersist()
+
+
+def _temporary_folder(spark: SparkSession) -> str:
+    folder = tempfile.mkdtemp(prefix="quillprint-")
+    system, own_path = filesystem.resolve(spark, folder)
+    system.deleteOnExit(own_path)
+    return folder

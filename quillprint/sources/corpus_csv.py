@@ -41,9 +41,7 @@ def read_corpus(spark: SparkSession, path: str) -> DataFrame:
 
     It is an error if a file's header lacks ``text`` or ``author``.
     """
-    records, headers = _scan(spark, path)
-    if refused := headers.where(~_is_usable(F.col("header"))).first():
-        raise ValueError(f"A header in {path} lacks 'text' or 'author': {refused.header[:200]!r}.")
+    records, _ = _scan(spark, path, strict=True)
     key = F.struct("file_id", "position").alias("passage_id")
     return labelled(records).select(key, "text", "author")
 
@@ -90,7 +88,7 @@ def file_id_of(file: Column) -> Column:
 
 
 def _scan(
-    spark: SparkSession, path: str, files: list[str] | None = None
+    spark: SparkSession, path: str, files: list[str] | None = None, strict: bool = False
 ) -> tuple[DataFrame, DataFrame]:
     """Return the records, and ``file_id, header`` at least once for each file that has a header."""
     if is_table(path):
@@ -108,24 +106,31 @@ def _scan(
         headers = split_files.splits.select(file_id, "header").dropna()
         records = whole_records(split_files).where(F.col("line_no") > F.col("header_no"))
         records = records.select(file_id, "header", F.col("line_no").alias("position"), "record")
-    return _parse(deal_out(records, scan, "file_id", "position"), headers), headers
+
+    layouts = _layouts(headers)
+    if (unusable := layouts.pop(None, None)) and strict:
+        raise ValueError(f"A header in {path} lacks text or author: {','.join(unusable)[:200]!r}.")
+    return _parse(deal_out(records, scan, "file_id", "position"), layouts), headers
+
+
+def _layouts(headers: DataFrame) -> dict[str | None, list[str]]:
+    """Map each usable header to its column names, and ``None`` to those of an unusable one."""
+    header = F.col("header")
+    layouts = headers.groupBy(F.when(_is_usable(header), header)).agg(F.min(column_names(header)))
+    return dict(collect_bounded(layouts, MAX_LAYOUTS, "different headers"))
 
 
 def _is_usable(header: Column) -> Column:
     return F.size(F.array_intersect(column_names(header), F.lit(["text", "author"]))) == 2
 
 
-def _parse(records: DataFrame, headers: DataFrame) -> DataFrame:
-    header, record = F.col("header"), _without_return(F.col("record"))
-    layouts = headers.select(header).distinct().where(_is_usable(header))
-    layouts = layouts.withColumn("names", column_names(header))
-    parsed = _fields(record, F.lit(None).cast("string"), F.lit(MISSING_COLUMN))
-    choice = F.when(F.lit(False), parsed)
-    for known, names in collect_bounded(layouts, MAX_LAYOUTS, "different headers"):
-        choice = choice.when(header == known, _parse_as(record, names))
+def _parse(records: DataFrame, layouts: dict[str, list[str]]) -> DataFrame:
+    record = _without_return(F.col("record"))
+    parsed = (F.when(F.col("header") == key, _parse_as(record, layouts[key])) for key in layouts)
+    unparsed = _fields(record, F.lit(None).cast("string"), F.lit(MISSING_COLUMN))
 
     # Under a generator the record is parsed once, however many later filters test its fields.
-    fields = F.inline(F.array(choice.otherwise(parsed)))
+    fields = F.inline(F.array(F.coalesce(*parsed, unparsed)))
     return (
         records.where(record != "")
         .select("file_id", F.col("position").cast("long"), fields)
