@@ -10,6 +10,10 @@ _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Iterative jobs repeat the same stages, whose generated code need not be compiled again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # With one session there is nothing to isolate, and each class lookup would cost a request.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 _SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
