@@ -55,6 +55,7 @@ _BLOCKS = (
     "block long, state binary, "
     "text_id array<long>, owner array<long>, start array<long>, length array<long>"
 )
+_PAIR = ("rank", "next_rank")
 _ANSWERS = "block long, places array<int>, smallest array<long>"
 _SPANS = "text_id long, start long, end long"
 
@@ -62,13 +63,15 @@ _SPANS = "text_id long, start long, end long"
 def repeated_spans(stretches: DataFrame, length: int, scratch: Scratch) -> DataFrame:
     """Find every string of ``length`` bytes that also occurs under a smaller ``owner``.
 
-    ``stretches`` is a stored table of ``text_id, owner, start, data, anchor``, where ``data`` holds
-    a text's bytes from ``start`` on. Those of one ``anchor`` are stored together, which saves work
-    if they are alike. Returns ``text_id, start, end`` for the strings found; spans may overlap.
+    ``stretches`` is a table in ``scratch`` of ``text_id, owner, start, data, anchor``, and is used
+    up. ``data`` holds a text's bytes from ``start`` on. Stretches of one ``anchor`` are stored
+    together, which saves work if they are alike. Returns ``text_id, start, end``; these may
+    overlap.
     """
     n_positions = total(stretches, F.octet_length("data"))
     n_tasks = max(cores(stretches.sparkSession), math.ceil(n_positions / TASK_BYTES))
     blocks = scratch.write(_pack(stretches, n_tasks))
+    scratch.drop(stretches)
 
     width = min(_SEED_WIDTH, length)
     while 2 * width < length and not blocks.isEmpty():
@@ -109,13 +112,16 @@ class _Step:
 
     def run(self, blocks: DataFrame, n_tasks: int, finish: Callable, result: str) -> DataFrame:
         """Sort the pairs, and ``finish`` each block with the runs that reach into other blocks."""
-        names = list(dict.fromkeys(("rank", "next_rank", "position", self.named_by)))
+        names = list(dict.fromkeys((*_PAIR, "position", self.named_by)))
         schema = arrow_schema(result)
 
+        # Pairs that leave a block in order compress better, and Spark only has to merge them.
         def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for block in batch.to_struct_array():
-                    yield pa.record_batch(_Pairs(block, self).distinct).select(names)
+                    own = _Pairs(block, self).distinct
+                    order = np.lexsort((own["next_rank"], own["rank"]))
+                    yield pa.record_batch({name: own[name][order] for name in names})
 
         def receive(block: pa.Table, answers: pa.Table) -> pa.Table:
             pairs = _Pairs(block.to_struct_array()[0], self)
@@ -125,9 +131,7 @@ class _Step:
             return pa.table(finish(pairs, smallest, answered), schema=schema)
 
         pairs = blocks.mapInArrow(send, ", ".join(f"{name} long" for name in names))
-        # Led by a hash of the pair, the sort settles nearly every comparison on one number.
-        pair = ("rank", "next_rank")
-        ordered = pairs.repartition(n_tasks, *pair).sortWithinPartitions(F.xxhash64(*pair), *pair)
+        ordered = pairs.repartition(n_tasks, *_PAIR).sortWithinPartitions(*_PAIR)
         answers = ordered.mapInArrow(self._answer, _ANSWERS)
         own, given = (t.repartition(n_tasks, "block").groupBy("block") for t in (blocks, answers))
         return own.cogroup(given).applyInArrow(receive, result)

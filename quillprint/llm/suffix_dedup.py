@@ -52,7 +52,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
     with Scratch(docs.sparkSession) as scratch:
         texts = scratch.write(distinct_texts(docs.where(F.octet_length("text") >= min_bytes)))
         names = scratch.write(texts.select("text_id", "digest", "first_id", "n_copies"))
-        stretches = scratch.write(_open_stretches(texts, min_bytes, scratch))
+        stretches = _open_stretches(texts, min_bytes, scratch)
         scratch.drop(texts)
 
         spans = repeated_spans(stretches, min_bytes, scratch).groupBy("text_id")
@@ -118,7 +118,7 @@ def _doubling_offsets(width: int, goal: int) -> Iterator[int]:
 
 
 def _open_stretches(texts: DataFrame, length: int, scratch: Scratch) -> DataFrame:
-    """Cut out the stretches of text in which every string's minimizer is in another text too."""
+    """Store the stretches of text in which every string's minimizer is in another text too."""
     n_minimizers = 2 * total(texts, "n_bytes") / (_n_substrings(length) + 1)
     sieve = Sieve.sized_for(texts.sparkSession, n_minimizers)
     schema = arrow_schema(_STRETCHES)
@@ -142,7 +142,10 @@ def _open_stretches(texts: DataFrame, length: int, scratch: Scratch) -> DataFram
     shared = sieve.shared_keys(texts, lambda part: _minimizers(as_bytes(part), length)[:2])
     shared = scratch.write(shared.where(F.col("n_shared") > 0).select("text_id", "shared"))
     owned = texts.select("text_id", id_order("first_id").alias("owner"), "text")
-    return owned.join(shared.hint("merge"), "text_id").mapInArrow(cut_out, _STRETCHES)
+    marked = owned.join(shared.hint("merge"), "text_id")
+    stretches = scratch.write(marked.mapInArrow(cut_out, _STRETCHES))
+    scratch.drop(shared)
+    return stretches
 
 
 def _cut_documents(docs: DataFrame, findings: DataFrame) -> DataFrame:
