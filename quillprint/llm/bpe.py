@@ -6,7 +6,6 @@ hash finds those in one probe. The others are merged from their bytes, with a he
 
 import base64
 from collections.abc import Mapping, Sequence
-from heapq import heapify, heappop, heappush
 from pathlib import Path
 from typing import Self
 
@@ -15,14 +14,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from quillprint.llm.heap_merge import HeapMerger
 from quillprint.llm.perfect_hash import MISSING, PerfectHash
 from quillprint.llm.support.arrays import from_lists, row_sums, to_lists
 from quillprint.llm.support.pretokens import SPLIT_PATTERN, Pretokenizer
 from quillprint.llm.support.texts import Columns, as_strings, map_texts, with_computed
 
-# A task remembers the merges of about this many bytes of pre-tokens.
-_MEMO_BYTES = 3 << 20
-
 _ENCODED = "token_ids array<int>, n_tokens long"
 
 
@@ -32,15 +29,14 @@ class BytePairCodec:
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN):
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("Every single byte must be a token.")
-        self.ranks = dict(ranks)
+        self.merger = HeapMerger(ranks)
+        self.ranks = self.merger.ranks
         self.pretokenizer = Pretokenizer(pattern)
         self.whole = PerfectHash(list(ranks))
         self.ids = np.fromiter(ranks.values(), np.int32)
         self.n_ids = int(self.ids.max()) + 1
         by_id = {rank: token for token, rank in ranks.items()}
         self.tokens = pa.array(map(by_id.get, range(self.n_ids)), pa.binary())
-        self._memo: dict[bytes, tuple[int, ...]] = {}
-        self._memo_bytes = 0
 
     @classmethod
     def from_file(cls, path: str, pattern: str = SPLIT_PATTERN) -> Self:
@@ -52,10 +48,10 @@ class BytePairCodec:
         pieces = self.pretokenizer.split(texts)
         places = self.whole.find(pieces.distinct)
         misses = np.flatnonzero(places == MISSING)
-        merged = [self._remembered(pieces.distinct[miss]) for miss in misses.tolist()]
+        merged = self.merger.merge([pieces.distinct[miss] for miss in misses.tolist()])
 
         whole = to_lists(self.ids[places], np.ones(len(places), np.int64))
-        encodings = pa.concat_arrays([whole, pa.array(merged, whole.type)])
+        encodings = pa.concat_arrays([whole, merged])
         choices = np.arange(len(places))
         choices[misses] = len(places) + np.arange(len(misses))
         ids, lengths = from_lists(encodings.take(choices[pieces.ids]))
@@ -68,45 +64,6 @@ class BytePairCodec:
         lengths = sequences.value_lengths().fill_null(0).to_numpy()
         return pc.binary_join(to_lists(tokens, lengths), b"")
 
-    def _remembered(self, piece: bytes) -> tuple[int, ...]:
-        if (ids := self._memo.get(piece)) is None:
-            if self._memo_bytes > _MEMO_BYTES:
-                self._memo, self._memo_bytes = {}, 0
-            ids = self._memo[piece] = self._merge(piece)
-            self._memo_bytes += len(piece)
-        return ids
-
-    def _merge(self, piece: bytes) -> tuple[int, ...]:
-        """Merge neighbours, lowest rank and then leftmost first, in O(n log n) for n bytes.
-
-        The parts form a doubly linked list over their first bytes. A heap entry is left in place
-        when one of its parts changes, and is recognized as out of date when it comes up.
-        """
-        rank_of, size = self.ranks.get, len(piece)
-        after, before = list(range(1, size + 2)), list(range(-1, size))
-        heap = [
-            (rank, i, i + 2)
-            for i in range(size - 1)
-            if (rank := rank_of(piece[i : i + 2])) is not None
-        ]
-        heapify(heap)
-        while heap:
-            _, start, end = heappop(heap)
-            middle = after[start]
-            if after[middle] != end:
-                continue
-            after[start], before[end], after[middle] = end, start, size
-            if start and (rank := rank_of(piece[before[start] : end])) is not None:
-                heappush(heap, (rank, before[start], end))
-            if end < size and (rank := rank_of(piece[start : after[end]])) is not None:
-                heappush(heap, (rank, start, after[end]))
-
-        ids, start = [], 0
-        while start < size:
-            ids.append(rank_of(piece[start : after[start]]))
-            start = after[start]
-        return tuple(ids)
-
 
 def encode(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
     """Add ``token_ids`` and ``n_tokens``. A null or empty text has no tokens."""

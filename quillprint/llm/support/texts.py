@@ -40,7 +40,7 @@ def split_words(texts: pa.StringArray) -> Words:
 
 
 def as_bytes(texts: pa.StringArray) -> list[bytes]:
-    return texts.cast(pa.binary()).to_pylist()
+    return texts.cast(pa.binary()).to_numpy(zero_copy_only=False).tolist()
 
 
 def as_strings(texts: pa.StringArray) -> list[str]:

@@ -8,9 +8,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from quillprint.llm.bpe import decode, encode
+from quillprint.llm.bpe import BytePairCodec, decode, encode
 from quillprint.llm.perfect_hash import MISSING, PerfectHash
 from quillprint.llm.queries import COUNTING_VOCABULARY
+from quillprint.llm.support.pair_ranks import NO_MERGE, PairRanks
 from quillprint.llm.support.pretokens import SPLIT_PATTERN, Pretokenizer, tokenizer_file
 from quillprint.llm.token_counts import TokenCounter, count_tokens
 from quillprint.sources.literal import literal_table
@@ -66,6 +67,35 @@ def test_every_character_is_classed_as_the_libraries_do(counter, codec, true_cou
     assert codec.encode(texts).to_pylist() == true_ids(texts)
 
 
+def test_many_pre_tokens_of_every_length(counter, codec, true_counts, true_ids):
+    draw = random.Random(7)
+    sizes = [*range(1, 140), *draw.choices(range(5, 15), k=3_000)]
+    alphabets = ("a", "ab", "etaoinsr", "=-", "éñ語")
+    texts = ["".join(draw.choices(letters, k=size)) for size in sizes for letters in alphabets]
+    assert codec.encode(texts).to_pylist() == true_ids(texts)
+    assert counter.count(texts).tolist() == true_counts(texts)
+
+
+@pytest.mark.parametrize("n_merged", [0, 1, 40, 200])
+def test_ranks_may_come_in_any_order(n_merged):
+    draw = random.Random(n_merged)
+    words = [bytes(word) for n in range(2, 6) for word in itertools.product(b"abc", repeat=n)]
+    tokens = [bytes([byte]) for byte in range(256)] + draw.sample(words, n_merged)
+    ranks = {token: rank for rank, token in enumerate(tokens)}
+    options = {"pat_str": SPLIT_PATTERN, "mergeable_ranks": ranks, "special_tokens": {}}
+    texts = ["".join(draw.choices("abc", k=size)) for size in range(150) for _ in range(5)]
+    expected = [*map(tiktoken.Encoding("test", **options).encode_ordinary, texts)]
+    assert BytePairCodec(ranks).encode(texts).to_pylist() == expected
+
+
+@pytest.mark.parametrize("n_pairs", [0, 1, 255, 4_000])
+def test_pair_ranks_equal_a_dictionary(n_pairs):
+    pairs = np.random.default_rng(n_pairs).permutation(100 * 100)
+    table = PairRanks(*np.divmod(pairs[:n_pairs], 100), np.arange(n_pairs))
+    expected = [*range(n_pairs), *[NO_MERGE] * (len(pairs) - n_pairs)]
+    assert table.of(*np.divmod(pairs, 100)).tolist() == expected
+
+
 def test_counts_of_odd_rows(spark, counter, true_counts, odd_rows):
     found = collect_intact(count_tokens(documents(spark, odd_rows, "n_tokens"), counter, limit=1))
     texts = [row.text or "" for row in found]
