@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quillprint.llm.support.arrays import offsets_of, row_sums, runs
+from quillprint.llm.support.pair_ranks import NO_MERGE, PairRanks
 from quillprint.llm.support.pretokens import Pretokenizer
 from quillprint.llm.support.texts import as_strings, flat_bytes, map_texts
 
@@ -36,14 +37,11 @@ class TokenCounter:
         left, right, self.merged = np.array(triples, np.int64).reshape(-1, 3).T
         self.byte_symbols = np.array([vocabulary[letter] for letter in _byte_letters()])
 
-        self.no_merge = len(merges)
         made_at = np.full(max(vocabulary.values()) + 1, -1)
         made_at[self.merged] = np.arange(len(merges))
         if (np.maximum(made_at[left], made_at[right]) > np.arange(len(merges))).any():
             raise ValueError("A merge uses a symbol that a later merge makes.")
-        keys = np.append(left << 32 | right, np.iinfo(np.int64).max)
-        self.ranks = np.argsort(keys)
-        self.pairs = keys[self.ranks]
+        self.pairs = PairRanks(left, right, np.arange(len(merges)))
 
         self.added = sorted((token["content"] for token in spec["added_tokens"]), key=len)[::-1]
         self.added_pattern = regex.compile("|".join(map(regex.escape, self.added)) or "(?!)")
@@ -67,20 +65,20 @@ class TokenCounter:
         symbols = self.byte_symbols[data]
         is_last = np.zeros(len(symbols), bool)
         is_last[np.cumsum(lengths) - 1] = True
-        ranks = np.full(len(symbols), self.no_merge)
+        ranks = np.full(len(symbols), NO_MERGE)
         stale = np.flatnonzero(~is_last)
 
         while len(active):
-            ranks[stale] = self._rank(symbols[stale], symbols[stale + 1])
+            ranks[stale] = self.pairs.of(symbols[stale], symbols[stale + 1])
             starts = offsets_of(lengths)[:-1]
             lowest = np.minimum.reduceat(ranks, starts)
-            goes_on = lowest != self.no_merge
+            goes_on = lowest != NO_MERGE
             stays = np.repeat(goes_on, lengths)
             is_lowest = ranks == np.repeat(lowest, lengths)
             chosen = _without_overlaps(np.flatnonzero(stays & is_lowest))
 
             symbols[chosen], is_last[chosen] = self.merged[ranks[chosen]], is_last[chosen + 1]
-            ranks[chosen], stays[chosen + 1] = self.no_merge, False
+            ranks[chosen], stays[chosen + 1] = NO_MERGE, False
             is_stale = np.zeros(len(symbols), bool)
             is_stale[chosen] = is_stale[chosen - 1] = True
 
@@ -91,11 +89,6 @@ class TokenCounter:
             stale = np.flatnonzero(is_stale[stays] & ~is_last)
         return counts
 
-    def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        keys = left << 32 | right
-        places = np.searchsorted(self.pairs, keys)
-        return np.where(self.pairs[places] == keys, self.ranks[places], self.no_merge)
-
 
 def count_tokens(docs: DataFrame, counter: TokenCounter, limit: int = 512) -> DataFrame:
     """Add ``n_tokens``, ``n_bytes`` and ``over_limit``. A null or empty text counts 0 of both."""
