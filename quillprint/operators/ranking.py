@@ -13,6 +13,11 @@ Order = Sequence[Column | str]
 # ``monotonically_increasing_id`` counts rows in its low bits and partitions above them.
 _ROW_BITS = 33
 
+# Contenders are thinned out before the sort if they are this many times the rows wanted.
+_THINNING_RATIO = 4
+# The sample that thins them holds about this many of the rows wanted.
+_SAMPLED_WINNERS = 1_024
+
 
 def top(table: DataFrame, k: int, order: Order) -> DataFrame:
     """Return the first ``k`` rows with their ``rank`` from 1. Only those rows are ranked."""
@@ -47,16 +52,34 @@ def most_frequent(counts: DataFrame, k: int, key: Sequence[str], name: str) -> D
     """Keep the ``k`` rows of highest ``frequency``, ties by ``key``, numbered from 0 in ``name``.
 
     Meant for a large ``k``, where a plain limit would send ``k`` rows of every partition to one
-    task. A histogram of the frequencies finds the lowest that can make the cut instead.
+    task. A histogram of the frequencies finds the lowest that can make the cut instead. It is a
+    subquery, so it reuses the shuffle that made the counts, and only the contenders are cached.
     """
-    with cached(counts):
-        contenders = counts.where(F.col("frequency") >= _lowest_frequency(counts, k))
-        numbered = number_rows(contenders, [F.desc("frequency"), *key], name)
+    contenders = counts.where(F.col("frequency") >= _lowest_frequency(counts, k))
+    with cached(contenders):
+        numbered = number_rows(_thinned(contenders, k, key), [F.desc("frequency"), *key], name)
     return numbered.where(F.col(name) < k)
 
 
-def _lowest_frequency(counts: DataFrame, k: int) -> int:
+def _lowest_frequency(counts: DataFrame, k: int) -> Column:
     # N occurrences give at most sqrt(2N) different frequencies, so the histogram is short.
-    histogram = counts.groupBy("frequency").count().orderBy(F.desc("frequency")).limit(k).collect()
-    reached = accumulate(row["count"] for row in histogram)
-    return next((row.frequency for row, n in zip(histogram, reached) if n >= k), 0)
+    falling = F.desc("frequency")
+    histogram = counts.groupBy("frequency").count().orderBy(falling).limit(k)
+    n_above = F.sum("count").over(Window.orderBy(falling)) - F.col("count")
+    with_room = histogram.withColumn("n_above", n_above).where(F.col("n_above") < k)
+    return with_room.agg(F.min("frequency")).scalar()
+
+
+def _thinned(contenders: DataFrame, k: int, key: Sequence[str]) -> DataFrame:
+    """Drop most of the ties that cannot make the cut, and never a row that can.
+
+    A sample suggests where row ``2 * k`` lies. That bound is used only if ``k`` rows precede it.
+    """
+    if contenders.count() <= _THINNING_RATIO * k:
+        return contenders
+    standing = F.struct(-F.col("frequency"), *key)
+    step = max(1, k // _SAMPLED_WINNERS)
+    sample = contenders.where(F.pmod(F.xxhash64(*key), step) == 0).select(standing.alias("bound"))
+    bound = sample.orderBy("bound").limit(2 * k // step).agg(F.max("bound")).scalar()
+    leading = contenders.where(standing <= bound)
+    return leading if leading.count() >= k else contenders

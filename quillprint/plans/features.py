@@ -20,6 +20,7 @@ from quillprint.plans.sql_parts import (
     WORDS,
 )
 from quillprint.runtime.parallel import run_concurrently
+from quillprint.runtime.workspace import cached
 
 _ORDERS = (2, 3)
 
@@ -85,7 +86,9 @@ def vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the training jobs' term index: the commonest tokens first, at most 262,144."""
     terms = inputs.token_counts(spark, data_dir).tokens()
     counts = count_terms_and_passages(inputs.passages(spark, data_dir), terms)
-    return index_terms(counts).withColumnRenamed("n_passages", "doc_frequency")
+    # The search for the cut needs just one of the two counts, so it cannot share their shuffle.
+    with cached(counts):
+        return index_terms(counts).withColumnRenamed("n_passages", "doc_frequency")
 
 
 VOCABULARY_SQL = f"""

@@ -2,8 +2,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from quillprint.models.features import TextFeatures
+from quillprint.operators import ranking
 from quillprint.operators.lookup import look_up
 from quillprint.operators.ranking import most_frequent, number_rows
+from quillprint.operators.vocabulary import Vocabulary
 from quillprint.runtime.sizing import BROADCAST_SETTING
 from tests.helpers import corpus_of, physical_plan
 
@@ -46,6 +48,36 @@ def test_most_frequent_equals_a_full_sort(spark, k):
     assert kept == [(*row, place) for place, row in enumerate(expected)]
 
 
+def test_few_of_many_ties_are_sorted(spark, monkeypatch):
+    n_sorted = []
+
+    def counting(table, *arguments):
+        n_sorted.append(table.count())
+        return number_rows(table, *arguments)
+
+    monkeypatch.setattr(ranking, "number_rows", counting)
+    frequency = F.when(F.col("id") >= 99_990, 2).otherwise(1).alias("frequency")
+    counts = spark.range(100_000).select(F.nullif("id", F.lit(0)).alias("key"), frequency)
+    kept = most_frequent(counts, 3_000, ["key"], "place").orderBy("place").collect()
+
+    assert [row.key for row in kept] == [*range(99_990, 100_000), None, *range(1, 2_990)]
+    assert n_sorted[0] < 9_000
+
+
+def test_learning_a_vocabulary_reads_each_text_once(spark):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    corpus = corpus_of(spark, PASSAGES)
+    watched = corpus.mapInArrow(counting, corpus.schema)
+    assert Vocabulary.learn(watched, F.split("text", " "), ngram=2, max_terms=2).n_terms == 2
+    assert n_read.value == len(PASSAGES)
+
+
 def test_a_hot_key_stays_out_of_the_shuffle(spark, configure):
     configure(BROADCAST_SETTING, 1_000)
     key = F.when(F.col("id") % 3 == 0, 5).otherwise(F.col("id") % 1_200).alias("key")
