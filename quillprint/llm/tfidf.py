@@ -17,10 +17,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quillprint.llm.support.arrays import members_of, offsets_of, owners_of, runs, to_lists
-from quillprint.llm.support.texts import Words, slices, split_words
+from quillprint.llm.support.scratch import Scratch
+from quillprint.llm.support.texts import Words, arrow_schema, slices, split_words
 
-# A word also counts as its first letters, which ties unseen forms to the forms that were labelled.
-STEM_LENGTHS = (4, 6)
+# A stem stands for all longer words that begin with it, which ties unseen forms to labelled ones.
+STEM_LENGTHS = range(3, 9)
+_ANY_ENDING = "*"
 
 # A term is kept if its G statistic is this high (a chance of about 1 in 10,000), and the odds of
 # the label are this many times higher with it than without.
@@ -32,6 +34,10 @@ POOLED_WEIGHT = 0.4
 
 _SLICE_BYTES = 4 << 20
 
+# ``low`` and ``high`` span the hashes of the marked texts that have the word.
+_TALLIES = "word string, marked long, unmarked long, low long, high long"
+_LONG = np.iinfo(np.int64)
+
 
 class Vectors(NamedTuple):
     """Sparse rows as ragged arrays."""
@@ -43,7 +49,7 @@ class Vectors(NamedTuple):
 
 @dataclass(frozen=True)
 class TermSpace:
-    """The chosen terms and their inverse document frequencies."""
+    """The chosen terms, most significant first, and their inverse document frequencies."""
 
     terms: pa.StringArray
     idf: np.ndarray
@@ -54,7 +60,7 @@ class TermSpace:
         The pooled term comes after the chosen ones. A text with none of those is an empty row.
         """
         words = split_words(texts)
-        (terms, counts, lengths), _ = count_terms(words, self.terms)
+        terms, counts, lengths = count_terms(words, self.terms)
         has_terms = lengths > 0
         ends = np.cumsum(lengths)[has_terms]
         pooled = POOLED_WEIGHT * np.sqrt(np.bincount(words.owners, minlength=len(texts))[has_terms])
@@ -71,13 +77,13 @@ class TermSpace:
 
 def fit_space(examples: DataFrame, corpus: DataFrame, max_terms: int) -> TermSpace:
     """Choose terms on all ``examples`` of ``text, label``, and count them in the ``corpus``."""
-    terms = pa.array(sorted(_telling_terms(examples, max_terms)), pa.string())
+    terms = pa.array(_telling_terms(examples, max_terms), pa.string())
 
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # The slot after the last term counts the documents.
         counts = np.zeros(len(terms) + 1, np.int64)
         for part in slices(batches, size=_SLICE_BYTES):
-            found, _ = count_terms(split_words(part["text"]), terms)
+            found = count_terms(split_words(part["text"]), terms)
             counts += np.append(np.bincount(found.terms, minlength=len(terms)), len(part))
         yield pa.record_batch({"slot": np.flatnonzero(counts), "n": counts[counts > 0]})
 
@@ -88,60 +94,95 @@ def fit_space(examples: DataFrame, corpus: DataFrame, max_terms: int) -> TermSpa
     return TermSpace(terms, 1 + np.log((1 + counts[-1]) / (1 + counts[:-1])))
 
 
-def count_terms(
-    words: Words, vocabulary: pa.StringArray | None = None
-) -> tuple[Vectors, pa.StringArray]:
-    """Count each text's terms: its lower-cased runs of letters and digits, and their stems.
-
-    Returns the counts and the vocabulary that they refer to, by default all terms found.
-    """
-    pieces = pc.split_pattern_regex(pc.utf8_lower(words.distinct), r"[^\pL\pM\pN]+")
-    flat, parents = pieces.flatten(), pieces.value_parent_indices().to_numpy()
-    sizes = pc.utf8_length(flat).to_numpy()
-    forms, sources = [flat.filter(sizes > 0)], [parents[sizes > 0]]
+def count_terms(words: Words, terms: pa.StringArray) -> Vectors:
+    """Count each word as the first of ``terms`` that is the word or a stem of it, if any is."""
+    words = _normalized(words)
+    forms, sources = [words.distinct], [np.arange(len(words.distinct))]
+    sizes = pc.utf8_length(words.distinct).to_numpy()
     for length in STEM_LENGTHS:
-        stems = pc.utf8_slice_codeunits(flat.filter(sizes >= length), 0, length)
-        forms.append(pc.binary_join_element_wise(stems, "*", ""))
-        sources.append(parents[sizes >= length])
-    forms, sources = pa.concat_arrays(forms), np.concatenate(sources)
-
-    vocabulary = forms.unique() if vocabulary is None else vocabulary
-    ids = pc.index_in(forms, vocabulary).fill_null(-1).to_numpy()
-    ids, sources = ids[ids >= 0], sources[ids >= 0]
-    per_word = offsets_of(np.bincount(sources, minlength=len(words.distinct)))
-    places, n_terms = members_of(per_word, words.ids)
-    owners = np.repeat(words.owners.astype(np.int64), n_terms)
-    cells = np.sort(owners << 32 | ids[np.argsort(sources)][places])
+        stems = pc.utf8_slice_codeunits(words.distinct.filter(sizes > length), 0, length)
+        forms.append(pc.binary_join_element_wise(stems, _ANY_ENDING, ""))
+        sources.append(np.flatnonzero(sizes > length))
+
+    places = pc.index_in(pa.concat_arrays(forms), terms).fill_null(len(terms)).to_numpy()
+    firsts = np.full(len(words.distinct), len(terms), places.dtype)
+    np.minimum.at(firsts, np.concatenate(sources), places)
+    ids = firsts[words.ids]
+    is_known = ids < len(terms)
+    return _counted(words.owners[is_known], ids[is_known], words.n_texts)
+
+
+def _normalized(words: Words) -> Words:
+    """Replace each word by its lower-cased runs of letters and digits."""
+    spaced = pc.replace_substring_regex(pc.utf8_lower(words.distinct), r"[^\pL\pM\pN]+", " ")
+    pieces = split_words(spaced)
+    per_word = offsets_of(np.bincount(pieces.owners, minlength=pieces.n_texts))
+    places, n_pieces = members_of(per_word, words.ids)
+    owners = np.repeat(words.owners, n_pieces)
+    return Words(owners, pieces.ids[places], pieces.distinct, words.n_texts)
+
+
+def _counted(owners: np.ndarray, ids: np.ndarray, n_texts: int) -> Vectors:
+    cells = np.sort(owners.astype(np.int64) << 32 | ids)
     starts, counts = runs(cells)
-    lengths = np.bincount(cells[starts] >> 32, minlength=words.n_texts)
-    return Vectors(cells[starts].astype(np.int32), counts, lengths), vocabulary
+    lengths = np.bincount(cells[starts] >> 32, minlength=n_texts)
+    return Vectors(cells[starts].astype(np.int32), counts, lengths)
 
 
 def _telling_terms(examples: DataFrame, max_terms: int) -> list[str]:
+    """Return the terms that are tied to the label, the most significant first."""
+    marked, unmarked = F.col("marked"), F.col("unmarked")
+    with Scratch(examples.sparkSession) as scratch:
+        uses = scratch.write(_term_uses(examples))
+        overall = uses.where(F.col("term") == _ANY_ENDING).first()
+        if overall is None or not overall.unmarked:
+            return []
+        n_marked, n_unmarked = F.lit(overall.marked), F.lit(overall.unmarked)
+        others = n_marked - marked, n_unmarked - unmarked
+        apart = _log_likelihood(marked, unmarked) + _log_likelihood(*others)
+        significance = 2 * (apart - _log_likelihood(n_marked, n_unmarked))
+        is_strong = marked * others[1] > MIN_ODDS_RATIO * unmarked * others[0]
+        telling = uses.where(is_strong & (significance >= MIN_SIGNIFICANCE))
+
+        # Of a word and its stems that tie, the longest comes first.
+        ranked = telling.orderBy(significance.desc(), F.desc("term")).limit(max_terms)
+        return [row.term for row in ranked.collect()]
+
+
+def _term_uses(examples: DataFrame) -> DataFrame:
+    """Count the ``marked`` and ``unmarked`` uses of each term that several marked texts have.
+
+    A use is one distinct word of one text. So a long text is no more telling for its many words,
+    and a stem gains from each of its forms. The empty stem counts all uses.
+    """
+
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, size=_SLICE_BYTES):
-            found, terms = count_terms(split_words(part["text"]))
-            is_marked = np.repeat(part["label"].to_numpy() == 1, found.lengths)
-            sides = found.terms[is_marked], found.terms[~is_marked]
-            counts = (np.bincount(side, minlength=len(terms)) for side in sides)
-            yield pa.record_batch([terms, *counts], ["term", "marked", "unmarked"])
-
-    label = F.col("label")
-    n_marked, n_unmarked = examples.agg(F.count_if(label == 1), F.count_if(label == 0)).first()
-    if not n_marked or not n_unmarked:
-        return []
-    partial = examples.select("text", "label").mapInArrow(
-        tally, "term string, marked long, unmarked long"
-    )
-    marked, unmarked = F.sum("marked").cast("double"), F.sum("unmarked").cast("double")
-    without = n_marked - marked, n_unmarked - unmarked
-    overall = _log_likelihood(F.lit(float(n_marked)), F.lit(float(n_unmarked)))
-    tested = partial.groupBy("term").agg(
-        (2 * (_log_likelihood(marked, unmarked) + _log_likelihood(*without) - overall)).alias("g"),
-        (marked * without[1] > MIN_ODDS_RATIO * unmarked * without[0]).alias("is_strong"),
+            words = _normalized(split_words(part["text"]))
+            ids, _, lengths = _counted(words.owners, words.ids, words.n_texts)
+            owners, n_words = owners_of(lengths), len(words.distinct)
+            is_marked = part["label"].to_numpy()[owners] == 1
+            counts = [np.bincount(ids[side], minlength=n_words) for side in (is_marked, ~is_marked)]
+            names = part["name"].to_numpy()[owners[is_marked]]
+            low, high = np.full(n_words, _LONG.max), np.full(n_words, _LONG.min)
+            np.minimum.at(low, ids[is_marked], names)
+            np.maximum.at(high, ids[is_marked], names)
+            yield pa.record_batch([words.distinct, *counts, low, high], schema)
+
+    def added_up(tallies: DataFrame, key: str) -> DataFrame:
+        sums = (F.sum(side).cast("double").alias(side) for side in ("marked", "unmarked"))
+        span = F.min("low").alias("low"), F.max("high").alias("high")
+        return tallies.groupBy(key).agg(*sums, *span)
+
+    schema, word = arrow_schema(_TALLIES), F.col("word")
+    named = examples.select("text", "label", F.xxhash64("text").alias("name"))
+    words = added_up(named.mapInArrow(tally, _TALLIES), "word")
+    stems = (
+        F.when(F.length(word) > length, F.concat(word.substr(1, length), F.lit(_ANY_ENDING)))
+        for length in (0, *STEM_LENGTHS)
     )
-    telling = tested.where(F.col("is_strong") & (F.col("g") >= MIN_SIGNIFICANCE))
-    return [row.term for row in telling.orderBy(F.desc("g"), "term").limit(max_terms).collect()]
+    terms = words.withColumn("term", F.explode(F.array(word, *stems))).dropna(subset="term")
+    return added_up(terms, "term").where(F.col("low") < F.col("high")).drop("low", "high")
 
 
 def _log_likelihood(first: Column, second: Column) -> Column:

@@ -18,9 +18,12 @@ LABELS = "doc_id long, toxic int"
 INSULTS = ["Blorf", "snarg!", "zibble,", "QUUXFACE", "wug", "frobnitz"]
 
 
-def terms_of(text: str | None) -> Counter:
-    words = re.findall(r"[^\W_]+", (text or "").lower())
-    return Counter(words + [f"{w[:n]}*" for w in words for n in STEM_LENGTHS if len(w) >= n])
+def terms_of(text: str | None, chosen: list[str]) -> Counter:
+    counts = Counter()
+    for word, count in Counter(re.findall(r"[^\W_]+", (text or "").lower())).items():
+        forms = {word, *(f"{word[:n]}*" for n in STEM_LENGTHS if len(word) > n)}
+        counts[next((term for term in chosen if term in forms), None)] += count
+    return counts
 
 
 @pytest.fixture(scope="module")
@@ -51,8 +54,8 @@ def test_held_out_texts_are_scored_by_their_true_nearest_examples(spark, rows, l
         assert row.predicted == (row.score >= 0.7) == (row.doc_id in range(0, 1_201, 8))
         assert 0 < row.score < 1
 
-    counts = [terms_of(text) for _, text in rows]
     chosen = model.space.terms.to_pylist()
+    counts = [terms_of(text, chosen) for _, text in rows]
     idf = [1 + math.log((1 + len(rows)) / (1 + sum(t in c for c in counts))) for t in chosen]
     dense = np.array([[c[t] and 1 + math.log(c[t]) for t in chosen] for c in counts]) * idf
     pooled = POOLED_WEIGHT * np.sqrt([len(words_of(text)) for _, text in rows])
@@ -64,6 +67,24 @@ def test_held_out_texts_are_scored_by_their_true_nearest_examples(spark, rows, l
         assert all(e.cosine == pytest.approx(cosines[e.example_id]) for e in row.evidence)
 
 
+def test_a_stem_is_learned_from_a_few_texts_but_not_from_one(spark):
+    draw = random.Random(18)
+    endings = iter(a + b for a in "bcdfg" for b in "aeiou")
+
+    def text(stem: str, n_forms: int) -> str:
+        return " ".join([prose(draw, 60), *(stem + next(endings) for _ in range(n_forms))])
+
+    toxic = [text("zorbl", 3) for _ in range(4)] + [text("quenk", 6)]
+    clean = [f"{prose(draw, 60)} zorbl" for _ in range(100)]
+    rows = list(enumerate([*toxic, *clean]))
+    labels = literal_table(spark, [(i, int(i < len(toxic))) for i, _ in rows], LABELS)
+    model = fit_toxicity(documents(spark, rows), labels)
+
+    unseen = [(0, text("zorbl", 3)), (1, text("quenk", 3)), (2, "zorbl zorbl")]
+    found = model.score(documents(spark, unseen)).orderBy("doc_id").collect()
+    assert [(r.predicted, r.matched_terms) for r in found] == [(1, ["zorbl*"]), (0, []), (0, [])]
+
+
 def test_the_index_keeps_to_its_bound(spark, rows, labels):
     model = fit_toxicity(documents(spark, rows), labels, max_postings=60)
     assert 40 < len(model.examples.index.weights) <= 60
