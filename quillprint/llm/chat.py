@@ -20,6 +20,8 @@ from quillprint.llm.support.scratch import Scratch, keep
 from quillprint.llm.support.texts import Columns, as_strings, with_computed
 from quillprint.runtime.sizing import broadcast_if_small
 
+MAX_TURNS = 512
+
 _FORMATTED = "n_turns long, formatted string, token_ids array<int>, loss_mask array<boolean>"
 _PARSED = "turns array<struct<role: string, text: string>>, loss_text string"
 
@@ -60,7 +62,7 @@ def format_conversations(
     turns: DataFrame,
     codec: BytePairCodec,
     template: ChatTemplate = ChatTemplate(),
-    max_turns: int = 512,
+    max_turns: int = MAX_TURNS,
 ) -> DataFrame:
     """Assemble rows of ``conv_id, turn, role, text`` into training sequences.
 
