@@ -33,7 +33,7 @@ from quillprint.llm.support.arrays import (
     to_lists,
 )
 from quillprint.llm.support.frames import total
-from quillprint.llm.support.scratch import Scratch
+from quillprint.llm.support.scratch import Scratch, configured
 from quillprint.llm.support.texts import arrow_schema, slices
 from quillprint.runtime.parallel import cores
 
@@ -43,6 +43,13 @@ TASK_BYTES = 1 << 22
 # Sorted pairs are reranked about this many at a time.
 CHUNK_PAIRS = 1 << 19
 
+# Spark weighs an Arrow batch anew after every row, unless the limit is the largest int. Pairs have
+# a fixed width and a task holds few blocks, so the number of rows is limit enough.
+_BATCHES_BY_COUNT = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": str((1 << 31) - 1),
+    "spark.sql.execution.arrow.maxRecordsPerBatch": str(1 << 15),
+}
+
 # Seven bytes read as a number are their own rank, and leave the sign to mark finished positions.
 _SEED_WIDTH = 7
 _FINISHED = -1
@@ -74,13 +81,14 @@ def repeated_spans(stretches: DataFrame, length: int, scratch: Scratch) -> DataF
     scratch.drop(stretches)
 
     width = min(_SEED_WIDTH, length)
-    while 2 * width < length and not blocks.isEmpty():
-        step = _Step(width, offset=width, named_by="position")
-        reranked = scratch.write(step.run(blocks, n_tasks, _Pairs.rerank, _BLOCKS))
-        scratch.drop(blocks)
-        blocks, width = reranked, 2 * width
-    last = _Step(width, offset=length - width, named_by="owner")
-    return last.run(blocks, n_tasks, _Pairs.later_occurrences, _SPANS)
+    with configured(blocks.sparkSession, _BATCHES_BY_COUNT):
+        while 2 * width < length and not blocks.isEmpty():
+            step = _Step(width, offset=width, named_by="position")
+            reranked = scratch.write(step.run(blocks, n_tasks, _Pairs.rerank, _BLOCKS))
+            scratch.drop(blocks)
+            blocks, width = reranked, 2 * width
+        last = _Step(width, offset=length - width, named_by="owner")
+        return scratch.write(last.run(blocks, n_tasks, _Pairs.later_occurrences, _SPANS))
 
 
 def _pack(stretches: DataFrame, n_tasks: int) -> DataFrame:
@@ -130,10 +138,11 @@ class _Step:
             smallest[answered] = from_lists(answers["smallest"])[0]
             return pa.table(finish(pairs, smallest, answered), schema=schema)
 
-        pairs = blocks.mapInArrow(send, ", ".join(f"{name} long" for name in names))
+        dealt = blocks.repartition(n_tasks, "block")
+        pairs = dealt.mapInArrow(send, ", ".join(f"{name} long" for name in names))
         ordered = pairs.repartition(n_tasks, *_PAIR).sortWithinPartitions(*_PAIR)
-        answers = ordered.mapInArrow(self._answer, _ANSWERS)
-        own, given = (t.repartition(n_tasks, "block").groupBy("block") for t in (blocks, answers))
+        answers = ordered.mapInArrow(self._answer, _ANSWERS).repartition(n_tasks, "block")
+        own, given = dealt.groupBy("block"), answers.groupBy("block")
         return own.cogroup(given).applyInArrow(receive, result)
 
     def _answer(self, ordered: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

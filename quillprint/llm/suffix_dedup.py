@@ -10,6 +10,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -127,7 +128,7 @@ def _open_stretches(texts: DataFrame, length: int, scratch: Scratch) -> DataFram
         for part in slices(batches):
             data = as_bytes(part["text"])
             found = _minimizers(data, length)
-            is_open = np.isin(sieve.keys(found.hashes), part["shared"].flatten().to_numpy())
+            is_open = np.asarray(pc.is_in(sieve.keys(found.hashes), part["shared"].flatten()))
             owners, hashes, starts, counts = (column[is_open] for column in found)
 
             skipped = starts - offsets_of(counts)[:-1]

@@ -1,6 +1,6 @@
 """Intermediate tables in the shared work folder, whose disk is given back as a job moves on."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from typing import Self
 
@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from quillprint.runtime import filesystem
 from quillprint.runtime.workspace import fresh_path
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Has Spark remove a query's shuffle files as it ends, not at a later garbage collection.
+_SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 class Scratch:
@@ -46,22 +47,24 @@ def keep(table: DataFrame) -> DataFrame:
     return _store(table)[0]
 
 
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the queries that run within a block."""
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def _store(table: DataFrame) -> tuple[DataFrame, str]:
     spark = table.sparkSession
     path = fresh_path(spark, "scratch")
-    with _shuffles_released(spark):
+    with configured(spark, _SHUFFLE_CLEANUP):
         table.write.option("parquet.block.size", 32 << 20).parquet(path, compression="zstd")
     system, own_path = filesystem.resolve(spark, path)
     system.deleteOnExit(own_path)
     return spark.read.schema(table.schema).parquet(path), path
-
-
-@contextmanager
-def _shuffles_released(spark: SparkSession) -> Iterator[None]:
-    """Have Spark remove a query's shuffle files as it ends, not at a later garbage collection."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
