@@ -79,7 +79,10 @@ def format_conversations(
         *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")),
     )
     parts = _in_parts(turns.select(F.struct("conv_id").alias("key"), turn.alias("turn")), max_turns)
-    gathered = parts.repartition("key", "part").groupBy("key", "part")
+
+    # As a key of its own, a constant part is folded away, and Spark then shuffles twice.
+    keyed = parts.withColumn("key", F.struct("key.conv_id", "part"))
+    gathered = keyed.repartition("key").groupBy("key")
     ordered = gathered.agg(
         F.sort_array(F.collect_list("turn")).alias("turns"),
         F.sum(F.octet_length("turn.text") + 1).alias("size"),
@@ -87,7 +90,7 @@ def format_conversations(
     assembled = with_computed(
         ordered, lambda part: _assemble(part["turns"], codec, template), _FORMATTED, "size"
     )
-    return assembled.select("key.conv_id", "part", "n_turns", "formatted", "token_ids", "loss_mask")
+    return assembled.select("key.*", "n_turns", "formatted", "token_ids", "loss_mask")
 
 
 def parse_sequences(

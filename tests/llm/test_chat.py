@@ -59,6 +59,12 @@ def test_odd_and_long_conversations_read_back_in_order(spark, codec):
         assert all(row.formatted.count(marker) == row.n_turns for marker in TEMPLATE.markers)
 
 
+def test_short_conversations_are_shuffled_once(spark, codec, capsys):
+    turns = spark.range(40).selectExpr("id % 9 conv_id", "id turn", "'user' role", "'hi' text")
+    format_conversations(turns, codec).explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+
+
 def test_an_empty_table(spark, codec):
     formatted = format_conversations(literal_table(spark, [], TURNS), codec)
     assert parse_sequences(formatted, codec).collect() == []
