@@ -2,6 +2,7 @@
 
 import csv
 import re
+import tracemalloc
 from collections import Counter
 from collections.abc import Iterable
 from pathlib import Path
@@ -114,3 +115,13 @@ def data_files(folder: Path) -> list[Path]:
 
 def physical_plan(table: DataFrame) -> str:
     return table._jdf.queryExecution().executedPlan().toString()
+
+
+def peak_bytes(work) -> int:
+    """Return the most memory that Python and NumPy held in this process while doing ``work``."""
+    tracemalloc.start()
+    try:
+        work()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
