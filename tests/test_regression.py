@@ -12,6 +12,7 @@ from quillprint.models.mllib import MllibLearner
 from quillprint.models.regression import LogisticRegression
 from quillprint.models.tree_growth import DecisionTree
 from quillprint.operators.coefficients import name_weights
+from quillprint.runtime.sizing import BROADCAST_SETTING
 from tests.dense import LocalMatrix, hostile_table, lowest_objective, ridge_objective
 from tests.helpers import assert_same_rows, corpus_of, made_up_passages, noisy_counts, vectors_of
 
@@ -147,3 +148,17 @@ def test_descent_solves_a_badly_scaled_quadratic():
     path = list(islice(Descent(12).moves(bowl, bowl(np.zeros(12))), 500))
     assert 5 < len(path) < 500 and all(a.value > b.value for a, b in pairwise(path))
     np.testing.assert_allclose(path[-1].point, target, atol=1e-3)
+
+
+def test_a_pass_over_many_cells_collects_a_single_sum(spark, configure, monkeypatch):
+    vectors = vectors_of(spark, np.ones((300, 8), int), LABELS).repartition(6)
+    to_arrow, collected = type(vectors).toArrow, []
+
+    def watched(table):
+        collected.append(to_arrow(table))
+        return collected[-1]
+
+    configure(BROADCAST_SETTING, 10_000)
+    monkeypatch.setattr(type(vectors), "toArrow", watched)
+    LogisticRegression(max_iterations=1).fit(vectors, 8)
+    assert {tuple(sorted(sums["block"].to_pylist())) for sums in collected} == {(-1, 0)}
