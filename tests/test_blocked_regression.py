@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from quillprint.models import term_blocks
+from quillprint.models.block_products import BlockedTermMatrix
 from quillprint.models.linear import BlockedLinearModel, LinearModel
 from quillprint.models.regression import LogisticRegression
 from quillprint.runtime.workspace import shared_folder
@@ -56,3 +57,19 @@ def test_a_wide_model_is_never_held_whole_and_leaves_one_checkpoint(spark):
         assert sorted(row.author for row in rows if row.prediction == row.author) == authors
 
     assert peak_bytes(fit_load_and_predict) < n_terms * len(authors) * 8 / 2
+
+
+def test_a_pass_takes_a_single_checkpoint(spark, use_blocks, monkeypatch):
+    steps = []
+
+    def watch(owner: type, name: str) -> None:
+        method = getattr(owner, name)
+        monkeypatch.setattr(owner, name, lambda *given: steps.append(name) or method(*given))
+
+    use_blocks()
+    watch(BlockedTermMatrix, "sums")
+    watch(term_blocks.BlockLayout, "checkpoint")
+    LogisticRegression(max_iterations=2).fit(vectors_of(spark, COUNTS, LABELS), 8)
+
+    n_passes = steps.count("sums")
+    assert n_passes > 2 and steps[steps.index("sums") : -1] == ["sums", "checkpoint"] * n_passes
