@@ -1,12 +1,14 @@
 from itertools import product
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pytest
 
 from quillprint.functions.batch_text import WhitespaceTokens
 from quillprint.models.features import TextFeatures
+from quillprint.operators import vocabulary
 from quillprint.operators.vocabulary import Vocabulary
-from tests.helpers import assert_same_rows, corpus_of, physical_plan
+from tests.helpers import assert_same_rows, corpus_of, peak_bytes, physical_plan
 
 # Made up for the test: every short mix of words, white space and characters that resemble it.
 PIECES = ["", " ", "\t\n", "\x0b\f\r", "The", "ΟΔΟΣ", "İ\xa0é", "\x1c\x85 ", "\x00😀"]
@@ -33,3 +35,22 @@ def test_counting_by_batch_gives_the_same_terms_and_vectors(spark, ngram):
     assert "split(" not in physical_plan(vectors)
     assert_same_rows(vectorizer.vocabulary.table.collect(), expected.table.collect())
     assert_same_rows(vectors.collect(), expected.encode(corpus, features.tokens(), ngram).collect())
+
+
+@pytest.mark.parametrize("tokenizer", ["whitespace", "words"])
+def test_counting_in_pieces_gives_the_same_vectors(spark, monkeypatch, tokenizer):
+    corpus = corpus_of(spark, [(text, 1) for text in TEXTS])
+    features = TextFeatures(tokenizer=tokenizer, ngram=2)
+    expected = features.fit(corpus).transform(corpus).collect()
+    monkeypatch.setattr(vocabulary, "_PIECE_BYTES", 100)
+    assert_same_rows(features.fit(corpus).transform(corpus).collect(), expected)
+
+
+def test_long_texts_are_counted_in_bounded_memory(spark, monkeypatch):
+    monkeypatch.setattr(vocabulary, "_PIECE_BYTES", 100_000, raising=False)
+    corpus, batch = Mock(), pa.record_batch({"text": ["moor fog " * 1_000] * 1_000})
+    vocabulary._count_terms_by_batch(corpus, WhitespaceTokens(), 1)
+    count, _ = corpus.select().mapInArrow.call_args.args
+
+    assert sum(sum(found["frequency"].to_pylist()) for found in count([batch])) == 2_000_000
+    assert peak_bytes(lambda: list(count([batch]))) < batch.nbytes / 4
