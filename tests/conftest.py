@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 from hypothesis import HealthCheck, Phase, settings
+from pyspark import Broadcast, SparkContext
 
 from quillprint.runtime.session import local_session
 from quillprint.runtime.sizing import BROADCAST_SETTING
@@ -68,3 +69,23 @@ def configure(spark):
 def forbid_broadcasts(configure):
     """Make every later size check fail, as if all lookup tables were huge."""
     return lambda: configure(BROADCAST_SETTING, 0)
+
+
+@pytest.fixture
+def live_matrices(monkeypatch) -> list[Broadcast]:
+    """List the broadcasts of a matrix that one test has made and not yet destroyed."""
+    live, broadcast, destroy = [], SparkContext.broadcast, Broadcast.destroy
+
+    def noted(context, value):
+        shared = broadcast(context, value)
+        if isinstance(value, tuple) and any(getattr(x, "ndim", 0) == 2 for x in value):
+            live.append(shared)
+        return shared
+
+    def struck_off(shared):
+        live[:] = [other for other in live if other is not shared]
+        destroy(shared)
+
+    monkeypatch.setattr(SparkContext, "broadcast", noted)
+    monkeypatch.setattr(Broadcast, "destroy", struck_off)
+    return live
