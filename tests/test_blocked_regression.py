@@ -73,3 +73,12 @@ def test_a_pass_takes_a_single_checkpoint(spark, use_blocks, monkeypatch):
 
     n_passes = steps.count("sums")
     assert n_passes > 2 and steps[steps.index("sums") : -1] == ["sums", "checkpoint"] * n_passes
+
+
+def test_fetching_a_matrix_holds_it_just_once(spark):
+    n_terms, width = 50_001, 48
+    terms = term_blocks.BlockLayout(spark, n_terms, width, 12).deal(np.arange(n_terms))
+    matrix, fetched = term_blocks.blockwise(np.outer, terms, np.ones(width)), []
+
+    assert peak_bytes(lambda: fetched.append(matrix.to_numpy())) < 1.5 * n_terms * width * 8
+    np.testing.assert_array_equal(fetched[0], np.outer(np.arange(n_terms), np.ones(width)))
