@@ -1,7 +1,15 @@
+from quillprint.jobs import classification
 from quillprint.models.features import WORD_COUNTS
 from quillprint.models.holdout import cross_validate
 from quillprint.models.regression import LogisticRegression
-from tests.helpers import assert_same_rows, corpus_of, made_up_passages, noisy_counts, vectors_of
+from tests.helpers import (
+    assert_same_rows,
+    corpus_of,
+    made_up_passages,
+    noisy_counts,
+    vectors_of,
+    write_csv,
+)
 
 BRIEF = LogisticRegression(penalty=1.0, max_iterations=1)
 
@@ -19,3 +27,10 @@ def test_a_released_model_can_be_used_again(spark):
     model.release()
     assert_same_rows(model.predict(vectors).collect(), predictions)
     assert_same_rows(model.table.collect(), table)
+
+
+def test_the_ngram_job_keeps_no_model(spark, tmp_path, monkeypatch, live_matrices):
+    monkeypatch.setattr(classification, "LogisticRegression", lambda: BRIEF)
+    write_csv(tmp_path / "corpus.csv", made_up_passages(40))
+    scores = classification.run_ngram_regressions(spark, str(tmp_path), "", test_mode=True)
+    assert scores.count() == 4 and not live_matrices
