@@ -1,6 +1,7 @@
 from quillprint.jobs import classification
 from quillprint.models.features import WORD_COUNTS
 from quillprint.models.holdout import cross_validate
+from quillprint.models.projection import ComponentRegression
 from quillprint.models.regression import LogisticRegression
 from tests.helpers import (
     assert_same_rows,
@@ -34,3 +35,13 @@ def test_the_ngram_job_keeps_no_model(spark, tmp_path, monkeypatch, live_matrice
     write_csv(tmp_path / "corpus.csv", made_up_passages(40))
     scores = classification.run_ngram_regressions(spark, str(tmp_path), "", test_mode=True)
     assert scores.count() == 4 and not live_matrices
+
+
+def test_components_are_broadcast_once_and_can_be_released(spark, live_matrices):
+    vectors = vectors_of(spark, *noisy_counts(30, 5, [1, 2]))
+    model = ComponentRegression(2).fit(vectors, 5)
+    predictions = model.predict(vectors).collect()
+    assert len(live_matrices) == 1
+    model.release()
+    assert not live_matrices
+    assert_same_rows(model.predict(vectors).collect(), predictions)
