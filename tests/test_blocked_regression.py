@@ -82,3 +82,18 @@ def test_fetching_a_matrix_holds_it_just_once(spark):
 
     assert peak_bytes(lambda: fetched.append(matrix.to_numpy())) < 1.5 * n_terms * width * 8
     np.testing.assert_array_equal(fetched[0], np.outer(np.arange(n_terms), np.ones(width)))
+
+
+def test_a_model_that_may_be_broadcast_is_tabulated_without_being_fetched(spark, live_matrices):
+    n_terms, authors = 100_000, list(range(30))
+    vectors, models = vectors_of(spark, np.eye(30, dtype=int), authors), []
+
+    def fit_and_tabulate() -> None:
+        models.append(LogisticRegression(1.0, max_iterations=1).fit(vectors, n_terms))
+        assert models[0].table.where(f"size(weights) = {n_terms}").count() == len(authors)
+
+    assert peak_bytes(fit_and_tabulate) < n_terms * len(authors) * 8 / 2
+    assert models[0].predict(vectors).where("prediction = author").count() == len(authors)
+    assert len(live_matrices) == 1
+    models[0].release()
+    assert not live_matrices
