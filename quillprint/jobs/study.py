@@ -9,7 +9,7 @@ from quillprint.models.features import TextFeatures, Vectorizer
 from quillprint.models.regression import RIDGE
 from quillprint.operators import coefficients as explain
 from quillprint.operators.corpus import class_size_summary, class_sizes
-from quillprint.operators.terms import count_terms_and_passages, matrix_shape, top_terms
+from quillprint.operators.terms import TOP_TERMS, count_terms_and_passages, matrix_shape, top_terms
 from quillprint.operators.vocabulary import Vocabulary, index_terms
 from quillprint.runtime.parallel import run_concurrently
 from quillprint.sources.sinks import write_table
@@ -47,7 +47,8 @@ def run_corpus_study(
     weights = explain.name_weights(model.table, vocabulary.table).drop("term_index")
     [coefficients] = write(coefficients=_by_word(weights))
     coefficients = coefficients.withColumnRenamed("word", "term")
-    frequent = top_terms(counts.join(vocabulary.table, "term", "semi"))
+    # The vocabulary is the head of this same ranking, so it need not be broadcast for a join.
+    frequent = top_terms(counts, min(TOP_TERMS, options.max_terms))
     extremes, spread, discriminative, *_ = write(
         class_top_terms=explain.extreme_terms(coefficients),
         frequent_term_spread=explain.frequent_spread(coefficients, frequent),
