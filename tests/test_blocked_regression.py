@@ -2,6 +2,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark import RDD
 
 from quillprint.models import term_blocks
 from quillprint.models.block_products import BlockedTermMatrix
@@ -97,3 +98,17 @@ def test_a_model_that_may_be_broadcast_is_tabulated_without_being_fetched(spark,
     assert len(live_matrices) == 1
     models[0].release()
     assert not live_matrices
+
+
+def test_a_pass_caches_only_its_checkpoint_and_uncompressed(spark, use_blocks, monkeypatch):
+    steps, persist, sums = [], RDD.persist, BlockedTermMatrix.sums
+
+    def noted(rdd, level):
+        steps.append("plain" if level.deserialized else "compressed")
+        return persist(rdd, level)
+
+    use_blocks()
+    monkeypatch.setattr(RDD, "persist", noted)
+    monkeypatch.setattr(BlockedTermMatrix, "sums", lambda *x: steps.append("sums") or sums(*x))
+    LogisticRegression(max_iterations=1).fit(vectors_of(spark, COUNTS, LABELS), 8)
+    assert steps[steps.index("sums") : -1] == ["sums", "plain"] * steps.count("sums")
