@@ -112,3 +112,14 @@ def test_a_pass_caches_only_its_checkpoint_and_uncompressed(spark, use_blocks, m
     monkeypatch.setattr(BlockedTermMatrix, "sums", lambda *x: steps.append("sums") or sums(*x))
     LogisticRegression(max_iterations=1).fit(vectors_of(spark, COUNTS, LABELS), 8)
     assert steps[steps.index("sums") : -1] == ["sums", "plain"] * steps.count("sums")
+
+
+def test_a_fit_in_blocks_holds_less_than_one_number_per_term(spark):
+    n_terms, vectors, models = 1 << 20, vectors_of(spark, COUNTS, LABELS), []
+    learner = LogisticRegression(max_iterations=1)
+    expected = learner.fit(vectors, 8)
+
+    assert peak_bytes(lambda: models.append(learner.fit(vectors, n_terms))) < n_terms * 8
+    weights = models[0].weights.to_numpy()
+    np.testing.assert_allclose(weights[:8], expected.weights, atol=1e-10)
+    assert not weights[8:].any()
