@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quillprint.llm.prefix_doubling import repeated_spans
-from quillprint.llm.support.arrays import extend_hash, offsets_of, opens_run
+from quillprint.llm.support.arrays import offsets_of, opens_run
 from quillprint.llm.support.copies import back_to_documents, distinct_texts, id_order
 from quillprint.llm.support.frames import private_name, total
 from quillprint.llm.support.scratch import Scratch, keep
@@ -32,6 +32,9 @@ from quillprint.llm.support.texts import (
 # Strings are hashed this many at a time, which is also the most that one stretch holds.
 CHUNK = 1 << 15
 
+# Substrings get a polynomial hash. A collision only lets a few more suffixes through to be ranked.
+_HASH_BASE = 0xBF58476D1CE4E5B9
+
 _STRETCHES = "text_id long, owner long, start long, data binary, anchor long"
 _RESULT = "removed array<struct<start: long, end: long>>, kept_bytes binary, kept_text string"
 
@@ -105,8 +108,11 @@ def _smallest_hashes(data: bytes, length: int) -> np.ndarray:
     seed = min(8, substring_bytes)
     words = np.ndarray(len(data) - seed + 1, "<u8", data + bytes(8), strides=(1,))
     hashes = words & np.uint64((1 << 8 * seed) - 1)
+    hashes *= np.uint64(_HASH_BASE)
+    hashes ^= hashes >> np.uint64(29)
     for offset in _doubling_offsets(seed, substring_bytes):
-        hashes = extend_hash(hashes[:-offset], hashes[offset:])
+        shifted = hashes[:-offset] * np.uint64(pow(_HASH_BASE, offset, 1 << 64))
+        hashes = np.add(shifted, hashes[offset:], shifted)
     for offset in _doubling_offsets(1, n_substrings):
         hashes = np.minimum(hashes[:-offset], hashes[offset:])
     return hashes

@@ -154,11 +154,23 @@ def _unpack(parcels: pa.Table, key_type: type) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _in_several_texts(keys: np.ndarray, owners: np.ndarray) -> np.ndarray:
-    order = np.argsort(keys)
-    opens = opens_run(keys[order])
-    group = np.cumsum(opens, dtype=np.int32)
-    mixed = np.zeros(len(keys) + 1, bool)
-    mixed[group[opens_run(owners[order]) & ~opens]] = True
-    flags = np.empty(len(keys), bool)
-    flags[order] = mixed[group]
+    order, keys = _sorted_with_order(keys)
+    repeated = np.flatnonzero(keys[:-1] == keys[1:])
+    one, other = order[repeated], order[repeated + 1]
+    group = np.cumsum(opens_run(keys[repeated]))
+    mixed = np.zeros(len(group) + 1, bool)
+    mixed[group[owners[one] != owners[other]]] = True
+    flags = np.zeros(len(keys), bool)
+    flags[one] = flags[other] = mixed[group]
     return flags
+
+
+def _sorted_with_order(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sort keys with their index in the low bits, if it fits, which is quicker than ``argsort``."""
+    n_bits = len(keys).bit_length()
+    if int(keys.max(initial=0)) >> (63 - n_bits):
+        order = np.argsort(keys)
+        return order, keys[order]
+    packed = keys.astype(np.int64) << n_bits | np.arange(len(keys))
+    packed.sort()
+    return packed & ((1 << n_bits) - 1), packed >> n_bits

@@ -2,10 +2,13 @@ import itertools
 import math
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from quillprint.llm import prefix_doubling, suffix_dedup
 from quillprint.llm.suffix_dedup import remove_repeats
+from quillprint.llm.support import sieve
 from tests.llm.samples import ODD_TEXTS, collect_intact, documents, edited, prose
 
 
@@ -69,3 +72,43 @@ def test_a_cut_through_a_character_leaves_valid_text(spark):
 
 def test_an_empty_table(spark):
     assert remove_repeats(documents(spark, [])).select("kept_text").collect() == []
+
+
+def test_far_fewer_rows_than_pairs_are_shuffled(spark, monkeypatch):
+    frame, sizes = type(spark.range(0)), []
+    sort = frame.sortWithinPartitions
+
+    def counted(rows, *order):
+        sizes.append(rows.count())
+        return sort(rows, *order)
+
+    monkeypatch.setattr(frame, "sortWithinPartitions", counted)
+    passage = prose(random.Random(5), 5_000)
+    assert_exact(spark, [(i, f"{i} {passage}") for i in range(3)], 50)
+    assert len(sizes) > 3 and max(sizes) < len(passage) / 100
+
+
+def test_pairs_with_the_same_hash_are_told_apart(monkeypatch):
+    monkeypatch.setattr(prefix_doubling, "extend_hash", lambda left, right: (left + right) << 62)
+    left, right = np.random.default_rng(1).integers(6, size=(2, 500))
+    order, starts, _, hashes = prefix_doubling._sort_pairs(left, right)
+
+    expected = [np.flatnonzero((left == a) & (right == b)) for a, b in set(zip(left, right))]
+    assert sorted(map(list, np.split(order, starts[1:]))) == sorted(map(list, expected))
+    assert list(hashes) == sorted(hashes)
+
+
+def test_a_bucket_that_spans_batches_is_sorted_whole(monkeypatch):
+    monkeypatch.setattr(prefix_doubling, "CHUNK_PAIRS", 2)
+    buckets = [[0, 1, 1], [1], [1, 2, 2], [3]]
+    batches = (pa.record_batch({"bucket": x, "count": [1] * len(x)}) for x in buckets)
+    chunks = [chunk["bucket"].to_pylist() for chunk in prefix_doubling._whole_buckets(batches)]
+    assert chunks == [[0, 1, 1, 1, 1], [2, 2], [3]]
+
+
+@pytest.mark.parametrize("shift", [0, 55])
+def test_the_sieve_finds_shared_keys_of_any_width(shift):
+    draw = np.random.default_rng(2)
+    keys, owners = draw.integers(200, size=300) << shift, draw.integers(3, size=300)
+    expected = [len(set(owners[keys == key])) > 1 for key in keys]
+    assert sieve._in_several_texts(keys, owners).tolist() == expected
